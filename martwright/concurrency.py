@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +24,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_ahead(spark: SparkSession, actions: Iterable[Callable[[], T]], depth: int) -> Iterator[Future[T]]:
+    """Yield a future for each action in order, while up to ``depth`` later actions are already running."""
+    with ThreadPoolExecutor(depth + 1) as pool:
+        started: deque[Future[T]] = deque()
+        for action in actions:
+            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            if len(started) > depth:
+                yield started.popleft()
+        yield from started

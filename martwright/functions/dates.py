@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.frames import as_column
-from martwright.functions.text import strip
+from martwright.functions.text import strip, unless_tidy
 
 # What each field of a date layout looks like.
 _FIELD_PATTERNS = {
@@ -30,19 +30,20 @@ def parse_date(text: Column | str, layouts: Iterable[str]) -> Column:
     Layouts are made of ``yyyy``, ``M``, ``MM``, ``MMM``, ``d``, ``dd`` and punctuation. A value is only parsed in
     the layouts whose shape it has, because a failed parse costs an exception.
     """
-    text = strip(text)
-    return F.coalesce(*(F.when(text.rlike(_layout_pattern(each)), F.try_to_date(text, each)) for each in layouts))
+    text, trimmed = as_column(text), strip(text)
+    return F.coalesce(*(F.when(text.rlike(_layout_pattern(each)), F.try_to_date(trimmed, each)) for each in layouts))
 
 
 def parse_timestamp(text: Column | str) -> Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss`` as a time without zone. A ``T`` and up to six fraction digits are allowed."""
-    return F.regexp_substr(strip(text), F.lit(_TIMESTAMP_PATTERN)).try_cast("timestamp_ntz")
+    trimmed = F.regexp_substr(strip(text), F.lit(_TIMESTAMP_PATTERN))
+    return unless_tidy(text, _TIMESTAMP_PATTERN, trimmed).try_cast("timestamp_ntz")
 
 
 def cut_to_seconds(moment: Column | str) -> Column:
     """Drop the fraction of a second. ``date_trunc`` would pass the time through the session's zone."""
     moment = as_column(moment)
-    return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment) % 1)
+    return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment) - F.second(moment))
 
 
 def seconds_since_midnight_of(day: Column | str, moment: Column | str) -> Column:
@@ -95,4 +96,4 @@ def _layout_pattern(layout: str) -> str:
     parts = [match[0] for match in re.finditer(r"([A-Za-z])\1*|.", layout)]
     if unknown := [part for part in parts if part.isalpha() and part not in _FIELD_PATTERNS]:
         raise ValueError(f"Date layout {layout!r} has unsupported fields: {unknown}")
-    return "^" + "".join(_FIELD_PATTERNS.get(part) or re.escape(part) for part in parts) + r"\z"
+    return r"(?U)^\s*+" + "".join(_FIELD_PATTERNS.get(part) or re.escape(part) for part in parts) + r"\s*+\z"

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.frames import as_column
-from martwright.functions.text import strip
+from martwright.functions.text import strip, unless_tidy
 
 PRICE = "decimal(18,2)"
 RATE = "decimal(9,4)"
@@ -28,7 +28,7 @@ def plain_numeral(text: Column | str) -> Column:
     A cast alone would also accept exponents, ``NaN`` and the digits of other scripts. The result stays text, so
     that it can be tested for a fraction before it is rounded to a type.
     """
-    return _if_plain_decimal(strip(text))
+    return _numeral(text, strip(text))
 
 
 def digits_numeral(text: Column | str) -> Column:
@@ -36,12 +36,12 @@ def digits_numeral(text: Column | str) -> Column:
 
     This is lenient and so can lose meaning: ``1e3`` gives ``13`` and ``(5)`` gives ``5``.
     """
-    return _if_plain_decimal(F.regexp_replace(text, "[^0-9.-]+", ""))
+    return _numeral(text, F.regexp_replace(text, "[^0-9.-]+", ""))
 
 
 def unitless_numeral(text: Column | str) -> Column:
     """The numeral left without ASCII letters and ``฿``: ``THB 12.5`` and ``2 pcs`` read, ``1,250.00`` does not."""
-    return plain_numeral(F.regexp_replace(text, "[A-Za-z฿]+", ""))
+    return _numeral(text, strip(F.regexp_replace(text, "[A-Za-z฿]+", "")))
 
 
 def parse_money(text: Column | str, kind: str = PRICE) -> Column:
@@ -86,5 +86,5 @@ def less_rate(amount: Column | str, rate: Column | str) -> Column:
     return F.round(as_column(amount) * (1 - as_column(rate)), 2).cast(AMOUNT)
 
 
-def _if_plain_decimal(text: Column) -> Column:
-    return F.regexp_substr(text, F.lit(PLAIN_DECIMAL_PATTERN))
+def _numeral(text: Column | str, cleaned: Column) -> Column:
+    return unless_tidy(text, r"^[0-9]++\.?[0-9]*+\z", F.regexp_substr(cleaned, F.lit(PLAIN_DECIMAL_PATTERN)))

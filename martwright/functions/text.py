@@ -64,10 +64,20 @@ def or_default(value: Column | str, default: object = UNKNOWN) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def unless_tidy(text: Column | str, pattern: str, repaired: Column) -> Column:
+    """The text itself if it matches ``pattern``, else ``repaired``.
+
+    Most values need no repair, and one match is several times cheaper than repairing them all.
+    """
+    text = as_column(text)
+    return F.when(text.rlike(pattern), text).otherwise(repaired)
+
+
 def title_case(text: Column | str) -> Column:
     """Trim, then capitalise every run of letters: ``usb-c lead 3m`` gives ``Usb-C Lead 3M``. Blank gives null."""
     words = F.regexp_extract_all(trim_text(text), F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)
-    return F.array_join(F.transform(words, _capitalize), "")
+    tidy = r"^(?:[A-Z][a-z]*+(?:[ -@]++|\z))++(?<! )\z"
+    return unless_tidy(text, tidy, F.array_join(F.transform(words, _capitalize), ""))
 
 
 def acronym_title_case(text: Column | str, acronyms: Iterable[str]) -> Column:
@@ -75,13 +85,15 @@ def acronym_title_case(text: Column | str, acronyms: Iterable[str]) -> Column:
 
     ``portable  ssd 1tb`` gives ``Portable SSD 1TB``. White space is collapsed, and blank gives null.
     """
-    all_capitals = "|".join([r"\p{Nd}", *(rf"^{re.escape(acronym.upper())}[ -]?\z" for acronym in acronyms)])
+    acronym = "|".join(re.escape(each.upper()) for each in acronyms) or "(?!)"
 
     def recase(piece: Column) -> Column:
         upper = F.upper(piece)
-        return F.when(upper.rlike(all_capitals), upper).otherwise(_capitalize(piece))
+        return F.when(upper.rlike(rf"^(?:(?:{acronym})[ -]?\z|\P{{Nd}}*+\p{{Nd}})"), upper).otherwise(_capitalize(piece))
 
-    return F.array_join(F.transform(F.split(collapse_spaces(text), "(?<=[ -])"), recase), "")
+    tidy_piece = rf"(?!(?i:{acronym})\b)[A-Z][a-z]*+|[A-Z]*+[0-9][A-Z0-9]*+|{acronym}"
+    tidy = rf"^(?:(?:{tidy_piece})(?:[ -](?!\z)|\z))++\z"
+    return unless_tidy(text, tidy, F.array_join(F.transform(F.split(collapse_spaces(text), "(?<=[ -])"), recase), ""))
 
 
 def map_labels(text: Column | str, vocabulary: Mapping[str, Iterable[str]]) -> Column:

@@ -25,6 +25,7 @@ def naive_bayes(examples: DataFrame, items: DataFrame, key: str, smoothing: floa
     examples, and is predicted by the model of all the others. ``smoothing`` is the number of imagined examples, in
     the overall proportions, that is added to every feature. A label's score is then its share of the examples times
     ``1 + count / (smoothing * share)`` for each feature, so labels never seen with a feature need no row.
+    Of equally likely labels the lowest is predicted.
     """
     labels, measured = materialize_measured(
         examples.groupBy(F.col("label").alias("predicted")).agg(F.count("*").alias("_examples")),
@@ -50,7 +51,7 @@ def naive_bayes(examples: DataFrame, items: DataFrame, key: str, smoothing: floa
     scored_mass = f"sum(CAST(exp(_score - _best) AS {_ORDER_FREE}))"
     other_mass = f"greatest(1 - sum(CAST(_share AS {_ORDER_FREE})), 0) * exp(-max(_best))"
     return scores.groupBy(key).agg(
-        F.expr("min(predicted) FILTER (WHERE _score = _best)").alias("predicted"),
+        F.expr("min(predicted) FILTER (WHERE _best - _score < 1e-9)").alias("predicted"),
         F.expr(f"1 / ({scored_mass} + {other_mass})").alias("confidence"),
     )
 

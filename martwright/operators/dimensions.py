@@ -29,16 +29,16 @@ def date_dimension(rows: DataFrame, date: Column | str) -> DataFrame:
 
 
 def upsert_members(
-    stored: DataFrame, export: DataFrame, member: str, key: str, attributes: Sequence[str], export_no: int | None = None
+    stored: DataFrame, export: DataFrame, member: str, key: str, next_key: int, export_no: int | None = None
 ) -> DataFrame:
     """The dimension after an export that holds each ``member`` id once (slowly changing, type 1).
 
     Known members keep their surrogate ``key`` and take the export's attributes, nulls included. Absent members stay.
-    New members get keys above all stored ones, in the order of their lines. Applying an export twice changes nothing.
+    New members get keys from ``next_key`` on, in the order of their lines. Applying an export twice changes nothing.
     """
     this_export = F.lit(export_no).cast("int")
-    (highest_key,) = stored.agg(F.max(key)).first()
-    added = number_rows(without_match(export, stored, [member]), [LINE], key, start=(highest_key or 0) + 1)
+    attributes = [name for name in export.columns if name not in (LINE, member)]
+    added = number_rows(without_match(export, stored, [member]), [LINE], key, start=next_key)
     added = added.withColumns({"first_export": this_export, "last_export": this_export, "change_count": F.lit(0)})
 
     sent, resent = F.col("_sent"), F.col("_sent").isNotNull()

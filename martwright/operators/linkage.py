@@ -1,8 +1,8 @@
 """Record linkage by learned blocking rules, without ever listing pairs of records.
 
-A rule puts records that agree on some fields into one block. Records with a known owner show how often such a block
-belongs to one person. The blocks of reliable rules are then merged, which gives the same clusters as comparing all
-pairs under those rules, at the cost of one edge per record and rule.
+A rule puts records that agree on some fields into one block. Records with a known owner show how often each kind of
+block belongs to one person. The blocks of reliable kinds are then merged whole, however large, at the cost of one
+edge per record and rule.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import stack
-from martwright.operators.components import star_edges
-from martwright.operators.lookups import with_match
+from martwright.operators.lookups import lookup, with_match
+from martwright.scratch import materialize
 
-_RULE = ["rule", "ambiguity"]
+# What is known about a block without knowing its owners.
+_KIND = ["rule", "ambiguity", "conflicting"]
 
 
 @dataclass(frozen=True)
@@ -25,15 +26,25 @@ class MatchRule:
     """Agreement on all ``fields``, none of them null.
 
     ``spread`` names a count that grows when the agreed value is shared by many, such as the number of emails seen
-    under a name. A rule is judged separately for each doubling of it, because a rare name says more than a common one.
+    under a name. Its number of doublings is the block's ``ambiguity``, since a rare name says more than a common one.
     """
 
     fields: Sequence[str]
     spread: str
 
 
-def block_records(records: DataFrame, rules: Mapping[str, MatchRule], record: str, owner: str) -> DataFrame:
-    """One row per record and applicable rule, with the record's ``block`` and the block's ``ambiguity`` class."""
+@dataclass(frozen=True)
+class Blocking:
+    """The block of each record under each rule, and a summary of every block with several records."""
+
+    memberships: DataFrame
+    blocks: DataFrame
+
+
+def block_records(
+    records: DataFrame, rules: Mapping[str, MatchRule], record: str, owner: str, stable: Sequence[str]
+) -> Blocking:
+    """Apply the rules. A block is ``conflicting`` if its records differ in a field that is ``stable`` for a person."""
 
     def membership(rule: MatchRule) -> dict[str, Column]:
         complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in rule.fields))
@@ -42,29 +53,36 @@ def block_records(records: DataFrame, rules: Mapping[str, MatchRule], record: st
             "ambiguity": F.ceil(F.log2(F.greatest(rule.spread, F.lit(1)))).cast("int"),
         }
 
-    memberships = stack(records, [record, owner], "rule", {name: membership(rule) for name, rule in rules.items()})
-    return memberships.where("block IS NOT NULL")
+    entries = {name: membership(rule) for name, rule in rules.items()}
+    memberships = stack(records, [record, owner, *stable], "rule", entries).where("block IS NOT NULL")
+    conflicts = [f"min({name}) IS DISTINCT FROM max({name})" for name in stable]
+    blocks = memberships.groupBy("rule", "ambiguity", "block").agg(
+        F.expr(" OR ".join(["false", *conflicts])).alias("conflicting"),
+        F.count("*").alias("records"),
+        F.min(record).alias("first_record"),
+        F.count(owner).alias("known_records"),
+        (F.min(owner) == F.max(owner)).alias("has_one_owner"),
+    )
+    return Blocking(memberships.select("rule", "block", F.col(record).alias("record")), materialize(blocks.where("records > 1")))
 
 
-def learn_rules(memberships: DataFrame, owner: str, min_reliability: float) -> DataFrame:
-    """For each rule and ambiguity, how many of its blocks have one owner, and whether it is ``accepted``.
+def learn_rules(blocking: Blocking, min_reliability: float) -> DataFrame:
+    """For each kind of block, how many have one owner, and whether the kind is ``accepted``.
 
-    Only blocks with two or more records of known ``owner`` are evidence. ``reliability`` follows Laplace's rule of
-    succession, so a rule is not trusted on a handful of blocks.
+    Only blocks with two or more records of known owner are evidence. ``reliability`` follows Laplace's rule of
+    succession, so a kind is not trusted on a handful of blocks.
     """
-    blocks = memberships.groupBy(*_RULE, "block").agg(
-        F.count(owner).alias("_known"), (F.min(owner) == F.max(owner)).alias("_pure")
-    )
     return (
-        blocks.where("_known > 1")
-        .groupBy(*_RULE)
-        .agg(F.count("*").alias("blocks"), F.count_if("_pure").alias("pure_blocks"))
+        blocking.blocks.where("known_records > 1")
+        .groupBy(*_KIND)
+        .agg(F.count("*").alias("blocks"), F.count_if("has_one_owner").alias("pure_blocks"))
         .withColumn("reliability", F.expr("(pure_blocks + 1) / (blocks + 2)"))
         .withColumn("accepted", F.col("reliability") >= min_reliability)
     )
 
 
-def link_records(memberships: DataFrame, learned: DataFrame, record: str) -> DataFrame:
-    """The edges that connect the records within each block of an accepted rule."""
-    trusted = with_match(memberships, learned.where("accepted").select(*_RULE), _RULE)
-    return star_edges(trusted.select("rule", "block", record), ["rule", "block"], record)
+def link_records(blocking: Blocking, learned: DataFrame) -> DataFrame:
+    """An edge from each record in a block of an accepted kind to that block's first record."""
+    trusted = with_match(blocking.blocks, learned.where("accepted").select(*_KIND), _KIND)
+    linked = lookup(blocking.memberships, trusted.select("rule", "block", "first_record"), ["rule", "block"])
+    return linked.selectExpr("record AS left", "first_record AS right").where("left != right")

@@ -1,7 +1,7 @@
 """Upserts in which the newest version of a key wins.
 
-Rewriting a large fact for every batch would cost far more than the batch. So a batch stores only its changes, each
-naming the version it ``replaces``, and a reader leaves the replaced versions out.
+Rewriting a large fact for every batch would cost far more than the batch. So a batch only appends: its new rows, and
+corrections that name the version each ``replaces``. A reader leaves the replaced versions out.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from martwright.operators.lookups import lookup
 REPLACES = "replaces"
 
 
-def change_outcome(version: Column | str) -> Column:
+def change_outcome(version: str) -> Column:
     """``new`` if nothing is stored, ``newer`` if ``version`` is strictly later than the stored one, else ``stale``."""
-    version = F.col(version) if isinstance(version, str) else version
-    return F.when(F.col(REPLACES).isNull(), "new").when(version > F.col(REPLACES), "newer").otherwise("stale")
+    return F.when(F.col(REPLACES).isNull(), "new").when(F.col(version) > F.col(REPLACES), "newer").otherwise("stale")
 
 
 def stored_versions(stored: DataFrame, key: str, version: str) -> DataFrame:
@@ -51,8 +50,8 @@ def mark_duplicates(rows: DataFrame, offers: DataFrame, keys: Sequence[str], row
     return lookup(rows, verdicts, keys).withColumn("outcome", outcome).drop("_winner")
 
 
-def apply_changes(base: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
-    """The current rows, given the new and newer rows of any number of batches since ``base`` was written."""
-    replaced = changes.where(F.col(REPLACES).isNotNull()).select(key, F.col(REPLACES).alias(version))
-    versions = base.unionByName(changes.select(*base.columns))
-    return versions.join(replaced, [key, version], "left_anti").select(*base.columns)
+def apply_corrections(rows: DataFrame, corrections: DataFrame, key: str, version: str) -> DataFrame:
+    """The current version of every row. While the corrections are few, the rows are not even shuffled."""
+    replaced = corrections.select(key, F.col(REPLACES).alias(version))
+    versions = rows.unionByName(corrections.select(*rows.columns))
+    return versions.join(replaced, [key, version], "left_anti").select(*rows.columns)

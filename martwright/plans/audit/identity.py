@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE, stack, union_all
 from martwright.functions.text import collapse_spaces, lower_text, map_labels, title_case, trim_text
 from martwright.operators.components import connected_components, relabel, star_edges
-from martwright.operators.linkage import MatchRule, block_records, learn_rules, link_records
+from martwright.operators.linkage import Blocking, MatchRule, block_records, learn_rules, link_records
 from martwright.operators.lookups import lookup
 from martwright.operators.numbering import number_rows
 from martwright.operators.similarity import one_edit_pairs
@@ -26,6 +26,8 @@ MATCH_RULES = {
     "short name, province and gender": MatchRule(["short_name", "province", "gender"], spread="emails_per_name"),
     "short name": MatchRule(["short_name"], spread="emails_per_name"),
 }
+
+# Second accounts make a rule look less reliable than it is, so lower this for a source where they are common.
 MIN_RELIABILITY = 0.97
 
 
@@ -67,17 +69,17 @@ def customer_records(raw: DataFrame) -> DataFrame:
     named = materialize(named.withColumn("short_name", F.regexp_replace("usual_name", "^(.)[^ ]* ", "$1 ")))
     names = named.groupBy("short_name").agg(F.count_distinct("email").alias("emails_per_name"))
     emails = named.groupBy("email").agg(F.count_distinct("short_name").alias("names_per_email"))
-    return lookup(lookup(named, names, ["short_name"]), emails, ["email"])
+    return materialize(lookup(lookup(named, names, ["short_name"]), emails, ["email"]))
 
 
-def match_blocks(records: DataFrame) -> DataFrame:
+def match_blocks(records: DataFrame) -> Blocking:
     """The blocks that each customer record falls into."""
-    return block_records(records, MATCH_RULES, record=LINE, owner="customer_id")
+    return block_records(records, MATCH_RULES, record=LINE, owner="customer_id", stable=["gender", "province"])
 
 
-def learn_match_rules(blocks: DataFrame) -> DataFrame:
+def learn_match_rules(blocking: Blocking, min_reliability: float = MIN_RELIABILITY) -> DataFrame:
     """How reliably each kind of agreement points to one person, judged by the customer ids on the records."""
-    return learn_rules(blocks, "customer_id", MIN_RELIABILITY)
+    return learn_rules(blocking, min_reliability)
 
 
 def match_customers(records: DataFrame, rules: DataFrame | None = None) -> DataFrame:
@@ -87,17 +89,17 @@ def match_customers(records: DataFrame, rules: DataFrame | None = None) -> DataF
     find their owner and second accounts join the first. ``rules`` are learned from these records unless given. A
     member takes the name and email that most of its transactions carry, and keys follow first appearance.
     """
-    blocks = materialize(match_blocks(records))
-    rules = materialize(learn_match_rules(blocks)) if rules is None else rules
+    blocking = match_blocks(records)
+    rules = learn_match_rules(blocking) if rules is None else rules
     same_id = star_edges(records.where("customer_id IS NOT NULL").select("customer_id", LINE), ["customer_id"], LINE)
-    components = connected_components(union_all([link_records(blocks, rules, LINE), same_id]))
+    components = connected_components(union_all([link_records(blocking, rules), same_id]))
 
     fields = [LINE, "customer_id", "name", "email", "province", "gender", "row_count"]
     linked = materialize(relabel(records.select(*fields, F.col(LINE).alias("_person")), "_person", components))
     return lookup(linked, _members(linked), ["_person"]).drop("_person")
 
 
-def _comparable_name():
+def _comparable_name() -> Column:
     return F.lower(collapse_spaces("customer_name"))
 
 
@@ -120,7 +122,7 @@ def _members(linked: DataFrame) -> DataFrame:
         .agg(F.min(LINE).alias(LINE), F.sum("row_count").alias("rows"), F.count("*").alias("records"))
     )
 
-    def commonest(field: str):
+    def commonest(field: str) -> Column:
         return F.expr(f"min_by(value, struct(-rows, value)) FILTER (WHERE field = '{field}' AND value IS NOT NULL)")
 
     members = uses.groupBy("_person").agg(

@@ -60,7 +60,7 @@ def run(
     )
 
     def summarize() -> dict[str, object]:
-        star.fold_changes()
+        star.fold_corrections()
         return kpi_summary(star).first().asDict()
 
     quarantine, run_log = star.warehouse.read(QUARANTINE), star.warehouse.read(RUN_LOG)

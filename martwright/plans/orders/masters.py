@@ -46,9 +46,9 @@ class Master:
         return raw.select(trim_text(self.member).alias(self.member)).distinct().dropna()
 
     def stage_export(self, warehouse: Warehouse, raw: DataFrame, export_no: int | None = None) -> Staged:
-        """Write the dimension as it is after an export."""
-        stored = warehouse.read(self.table)
-        merged = upsert_members(stored, self.members(raw), self.member, self.key, self.attributes, export_no)
+        """Write the dimension as it is after an export. Its keys have no gaps, so the highest is its size."""
+        stored, next_key = warehouse.read(self.table), warehouse.row_count(self.table) + 1
+        merged = upsert_members(stored, self.members(raw), self.member, self.key, next_key, export_no)
         return warehouse.stage(self.table, merged)
 
     def load_export(

@@ -122,8 +122,7 @@ def keys_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension, grown batch by batch with the dates of each batch's offers, stale ones included."""
     star, batches = _open_star(spark, folder)
-    for rows in batches.values():
-        star.load_dates(rows)
+    star.load_batches(batches, batches.get)
     return star.warehouse.read(tables.DIM_DATE)
 
 
@@ -136,32 +135,26 @@ def backfill_out_of_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_log_replay(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:
     """The run log after loading the first batch twice and then the others, with the fact's size after each run."""
-    star, sizes = _load_with_replay(spark, folder)
-    run_log = star.warehouse.read(tables.RUN_LOG)
+    run_log = _load_with_replay(spark, folder).warehouse.read(tables.RUN_LOG)
     export_csv(run_log, export_path or scratch_path(spark, "run-log"))
-    return run_log.join(sizes, "run_id").selectExpr(
-        "run_id", "CAST(batch AS int) AS batch_no", "status", *tables.COUNTERS, "fact_rows_after"
-    )
+    return run_log.selectExpr("run_id", "CAST(batch AS int) AS batch_no", "status", *tables.COUNTERS, "fact_rows_after")
 
 
 def quarantine_append(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:
     """The quarantine after the runs of ``run_log_replay``. It is an audit trail, so the replay's rejects repeat."""
-    star, _ = _load_with_replay(spark, folder)
-    quarantine = star.warehouse.read(tables.QUARANTINE)
+    quarantine = _load_with_replay(spark, folder).warehouse.read(tables.QUARANTINE)
     export_csv(quarantine, export_path or scratch_path(spark, "quarantine"))
     return conform(quarantine, {**tables.QUARANTINE.columns, "source_batch": "int"})
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse's KPIs after the runs of ``run_log_replay``."""
-    star, _ = _load_with_replay(spark, folder)
-    return reports.kpi_summary(star)
+    return reports.kpi_summary(_load_with_replay(spark, folder))
 
 
 def check_load_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Every key, foreign key and counter rule of the stored tables, checked after the runs of ``run_log_replay``."""
-    star, _ = _load_with_replay(spark, folder)
-    return star.check()
+    return _load_with_replay(spark, folder).check()
 
 
 def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,13 +210,10 @@ def _open_star(
     return star, batches
 
 
-def _load_with_replay(spark: SparkSession, folder: str) -> tuple[OrderStar, DataFrame]:
-    """Load the first batch twice and then the others. Returns the star, and its table sizes after each run."""
+def _load_with_replay(spark: SparkSession, folder: str) -> OrderStar:
+    """Load the first batch twice and then the others, and make sure that the replay stored nothing."""
     star, batches = _open_star(spark, folder)
-    sizes = {0: reports.table_sizes(star)}
-    for attempt, batch_no in enumerate([*batches][:1] + [*batches], start=1):
-        (run,) = star.load_batches([batch_no], batches.get)
-        if attempt == 2 and run.rows_loaded:
-            raise CheckFailed(f"Replaying batch {batch_no} changed {run.rows_loaded} facts")
-        sizes[run.run_id] = reports.table_sizes(star)
-    return star, union_labelled("run_id", sizes)
+    runs = star.load_batches([*batches][:1] + [*batches], batches.get)
+    if runs and (runs[1].rows_loaded or runs[1].fact_rows_after != runs[0].fact_rows_after):
+        raise CheckFailed(f"Replaying batch {runs[1].batch} changed the fact")
+    return star

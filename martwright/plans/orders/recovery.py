@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE, union_all
-from martwright.operators.dedup import keep_first, keep_latest
-from martwright.operators.rules import split_rejects
+from martwright.operators.dedup import keep_first
 from martwright.operators.versions import classify_offers, mark_duplicates
 from martwright.plans.orders.star import OrderStar
 from martwright.plans.orders.tables import QUARANTINE
-from martwright.plans.orders.validation import as_facts
-from martwright.scratch import materialize
 from martwright.sources.feeds import ORDER_BATCHES
 
 # The reasons that a later export of a master can cure.
@@ -30,15 +27,12 @@ def reprocess_quarantine(star: OrderStar, label: str = "reprocess") -> DataFrame
     """
     waiting = star.warehouse.read(QUARANTINE).where(F.col("reason_code").isin(*CURABLE_REASONS))
     retries = keep_first(waiting, [LINE, *ORDER_BATCHES], ["quarantine_id"])
-    retries = materialize(retries.select(*_ORDER, *ORDER_BATCHES, F.col("reason_code").alias("first_reason")))
+    batch = star.prepare(label, retries.selectExpr(*_ORDER, *ORDER_BATCHES, "reason_code AS first_reason"), _ORDER)
+    verdicts = classify_offers(batch.offers, star.versions(), "order_id", "updated_at")
+    star.commit(batch)
 
-    valid, rejected = split_rejects(star.judge(retries), "reason_code")
-    offers = as_facts(keep_latest(valid, ["order_id"], "updated_at", _ORDER))
-    verdicts = classify_offers(offers, star.versions(), "order_id", "updated_at")
     outcomes = [
-        mark_duplicates(valid, verdicts, ["order_id"], row_id="quarantine_id"),
-        rejected.withColumn("outcome", F.lit("rejected")),
+        mark_duplicates(batch.valid, verdicts, ["order_id"], row_id="quarantine_id"),
+        batch.rejects.select(LINE, "order_id", "first_reason", "reason_code", F.lit("rejected").alias("outcome")),
     ]
-
-    star.apply_batch(label, retries, order=_ORDER)
     return union_all(outcomes).selectExpr(LINE, "order_id", "first_reason", "reason_code AS new_reason", "outcome")

@@ -11,7 +11,6 @@ from martwright.functions.numbers import AMOUNT, PRICE
 from martwright.functions.text import or_default
 from martwright.operators.lookups import lookup
 from martwright.operators.outliers import outliers_by_group
-from martwright.operators.versions import REPLACES
 from martwright.plans.orders.star import OrderStar
 from martwright.plans.orders.tables import DIM_DATE, QUARANTINE, RUN_LOG
 from martwright.plans.orders.validation import RULES, SALES_CHANNELS
@@ -37,14 +36,6 @@ def warehouse_summary(star: OrderStar) -> DataFrame:
     )
 
 
-def table_sizes(star: OrderStar) -> DataFrame:
-    """One row with the sizes of the fact and the quarantine now, from one column of the stored versions."""
-    return _totals(
-        star.versions().where(F.col(REPLACES).isNull()).selectExpr("1 AS fact_rows_after"),
-        star.warehouse.read(QUARANTINE).selectExpr("1 AS quarantine_rows_after"),
-    )
-
-
 def reject_rates(judged: DataFrame) -> DataFrame:
     """The rate of each reason code in each batch, zeros included, beside its rate in the batch before."""
     counts = {

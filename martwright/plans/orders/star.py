@@ -1,27 +1,34 @@
-"""Loading order batches into the warehouse: each batch is committed whole, or leaves only a line in the run log."""
+"""Loading order batches into the warehouse: each batch is committed whole, or leaves only a line in the run log.
+
+A load has two steps. Preparing a batch parses and validates it, which is most of the work and needs only the
+dimensions. Committing it compares it with the stored fact, and so must wait for the batch before. Later batches are
+therefore prepared while earlier ones commit.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.concurrency import run_together
-from martwright.frames import LINE, conform, literal_rows, union_labelled
+from martwright.concurrency import run_ahead, run_together
+from martwright.frames import LINE, conform, literal_rows, union_all, union_labelled
 from martwright.operators.checks import CheckFailed, check_constraints
 from martwright.operators.dedup import keep_latest
 from martwright.operators.dimensions import date_dimension
 from martwright.operators.lookups import lookup, with_match, without_match
 from martwright.operators.numbering import number_rows
 from martwright.operators.rules import split_rejects
-from martwright.operators.versions import REPLACES, apply_changes, classify_offers
-from martwright.plans.orders import tables
+from martwright.operators.versions import REPLACES, apply_corrections, classify_offers
 from martwright.plans.orders.masters import CUSTOMERS, PRODUCTS, Master
+from martwright.plans.orders.tables import DIM_DATE, FACT_CORRECTIONS, FACT_SALES, QUARANTINE, RUN_LOG, SALE_COLUMNS
 from martwright.plans.orders.validation import as_facts, judge_orders, restore_texts
 from martwright.scratch import materialize_measured
 from martwright.sources.warehouse import Staged, Table, Warehouse
@@ -33,13 +40,27 @@ ErrorMode = Literal["continue", "strict"]
 # Computes a summary table's new rows from its stored rows, the facts that a batch adds and those that it replaces.
 Summary = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
-# Changes are folded into the fact once they reach this share of it, so a row is rewritten only a few times.
-FOLD_AT_SHARE = 0.25
+BATCHES_PREPARED_AHEAD = 3
+
+# Corrections are folded into the fact once they reach this share of it.
+FOLD_AT_SHARE = 0.1
 
-# A batch below this share of the stored versions is used to filter them before they are shuffled.
+# A batch below this share of the fact is used to filter the stored versions before they are shuffled.
 SMALL_BATCH_SHARE = 0.05
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A validated batch: its valid rows, the one version of each order that it offers, and its numbered rejects."""
+
+    label: str
+    started_at: datetime
+    counts: Mapping[str, int]
+    valid: DataFrame
+    offers: DataFrame
+    rejects: DataFrame
+
+
 @dataclass(frozen=True)
 class Run:
     """One attempt to load a batch, as the run log holds it. Times are in UTC."""
@@ -48,6 +69,8 @@ class Run:
     batch: str
     started_at: datetime
     ended_at: datetime
+    fact_rows_after: int
+    quarantine_rows_after: int
     rows_read: int = 0
     rows_valid: int = 0
     rows_rejected: int = 0
@@ -67,19 +90,18 @@ class OrderStar:
     def facts(self) -> DataFrame:
         """The current version of every order."""
         read = self.warehouse.read
-        return apply_changes(read(tables.FACT_SALES), read(tables.FACT_CHANGES), "order_id", "updated_at")
+        return apply_corrections(read(FACT_SALES), read(FACT_CORRECTIONS), "order_id", "updated_at")
 
     def versions(self) -> DataFrame:
-        """Every stored version, replaced or not. Each order has exactly one in which ``replaces`` is null."""
-        read = self.warehouse.read
-        return read(tables.FACT_CHANGES).unionByName(read(tables.FACT_SALES), allowMissingColumns=True)
+        """Every stored version, replaced or not."""
+        return self.warehouse.read(FACT_SALES).unionByName(self.warehouse.read(FACT_CORRECTIONS).drop(REPLACES))
 
     def sales(self) -> DataFrame:
         """The current orders under their customer and product ids. ``source_batch`` is null unless it is a number."""
         sales = self.facts()
         for master in (CUSTOMERS, PRODUCTS):
             sales = lookup(sales, self._keys(master), [master.key])
-        return conform(sales, tables.SALE_COLUMNS, source_batch=F.col("source_batch").try_cast("int"))
+        return conform(sales, SALE_COLUMNS, source_batch=F.col("source_batch").try_cast("int"))
 
     def load_masters(self, customers: DataFrame, products: DataFrame) -> None:
         """Upsert both dimensions from their raw lists, in one commit."""
@@ -89,10 +111,6 @@ class OrderStar:
         ]
         self.warehouse.publish(replace=run_together(self.spark, writes))
 
-    def judge(self, rows: DataFrame) -> DataFrame:
-        """Validate raw order rows against the stored dimensions, and attach the surrogate keys."""
-        return judge_orders(rows, self._keys(CUSTOMERS), self._keys(PRODUCTS))
-
     def load_batches(
         self,
         labels: Iterable[object],
@@ -100,86 +118,91 @@ class OrderStar:
         error_mode: ErrorMode = "strict",
         resume: bool = False,
     ) -> list[Run]:
-        """Read and apply batches in the given order, which may be any.
+        """Read, prepare and commit batches in the given order, which may be any.
 
         A batch that fails changes no data and is logged. ``strict`` then raises its error, and ``continue`` goes on
-        with the next. With ``resume``, batches that were committed before are skipped instead of replayed.
+        with the next. With ``resume``, batches that an earlier job committed are skipped instead of replayed.
         """
         if error_mode not in ("continue", "strict"):
             raise ValueError(f"Unknown error mode {error_mode!r}")
+        due = [label for label in labels if not (resume and self.warehouse.has_applied(f"batch {label}"))]
+
+        def prepare(label: object) -> Batch:
+            return self.prepare(str(label), read(label))
+
         runs = []
-        for label in labels:
-            delivery, started_at = f"batch {label}", _now()
-            if resume and self.warehouse.has_applied(delivery):
-                continue
-            try:
-                runs.append(self.apply_batch(str(label), read(label), delivery=delivery))
-            except Exception as error:
-                runs.append(self._log_failure(str(label), started_at, error))
-                if error_mode == "strict":
-                    raise
+        with closing(run_ahead(self.spark, (partial(prepare, each) for each in due), BATCHES_PREPARED_AHEAD)) as batches:
+            for label, batch in zip(due, batches):
+                started_at = _now()
+                try:
+                    runs.append(self.commit(batch.result(), delivery=f"batch {label}"))
+                except Exception as error:
+                    runs.append(self._log_failure(str(label), started_at, error))
+                    if error_mode == "strict":
+                        raise
         return runs
 
-    def apply_batch(
-        self,
-        label: str,
-        rows: DataFrame,
-        *,
-        delivery: str | None = None,
-        order: Sequence[str] = (LINE,),
-        summaries: Mapping[Table, Summary] | None = None,
-    ) -> Run:
-        """Validate raw rows, and commit their dates, facts, rejects, log row and ``summaries`` together.
-
-        Of an order's valid rows the batch offers the latest version, and of equal ones the last in ``order``. The
-        offer is stored if the order is new or the version is newer by at least a second, so a replay stores nothing.
+    def prepare(self, label: str, rows: DataFrame, order: Sequence[str] = (LINE,)) -> Batch:
+        """Validate raw rows against the stored dimensions, without changing the warehouse.
+
+        Of an order's valid rows the batch offers the latest version, and of equal ones the last in ``order``.
         """
-        run_id, started_at = self._next_run_id(), _now()
-        reason = F.col("reason_code")
+        started_at, reason = _now(), F.col("reason_code")
         judged, counts = materialize_measured(
-            self.judge(rows).withColumn("source_batch", F.lit(label)),
+            judge_orders(rows, self._keys(CUSTOMERS), self._keys(PRODUCTS)).withColumn("source_batch", F.lit(label)),
             rows_read=F.count("*"),
             rows_valid=F.count_if(reason.isNull()),
             rows_rejected=F.count(reason),
         )
         valid, rejected = split_rejects(judged, "reason_code")
         offers = as_facts(keep_latest(valid, ["order_id"], "updated_at", order))
-        (changes, offered), dates, quarantined = run_together(
+        return Batch(label, started_at, counts, valid, offers, number_rows(restore_texts(rejected), order, "reject_no"))
+
+    def commit(self, batch: Batch, delivery: str | None = None, summaries: Mapping[Table, Summary] | None = None) -> Run:
+        """Store a batch's dates, facts, rejects and log row, and update the ``summaries``, all in one commit.
+
+        An offer is stored if its order is new or its version is newer in whole seconds, so a replay stores none.
+        """
+        run_id, facts_before, rejects_before = self._next_run()
+        rejects = batch.rejects.withColumns({"quarantine_id": F.col("reject_no") + rejects_before, "run_id": F.lit(run_id)})
+        (offered, new, newer), dates, quarantined = run_together(
             self.spark,
             [
-                lambda: self._stage_changes(offers, self._versions_for(valid, counts["rows_valid"])),
-                lambda: self._stage_dates(offers),
-                lambda: self._stage_quarantine(rejected, run_id),
+                lambda: self._stage_facts(batch),
+                lambda: self._stage_dates(batch),
+                lambda: self.warehouse.stage(QUARANTINE, rejects),
             ],
         )
-        if counts["rows_read"] != counts["rows_valid"] + quarantined.row_count:
-            raise CheckFailed(f"Batch {label} has rows that are neither valid nor in quarantine: {counts}")
-
-        counts |= {"rows_duplicated": counts["rows_valid"] - offered, "rows_loaded": changes.row_count}
-        run = Run(run_id, label, started_at, _now(), **counts)
-        totals = [self._stage_summary(table, update, changes) for table, update in (summaries or {}).items()]
-        self.warehouse.publish(
-            append=[dates, changes, quarantined, self._stage_log(run)], replace=totals, delivery=delivery
+        run = Run(
+            run_id,
+            batch.label,
+            batch.started_at,
+            ended_at=_now(),
+            fact_rows_after=facts_before + new.row_count,
+            quarantine_rows_after=rejects_before + quarantined.row_count,
+            rows_duplicated=batch.counts["rows_valid"] - offered,
+            rows_loaded=new.row_count + newer.row_count,
+            **batch.counts,
         )
-        log.info("Run %d loaded batch %s: %s", run_id, label, counts)
-        return run
+        if run.rows_read != run.rows_valid + quarantined.row_count:
+            raise CheckFailed(f"Some rows are neither valid nor in quarantine: {run}")
 
-    def load_dates(self, rows: DataFrame) -> None:
-        """Add only the missing dates of a batch, which is how the date dimension is rebuilt on its own."""
-        valid, _ = split_rejects(self.judge(rows), "reason_code")
-        self.warehouse.publish(append=[self._stage_dates(keep_latest(valid, ["order_id"], "updated_at"))])
+        updates = [partial(self._stage_summary, *summary, new, newer) for summary in (summaries or {}).items()]
+        logged, *totals = run_together(self.spark, [lambda: self._stage_log(run), *updates])
+        self.warehouse.publish(append=[dates, new, newer, quarantined, logged], replace=totals, delivery=delivery)
+        log.info("Loaded %s", run)
+        return run
 
-    def fold_changes(self, at_share: float = FOLD_AT_SHARE) -> None:
-        """Rewrite the fact with its changes applied if they are that large a share of it. No result changes."""
-        pending = self.warehouse.row_count(tables.FACT_CHANGES)
-        if pending and pending >= at_share * self.warehouse.row_count(tables.FACT_SALES):
-            folded = self.warehouse.stage(tables.FACT_SALES, self.facts())
-            self.warehouse.publish(replace=[folded, Staged(tables.FACT_CHANGES)])
+    def fold_corrections(self, at_share: float = FOLD_AT_SHARE) -> None:
+        """Rewrite the fact with its corrections applied, if they are that large a share of it. No result changes."""
+        pending = self.warehouse.row_count(FACT_CORRECTIONS)
+        if pending and pending >= at_share * self.warehouse.row_count(FACT_SALES):
+            self.warehouse.publish(replace=[self.warehouse.stage(FACT_SALES, self.facts()), Staged(FACT_CORRECTIONS)])
 
     def check(self) -> DataFrame:
         """The violations of every constraint of the stored tables, all of which should be zero."""
-        others = (tables.DIM_CUSTOMER, tables.DIM_PRODUCT, tables.DIM_DATE, tables.QUARANTINE, tables.RUN_LOG)
-        stored = {tables.FACT_SALES: self.facts(), **{table: self.warehouse.read(table) for table in others}}
+        others = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RUN_LOG)
+        stored = {FACT_SALES: self.facts(), **{table: self.warehouse.read(table) for table in others}}
         by_name = {table.name: rows for table, rows in stored.items()}
         results = {table.name: check_constraints(rows, table.constraints, by_name) for table, rows in stored.items()}
         return union_labelled("table_name", results)
@@ -187,46 +210,48 @@ class OrderStar:
     def _keys(self, master: Master) -> DataFrame:
         return self.warehouse.read(master.table).select(master.member, master.key)
 
-    def _next_run_id(self) -> int:
-        return self.warehouse.row_count(tables.RUN_LOG) + 1
-
-    def _versions_for(self, valid: DataFrame, row_count: int) -> DataFrame:
-        stored = self.warehouse.row_count(tables.FACT_SALES) + self.warehouse.row_count(tables.FACT_CHANGES)
-        if row_count < SMALL_BATCH_SHARE * stored:
-            return self.versions().join(valid.select("order_id").distinct(), "order_id", "left_semi")
-        return self.versions()
+    def _next_run(self) -> tuple[int, int, int]:
+        """The id of the next run, and the sizes of the fact and the quarantine before it."""
+        runs, facts, rejects = map(self.warehouse.row_count, (RUN_LOG, FACT_SALES, QUARANTINE))
+        return runs + 1, facts, rejects
 
-    def _stage_changes(self, offers: DataFrame, versions: DataFrame) -> tuple[Staged, int]:
+    def _stage_facts(self, batch: Batch) -> tuple[int, Staged, Staged]:
+        """The number of offers, and the written ones: new orders, and newer versions of stored ones."""
+        versions = self.versions()
+        if batch.counts["rows_valid"] < SMALL_BATCH_SHARE * self.warehouse.row_count(FACT_SALES):
+            versions = versions.join(batch.valid.select("order_id").distinct(), "order_id", "left_semi")
         seen = Observation()
-        classified = classify_offers(offers, versions, "order_id", "updated_at")
-        changes = classified.observe(seen, F.count("*").alias("offers")).where("outcome != 'stale'")
-        return self.warehouse.stage(tables.FACT_CHANGES, changes), seen.get["offers"]
-
-    def _stage_dates(self, offers: DataFrame) -> Staged:
-        known = self.warehouse.read(tables.DIM_DATE).select("full_date")
-        missing = without_match(date_dimension(offers, "order_datetime"), known, ["full_date"])
-        return self.warehouse.stage(tables.DIM_DATE, missing)
-
-    def _stage_quarantine(self, rejected: DataFrame, run_id: int) -> Staged:
-        first_id = self.warehouse.row_count(tables.QUARANTINE) + 1
-        rows = restore_texts(rejected).withColumn("run_id", F.lit(run_id))
-        rows = rows.select(*(name for name in tables.QUARANTINE.columns if name != "quarantine_id"))
-        return self.warehouse.stage(tables.QUARANTINE, number_rows(rows, [LINE], "quarantine_id", start=first_id))
-
-    def _stage_summary(self, table: Table, update: Summary, changes: Staged) -> Staged:
-        added = self.warehouse.read_staged(changes)
-        replacing = added.where(F.col(REPLACES).isNotNull()).select("order_id", REPLACES)
-        removed = with_match(self.versions().drop(REPLACES), replacing, {"order_id": "order_id", "updated_at": REPLACES})
-        return self.warehouse.stage(table, update(self.warehouse.read(table), added, removed))
+        classified = classify_offers(batch.offers, versions, "order_id", "updated_at")
+        accepted = classified.observe(seen, F.count("*").alias("offers")).where("outcome != 'stale'")
+        new, newer = self.warehouse.stage_split(FACT_SALES, FACT_CORRECTIONS, accepted, F.col(REPLACES).isNotNull())
+        return seen.get["offers"], new, newer
+
+    def _stage_dates(self, batch: Batch) -> Staged:
+        known = self.warehouse.read(DIM_DATE).select("full_date")
+        missing = without_match(date_dimension(batch.offers, "order_datetime"), known, ["full_date"])
+        return self.warehouse.stage(DIM_DATE, missing)
+
+    def _stage_summary(self, table: Table, update: Summary, new: Staged, newer: Staged) -> Staged:
+        """A summary that is new, or that missed a load, is first rebuilt from the whole fact."""
+        totals = self.warehouse.read(table)
+        if self.warehouse.last_written(table) < self.warehouse.last_written(FACT_SALES):
+            facts = self.facts()
+            totals = update(totals.where("false"), facts, facts.where("false"))
+        corrections = self.warehouse.read_staged(newer)
+        added = union_all([self.warehouse.read_staged(new), corrections])
+        replaced = corrections.select("order_id", F.col(REPLACES).alias("updated_at"))
+        removed = with_match(self.versions(), replaced, ["order_id", "updated_at"])
+        return self.warehouse.stage(table, update(totals, added, removed))
 
     def _stage_log(self, run: Run) -> Staged:
-        return self.warehouse.stage(tables.RUN_LOG, literal_rows(self.spark, tables.RUN_LOG.columns, [astuple(run)]))
+        return self.warehouse.stage(RUN_LOG, literal_rows(self.spark, RUN_LOG.columns, [astuple(run)]))
 
     def _log_failure(self, label: str, started_at: datetime, error: Exception) -> Run:
+        run_id, *sizes = self._next_run()
         message = f"{type(error).__name__}: {error}"
-        run = Run(self._next_run_id(), label, started_at, _now(), status="failed", error_message=message)
+        run = Run(run_id, label, started_at, _now(), *sizes, status="failed", error_message=message)
         self.warehouse.publish(append=[self._stage_log(run)])
-        log.error("Run %d could not load batch %s: %s", run.run_id, label, message.splitlines()[0])
+        log.error("Run %d could not load batch %s: %s", run_id, label, message.splitlines()[0])
         return run
 
 

@@ -45,7 +45,7 @@ _FACT_COLUMNS = {
     "source_batch": "string",
 }
 
-# The current orders are FACT_SALES with FACT_CHANGES applied. A batch adds only to the changes.
+# FACT_SALES holds one row per order. Newer versions wait in FACT_CORRECTIONS until they are folded into it.
 FACT_SALES = Table(
     "fact_sales",
     _FACT_COLUMNS,
@@ -56,7 +56,7 @@ FACT_SALES = Table(
         foreign_keys={"date_key": DIM_DATE.name, "customer_key": DIM_CUSTOMER.name, "product_key": DIM_PRODUCT.name},
     ),
 )
-FACT_CHANGES = Table("fact_sales_changes", {**_FACT_COLUMNS, REPLACES: "timestamp_ntz"})
+FACT_CORRECTIONS = Table("fact_corrections", {**_FACT_COLUMNS, REPLACES: "timestamp_ntz"})
 
 # The fact as it is reported for numbered batches: with business ids in place of the surrogate keys.
 SALE_COLUMNS = {
@@ -90,6 +90,8 @@ RUN_LOG = Table(
         "batch": "string",
         "started_at": "timestamp_ntz",
         "ended_at": "timestamp_ntz",
+        "fact_rows_after": "bigint",
+        "quarantine_rows_after": "bigint",
         **dict.fromkeys(COUNTERS, "bigint"),
         **text_columns("status", "error_message"),
     },

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,11 +31,11 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     """Like ``materialize``, and also return aggregates that were taken during the write."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    measured = write_measured(rows, path, **measures)
+    measured = write_measured(rows, path, measures)
     return spark.read.schema(rows.schema).parquet(path), measured
 
 
-def write_measured(rows: DataFrame, path: str, /, **measures: Column) -> dict:
+def write_measured(rows: DataFrame, path: str, measures: Mapping[str, Column], partition_by: str | None = None) -> dict:
     """Write Parquet to a new folder and aggregate the rows on their way, without a second pass.
 
     The measures are taken in the writing stage, where Spark counts a retried task once.
@@ -42,7 +43,7 @@ def write_measured(rows: DataFrame, path: str, /, **measures: Column) -> dict:
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return observation.get if measures else {}
 
 

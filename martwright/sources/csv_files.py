@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE, Columns, aggregate_each, ddl, quoted
+from martwright.filesystem import Folder
+from martwright.frames import LINE, Columns, aggregate_each, ddl, no_rows, quoted
 from martwright.functions.numbers import INTEGER_PATTERN, PLAIN_DECIMAL_PATTERN, is_whole, plain_numeral
 from martwright.functions.text import markers_to_null, strip
 from martwright.sources.positions import number_records
@@ -22,7 +23,8 @@ _INFERRED_TYPES = {"integer": "decimal(38,0)", "fractional": "double", "text": "
 
 def csv_options(multiline: bool = True) -> dict[str, object]:
     """Reader options for CSV with a header and doubled quotes. A file with another header fails the read."""
-    return {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return {"header": True, "enforceSchema": False, "multiLine": multiline, **quoting}
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -66,6 +68,8 @@ def read_batch_files(
     spark: SparkSession, folder: str, columns: Columns, *, prefix: str, multiline: bool = True
 ) -> DataFrame:
     """Read every ``<prefix><label>.csv`` of a folder with a declared schema, adding the label as ``source_batch``."""
+    if Folder(spark, folder).last_name(f"{prefix}*.csv") is None:
+        return no_rows(spark, {**columns, "source_batch": "string"})
     scan = spark.read.schema(ddl(columns)).options(**csv_options(multiline)).csv(f"{folder}/{prefix}*.csv")
     return scan.withColumn("source_batch", delivery_label(F.col("_metadata.file_path"), prefix, ".csv"))
 

@@ -33,17 +33,19 @@ def with_record_ids(records: DataFrame) -> DataFrame:
 def number_landed(landed: DataFrame, name: str = LINE) -> DataFrame:
     """Turn written origins and ids into numbers 1..N.
 
-    One row per block is collected, which is no more than the list that Spark planned the scan from.
+    One row per block is collected, and two numbers per block are sent back. That is less than the list of blocks
+    from which Spark planned the scan.
     """
-    blocks = sorted(landed.groupBy(FILE, _BLOCK).agg(F.min(_ID), F.count("*")).collect())
+    columns = [quoted(column) for column in landed.columns if column not in (FILE, _BLOCK, _ID)]
+    landed = landed.withColumn("_block_key", F.xxhash64(FILE, _BLOCK))
+    blocks = sorted(landed.groupBy(FILE, _BLOCK, "_block_key").agg(F.min(_ID), F.count("*")).collect())
     first_numbers = accumulate((size for *_, size in blocks), initial=1)
     shifts = literal_rows(
         landed.sparkSession,
-        {FILE: "string", _BLOCK: "bigint", "_shift": "bigint"},
-        [(file, block, first - first_id) for (file, block, first_id, _), first in zip(blocks, first_numbers)],
+        {"_block_key": "bigint", "_shift": "bigint"},
+        [(key, first - first_id) for (*_, key, first_id, _), first in zip(blocks, first_numbers)],
     )
-    columns = [quoted(column) for column in landed.columns if column not in (FILE, _BLOCK, _ID)]
-    return landed.join(shifts, [FILE, _BLOCK]).select((F.col(_ID) + F.col("_shift")).alias(name), *columns)
+    return landed.join(shifts, "_block_key", "left").select((F.col(_ID) + F.col("_shift")).alias(name), *columns)
 
 
 def number_records(scan: DataFrame, name: str = LINE) -> DataFrame:

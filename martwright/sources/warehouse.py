@@ -2,8 +2,8 @@
 
 This is a folder convention for one writer at a time::
 
-    <warehouse>/<table>/<write id>/part-*.parquet     plain Spark writes, never changed or removed
-    <warehouse>/_commits/<number>.json                which of those folders make up each table
+    <warehouse>/<table>/<write id>/       plain Spark writes, never changed or removed
+    <warehouse>/_commits/<number>.json    which of those folders make up each table
 
 A load stages its writes and then adds one commit file. Readers follow the newest commit, so they never see a load
 that failed or was stopped, and a frame that was read earlier keeps its rows.
@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.filesystem import Folder
@@ -24,6 +24,8 @@ from martwright.frames import Columns, conform, ddl, no_rows
 from martwright.operators.checks import Constraints
 from martwright.scratch import scratch_path, write_measured
 
+_NO_COMMIT = {"number": 0, "tables": {}, "deliveries": []}
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -51,7 +53,7 @@ class Warehouse:
         self.path = path
         self._commits = Folder(spark, f"{path}/_commits")
         newest = self._commits.last_name("*.json")
-        self._state = json.loads(self._commits.read_text(newest)) if newest else _commit(0, {}, [])
+        self._commit = json.loads(self._commits.read_text(newest)) if newest else _NO_COMMIT
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -60,42 +62,69 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that was never written is empty, so none has to be created."""
-        return self._scan(table, self._folders(table))
+        return self._scan(table, self._entry(table)["folders"])
 
     def row_count(self, table: Table) -> int:
         """The table's size, as counted while it was written."""
-        return sum(self._folders(table).values())
+        return sum(self._entry(table)["folders"].values())
+
+    def last_written(self, table: Table) -> int:
+        """The number of the last commit that wrote to the table, or 0."""
+        return self._entry(table)["commit"]
 
     def has_applied(self, delivery: str) -> bool:
         """Whether some commit was made for this delivery."""
-        return delivery in self._state["deliveries"]
+        return delivery in self._commit["deliveries"]
+
+    def create_views(self) -> None:
+        """Make every stored table available to ``spark.sql`` under its name."""
+        for name, entry in self._commit["tables"].items():
+            self.read(Table(name, entry["columns"])).createOrReplaceTempView(name)
+
+    def unused_folders(self) -> list[str]:
+        """The writes that were replaced or never published, for a retention job to remove while nothing loads."""
+        tables = self._commit["tables"]
+        used = {"/".join(folder.split("/")[:2]) for entry in tables.values() for folder in entry["folders"]}
+        written = (f"{name}/{write}" for name in tables for write in Folder(self.spark, f"{self.path}/{name}").names())
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write rows in the table's declared columns, for a later ``publish``."""
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/{table.name}/{folder}"
-        return Staged(table, folder, write_measured(conform(rows, table.columns), path, rows=F.count("*"))["rows"])
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        measured = write_measured(conform(rows, table.columns), f"{self.path}/{folder}", {"rows": F.count("*")})
+        return Staged(table, folder, measured["rows"])
+
+    def stage_split(self, table: Table, other: Table, rows: DataFrame, is_other: Column) -> tuple[Staged, Staged]:
+        """Divide rows between two tables in a single write, so that they are computed once."""
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        part = F.when(is_other, other.name).otherwise(table.name)
+        routed = conform(rows, {**table.columns, **other.columns, "part": "string"}, part=part)
+        counts = {each.name: F.count_if(F.col("part") == each.name) for each in (table, other)}
+        measured = write_measured(routed, f"{self.path}/{folder}", counts, partition_by="part")
+        return tuple(Staged(each, f"{folder}/part={each.name}", measured[each.name]) for each in (table, other))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows of one write, published or not."""
         return self._scan(staged.table, [staged.folder] if staged.row_count else [])
 
     def publish(
-        self, *, append: Iterable[Staged] = (), replace: Iterable[Staged] = (), delivery: str | None = None
+        self, *, append: Sequence[Staged] = (), replace: Sequence[Staged] = (), delivery: str | None = None
     ) -> None:
         """Make staged writes visible in one step, and record the ``delivery`` they came from.
 
         Raises ``FileExistsError`` if another writer has committed since this warehouse was opened.
         """
-        replace = list(replace)
-        tables = {**self._state["tables"], **{staged.table.name: {} for staged in replace}}
+        number, replaced = self._commit["number"] + 1, {staged.table.name for staged in replace}
+        tables = {name: entry for name, entry in self._commit["tables"].items() if name not in replaced}
         for staged in [*replace, *append]:
-            if staged.row_count:
-                tables[staged.table.name] = {**tables.get(staged.table.name, {}), staged.folder: staged.row_count}
-        deliveries = self._state["deliveries"] + ([delivery] if delivery and not self.has_applied(delivery) else [])
-        state = _commit(self._state["number"] + 1, tables, deliveries)
-        self._commits.add_text(f"{state['number']:010d}.json", json.dumps(state, indent=1))
-        self._state = state
+            kept = tables[staged.table.name]["folders"] if staged.table.name in tables else {}
+            added = {staged.folder: staged.row_count} if staged.row_count else {}
+            tables[staged.table.name] = {"columns": staged.table.columns, "commit": number, "folders": kept | added}
+        deliveries = self._commit["deliveries"] + ([delivery] if delivery and not self.has_applied(delivery) else [])
+
+        commit = {"number": number, "tables": tables, "deliveries": deliveries}
+        self._commits.add_text(f"{number:010d}.json", json.dumps(commit, indent=1))
+        self._commit = commit
 
     def append(self, table: Table, rows: DataFrame, delivery: str | None = None) -> int:
         """Add rows to one table and return how many there were."""
@@ -109,15 +138,11 @@ class Warehouse:
         self.publish(replace=[staged], delivery=delivery)
         return staged.row_count
 
-    def _folders(self, table: Table) -> dict[str, int]:
-        return self._state["tables"].get(table.name, {})
+    def _entry(self, table: Table) -> dict:
+        return self._commit["tables"].get(table.name, {"commit": 0, "folders": {}})
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{table.name}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self.spark, table.columns)
         return self.spark.read.schema(ddl(table.columns)).parquet(*paths)
-
-
-def _commit(number: int, tables: dict[str, dict[str, int]], deliveries: list[str]) -> dict:
-    return {"number": number, "tables": tables, "deliveries": deliveries}

@@ -91,7 +91,7 @@ def _deliveries(spark: SparkSession, inbox: Inbox, records: DataFrame) -> list[D
     label = delivery_label(F.col(FILE), inbox.prefix, f".{inbox.file_format}")
     records, path = with_record_ids(records).withColumn("_label", label), scratch_path(spark, "arrivals")
     files = defaultdict(list)
-    for each, file in write_measured(records, path, files=F.collect_set(F.array("_label", FILE)))["files"]:
+    for each, file in write_measured(records, path, {"files": F.collect_set(F.array("_label", FILE))})["files"]:
         files[each].append(file.rpartition("/")[2])
 
     landed = spark.read.schema(records.schema).parquet(path)

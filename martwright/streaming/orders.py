@@ -44,8 +44,8 @@ def ingest_orders(
     summaries = {DAILY_NET_SALES: update_daily_net_sales} if daily_totals else {}
 
     def apply(delivery: Delivery) -> None:
-        star.apply_batch(delivery.label, delivery.rows, delivery=delivery.token, summaries=summaries)
-        star.fold_changes()
+        star.commit(star.prepare(delivery.label, delivery.rows), delivery.token, summaries)
+        star.fold_corrections()
 
     return for_each_delivery(inbox, star.warehouse, progress_path, apply, poll_interval)
 
