@@ -82,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martwright", description="Clean sales feeds and load them into star schemas.")
+    parser = argparse.ArgumentParser(prog="martwright", description="Clean sales feeds into star schemas.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *paths: str) -> argparse.ArgumentParser:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,11 +19,11 @@ MAX_ACTIONS_AT_ONCE = 8
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions and return their results in order.
 
-    The actions inherit the caller's job group and tags. A failure is raised only when all of them have ended, so
-    nothing is still writing once the caller sees it.
+    The actions inherit the caller's job group, tags and scratch scope. A failure is raised only when all of them
+    have ended, so nothing is still writing once the caller sees it.
     """
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [_submit(pool, spark, action) for action in actions]
     return [future.result() for future in futures]
 
 
@@ -31,7 +32,11 @@ def run_ahead(spark: SparkSession, actions: Iterable[Callable[[], T]], depth: in
     with ThreadPoolExecutor(depth + 1) as pool:
         started: deque[Future[T]] = deque()
         for action in actions:
-            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            started.append(_submit(pool, spark, action))
             if len(started) > depth:
                 yield started.popleft()
         yield from started
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

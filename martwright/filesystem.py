@@ -44,12 +44,23 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def add_temporary_folder(self, prefix: str) -> str:
-        """Make a subfolder with a new name. It alone is removed when the application ends."""
-        child = self._files.makeQualified(self._child(f"{prefix}-{uuid.uuid4().hex}"))
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
-
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made under a new name inside ``parent``, and removed when the application ends at the latest.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/martwright-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+        self.path: str = self._files.makeQualified(self._path).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -15,6 +15,9 @@ LINE = "line_no"
 # Column names with their SQL types, in order.
 Columns = Mapping[str, str]
 
+# Named rows to be, each with the same fields.
+Entries = Mapping[str, Mapping[str, Column]]
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, so that dots and spaces in it are not read as syntax."""
@@ -66,21 +69,20 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
-def stack(rows: DataFrame, keep: Sequence[str], name: str, entries: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def stack(rows: DataFrame, keep: Sequence[str], name: str, entries: Entries) -> DataFrame:
     """Turn each row into one row per entry: the ``keep`` columns, the entry's ``name`` and its fields."""
-    structs = [
-        F.struct(F.lit(entry).alias(name), *(value.alias(field) for field, value in fields.items()))
-        for entry, fields in entries.items()
-    ]
-    return rows.select(*keep, F.inline(F.array(*structs)))
+    return rows.select(*keep, F.inline(_entry_array(name, entries)))
 
 
-def aggregate_each(
-    rows: DataFrame, name: str, entries: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()
-) -> DataFrame:
+def aggregate_each(rows: DataFrame, name: str, entries: Entries, by: Sequence[str] = ()) -> DataFrame:
     """Compute the aggregates of every entry in one pass, and return one row per entry and ``by`` group."""
-    structs = [
-        F.struct(F.lit(entry).alias(name), *(value.alias(field) for field, value in fields.items()))
-        for entry, fields in entries.items()
-    ]
-    return rows.groupBy(*by).agg(F.array(*structs).alias("_entries")).select(*by, F.inline("_entries"))
+    return rows.groupBy(*by).agg(_entry_array(name, entries).alias("_entries")).select(*by, F.inline("_entries"))
+
+
+def _entry_array(name: str, entries: Entries) -> Column:
+    return F.array(
+        *(
+            F.struct(F.lit(entry).alias(name), *(value.alias(field) for field, value in fields.items()))
+            for entry, fields in entries.items()
+        )
+    )

@@ -86,10 +86,11 @@ def acronym_title_case(text: Column | str, acronyms: Iterable[str]) -> Column:
     ``portable  ssd 1tb`` gives ``Portable SSD 1TB``. White space is collapsed, and blank gives null.
     """
     acronym = "|".join(re.escape(each.upper()) for each in acronyms) or "(?!)"
+    all_capitals = rf"^(?:(?:{acronym})[ -]?\z|\P{{Nd}}*+\p{{Nd}})"
 
     def recase(piece: Column) -> Column:
         upper = F.upper(piece)
-        return F.when(upper.rlike(rf"^(?:(?:{acronym})[ -]?\z|\P{{Nd}}*+\p{{Nd}})"), upper).otherwise(_capitalize(piece))
+        return F.when(upper.rlike(all_capitals), upper).otherwise(_capitalize(piece))
 
     tidy_piece = rf"(?!(?i:{acronym})\b)[A-Z][a-z]*+|[A-Z]*+[0-9][A-Z0-9]*+|{acronym}"
     tidy = rf"^(?:(?:{tidy_piece})(?:[ -](?!\z)|\z))++\z"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.frames import union_all
 from martwright.operators.lookups import lookup
 from martwright.operators.numbering import running_total
-from martwright.scratch import materialize_measured
+from martwright.scratch import materialize, materialize_measured
 
 # Floating-point sums depend on the order of their terms; sums of this type do not.
 _ORDER_FREE = "decimal(28,12)"
@@ -36,7 +36,7 @@ def naive_bayes(examples: DataFrame, items: DataFrame, key: str, smoothing: floa
         .groupBy("_feature", "predicted")
         .agg(F.count("*").alias("_count"))
     )
-    seen = items.select(key, "label", F.explode("features").alias("_feature")).join(counts, "_feature")
+    seen = items.select(key, "label", F.explode("features").alias("_feature")).join(materialize(counts), "_feature")
     own = "CAST(label <=> predicted AS int)"
     share = f"try_divide(_examples - {own}, {measured['examples'] or 0} - CAST(label IS NOT NULL AS int))"
     evidence = f"CAST(log1p(coalesce(_count - {own}, 0) / ({smoothing}D * _share)) AS {_ORDER_FREE})"

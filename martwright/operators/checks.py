@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE, aggregate_each, literal_rows, stack, union_all, union_labelled
@@ -144,8 +144,8 @@ def reconcile(
         F.sum(F.when(is_stored, F.col(amount))).alias("_stored_total"),
     )
 
-    def figures(in_scope: str) -> dict:
-        def total(value: str):
+    def figures(in_scope: str) -> dict[str, Column]:
+        def total(value: str) -> Column:
             return or_default(F.expr(f"sum({value}) FILTER (WHERE {in_scope})"), 0)
 
         return {

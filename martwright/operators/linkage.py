@@ -63,7 +63,8 @@ def block_records(
         F.count(owner).alias("known_records"),
         (F.min(owner) == F.max(owner)).alias("has_one_owner"),
     )
-    return Blocking(memberships.select("rule", "block", F.col(record).alias("record")), materialize(blocks.where("records > 1")))
+    shared_blocks = materialize(blocks.where("records > 1"))
+    return Blocking(memberships.select("rule", "block", F.col(record).alias("record")), shared_blocks)
 
 
 def learn_rules(blocking: Blocking, min_reliability: float) -> DataFrame:

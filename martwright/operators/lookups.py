@@ -18,6 +18,11 @@ from martwright.operators.dedup import first_known
 Keys = Sequence[str] | Mapping[str, str]
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is as large as a fact. Spark can take a few columns of one for a small table."""
+    return rows.hint("merge")
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, on: Keys, matched: str | None = None) -> DataFrame:
     """Give every row the other columns of its one ``dimension`` row, or nulls. Null keys match each other.
 

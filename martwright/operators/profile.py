@@ -130,6 +130,21 @@ def layout_profile(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def parse_outcomes(rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
+    """How many values of each text column its parser reads, finds blank or fails on, with the first failure."""
+    verdicts = {
+        f"_{name}": F.when(value.isNotNull(), "readable").when(strip(name) != "", "unreadable").otherwise("blank")
+        for name, value in parsed.items()
+    }
+
+    def measures(name: str) -> dict[str, Column]:
+        verdict = F.col(f"_{name}")
+        counts = {f"{each}_count": F.count_if(verdict == each) for each in ("readable", "blank", "unreadable")}
+        return counts | {"first_unreadable": F.min_by(name, F.when(verdict == "unreadable", F.col(LINE)))}
+
+    return aggregate_each(rows.withColumns(verdicts), _NAME, {name: measures(name) for name in parsed})
+
+
 def unmapped_labels(rows: DataFrame, vocabularies: Mapping[str, Mapping[str, Iterable[str]]], batch: str) -> DataFrame:
     """The labels that each column's vocabulary lacks, with their volume and their first and last ``batch``."""
 

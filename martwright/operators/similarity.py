@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.lookups import lookup
+from martwright.operators.lookups import lookup, never_broadcast
 from martwright.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     patterns = _pattern_hashes(numbered, column)
     filled = patterns.where("_fills_hole").select("_pattern", F.col("_id").alias("_other"))
     pairs = (
-        patterns.join(filled, "_pattern")
+        patterns.join(never_broadcast(filled), "_pattern")
         .where("_id != _other")
         .selectExpr("least(_id, _other) AS _first", "greatest(_id, _other) AS _second")
         .distinct()
@@ -55,11 +55,6 @@ def _pattern_hashes(texts: DataFrame, column: str) -> DataFrame:
     backwards = Window.partitionBy("_id").orderBy(F.desc("_at"))
     whole = F.bit_xor("_in_place").over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     rest_moved = F.expr("bit_xor(_in_place ^ _moved)").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        terms.select("*", whole.alias("_whole"), rest_moved.alias("_rest_moved"))
-        .selectExpr(
-            "_id", "_is_end", "stack(2, _whole ^ _in_place, true, _whole ^ _rest_moved, false) AS (_pattern, _fills_hole)"
-        )
-        .where("NOT (_is_end AND _fills_hole)")
-        .drop("_is_end")
-    )
+    both_holes = "stack(2, _whole ^ _in_place, true, _whole ^ _rest_moved, false) AS (_pattern, _fills_hole)"
+    hashed = terms.select("*", whole.alias("_whole"), rest_moved.alias("_rest_moved"))
+    return hashed.selectExpr("_id", "_is_end", both_holes).where("NOT (_is_end AND _fills_hole)").drop("_is_end")

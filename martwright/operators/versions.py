@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE
-from martwright.operators.lookups import lookup
+from martwright.operators.lookups import lookup, never_broadcast
 
 # The version of a row's key that was stored when the row arrived, or null if there was none.
 REPLACES = "replaces"
@@ -30,7 +30,7 @@ def stored_versions(stored: DataFrame, key: str, version: str) -> DataFrame:
 
 def classify_offers(offers: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
     """Add ``replaces`` and the ``outcome`` to rows that hold each key once."""
-    compared = offers.join(stored_versions(stored, key, version), key, "left")
+    compared = offers.join(never_broadcast(stored_versions(stored, key, version)), key, "left")
     return compared.withColumn("outcome", change_outcome(version))
 
 
@@ -47,7 +47,7 @@ def mark_duplicates(rows: DataFrame, offers: DataFrame, keys: Sequence[str], row
     """Spread the verdict on each key's offer over all its ``rows``: those that lost to it are ``duplicate``."""
     verdicts = offers.select(*keys, F.col(row_id).alias("_winner"), "outcome", REPLACES)
     outcome = F.when(F.col(row_id) == F.col("_winner"), F.col("outcome")).otherwise("duplicate")
-    return lookup(rows, verdicts, keys).withColumn("outcome", outcome).drop("_winner")
+    return lookup(rows, never_broadcast(verdicts), keys).withColumn("outcome", outcome).drop("_winner")
 
 
 def apply_corrections(rows: DataFrame, corrections: DataFrame, key: str, version: str) -> DataFrame:

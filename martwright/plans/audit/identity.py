@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE, stack, union_all
+from martwright.functions.places import standard_province
 from martwright.functions.text import collapse_spaces, lower_text, map_labels, title_case, trim_text
 from martwright.operators.components import connected_components, relabel, star_edges
 from martwright.operators.linkage import Blocking, MatchRule, block_records, learn_rules, link_records
@@ -13,7 +14,6 @@ from martwright.operators.lookups import lookup
 from martwright.operators.numbering import number_rows
 from martwright.operators.similarity import one_edit_pairs
 from martwright.plans.audit.cleaning import GENDERS
-from martwright.plans.backoffice.masters import standard_province
 from martwright.scratch import materialize
 
 # The kinds of agreement that may show two records to be one person. The data decides which of them do.

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE
+from martwright.functions.places import standard_province
 from martwright.operators.bayes import area_under_roc, naive_bayes
+from martwright.operators.lookups import never_broadcast
 from martwright.operators.numbering import number_rows
 from martwright.plans.audit.cleaning import IS_PROMOTION
-from martwright.plans.backoffice.masters import standard_province
 from martwright.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ def score_late_load_risk(flagged: DataFrame) -> DataFrame:
     newest = history.where(~is_training).withColumn("label", F.lit(None).cast("boolean"))
     examples = history.where(is_training).withColumnRenamed("late_load", "label")
     risk = F.expr("coalesce(if(predicted, confidence, 1 - confidence), 0.5D)")
-    predictions = naive_bayes(examples, newest, LINE, SMOOTHING)
+    predictions = never_broadcast(naive_bayes(examples, newest, LINE, SMOOTHING))
     scored = materialize(newest.join(predictions, LINE, "left").select(LINE, "late_load", risk.alias("risk")))
     log.info("Late-load risk has an area under the ROC curve of %s", area_under_roc(scored, "risk", "late_load"))
     return scored

@@ -7,7 +7,9 @@ WITH names AS (
     SELECT name, place, name[:place - 1] || name[place + 1:] AS rest
     FROM (SELECT name, unnest(generate_series(1, length(name))) AS place FROM names)
 ), pairs AS (
-    SELECT a.name AS name_a, b.name AS name_b FROM deletions a JOIN deletions b USING (place, rest) WHERE a.name < b.name
+    SELECT a.name AS name_a, b.name AS name_b
+    FROM deletions a JOIN deletions b USING (place, rest)
+    WHERE a.name < b.name
     UNION
     SELECT least(name, rest), greatest(name, rest) FROM deletions WHERE rest IN (SELECT name FROM names)
 )

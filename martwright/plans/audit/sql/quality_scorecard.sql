@@ -23,5 +23,6 @@ UNION ALL SELECT 'Invalid Order_Status (raw, non-standard)',
     (SELECT count(*) FROM clean WHERE order_status_was_invalid)
 UNION ALL SELECT 'Outliers among non-promotion Transaction_Amount',
     (SELECT count(*) FROM clean WHERE outlier_flag_before_capping),
-    (SELECT count(*) FROM capped_transactions WHERE is_regular AND capped_amount NOT BETWEEN lower_fence AND upper_fence)
+    (SELECT count(*) FROM capped_transactions
+     WHERE is_regular AND capped_amount NOT BETWEEN lower_fence AND upper_fence)
 UNION ALL SELECT 'Late loads (> 24 hours)', count(*), count(*) FROM clean WHERE late_load

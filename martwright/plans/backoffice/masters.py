@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.numbers import parse_money
-from martwright.functions.text import lower_text, map_labels, markers_to_null, or_default, strip, title_case, trim_text
+from martwright.functions.places import standard_province
+from martwright.functions.text import lower_text, markers_to_null, or_default, strip, trim_text
 from martwright.operators.dedup import keep_first
 from martwright.sources.json_files import flatten
 
-# Provinces with their English, short and Thai spellings.
-PROVINCES = {
-    "Chonburi": ["chonburi", "chon buri", "ชลบุรี"],
-    "Bangkok": ["bangkok", "bkk", "กรุงเทพฯ"],
-    "Rayong": ["rayong", "ระยอง"],
-    "Chanthaburi": ["chanthaburi", "chantaburi", "จันทบุรี"],
-}
-
 # What the catalogue writes where a product has no category.
 NO_CATEGORY = ("None", "nan")
 
@@ -27,11 +19,6 @@ def business_id(text: Column | str) -> Column:
     return or_default(strip(text), "")
 
 
-def standard_province(text: Column | str) -> Column:
-    """The standard spelling of a known province, any other in title case, or null if it is blank."""
-    return F.coalesce(map_labels(text, PROVINCES), title_case(text))
-
-
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One row per customer id, with ``Unknown`` for every blank attribute."""
     return _first_per_id(raw, "customer_id").select(

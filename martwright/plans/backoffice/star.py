@@ -14,6 +14,7 @@ from martwright.frames import text_columns
 from martwright.functions.numbers import AMOUNT, PRICE, RATE
 from martwright.operators.checks import Constraints, reconcile
 from martwright.operators.dimensions import overwrite_members
+from martwright.operators.lookups import never_broadcast
 from martwright.plans.backoffice.masters import clean_customers, clean_products
 from martwright.plans.backoffice.validation import IDS, first_copies, judge_orders
 from martwright.sources.warehouse import Staged, Table, Warehouse
@@ -93,7 +94,7 @@ def judge_delivery(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
 def insert_sales(warehouse: Warehouse, sales: DataFrame, export_no: int | None = None) -> Insertion:
     """Add the sales whose order id is not stored yet. Stored rows never change, so a replay adds nothing."""
     before = warehouse.row_count(FACT_SALES)
-    absent = sales.join(warehouse.read(FACT_SALES).select("order_id"), "order_id", "left_anti")
+    absent = sales.join(never_broadcast(warehouse.read(FACT_SALES).select("order_id")), "order_id", "left_anti")
     inserted = warehouse.append(FACT_SALES, absent.withColumn("export_no", F.lit(export_no)))
     insertion = Insertion(before, inserted, warehouse.row_count(FACT_SALES))
     log.info("Loaded the fact: %s", insertion)

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import union_labelled
+from martwright.functions.dates import parse_date, parse_timestamp
+from martwright.functions.numbers import digits_numeral, plain_numeral, unitless_numeral
 from martwright.functions.text import trim_text
 from martwright.operators import checks, profile
+from martwright.plans.backoffice import validation as backoffice
+from martwright.plans.stores import cleaning as stores
+from martwright.plans.webshop import cleaning as webshop
 from martwright.sources.feeds import BATCH, EXPORT, POSITION, read_table
 
 _TABLE = "table_name"
@@ -73,6 +78,28 @@ def date_layout_profile(spark: SparkSession, folder: str) -> DataFrame:
     return union_labelled(_TABLE, layouts)
 
 
+def parse_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many dates and numbers of each text feed can be read in that feed's formats, before any range rule."""
+    parsed = {
+        "web_orders": {
+            "order_date": parse_date("order_date", webshop.DATE_LAYOUTS),
+            "quantity": plain_numeral("quantity"),
+            **{name: digits_numeral(name) for name in ("unit_price", "amount")},
+        },
+        "store_logs": {"sale_date": parse_date("sale_date", stores.DATE_LAYOUTS)},
+        "erp_orders": {
+            "order_date": parse_date("order_date", backoffice.DATE_LAYOUTS),
+            **{name: digits_numeral(name) for name in ("qty", "unit_price", "discount_pct")},
+        },
+        "order_batches": {
+            **{name: parse_timestamp(name) for name in ("order_datetime", "updated_at")},
+            **{name: unitless_numeral(name) for name in ("quantity", "unit_price", "discount_pct")},
+        },
+    }
+    outcomes = {name: profile.parse_outcomes(read_table(spark, folder, name), each) for name, each in parsed.items()}
+    return union_labelled(_TABLE, outcomes)
+
+
 def check_join_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each raw master holds every key once, and how many rows a lookup in it would add."""
 

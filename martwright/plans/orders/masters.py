@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE, aggregate_each
+from martwright.frames import LINE, aggregate_each, stack
 from martwright.functions.numbers import plain_numeral
 from martwright.functions.text import empty_to_null, trim_text
 from martwright.operators.dedup import keep_last
@@ -35,11 +35,17 @@ class Master:
 
     def members(self, raw: DataFrame) -> DataFrame:
         """The last row of each non-blank id. If ``raw`` holds several exports, the last export counts."""
-        tidy = {name: empty_to_null(name) for name in self.attributes}
-        tidy |= {name: trim_text(name) for name in (self.member, *self.trimmed)}
-        identified = raw.withColumns(tidy).where(F.col(self.member).isNotNull())
         order = [name for name in ("export_no", LINE) if name in raw.columns]
-        return keep_last(identified, [self.member], order).select(LINE, self.member, *self.attributes)
+        return keep_last(self._tidy(raw), [self.member], order).select(LINE, self.member, *self.attributes)
+
+    def changes(self, raw: DataFrame) -> DataFrame:
+        """Every value that an export overwrites, with the one it had before, of which the dimension keeps no trace."""
+        sent = keep_last(self._tidy(raw), [self.member, "export_no"])
+        by_export = Window.partitionBy(self.member).orderBy("export_no")
+        resent = sent.withColumn("_before", F.lag(F.struct(*self.attributes)).over(by_export))
+        values = {name: {"old_value": F.col("_before")[name], "new_value": F.col(name)} for name in self.attributes}
+        compared = stack(resent.where("_before IS NOT NULL"), [self.member, "export_no"], "column_name", values)
+        return compared.where("old_value IS DISTINCT FROM new_value").withColumnRenamed(self.member, "member_id")
 
     def ids(self, raw: DataFrame) -> DataFrame:
         """The distinct non-blank ids."""
@@ -57,6 +63,11 @@ class Master:
         """Merge an export into the stored dimension."""
         warehouse.publish(replace=[self.stage_export(warehouse, raw, export_no)], delivery=delivery)
 
+    def _tidy(self, raw: DataFrame) -> DataFrame:
+        tidy = {name: empty_to_null(name) for name in self.attributes}
+        tidy |= {name: trim_text(name) for name in (self.member, *self.trimmed)}
+        return raw.withColumns(tidy).where(F.col(self.member).isNotNull())
+
 
 CUSTOMERS = Master(DIM_CUSTOMER, "customer_id", "customer_key", ("customer_name", "province", "segment"), ["province"])
 PRODUCTS = Master(DIM_PRODUCT, "product_id", "product_key", ("product_name", "category"))
@@ -71,7 +82,7 @@ def check_data_dictionary(customers: DataFrame, products: DataFrame) -> DataFram
     )
 
 
-def _check_list(raw: DataFrame, member: str, id_format: str, rule: str, condition) -> DataFrame:
+def _check_list(raw: DataFrame, member: str, id_format: str, rule: str, condition: Column) -> DataFrame:
     ids = raw.groupBy("export_no", trim_text(member).alias(member)).agg(
         F.count("*").alias("_rows"), F.count_if(~condition).alias("_offenders")
     )

@@ -14,19 +14,15 @@ from martwright.frames import LINE, conform, union_all, union_labelled
 from martwright.functions.text import trim_text
 from martwright.operators import profile, sketches
 from martwright.operators.checks import CheckFailed, orphans
-from martwright.plans.orders import history, reports, tables
+from martwright.plans.orders import history, id_counts, reports, tables
 from martwright.plans.orders.masters import CUSTOMERS, PRODUCTS, Master, check_data_dictionary
 from martwright.plans.orders.recovery import reprocess_quarantine
 from martwright.plans.orders.star import OrderStar
-from martwright.plans.orders.validation import IDS, NO_ID, VOCABULARIES, judge_orders
+from martwright.plans.orders.validation import NO_ID, VOCABULARIES, judge_orders, trim_ids
 from martwright.scratch import scratch_path
 from martwright.sources.exports import export_csv
 from martwright.sources.feeds import read_table, split_deliveries
-from martwright.sources.warehouse import Table, Warehouse
-
-ID_SUMMARIES = Table(
-    "id_summaries", {"batch_no": "int", "column_name": "string", "value_count": "bigint", "sketch": "binary"}
-)
+from martwright.sources.warehouse import Warehouse
 
 
 def reason_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,14 +60,14 @@ def check_data_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The customers and products that hold at least 1% of the feed, with estimates of their rows."""
-    return sketches.frequent_values(_trimmed_ids(spark, folder), ["customer_id", "product_id"], share=0.01)
+    return sketches.frequent_values(trim_ids(_orders(spark, folder)), ["customer_id", "product_id"], share=0.01)
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders, customers and products per batch and so far, from one stored sketch for each."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.append(ID_SUMMARIES, sketches.distinct_summaries(_trimmed_ids(spark, folder), IDS, "batch_no"))
-    return sketches.running_distinct(warehouse.read(ID_SUMMARIES), "batch_no")
+    id_counts.summarize_new_batches(warehouse, _orders(spark, folder))
+    return id_counts.distinct_ids(warehouse)
 
 
 def classify_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +83,8 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def segment_channel_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly sales by customer segment, product category and sales channel."""
     customers, products = _masters(spark, folder)
-    return reports.segment_channel_sales(_sales(spark, folder), CUSTOMERS.members(customers), PRODUCTS.members(products))
+    dimensions = CUSTOMERS.members(customers), PRODUCTS.members(products)
+    return reports.segment_channel_sales(_sales(spark, folder), *dimensions)
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +97,23 @@ def price_outliers_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_outliers(_sales(spark, folder))
 
 
+def dedup_policy_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How much net sales depend on whether an order's first, last or latest row is kept."""
+    return reports.dedup_policy_totals(_valid(spark, folder))
+
+
+def rounding_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The cents by which monthly net sales differ between rounding the net amount and rounding the discount."""
+    return reports.rounding_differences(_sales(spark, folder))
+
+
+def master_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer and product attribute that a later export overwrote, with its old and new value."""
+    customers, products = _masters(spark, folder)
+    changes = {"customer_master": CUSTOMERS.changes(customers), "product_master": PRODUCTS.changes(products)}
+    return union_labelled("table_name", changes)
+
+
 def scd1_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after all exports. The last one is merged twice, which changes nothing."""
     warehouse = Warehouse.temporary(spark)
@@ -178,10 +192,6 @@ def _first_export(master: DataFrame) -> DataFrame:
     return master.where(F.col("export_no") == master.agg(F.min("export_no")).first()[0])
 
 
-def _trimmed_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return _orders(spark, folder).withColumns({name: trim_text(name) for name in IDS})
-
-
 def _judged(spark: SparkSession, folder: str) -> DataFrame:
     customers, products = _masters(spark, folder)
     return judge_orders(_orders(spark, folder), CUSTOMERS.ids(customers), PRODUCTS.ids(products))

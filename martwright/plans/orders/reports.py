@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.frames import aggregate_each, conform, union_all
-from martwright.functions.dates import date_of_key
-from martwright.functions.numbers import AMOUNT, PRICE
+from martwright.frames import LINE, aggregate_each, conform, union_all
+from martwright.functions.dates import date_of_key, year_month
+from martwright.functions.numbers import AMOUNT, PRICE, gross_amount, less_percent, percent_of
 from martwright.functions.text import or_default
 from martwright.operators.lookups import lookup
 from martwright.operators.outliers import outliers_by_group
@@ -102,6 +102,38 @@ def price_outliers(sales: DataFrame) -> DataFrame:
     return conform(outliers_by_group(prices, "unit_price", ["product_id"]), columns)
 
 
+def dedup_policy_totals(valid: DataFrame) -> DataFrame:
+    """Net sales if each order counted in its ``first``, ``last`` or ``latest`` valid row, from one aggregation."""
+    net, line = F.col("net_amount"), F.col(LINE)
+    priced = valid.withColumn("net_amount", less_percent(gross_amount("quantity", "unit_price"), "discount_pct"))
+    orders = priced.groupBy("order_id").agg(
+        F.min_by(net, line).alias("first"),
+        F.max_by(net, line).alias("last"),
+        F.max_by(net, F.struct("updated_at", line)).alias("latest"),
+    )
+    totals = {
+        policy: {
+            "order_count": F.count("*"),
+            "net_sales": or_default(F.sum(policy), 0).cast(AMOUNT),
+            "orders_unlike_latest": F.count_if(F.col(policy) != F.col("latest")),
+        }
+        for policy in ("first", "last", "latest")
+    }
+    return aggregate_each(orders, "policy", totals)
+
+
+def rounding_differences(sales: DataFrame) -> DataFrame:
+    """Monthly net sales as stored, and as the back office would price them, which rounds the discount instead."""
+    other = F.col("gross_amount") - percent_of(gross_amount("quantity", "unit_price"), "discount_pct")
+    months = sales.withColumn("_other", other).groupBy(year_month(date_of_key("date_key")).alias("year_month"))
+    return months.agg(
+        F.count("*").alias("order_count"),
+        F.count_if(F.col("net_amount") != F.col("_other")).alias("orders_differing"),
+        F.sum("net_amount").alias("net_rounded"),
+        F.sum("_other").alias("discount_rounded"),
+    )
+
+
 def _totals(*parts: DataFrame) -> DataFrame:
     """The sum of every column of several frames, side by side in one row, and zero where there is nothing to add."""
     rows = union_all(parts)

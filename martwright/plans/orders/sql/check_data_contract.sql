@@ -19,7 +19,8 @@ UNION ALL
 SELECT 'product_id_format', count(*), count(*) FILTER (NOT regexp_full_match(product_id, '(P\d{3})?')) FROM p
 UNION ALL
 SELECT 'province_approved', count(*),
-       count(*) FILTER (province NOT IN ('Bangkok', 'Chonburi', 'Rayong', 'Chanthaburi', 'Chachoengsao', 'Samut Prakan'))
+       count(*) FILTER (
+           province NOT IN ('Bangkok', 'Chonburi', 'Rayong', 'Chanthaburi', 'Chachoengsao', 'Samut Prakan'))
 FROM c
 UNION ALL
 SELECT 'unit_price_positive', count(*),

@@ -1,9 +1,11 @@
 -- Every order row, typed and given the first rule that it breaks.
 WITH texts AS (
     SELECT line_no, batch_no,
-           trim(coalesce(COLUMNS('_id|order_datetime|updated_at|payment_method|sales_channel'), ''), (FROM white_space)),
+           trim(coalesce(COLUMNS('_id|order_datetime|updated_at|payment_method|sales_channel'), ''),
+                (FROM white_space)),
            regexp_extract(
-               trim(regexp_replace(COLUMNS('quantity|unit_price|discount_pct'), '[A-Za-z฿]', '', 'g'), (FROM white_space)),
+               trim(regexp_replace(COLUMNS('quantity|unit_price|discount_pct'), '[A-Za-z฿]', '', 'g'),
+                    (FROM white_space)),
                '^[+-]?(\d+\.?\d*|\.\d+)$')
     FROM order_batches
 ), typed AS (

@@ -131,7 +131,8 @@ class OrderStar:
             return self.prepare(str(label), read(label))
 
         runs = []
-        with closing(run_ahead(self.spark, (partial(prepare, each) for each in due), BATCHES_PREPARED_AHEAD)) as batches:
+        batches = run_ahead(self.spark, (partial(prepare, label) for label in due), BATCHES_PREPARED_AHEAD)
+        with closing(batches):
             for label, batch in zip(due, batches):
                 started_at = _now()
                 try:
@@ -158,13 +159,17 @@ class OrderStar:
         offers = as_facts(keep_latest(valid, ["order_id"], "updated_at", order))
         return Batch(label, started_at, counts, valid, offers, number_rows(restore_texts(rejected), order, "reject_no"))
 
-    def commit(self, batch: Batch, delivery: str | None = None, summaries: Mapping[Table, Summary] | None = None) -> Run:
+    def commit(
+        self, batch: Batch, delivery: str | None = None, summaries: Mapping[Table, Summary] | None = None
+    ) -> Run:
         """Store a batch's dates, facts, rejects and log row, and update the ``summaries``, all in one commit.
 
         An offer is stored if its order is new or its version is newer in whole seconds, so a replay stores none.
         """
         run_id, facts_before, rejects_before = self._next_run()
-        rejects = batch.rejects.withColumns({"quarantine_id": F.col("reject_no") + rejects_before, "run_id": F.lit(run_id)})
+        rejects = batch.rejects.withColumns(
+            {"quarantine_id": F.col("reject_no") + rejects_before, "run_id": F.lit(run_id)}
+        )
         (offered, new, newer), dates, quarantined = run_together(
             self.spark,
             [

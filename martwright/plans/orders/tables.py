@@ -78,7 +78,9 @@ QUARANTINE = Table(
         "reason_code": "string",
     },
     Constraints(
-        required=["quarantine_id", "run_id", "reason_code"], unique=["quarantine_id"], foreign_keys={"run_id": "run_log"}
+        required=["quarantine_id", "run_id", "reason_code"],
+        unique=["quarantine_id"],
+        foreign_keys={"run_id": "run_log"},
     ),
 )
 

@@ -54,16 +54,20 @@ IDS = ("order_id", "customer_id", "product_id")
 _VALUES = tuple(name for name in ORDER_BATCHES if name not in IDS)
 
 
+def trim_ids(raw: DataFrame) -> DataFrame:
+    """Trim the three ids. A blank id is null."""
+    return raw.withColumns({name: trim_text(name) for name in IDS})
+
+
 def judge_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Type the order values and add ``reason_code``, which is null for a valid row.
 
     The masters hold each id once, and their other columns are attached. A rejected row keeps its texts in the
     struct ``unparsed``.
     """
-    numerals = raw.withColumns({"unparsed": F.struct(*_VALUES), "quantity": unitless_numeral("quantity")})
+    numerals = trim_ids(raw).withColumns({"unparsed": F.struct(*_VALUES), "quantity": unitless_numeral("quantity")})
     typed = numerals.withColumns(
         {
-            **{name: trim_text(name) for name in IDS},
             **{name: map_labels(name, vocabulary) for name, vocabulary in VOCABULARIES.items()},
             "order_datetime": parse_timestamp("order_datetime"),
             "updated_at": parse_timestamp("updated_at"),

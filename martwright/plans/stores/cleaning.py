@@ -25,14 +25,14 @@ def first_sales(raw: DataFrame) -> DataFrame:
     return keep_first(raw.withColumn("sale_id", empty_to_null("sale_id")), ["sale_id"])
 
 
+def date_sales(sales: DataFrame) -> DataFrame:
+    """Parse ``sale_date``."""
+    return sales.withColumn("sale_date", parse_date("sale_date", DATE_LAYOUTS))
+
+
 def price_sales(sales: DataFrame) -> DataFrame:
-    """Parse ``sale_date`` and add ``total_amount``. A missing discount is none."""
-    typed = sales.withColumns(
-        {
-            "sale_date": parse_date("sale_date", DATE_LAYOUTS),
-            "discount_percent": or_default("discount_percent", 0).cast(RATE),
-        }
-    )
+    """Date the sales and add ``total_amount``. A missing discount is none."""
+    typed = date_sales(sales).withColumn("discount_percent", or_default("discount_percent", 0).cast(RATE))
     return typed.withColumn("total_amount", less_percent(gross_amount("quantity", "unit_price"), "discount_percent"))
 
 

@@ -8,7 +8,15 @@ from martwright.functions.numbers import AMOUNT, gross_amount
 from martwright.operators.dedup import distinct_rows
 from martwright.operators.sketches import approximate_quantiles
 from martwright.plans.stores import reports, star
-from martwright.plans.stores.cleaning import LOCATION, PRODUCT, first_sales, price_sales, tidy_labels, tidy_locations
+from martwright.plans.stores.cleaning import (
+    LOCATION,
+    PRODUCT,
+    date_sales,
+    first_sales,
+    price_sales,
+    tidy_labels,
+    tidy_locations,
+)
 from martwright.sources.feeds import read_table
 
 
@@ -24,7 +32,18 @@ def store_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension of the till log, with calendar attributes."""
-    return star.build_dim_date(_sales(spark, folder))
+    spellings = first_sales(read_table(spark, folder, "store_logs")).select("sale_date").distinct()
+    return star.build_dim_date(date_sales(spellings))
+
+
+def days_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of days within the till log's period on which no branch sold anything."""
+    return reports.days_without_sales(build_date_dimension(spark, folder))
+
+
+def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The provinces whose sales disagree on the region or lack it, and the region that filling gives them."""
+    return reports.region_conflicts(_sales(spark, folder))
 
 
 def store_sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from martwright.frames import LINE, conform, literal_rows, stack, text_columns, union_all
 from martwright.functions.dates import is_weekend, year_month
 from martwright.functions.numbers import AMOUNT
-from martwright.functions.text import or_default
-from martwright.operators.dedup import top_per_group
+from martwright.functions.text import or_default, strip
+from martwright.operators.dedup import first_known, top_per_group
+from martwright.operators.lookups import lookup
+from martwright.operators.numbering import number_rows
 from martwright.plans.stores.cleaning import LOCATION, tidy_labels, tidy_locations
 
 _HIERARCHY = ("region", "province", "store_code")
@@ -49,11 +51,43 @@ def sales_subtotals(sales: DataFrame) -> DataFrame:
 def top_products(sales: DataFrame, count: int = 3) -> DataFrame:
     """The products with the highest revenue in each store and month. Ties go to the lower name."""
     group = ["store_code", "year_month", "product_name"]
-    sums = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-    priced = sales.withColumns(
-        {"year_month": year_month("sale_date"), "units": F.col("quantity"), "revenue": F.col("total_amount")}
+    counts = F.expr("sale_date IS NOT NULL AND total_amount IS NOT NULL")
+    named = sales.where((F.col("store_code") != "") & (strip("product_name") != ""))
+    spellings = (
+        named.withColumn("year_month", year_month("sale_date"))
+        .groupBy(*group)
+        .agg(
+            F.sum(F.when(counts, F.col("quantity"))).alias("units"),
+            F.sum(F.when(counts, F.col("total_amount"))).alias("revenue"),
+        )
     )
-    spellings = priced.where("revenue IS NOT NULL").groupBy(*group).agg(*sums)
-    totals = tidy_labels(spellings, ["store_code", "product_name"]).groupBy(*group).agg(*sums).dropna(subset=group)
+    tidy = tidy_labels(spellings.where("revenue IS NOT NULL"), ["product_name"])
+    totals = tidy.groupBy(*group).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     best = top_per_group(totals, ["store_code", "year_month"], [F.desc("revenue"), "product_name"], count)
     return best.select("store_code", "year_month", "position", "product_name", "units", "revenue")
+
+
+def region_conflicts(sales: DataFrame) -> DataFrame:
+    """The regions stated for each province that has several, or none on some sales, and which one fills the gaps.
+
+    Gaps take the first region stated, so this shows where an early mistake has spread.
+    """
+    place = ["province", "region"]
+    spellings = sales.groupBy(*place).agg(F.min(LINE).alias(LINE), F.count("*").alias("sale_count"))
+    tidy = tidy_labels(spellings.where(strip("province") != ""), place)
+    stated = tidy.groupBy(*place).agg(F.min(LINE).alias(LINE), F.sum("sale_count").alias("sale_count"))
+    provinces = stated.groupBy("province").agg(
+        first_known("region").alias("filled_region"), F.count("*").alias("_variants")
+    )
+    doubtful = lookup(stated, provinces, ["province"]).where("_variants > 1 OR filled_region IS NULL")
+    return doubtful.select(*place, "sale_count", F.col(LINE).alias("first_line_no"), "filled_region")
+
+
+def days_without_sales(days: DataFrame) -> DataFrame:
+    """The gaps in a date dimension, which are closed days or logs that never came."""
+    sold = number_rows(days.select("full_date"), ["full_date"], "position")
+    following = sold.selectExpr("position - 1 AS position", "date_sub(full_date, 1) AS last_day")
+    gaps = sold.join(following, "position").where("last_day > full_date")
+    return gaps.selectExpr(
+        "date_add(full_date, 1) AS first_day", "last_day", "datediff(last_day, full_date) AS day_count"
+    )

@@ -6,15 +6,4 @@ SELECT line_no, sale_id, store_code, branch, province, product_name, category, q
              AND NOT contains(sale_date, '0000')
             THEN try_strptime(sale_date, ['%Y-%m-%d', '%d-%b-%Y', '%d/%m/%Y'])::DATE END AS sale_date,
        round(quantity * unit_price::DECIMAL(38, 2) * (1 - discount_percent * 0.01), 2)::DECIMAL(38, 2) AS total_amount
-FROM (
-    SELECT line_no, quantity, unit_price, coalesce(discount_percent, 0)::DECIMAL(9, 4) AS discount_percent,
-           nullif(COLUMNS(['sale_id', 'store_code']), ''),
-           trim(sale_date, (FROM white_space)) AS sale_date,
-           nullif(array_to_string(list_transform(
-               regexp_extract_all(
-                   trim(COLUMNS(['branch', 'province', 'region', 'product_name', 'category']), (FROM white_space)),
-                   '\pL+|\PL'),
-               lambda run: upper(run[1]) || lower(run[2:])), ''), '')
-    FROM store_logs s
-    QUALIFY line_no = min(line_no) OVER (PARTITION BY coalesce(s.sale_id, ''))
-)
+FROM store_sales_tidy

@@ -18,6 +18,7 @@ from martwright.functions.text import (
 )
 from martwright.operators.dedup import keep_first
 from martwright.operators.lookups import cross_fill
+from martwright.operators.rules import first_failing_rule
 from martwright.sources.feeds import WEB_ORDERS
 
 # The date layouts of the order file.
@@ -26,8 +27,12 @@ DATE_LAYOUTS = ("yyyy-M-d", "d/M/yyyy", "MMM d, yyyy")
 # Words that stay in capitals in names and product labels.
 ACRONYMS = ("USB", "HD", "SSD", "TB", "GB", "PC", "TV", "LED", "HDMI")
 
-COMPLETE = "order_date IS NOT NULL AND unit_price IS NOT NULL"
-IN_RANGE = "quantity > 0 AND unit_price >= 0"
+# Each reason to drop an order, with the condition that a usable order meets.
+COMPLETENESS_RULES = {"no date": "order_date IS NOT NULL", "no price": "unit_price IS NOT NULL"}
+RANGE_RULES = {"no positive quantity": "quantity > 0", "negative price": "unit_price >= 0"}
+
+COMPLETE = " AND ".join(COMPLETENESS_RULES.values())
+IN_RANGE = " AND ".join(RANGE_RULES.values())
 
 
 def type_orders(raw: DataFrame) -> DataFrame:
@@ -53,6 +58,12 @@ def usable_orders(orders: DataFrame) -> DataFrame:
     return orders.where(COMPLETE).where(IN_RANGE)
 
 
+def dropped_orders(orders: DataFrame) -> DataFrame:
+    """The other typed orders, with the first ``drop_reason`` that applies."""
+    reason = first_failing_rule(COMPLETENESS_RULES | RANGE_RULES)
+    return orders.withColumn("drop_reason", reason).where("drop_reason IS NOT NULL")
+
+
 def identify_buyers(orders: DataFrame) -> DataFrame:
     """Give every typed order a name and an email: its own, one from another order of the buyer, or a placeholder.
 

@@ -9,7 +9,7 @@ from martwright.frames import LINE
 from martwright.functions.dates import calendar_parts
 from martwright.operators.profile import conflicting_copies
 from martwright.plans.webshop import reports, star
-from martwright.plans.webshop.cleaning import identify_buyers, type_orders, usable_orders
+from martwright.plans.webshop.cleaning import dropped_orders, identify_buyers, type_orders, usable_orders
 from martwright.scratch import materialize
 from martwright.sources.feeds import WEB_ORDERS, read_table
 
@@ -19,6 +19,11 @@ def web_orders_clean(spark: SparkSession, folder: str) -> DataFrame:
     return usable_orders(_orders(spark, folder)).drop("customer_name", "email")
 
 
+def web_orders_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that cleaning drops, with the reason and whatever could be read, such as the amounts of refunds."""
+    return dropped_orders(_orders(spark, folder)).drop("customer_name", "email", "product_name", "category")
+
+
 def cross_fill_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's buyer, with a missing name or email recovered from other orders, and where it came from."""
     return identify_buyers(materialize(_orders(spark, folder).select(LINE, "order_id", "customer_name", "email")))

@@ -9,17 +9,34 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.filesystem import Folder
+from martwright.filesystem import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, which every executor can reach until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """A path that nothing uses yet, which every executor can reach until the application or the scope ends."""
+    folder = _scope.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made within the block when it ends, as a long-running job must."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,5 +76,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).add_temporary_folder("martwright")
+def _application_folder(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.frames import LINE, Columns, ddl
-from martwright.scratch import scratch_path, write_measured
+from martwright.scratch import scratch_path, scratch_scope, write_measured
 from martwright.sources.csv_files import csv_options, delivery_label
 from martwright.sources.feeds import label_order
 from martwright.sources.positions import FILE, number_landed, with_origin, with_record_ids
@@ -76,11 +76,12 @@ def for_each_delivery(
     spark = warehouse.spark
 
     def apply_new_deliveries(records: DataFrame, _micro_batch: int) -> None:
-        for delivery in _deliveries(spark, inbox, records):
-            if warehouse.has_applied(delivery.token):
-                log.info("Skipping delivery %s, which is already in the warehouse", delivery.label)
-            else:
-                apply(delivery)
+        with scratch_scope(spark):
+            for delivery in _deliveries(spark, inbox, records):
+                if warehouse.has_applied(delivery.token):
+                    log.info("Skipping delivery %s, which is already in the warehouse", delivery.label)
+                else:
+                    apply(delivery)
 
     writer = with_origin(inbox.read_stream(spark)).writeStream.foreachBatch(apply_new_deliveries)
     return start(writer, progress_path, poll_interval)

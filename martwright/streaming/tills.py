@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.frames import Columns
-from martwright.operators.lookups import without_match
+from martwright.operators.lookups import never_broadcast, without_match
 from martwright.plans.stores.cleaning import first_sales
 from martwright.sources.feeds import POSITION, STORE_LOGS
 from martwright.sources.warehouse import Table, Warehouse
@@ -35,7 +35,7 @@ def run(
     warehouse = Warehouse(spark, warehouse_path)
 
     def append_unseen(delivery: Delivery) -> None:
-        seen = warehouse.read(UNIQUE_SALES).select("sale_id")
+        seen = never_broadcast(warehouse.read(UNIQUE_SALES).select("sale_id"))
         warehouse.append(UNIQUE_SALES, without_match(first_sales(delivery.rows), seen, ["sale_id"]), delivery.token)
 
     inbox = Inbox(input_path, LOG_PREFIX, columns, file_format)

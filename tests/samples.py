@@ -28,7 +28,7 @@ CUSTOMERS = [{"customer_id": "C0001", "customer_name": "Ann"}, {"customer_id": "
 PRODUCTS = [{"product_id": "P001", "product_name": "Mug"}]
 
 
-def order(order_id: str | None = "O1", **changes: str | None) -> dict:
+def order(order_id: str | None = "O1", **changes: object) -> dict:
     """The valid order with some values changed."""
     return {**ORDER, "order_id": order_id, **changes}
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.functions import dates, numbers, text
-from martwright.plans.backoffice.masters import standard_province
+from martwright.functions.places import standard_province
 from martwright.plans.webshop.cleaning import ACRONYMS
 from tests.samples import evaluate, lines
 
@@ -49,7 +49,12 @@ def test_trim_removes_all_unicode_white_space():
         ),
         (
             numbers.unitless_numeral,
-            {"THB 649.9": "649.9", "2 pcs": "2", "+3.": "+3.", **dict.fromkeys(["1,299.00", "10%", "three", "๓", "1 2"])},
+            {
+                "THB 649.9": "649.9",
+                "2 pcs": "2",
+                "+3.": "+3.",
+                **dict.fromkeys(["1,299.00", "10%", "three", "๓", "1 2"]),
+            },
         ),
         (numbers.plain_numeral, {"\t-2.50 ": "-2.50", **dict.fromkeys(["1e3", "NaN", "5 pcs", "+", "5\n5"])}),
         (numbers.integer_part, {"2.9": 2, "-2.9": -2, "-.5": 0, "2147483647.9": 2**31 - 1, "2147483648": None}),
@@ -104,7 +109,8 @@ def test_dates_are_read_in_the_first_layout_that_fits(spark):
         "\xa01/8/2026\n": date(2026, 8, 1),
         "aPR 3, 2026": date(2026, 4, 3),
         "2024-2-29": date(2024, 2, 29),
-        **dict.fromkeys(["31/02/2026", "April 3, 2026", "0000-01-01", "+2026-01-02", "26-1-2", "2026-01-02 10:00", None]),
+        **dict.fromkeys(["31/02/2026", "April 3, 2026", "0000-01-01", "+2026-01-02", "26-1-2", "2026-01-02 10:00"]),
+        None: None,
     }
     layouts = ["yyyy-M-d", "d/M/yyyy", "MMM d, yyyy"]
     assert evaluate(spark, lambda column: dates.parse_date(column, layouts), cases) == cases
@@ -133,10 +139,9 @@ def test_cutting_to_seconds_ignores_the_session_zone(spark):
 def test_amounts_are_rounded_once_even_at_the_limits_of_their_types(spark):
     chance = random.Random(3)
     sales = [(1, Decimal("1236.35"), Decimal(10)), (2**31 - 1, Decimal("-9999999999999999.99"), Decimal("-99999.9999"))]
-    sales += [
-        (chance.randint(-5, 30), Decimal(chance.randint(1, 10**5)).scaleb(-2), Decimal(chance.randint(0, 10**6)).scaleb(-4))
-        for _ in range(2000)
-    ]
+    for _ in range(2000):
+        price, rate = Decimal(chance.randint(1, 10**5)).scaleb(-2), Decimal(chance.randint(0, 10**6)).scaleb(-4)
+        sales.append((chance.randint(-5, 30), price, rate))
     gross = numbers.gross_amount("quantity", "price")
     priced = lines(spark, {"quantity": "int", "price": numbers.PRICE, "rate": numbers.RATE}, sales).select(
         "*", numbers.percent_of(gross, "rate"), numbers.less_percent(gross, "rate"), numbers.less_rate(gross, "rate")

@@ -46,7 +46,10 @@ def test_the_web_shop_star_and_its_reports(spark, tmp_path):
             ("W3", 1, 2, 20260104, 3, 5, 15),
         ]
     assert refresh.published and list(refresh.counts.values()) == [6, 1, 1, 1, 2, 3]
-    assert rows_of(read(webshop.DIM_CUSTOMER)) == [(1, "Al Day", "al.day@unknown.local"), (2, "Zoe Park", "zoe@shop.example")]
+    assert rows_of(read(webshop.DIM_CUSTOMER)) == [
+        (1, "Al Day", "al.day@unknown.local"),
+        (2, "Zoe Park", "zoe@shop.example"),
+    ]
     assert rows_of(read(webshop.DIM_PRODUCT)) == [(1, "USB-C Hub", "Cables"), (2, "Mug", "Kitchen")]
     assert rows_of(read(webshop.DIM_DATE))[1] == (20260403, date(2026, 4, 3), 3, 4, "April", "Q2", 2026)
     assert rows_of(read(reports.TOP_CUSTOMERS)) == [(1, 2, "Zoe Park", 2900), (2, 1, "Al Day", 15)]
@@ -82,7 +85,10 @@ def test_the_branch_star(spark, tmp_path):
             (3, "S3", None, 1, 1, 1, 320, 0, 320),
         ]
     assert refresh.counts == {"rows_read": 4, "rows_repeated": 1, "rows_undated": 1}
-    assert rows_of(read(stores.DIM_LOCATION)) == [(1, "B1", "Old Town", "Phuket", "South"), (2, "B2", "Pier", None, None)]
+    assert rows_of(read(stores.DIM_LOCATION)) == [
+        (1, "B1", "Old Town", "Phuket", "South"),
+        (2, "B2", "Pier", None, None),
+    ]
     assert rows_of(read(stores.DIM_PRODUCT)) == [(1, "Travel Mug", "Gifts"), (2, "Tea", None)]
     assert rows_of(read(stores.DIM_DATE).select("day_name", "is_weekend")) == [("Saturday", True), ("Thursday", False)]
 
@@ -111,7 +117,7 @@ def test_the_audit_exports_clean_rows_a_scorecard_and_profiles(spark, tmp_path):
     clean = sorted(read_export(result.exports["clean_transactions"]), key=lambda row: row["transaction_id"])
     assert [float(row["transaction_amount"]) for row in clean] == [1, 2, 3, 9.25, 100]
     assert {(row["order_date"], row["customer_email"]) for row in clean} == {("2026-02-01", "unknown_C1@unknown.local")}
-    scores = {row["metric"]: (row["before_count"], row["after_count"]) for row in read_export(result.exports["scorecard"])}
+    scores = {row.pop("metric"): tuple(row.values()) for row in read_export(result.exports["scorecard"])}
     assert len(scores) == 11 and scores["Total rows"] == ("6", "5")
     assert scores["Outliers among non-promotion Transaction_Amount"] == ("1", "0")
     assert scores["Transaction_Amount mismatched vs formula (Accuracy_Flag)"] == ("", "1")
@@ -128,8 +134,8 @@ def deliver(spark, tmp_path, feeds):
         write_csv(tmp_path / name / "customers.csv", CRM_CUSTOMERS, customers)
         products = [{"product_id": "P1", "category": None, "pricing": {"price": price}} for price in ("1,299.00", 5)]
         (tmp_path / name / "products.json").write_text(json.dumps(products, indent=2))
-        stores_table = f"{feeds['supplied']}/store_master.parquet"
-        result = backoffice_job.run(spark, f"{tmp_path}/{name}", f"{tmp_path}/dw", f"{tmp_path}/out", stores=stores_table)
+        paths = f"{tmp_path}/{name}", f"{tmp_path}/dw", f"{tmp_path}/out"
+        result = backoffice_job.run(spark, *paths, stores=f"{feeds['supplied']}/store_master.parquet")
         return result, Warehouse(spark, f"{tmp_path}/dw")
 
     return load
@@ -148,7 +154,8 @@ def test_the_back_office_load_accounts_for_every_row_and_can_be_repeated(deliver
     first, warehouse = deliver("monday", orders, customers)
     assert first.source_rows == {"orders": 6, "customers": 2, "products": 2, "stores": 240}
     assert list(first.funnel.values()) == [6, 1, 2, 1, 1, 1, Decimal("1112.71")]
-    assert sorted((row["qty"], row["reject_stage"], row["reject_reason"]) for row in read_export(first.exports["rejects"])) == [
+    rejects = read_export(first.exports["rejects"])
+    assert sorted((row["qty"], row["reject_stage"], row["reject_reason"]) for row in rejects) == [
         (" -2", "orders_rule", "qty <= 0"),
         ("0.5", "orders_rule", "qty not an integer"),
         ("1", "merge_master", "customer_id not in master"),
@@ -169,9 +176,10 @@ def test_a_later_back_office_delivery_adds_to_the_warehouse(deliver):
 
     deliver("monday", [sale("O1", "C1")], [("C1", "Ann", "bkk", ""), ("C2", "Bo", "bkk", "")])
     second, warehouse = deliver("tuesday", [sale("O2", "C1")], [("C2", "Bo", "rayong", "")])
-    assert rows_of(warehouse.read(backoffice.DIM_CUSTOMER).select("name", "province")) == [("Ann", "Bangkok"), ("Bo", "Rayong")]
+    customers = warehouse.read(backoffice.DIM_CUSTOMER)
+    assert rows_of(customers.select("name", "province")) == [("Ann", "Bangkok"), ("Bo", "Rayong")]
     assert second.insertion == backoffice.Insertion(1, 1, 2)
-    assert {scope: each["status"] for scope, each in second.reconciliation.items()} == {"all": "FAIL", "source_keys": "PASS"}
+    assert [second.reconciliation[scope]["status"] for scope in ("all", "source_keys")] == ["FAIL", "PASS"]
 
 
 def test_a_named_query_runs_from_the_command_line(spark, feeds, capsys):

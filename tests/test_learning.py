@@ -55,7 +55,8 @@ def test_categories_of_unseen_products_are_mostly_right(spark, scale):
     rows = learned_category_fill(spark, scale_folder(scale)).collect()
     labelled = [row for row in rows if row.known_category]
     assert sum(row.predicted_category == row.known_category for row in labelled) >= 0.8 * len(labelled)
-    assert all(0 < row.confidence <= 1 and row.category == (row.known_category or row.predicted_category) for row in rows)
+    assert all(0 < row.confidence <= 1 for row in rows)
+    assert all(row.category == (row.known_category or row.predicted_category) for row in rows)
     assert sum(row.was_imputed for row in rows) == len(rows) - len(labelled) > 0
 
 
@@ -63,7 +64,8 @@ def test_categories_of_unseen_products_are_mostly_right(spark, scale):
 def test_categories_are_predicted_from_ten_labelled_products_on(spark, labelled, expected):
     products = [(f"P{number}", "Mug", "Mugs", Decimal(-number)) for number in range(labelled)]
     filled = fill_categories(lines(spark, DIM_PRODUCT.columns, [*products, ("blank", None, "Unknown", None)]))
-    assert rows_of(filled.where("product_id = 'blank'").select("predicted_category", "category", "was_imputed")) == [expected]
+    blank = filled.where("product_id = 'blank'")
+    assert rows_of(blank.select("predicted_category", "category", "was_imputed")) == [expected]
 
 
 def test_predictions_do_not_depend_on_partitioning(spark, feeds, request):

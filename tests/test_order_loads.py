@@ -88,7 +88,8 @@ def test_a_small_batch_writes_only_its_own_rows_and_folding_changes_no_result(st
     assert files < set(star.versions().inputFiles()) and star.warehouse.row_count(tables.FACT_CORRECTIONS) == 2
 
     facts = rows_of(star.facts())
-    assert rows_of(run_sql(star.spark, star.warehouse.path, "SELECT count(*), sum(quantity) FROM fact_sales")) == [(100, 202)]
+    totals = run_sql(star.spark, star.warehouse.path, "SELECT count(*), sum(quantity) FROM fact_sales")
+    assert rows_of(totals) == [(100, 202)]
     star.fold_corrections(at_share=0)
     assert rows_of(star.warehouse.read(tables.FACT_SALES)) == rows_of(star.facts()) == facts
 
@@ -119,7 +120,8 @@ def test_unreadable_batches_are_logged_and_then_skipped_or_raised(spark, tmp_pat
     source = write_order_files(tmp_path / "in", {1: [order("A")], 3: [order("B")]})
     write_csv(tmp_path / "in" / "orders_batch_2.csv", ["not", "orders"], [(1, 2)])
     runs = job.run(spark, source, f"{tmp_path}/lenient", f"{tmp_path}/out", ["1", "2", "missing", "3"]).runs
-    assert [(run.status, run.fact_rows_after) for run in runs] == [("success", 1), ("failed", 1), ("failed", 1), ("success", 2)]
+    assert [run.status for run in runs] == ["success", "failed", "failed", "success"]
+    assert [run.fact_rows_after for run in runs] == [1, 1, 1, 2]
     assert "lacks the columns" in runs[1].error_message
 
     with pytest.raises(AnalysisException, match="orders_batch_missing"):

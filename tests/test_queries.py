@@ -48,7 +48,8 @@ def audited_transactions(spark, folder):
 
 def erp_fact_sales(spark, folder):
     names = {"orders": "erp_orders", "customers": "crm_customers", "products": "catalog_products"}
-    sources, warehouse = {role: read_table(spark, folder, name) for role, name in names.items()}, Warehouse.temporary(spark)
+    sources = {role: read_table(spark, folder, name) for role, name in names.items()}
+    warehouse = Warehouse.temporary(spark)
     load = backoffice_job.load_delivery(sources, warehouse, scratch_path(spark, "exports"))
     assert load.reconciliation["all"]["status"] == "PASS"
     return warehouse.read(backoffice_star.FACT_SALES).drop("export_no")
@@ -67,8 +68,8 @@ def load_day_figures(spark, folder):
     return timeliness.load_day_figures(read_table(spark, folder, "audit_transactions"))
 
 
-JOB_RESULTS = (web_fact_sales, store_fact_sales, audited_transactions, erp_fact_sales, daily_net_sales, load_day_figures)
-RESULTS = QUERIES | {each.__name__: each for each in JOB_RESULTS}
+JOBS = web_fact_sales, store_fact_sales, audited_transactions, erp_fact_sales, daily_net_sales, load_day_figures
+RESULTS = QUERIES | {each.__name__: each for each in JOBS}
 
 
 def check(spark, name, folder):
@@ -106,5 +107,6 @@ def test_no_plan_has_a_cross_join_a_global_window_or_a_row_wise_udf(spark, event
     forbidden = re.compile(rf"^(CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)|{window_without_partitions}")
     (log,) = event_log.glob("local-*")
     with log.open(encoding="utf-8", errors="replace") as events:
-        plans = (json.loads(line)["sparkPlanInfo"] for line in events if "SQLExecutionStart" in line and line[-1] == "\n")
+        starts = (line for line in events if "SQLExecutionStart" in line and line.endswith("\n"))
+        plans = (json.loads(line)["sparkPlanInfo"] for line in starts)
         assert [operator for plan in plans for operator in operators(plan) if forbidden.search(operator)] == []

@@ -1,4 +1,4 @@
-"""The properties of plans on which behaviour at scale rests: hot keys, pruning, and the numbers of scans and shuffles."""
+"""What plans must do to work at scale: handle hot keys, prune columns, and scan and shuffle sparingly."""
 
 import re
 
@@ -32,8 +32,9 @@ def plan_of(capsys):
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have one key."""
-    rows = spark.range(0, 90_000, 1, 12)
-    return rows.selectExpr(f"id AS {LINE}", "if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "md5(string(id)) AS note")
+    return spark.range(0, 90_000, 1, 12).selectExpr(
+        f"id AS {LINE}", "if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "md5(string(id)) AS note"
+    )
 
 
 def test_a_hot_key_is_reduced_before_the_shuffle(skewed, plan_of):

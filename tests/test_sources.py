@@ -7,6 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from martwright.frames import literal_rows, no_rows, text_columns
 from martwright.functions.text import MISSING_MARKERS
 from martwright.operators.checks import Constraints
 from martwright.operators.refresh import guarded_refresh, guarded_replace
-from martwright.scratch import materialize, scratch_path
+from martwright.scratch import materialize, scratch_path, scratch_scope
 from martwright.sources import csv_files
 from martwright.sources.database import read_database_table
 from martwright.sources.exports import export_csv, export_json
@@ -190,6 +191,17 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def files(table):
+        return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+    outside = files(materialize(spark.range(1)))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: files(materialize(spark.range(1)))])
+        assert inside and all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside) and all(file.exists() for file in outside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -197,7 +209,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_concurrent_actions_keep_their_order_and_all_end_before_a_failure_is_raised(spark):
-    assert [each.result() for each in run_ahead(spark, (spark.range(size).count for size in range(5)), 2)] == [*range(5)]
+    counts = run_ahead(spark, (spark.range(size).count for size in range(5)), 2)
+    assert [each.result() for each in counts] == [0, 1, 2, 3, 4]
     counted = []
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: counted.append(spark.range(3).count())])

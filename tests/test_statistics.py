@@ -14,10 +14,13 @@ from martwright.functions.text import WHITE_SPACE
 from martwright.operators import outliers, sketches
 from martwright.operators.quantiles import exact_quantiles
 from martwright.plans.audit.queries import approx_iqr_fences, seeded_sample
+from martwright.plans.orders import id_counts
 from martwright.plans.orders.queries import approx_distinct_profile, approx_frequent_keys
 from martwright.plans.stores.queries import approx_store_quantiles
+from martwright.sources.feeds import BATCH, ORDER_BATCHES
+from martwright.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of, run_sql, scale_folder
-from tests.samples import lines
+from tests.samples import lines, order
 
 
 @pytest.fixture(params=["supplied", "odd"])
@@ -58,7 +61,8 @@ def test_capping_spares_exempt_rows_and_missing_values(spark):
 
 
 def test_a_value_on_a_fence_is_inside(spark):
-    rows = lines(spark, {"key": "int", "price": PRICE}, [(1, each) for each in ("0.10", "0.10", "0.20", "0.30", "0.60")])
+    prices = "0.10", "0.10", "0.20", "0.30", "0.60"
+    rows = lines(spark, {"key": "int", "price": PRICE}, [(1, each) for each in prices])
     assert outliers.outliers_by_group(rows, "price", ["key"]).count() == 0
     assert tuple(outliers.boxplot(rows, "price").first()) == (5, 0.1, 0.2, 0.3, 0.1, 0.6, 0)
 
@@ -117,6 +121,15 @@ def test_estimated_distinct_ids(spark, folder):
         assert row.running_distinct == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
+def test_batches_that_have_a_summary_are_not_counted_again(spark):
+    columns, warehouse = BATCH | ORDER_BATCHES, Warehouse.temporary(spark)
+    first, second = [order("A", batch_no=1), order("B", batch_no=1)], [order(" A", batch_no=2), order("C", batch_no=2)]
+    id_counts.summarize_new_batches(warehouse, lines(spark, columns, first))
+    id_counts.summarize_new_batches(warehouse, lines(spark, columns, first[:1] + second))
+    estimates = id_counts.distinct_ids(warehouse).where("column_name = 'order_id'").drop("column_name")
+    assert rows_of(estimates) == [(1, 2, 2, 2), (2, 2, 2, 3)]
+
+
 def test_a_batch_without_values_has_no_distinct_ones(spark):
     rows = lines(spark, {"batch": "int", "id": "string"}, [(1, None), (2, "a"), (3, None)])
     result = sketches.running_distinct(sketches.distinct_summaries(rows, ["id"], "batch"), "batch")
@@ -135,7 +148,7 @@ def test_estimated_frequent_keys(spark, folder):
 
 
 def test_a_frequent_value_is_found_among_more_values_than_the_summary_holds(spark):
-    rows = spark.range(400_000).selectExpr("CASE WHEN id % 200 = 0 THEN 'hot' WHEN id % 2 = 0 THEN string(id) END AS id")
+    rows = spark.range(400_000).selectExpr("if(id % 200 = 0, 'hot', if(id % 2 = 0, string(id), NULL)) AS id")
     ((_, value, estimate, value_count),) = sketches.frequent_values(rows, ["id"], 0.01).collect()
     assert (value, value_count) == ("hot", 200_000) and abs(estimate - 2_000) <= 1_000
 

@@ -17,7 +17,11 @@ from martwright.streaming.deliveries import Inbox
 from tests.comparison import rows_of
 from tests.samples import order, write_csv, write_order_files
 
-CORRECTION = {"order_datetime": "2026-01-06 10:00:00", "sales_channel": "e-commerce", "updated_at": "2026-06-01 00:00:00"}
+CORRECTION = {
+    "order_datetime": "2026-01-06 10:00:00",
+    "sales_channel": "e-commerce",
+    "updated_at": "2026-06-01 00:00:00",
+}
 
 
 @pytest.fixture
@@ -35,8 +39,9 @@ def test_daily_totals_follow_corrections_even_if_started_late(spark, tmp_path, p
     write_order_files(tmp_path / "inbox", {1: [order("A"), order("B", sales_channel="Marketplace")]})
     orders.run(spark, *paths).awaitTermination()
     write_order_files(tmp_path / "inbox", {10: [order("A", quantity="9", **CORRECTION)]})
-    write_csv(tmp_path / "inbox" / "orders_batch_2.csv" / "a.csv", ORDER_BATCHES, [order("A", **CORRECTION)])
-    write_csv(tmp_path / "inbox" / "orders_batch_2.csv" / "b.csv", ORDER_BATCHES, [order("A", quantity="3", **CORRECTION)])
+    two_files = tmp_path / "inbox" / "orders_batch_2.csv"
+    write_csv(two_files / "a.csv", ORDER_BATCHES, [order("A", **CORRECTION)])
+    write_csv(two_files / "b.csv", ORDER_BATCHES, [order("A", quantity="3", **CORRECTION)])
     assert main(["stream-orders", *paths, "--daily-totals"]) == 0
 
     read = Warehouse(spark, paths[1]).read
@@ -45,7 +50,10 @@ def test_daily_totals_follow_corrections_even_if_started_late(spark, tmp_path, p
         (2, "2", 2, 1),
         (3, "10", 1, 0),
     ]
-    assert rows_of(read(orders.DAILY_NET_SALES)) == [(20260105, "Marketplace", 1, 2, 20), (20260106, "Online", 1, 3, 30)]
+    assert rows_of(read(orders.DAILY_NET_SALES)) == [
+        (20260105, "Marketplace", 1, 2, 20),
+        (20260106, "Online", 1, 3, 30),
+    ]
 
 
 def test_a_delivery_is_applied_once_after_a_crash_or_lost_progress(spark, tmp_path, paths, with_masters, monkeypatch):
