@@ -36,7 +36,7 @@ def parse_date(text: Column | str, layouts: Iterable[str]) -> Column:
 
 def parse_timestamp(text: Column | str) -> Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss`` as a time without zone. A ``T`` and up to six fraction digits are allowed."""
-    trimmed = F.regexp_substr(strip(text), F.lit(_TIMESTAMP_PATTERN))
+    trimmed = F.regexp_extract(strip(text), _TIMESTAMP_PATTERN, 0)
     return unless_tidy(text, _TIMESTAMP_PATTERN, trimmed).try_cast("timestamp_ntz")
 
 

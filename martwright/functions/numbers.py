@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.frames import as_column
-from martwright.functions.text import strip, unless_tidy
+from martwright.functions.text import if_matching, strip, unless_tidy
 
 PRICE = "decimal(18,2)"
 RATE = "decimal(9,4)"
@@ -87,4 +87,4 @@ def less_rate(amount: Column | str, rate: Column | str) -> Column:
 
 
 def _numeral(text: Column | str, cleaned: Column) -> Column:
-    return unless_tidy(text, r"^[0-9]++\.?[0-9]*+\z", F.regexp_substr(cleaned, F.lit(PLAIN_DECIMAL_PATTERN)))
+    return unless_tidy(text, r"^[0-9]++\.?[0-9]*+\z", if_matching(cleaned, PLAIN_DECIMAL_PATTERN))

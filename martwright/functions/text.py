@@ -73,6 +73,15 @@ def unless_tidy(text: Column | str, pattern: str, repaired: Column) -> Column:
     return F.when(text.rlike(pattern), text).otherwise(repaired)
 
 
+def if_matching(text: Column, pattern: str) -> Column:
+    """The text if the anchored ``pattern`` matches it, else null.
+
+    ``regexp_substr`` would generate the code for ``text`` twice. That takes a stage which parses a whole row past
+    the method size up to which the JVM compiles, and doubles its cost.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def title_case(text: Column | str) -> Column:
     """Trim, then capitalise every run of letters: ``usb-c lead 3m`` gives ``Usb-C Lead 3M``. Blank gives null."""
     words = F.regexp_extract_all(trim_text(text), F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)

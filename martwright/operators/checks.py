@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE, aggregate_each, literal_rows, stack, union_all, union_labelled
+from martwright.frames import LINE, aggregate_each, no_rows, stack, union_all, union_labelled
 from martwright.functions.numbers import AMOUNT
 from martwright.functions.text import or_default
 from martwright.operators.lookups import without_match
@@ -43,45 +43,22 @@ class Constraints:
             **{name: f"NOT ({condition})" for name, condition in self.checks.items()},
         }
 
-    def names(self) -> list[str]:
-        """The name under which each rule is reported."""
-        return [
-            *self.row_conditions(),
-            *(f"{column}_unique" for column in self.unique),
-            *(f"{column}_foreign_key" for column in self.foreign_keys),
-        ]
 
-
-def find_violations(
+def check_constraints(
     rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """The ``constraint_name`` of every violation: one for each offending row, or for each value that repeats."""
-    broken_when = constraints.row_conditions()
-    found = [literal_rows(rows.sparkSession, {_NAME: "string"}, [])]
-    if broken_when:
-        offenders = rows.where(" OR ".join(broken_when.values()))
-        verdicts = stack(offenders, [], _NAME, {name: {"broken": F.expr(each)} for name, each in broken_when.items()})
-        found.append(verdicts.where("broken"))
-    if constraints.unique:
-        keys = {f"{column}_unique": {"key": F.col(column).cast("string")} for column in constraints.unique}
-        found.append(repeated_keys(stack(rows, [], _NAME, keys).where("key IS NOT NULL"), [_NAME, "key"]))
-    for column, parent in constraints.foreign_keys.items():
-        if parent not in (parents or {}):
-            raise ValueError(f"Checking {column} needs the table {parent}")
-        found.append(orphans(rows, parents[parent], column).select(F.lit(f"{column}_foreign_key").alias(_NAME)))
-    return union_all(each.select(_NAME) for each in found)
+    """One row per constraint, with its ``violations`` and whether it ``passed``.
 
+    A violation is an offending row, or for a unique column a value that repeats.
+    """
+    return _verdicts(_violations(rows, constraints, parents or {}), [_NAME])
 
-def check_constraints(
-    rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """One row per constraint, with its number of ``violations`` and whether it ``passed``."""
-    declared = literal_rows(
-        rows.sparkSession, {_NAME: "string", "_weight": "int"}, [(name, 0) for name in constraints.names()]
-    )
-    found = find_violations(rows, constraints, parents).withColumn("_weight", F.lit(1))
-    counted = found.unionByName(declared).groupBy(_NAME).agg(F.sum("_weight").alias("violations"))
-    return counted.withColumn("passed", F.col("violations") == 0)
+
+def check_tables(tables: Mapping[str, tuple[DataFrame, Constraints]]) -> DataFrame:
+    """``check_constraints`` for several named tables in one query. Foreign keys refer to these same tables."""
+    parents = {name: rows for name, (rows, _) in tables.items()}
+    found = {name: _violations(rows, constraints, parents) for name, (rows, constraints) in tables.items()}
+    return _verdicts(union_labelled("table_name", found), ["table_name", _NAME])
 
 
 def count_offending_rows(rows: DataFrame, constraints: Constraints) -> tuple[int, int]:
@@ -162,3 +139,29 @@ def reconcile(
         f" AND abs(source_total_sales - warehouse_total_sales) <= {tolerance:f}"
     )
     return scopes.withColumn("status", F.when(agrees, "PASS").otherwise("FAIL"))
+
+
+def _violations(rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Partial counts of violations, among which every constraint occurs."""
+    unique = {f"{column}_unique": column for column in constraints.unique}
+    foreign = {f"{column}_foreign_key": (column, parent) for column, parent in constraints.foreign_keys.items()}
+    counts = {name: F.count_if(F.expr(broken)) for name, broken in constraints.row_conditions().items()}
+    counts |= dict.fromkeys([*unique, *foreign], F.lit(0).cast("bigint"))
+    if not counts:
+        return no_rows(rows.sparkSession, {_NAME: "string", "violations": "bigint"})
+
+    found = [aggregate_each(rows, _NAME, {name: {"violations": count} for name, count in counts.items()})]
+    once = F.lit(1).alias("violations")
+    if unique:
+        keys = stack(rows, [], _NAME, {name: {"key": F.col(column).cast("string")} for name, column in unique.items()})
+        found.append(repeated_keys(keys.where("key IS NOT NULL"), [_NAME, "key"]).select(_NAME, once))
+    for name, (column, parent) in foreign.items():
+        if parent not in parents:
+            raise ValueError(f"Checking {column} needs the table {parent}")
+        found.append(orphans(rows, parents[parent], column).select(F.lit(name).alias(_NAME), once))
+    return union_all(found)
+
+
+def _verdicts(violations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = violations.groupBy(*keys).agg(F.sum("violations").alias("violations"))
+    return totals.withColumn("passed", F.col("violations") == 0)

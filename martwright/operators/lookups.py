@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.frames import union_all
 from martwright.operators.dedup import first_known
+from martwright.scratch import materialize
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -48,10 +49,10 @@ def with_match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
 def fill_from_group(rows: DataFrame, column: str, by: str) -> DataFrame:
     """A null ``column`` takes the first value known among the rows with the same non-null ``by``.
 
-    Only the rows with a gap are joined. ``rows`` is read three times, so it should be a table.
+    Only the rows with a gap are joined and written. ``rows`` is read three times, so it should be a table.
     """
     has_gap = F.col(column).isNull() & F.col(by).isNotNull()
-    return rows.where(~has_gap).unionByName(_filled_gaps(rows, column, by))
+    return rows.where(~has_gap).unionByName(materialize(_filled_gaps(rows, column, by)))
 
 
 def cross_fill(rows: DataFrame, first: str, second: str) -> DataFrame:
@@ -65,7 +66,7 @@ def cross_fill(rows: DataFrame, first: str, second: str) -> DataFrame:
         _filled_gaps(rows, column, by).withColumn(flags[column], F.col(column).isNotNull())
         for column, by in ((first, second), (second, first))
     ]
-    return union_all([unchanged, *filled]).fillna(False, list(flags.values()))
+    return union_all([unchanged, materialize(union_all(filled))]).fillna(False, list(flags.values()))
 
 
 def _filled_gaps(rows: DataFrame, column: str, by: str) -> DataFrame:

@@ -14,7 +14,7 @@ from martwright.frames import as_column, literal_rows
 from martwright.operators.lookups import lookup
 from martwright.operators.quantiles import QUARTILES, exact_quantiles, rank_values
 from martwright.operators.rules import holds, out_of_range
-from martwright.scratch import materialize_measured
+from martwright.scratch import materialize, materialize_measured
 
 FENCE_FACTOR = Decimal("1.5")
 
@@ -86,7 +86,7 @@ def outliers_by_group(rows: DataFrame, column: str, by: Sequence[str]) -> DataFr
     fences = with_fences(exact_quantiles(rows, column, by=by)).select(*by, "lower_fence", "upper_fence")
     value = F.col(column)
     side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
-    return lookup(rows, fences, by).withColumn("side", side).where("side IS NOT NULL")
+    return lookup(rows, materialize(fences), by).withColumn("side", side).where("side IS NOT NULL")
 
 
 def boxplot(rows: DataFrame, column: str) -> DataFrame:

@@ -10,8 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_together
-from martwright.frames import union_labelled
-from martwright.operators.checks import count_offending_rows, find_violations
+from martwright.operators.checks import check_tables, count_offending_rows
 from martwright.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,10 +37,8 @@ def guarded_refresh(warehouse: Warehouse, offers: Mapping[Table, DataFrame]) ->
     Foreign keys are checked against the tables offered alongside. Dimensions are written before the tables that
     refer to them.
     """
-    by_name = {table.name: rows for table, rows in offers.items()}
-    found = {table.name: find_violations(rows, table.constraints, by_name) for table, rows in offers.items()}
-    counts = union_labelled("table_name", found).groupBy("table_name", "constraint_name").count().collect()
-    if violations := {f"{table}.{constraint}": number for table, constraint, number in sorted(counts)}:
+    verdicts = check_tables({table.name: (rows, table.constraints) for table, rows in offers.items()}).collect()
+    if violations := {f"{table}.{name}": number for table, name, number, passed in sorted(verdicts) if not passed}:
         log.error("Refresh refused, and the stored tables stay as they were: %s", violations)
         return violations
 

@@ -16,12 +16,15 @@ Condition = Column | str
 
 def holds(condition: Condition) -> Column:
     """True where the condition is true; false where it is false or cannot be told."""
-    return F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
+    return (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
 
 
 def first_failing_rule(rules: Mapping[str, Condition]) -> Column:
     """The name of the first rule whose condition does not hold, or null for a valid row."""
-    return F.coalesce(*(F.when(~holds(condition), name) for name, condition in rules.items()))
+    reason = F.when(F.lit(False), F.lit(None).cast("string"))
+    for name, condition in rules.items():
+        reason = reason.when(~holds(condition), name)
+    return reason
 
 
 def split_rejects(rows: DataFrame, reason: str) -> tuple[DataFrame, DataFrame]:

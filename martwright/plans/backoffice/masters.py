@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.numbers import parse_money
 from martwright.functions.places import standard_province
@@ -29,13 +30,18 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def flatten_catalog(raw: DataFrame) -> DataFrame:
+    """The catalogue with ``category_name`` and a numeric ``pricing_price`` in place of its nested objects."""
+    return flatten(raw).withColumn("pricing_price", parse_money("pricing_price"))
+
+
 def clean_products(raw: DataFrame) -> DataFrame:
     """One flat row per product id. An unreadable price is null, and the product stays."""
-    return _first_per_id(flatten(raw), "product_id").select(
+    return _first_per_id(flatten_catalog(raw), "product_id").select(
         "product_id",
         trim_text("product_name").alias("product_name"),
         or_default(markers_to_null(strip("category_name"), NO_CATEGORY)).alias("category"),
-        parse_money("pricing_price").alias("price"),
+        F.col("pricing_price").alias("price"),
     )
 
 

@@ -57,6 +57,7 @@ FACT_SALES = Table(
         checks={**ORDER_CONSTRAINTS.checks, "sales_amount_not_negative": "sales_amount >= 0"},
         foreign_keys={"customer_id": DIM_CUSTOMER.name, "product_id": DIM_PRODUCT.name},
     ),
+    sorted_by=["order_date"],
 )
 
 

@@ -12,7 +12,7 @@ from martwright.functions.text import or_default
 from martwright.operators.lookups import lookup
 from martwright.operators.outliers import outliers_by_group
 from martwright.plans.orders.star import OrderStar
-from martwright.plans.orders.tables import DIM_DATE, QUARANTINE, RUN_LOG
+from martwright.plans.orders.tables import COUNTERS, DIM_DATE, QUARANTINE, RUN_LOG
 from martwright.plans.orders.validation import RULES, SALES_CHANNELS
 from martwright.scratch import materialize
 
@@ -36,6 +36,32 @@ def warehouse_summary(star: OrderStar) -> DataFrame:
     )
 
 
+def attempts(star: OrderStar) -> DataFrame:
+    """Every logged attempt with its counters, the table sizes after it, and whether it left an error message."""
+    return star.warehouse.read(RUN_LOG).selectExpr(
+        "run_id",
+        "batch AS batch_label",
+        "status",
+        *COUNTERS,
+        "fact_rows_after",
+        "quarantine_rows_after",
+        "error_message IS NOT NULL AS has_error_message",
+    )
+
+
+def stored_per_batch(star: OrderStar) -> DataFrame:
+    """Each successful run of a numbered batch, beside the rejects and current facts that are stored from the batch."""
+    stored = union_all(
+        [
+            star.warehouse.read(QUARANTINE).selectExpr("source_batch AS batch", "1 AS quarantine_rows"),
+            star.facts().selectExpr("source_batch AS batch", "1 AS fact_rows"),
+        ]
+    )
+    sizes = stored.groupBy("batch").agg(*(F.count(name).alias(name) for name in ("quarantine_rows", "fact_rows")))
+    runs = star.warehouse.read(RUN_LOG).where("status = 'success'").join(sizes, "batch", "left").fillna(0)
+    return runs.selectExpr("try_cast(batch AS int) AS batch_no", *COUNTERS, "quarantine_rows", "fact_rows")
+
+
 def reject_rates(judged: DataFrame) -> DataFrame:
     """The rate of each reason code in each batch, zeros included, beside its rate in the batch before."""
     counts = {

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_ahead, run_together
-from martwright.frames import LINE, conform, literal_rows, union_all, union_labelled
-from martwright.operators.checks import CheckFailed, check_constraints
+from martwright.frames import LINE, conform, literal_rows, union_all
+from martwright.operators.checks import CheckFailed, check_tables
 from martwright.operators.dedup import keep_latest
 from martwright.operators.dimensions import date_dimension
 from martwright.operators.lookups import lookup, with_match, without_match
@@ -208,9 +208,7 @@ class OrderStar:
         """The violations of every constraint of the stored tables, all of which should be zero."""
         others = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RUN_LOG)
         stored = {FACT_SALES: self.facts(), **{table: self.warehouse.read(table) for table in others}}
-        by_name = {table.name: rows for table, rows in stored.items()}
-        results = {table.name: check_constraints(rows, table.constraints, by_name) for table, rows in stored.items()}
-        return union_labelled("table_name", results)
+        return check_tables({table.name: (rows, table.constraints) for table, rows in stored.items()})
 
     def _keys(self, master: Master) -> DataFrame:
         return self.warehouse.read(master.table).select(master.member, master.key)

@@ -55,6 +55,7 @@ FACT_SALES = Table(
         checks={"net_amount_not_negative": "net_amount >= 0"},
         foreign_keys={"date_key": DIM_DATE.name, "customer_key": DIM_CUSTOMER.name, "product_key": DIM_PRODUCT.name},
     ),
+    sorted_by=["date_key"],
 )
 FACT_CORRECTIONS = Table("fact_corrections", {**_FACT_COLUMNS, REPLACES: "timestamp_ntz"})
 

@@ -61,6 +61,7 @@ FACT_SALES = Table(
         },
         foreign_keys={"customer_id": DIM_CUSTOMER.name, "product_id": DIM_PRODUCT.name, "date_id": DIM_DATE.name},
     ),
+    sorted_by=["date_id"],
 )
 
 

@@ -1,7 +1,8 @@
 """CSV feeds. Everything is read as text first, so that no value is lost before a rule has judged it.
 
 A path is a file, a folder of files or a glob. Quoted fields may hold line breaks, for which Spark must read each
-file in one task. Pass ``multiline=False`` for large files without them, and Spark splits the files.
+file in one task. Pass ``multiline=False`` for large files without them, and Spark splits the files. A record with
+fewer fields than the header is filled up with nulls, and fields beyond the header are ignored.
 """
 
 from __future__ import annotations
@@ -39,11 +40,7 @@ def read_raw_csv(
 
     The column ``position`` keeps the order of the records: the files' own if they have one, else 1..N.
     """
-    rows = _scan(spark, path, multiline)
-    if position in rows.columns:
-        rows = rows.withColumn(position, F.col(position).cast("bigint"))
-    else:
-        rows = number_records(rows, position)
+    rows = _positioned(_scan(spark, path, multiline), position)
     if null_markers:
         values = [name for name in rows.columns if name != position]
         rows = rows.withColumns({name: markers_to_null(quoted(name), null_markers) for name in values})
@@ -52,10 +49,10 @@ def read_raw_csv(
 
 def read_csv_feed(spark: SparkSession, path: str, columns: Columns, *, multiline: bool = True) -> DataFrame:
     """Read ``line_no`` and the declared columns, found by header. A value that is not of its type is null."""
-    rows = read_raw_csv(spark, path, multiline=multiline)
+    rows = _scan(spark, path, multiline)
     if missing := [name for name in columns if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return rows.select(LINE, *(_typed(name, kind) for name, kind in columns.items()))
+    return _positioned(rows, LINE).select(LINE, *(_typed(name, kind) for name, kind in columns.items()))
 
 
 def delivery_label(path: Column, prefix: str, suffix: str) -> Column:
@@ -109,6 +106,12 @@ def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     return normalize_headers(spark.read.options(**csv_options(multiline)).csv(path))
 
 
+def _positioned(rows: DataFrame, position: str) -> DataFrame:
+    if position in rows.columns:
+        return rows.withColumn(position, F.col(position).cast("bigint"))
+    return number_records(rows, position)
+
+
 def _typed(name: str, kind: str) -> Column:
     text = F.col(quoted(name))
     if kind == "string":

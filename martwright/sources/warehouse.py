@@ -29,11 +29,15 @@ _NO_COMMIT = {"number": 0, "tables": {}, "deliveries": []}
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """The declaration of a stored table."""
+    """The declaration of a stored table.
+
+    Each file is ``sorted_by`` the columns that readers filter on, so that Parquet's statistics serve as an index.
+    """
 
     name: str
     columns: Columns
     constraints: Constraints = field(default_factory=Constraints)
+    sorted_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,10 @@ class Warehouse:
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write rows in the table's declared columns, for a later ``publish``."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        measured = write_measured(conform(rows, table.columns), f"{self.path}/{folder}", {"rows": F.count("*")})
+        rows = conform(rows, table.columns)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.sorted_by)
+        measured = write_measured(rows, f"{self.path}/{folder}", {"rows": F.count("*")})
         return Staged(table, folder, measured["rows"])
 
     def stage_split(self, table: Table, other: Table, rows: DataFrame, is_other: Column) -> tuple[Staged, Staged]:
@@ -99,6 +106,7 @@ class Warehouse:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         part = F.when(is_other, other.name).otherwise(table.name)
         routed = conform(rows, {**table.columns, **other.columns, "part": "string"}, part=part)
+        routed = routed.sortWithinPartitions("part", *table.sorted_by)
         counts = {each.name: F.count_if(F.col("part") == each.name) for each in (table, other)}
         measured = write_measured(routed, f"{self.path}/{folder}", counts, partition_by="part")
         return tuple(Staged(each, f"{folder}/part={each.name}", measured[each.name]) for each in (table, other))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,10 @@ from martwright.streaming.deliveries import FileFormat, Inbox, start
 
 TRANSACTIONS_PREFIX = "transactions_"
 
+# The state is one row per day. With a cluster's number of shuffle partitions, every micro-batch would commit
+# thousands of empty state stores.
+STATE_PARTITIONS = 4
+
 LOAD_DAYS = Table(
     "load_days",
     {
@@ -45,7 +52,8 @@ def run(
         warehouse.replace(LOAD_DAYS, days)
 
     days = load_day_figures(Inbox(input_path, TRANSACTIONS_PREFIX, columns, file_format).read_stream(spark))
-    return start(days.writeStream.outputMode("complete").foreachBatch(store), progress_path, poll_interval)
+    with _shuffle_partitions(spark, STATE_PARTITIONS):
+        return start(days.writeStream.outputMode("complete").foreachBatch(store), progress_path, poll_interval)
 
 
 def load_day_figures(transactions: DataFrame) -> DataFrame:
@@ -58,3 +66,14 @@ def load_day_figures(transactions: DataFrame) -> DataFrame:
         F.count_if("order_date_was_imputed").alias("imputed_count"),
         F.max("load_delay_hours").alias("max_delay_hours"),
     )
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the change need not outlast that."""
+    earlier = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", earlier)

@@ -1,6 +1,7 @@
-"""What plans must do to work at scale: handle hot keys, prune columns, and scan and shuffle sparingly."""
+"""What plans must do to work at scale: handle hot keys and lost executors, and scan and shuffle sparingly."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from martwright.plans.orders import queries as orders
 from martwright.plans.stores import queries as stores
 from martwright.plans.webshop import queries as webshop
 from martwright.sources.feeds import read_table
+from martwright.sqlfiles import load_sql
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -37,6 +40,27 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Makes Spark forget all shuffle output again and again, as it does when an executor is lost."""
+    shuffle_outputs, ended = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose():
+        while not ended.wait(1):
+            shuffle_outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    ended.set()
+    thread.join()
+
+
+@pytest.mark.parametrize("query", [orders.run_log_replay, orders.scd1_upsert])
+def test_counters_and_keys_survive_lost_executors(spark, feeds, like_a_cluster, losing_executors, query):
+    assert_matches_sql(query(spark, feeds["odd"]), load_sql(query.__name__), feeds["odd"])
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(skewed, plan_of):
     for winners in (keep_first(skewed, ["key"]), keep_latest(skewed, ["key"], "note")):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(winners))
@@ -95,3 +119,13 @@ def test_profiles_scan_once_however_many_columns_there_are(spark, feeds, plan_of
     profiles = profile.null_profile(rows), profile.categorical_profile(rows, rows.columns)
     for result in (*profiles, profile.duplicate_counts(rows, "order_id")):
         assert plan_of(result).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [webshop.web_orders_clean, backoffice.check_constraints, backoffice.row_funnel, orders.segment_channel_sales],
+)
+def test_parsing_stages_stay_small_enough_for_the_jvm_to_compile(spark, feeds, configure, capsys, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    query(spark, feeds["supplied"]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
