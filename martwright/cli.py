@@ -65,7 +65,7 @@ def run_sql(spark: SparkSession, warehouse_path: str, statement: str) -> DataFra
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a refresh was refused."""
+    """Run one command. The exit status is 1 if a refresh was refused or a batch failed."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
@@ -78,7 +78,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         export_csv(result, export)
     elif isinstance(result, DataFrame):
         result.show(50, truncate=60)
-    return int(isinstance(result, Refresh) and not result.published)
+    elif isinstance(result, Refresh):
+        return int(not result.published)
+    elif isinstance(result, orders_job.Load):
+        return int(any(run.status == "failed" for run in result.runs))
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:

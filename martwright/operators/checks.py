@@ -51,14 +51,24 @@ def check_constraints(
 
     A violation is an offending row, or for a unique column a value that repeats.
     """
-    return _verdicts(_violations(rows, constraints, parents or {}), [_NAME])
-
+    unique = {f"{column}_unique": column for column in constraints.unique}
+    foreign = {f"{column}_foreign_key": (column, parent) for column, parent in constraints.foreign_keys.items()}
+    counts = {name: F.count_if(F.expr(broken)) for name, broken in constraints.row_conditions().items()}
+    counts |= dict.fromkeys([*unique, *foreign], F.lit(0).cast("bigint"))
+    if not counts:
+        return no_rows(rows.sparkSession, {_NAME: "string", "violations": "bigint", "passed": "boolean"})
 
-def check_tables(tables: Mapping[str, tuple[DataFrame, Constraints]]) -> DataFrame:
-    """``check_constraints`` for several named tables in one query. Foreign keys refer to these same tables."""
-    parents = {name: rows for name, (rows, _) in tables.items()}
-    found = {name: _violations(rows, constraints, parents) for name, (rows, constraints) in tables.items()}
-    return _verdicts(union_labelled("table_name", found), ["table_name", _NAME])
+    found = [aggregate_each(rows, _NAME, {name: {"violations": count} for name, count in counts.items()})]
+    once = F.lit(1).alias("violations")
+    if unique:
+        keys = stack(rows, [], _NAME, {name: {"key": F.col(column).cast("string")} for name, column in unique.items()})
+        found.append(repeated_keys(keys.where("key IS NOT NULL"), [_NAME, "key"]).select(_NAME, once))
+    for name, (column, parent) in foreign.items():
+        if parent not in (parents or {}):
+            raise ValueError(f"Checking {column} needs the table {parent}")
+        found.append(orphans(rows, parents[parent], column).select(F.lit(name).alias(_NAME), once))
+    totals = union_all(found).groupBy(_NAME).agg(F.sum("violations").alias("violations"))
+    return totals.withColumn("passed", F.col("violations") == 0)
 
 
 def count_offending_rows(rows: DataFrame, constraints: Constraints) -> tuple[int, int]:
@@ -139,29 +149,3 @@ def reconcile(
         f" AND abs(source_total_sales - warehouse_total_sales) <= {tolerance:f}"
     )
     return scopes.withColumn("status", F.when(agrees, "PASS").otherwise("FAIL"))
-
-
-def _violations(rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Partial counts of violations, among which every constraint occurs."""
-    unique = {f"{column}_unique": column for column in constraints.unique}
-    foreign = {f"{column}_foreign_key": (column, parent) for column, parent in constraints.foreign_keys.items()}
-    counts = {name: F.count_if(F.expr(broken)) for name, broken in constraints.row_conditions().items()}
-    counts |= dict.fromkeys([*unique, *foreign], F.lit(0).cast("bigint"))
-    if not counts:
-        return no_rows(rows.sparkSession, {_NAME: "string", "violations": "bigint"})
-
-    found = [aggregate_each(rows, _NAME, {name: {"violations": count} for name, count in counts.items()})]
-    once = F.lit(1).alias("violations")
-    if unique:
-        keys = stack(rows, [], _NAME, {name: {"key": F.col(column).cast("string")} for name, column in unique.items()})
-        found.append(repeated_keys(keys.where("key IS NOT NULL"), [_NAME, "key"]).select(_NAME, once))
-    for name, (column, parent) in foreign.items():
-        if parent not in parents:
-            raise ValueError(f"Checking {column} needs the table {parent}")
-        found.append(orphans(rows, parents[parent], column).select(F.lit(name).alias(_NAME), once))
-    return union_all(found)
-
-
-def _verdicts(violations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = violations.groupBy(*keys).agg(F.sum("violations").alias("violations"))
-    return totals.withColumn("passed", F.col("violations") == 0)

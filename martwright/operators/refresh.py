@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_together
-from martwright.operators.checks import check_tables, count_offending_rows
+from martwright.operators.checks import check_constraints, count_offending_rows
 from martwright.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,13 @@ def guarded_refresh(warehouse: Warehouse, offers: Mapping[Table, DataFrame]) ->
     Foreign keys are checked against the tables offered alongside. Dimensions are written before the tables that
     refer to them.
     """
-    verdicts = check_tables({table.name: (rows, table.constraints) for table, rows in offers.items()}).collect()
-    if violations := {f"{table}.{name}": number for table, name, number, passed in sorted(verdicts) if not passed}:
+    by_name = {table.name: rows for table, rows in offers.items()}
+
+    def check(table: Table) -> dict[str, int]:
+        verdicts = check_constraints(offers[table], table.constraints, by_name).collect()
+        return {f"{table.name}.{row.constraint_name}": row.violations for row in sorted(verdicts) if not row.passed}
+
+    if violations := dict(ChainMap(*run_together(warehouse.spark, (partial(check, table) for table in offers)))):
         log.error("Refresh refused, and the stored tables stay as they were: %s", violations)
         return violations
 

@@ -71,7 +71,8 @@ class Insertion:
 
 
 def load_masters(warehouse: Warehouse, raw_customers: DataFrame, raw_products: DataFrame) -> None:
-    """Upsert both dimensions in one commit. Members that the lists no longer hold stay."""
+    """Create missing tables, and upsert both dimensions in one commit. Members that the lists lack stay."""
+    warehouse.ensure_tables(DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES)
 
     def stage(table: Table, members: DataFrame, key: str) -> Staged:
         return warehouse.stage(table, overwrite_members(warehouse.read(table), members, key))

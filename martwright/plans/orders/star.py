@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_ahead, run_together
-from martwright.frames import LINE, conform, literal_rows, union_all
-from martwright.operators.checks import CheckFailed, check_tables
+from martwright.frames import LINE, conform, literal_rows, union_all, union_labelled
+from martwright.operators.checks import CheckFailed, check_constraints
 from martwright.operators.dedup import keep_latest
 from martwright.operators.dimensions import date_dimension
 from martwright.operators.lookups import lookup, with_match, without_match
@@ -48,6 +48,8 @@ FOLD_AT_SHARE = 0.1
 # A batch below this share of the fact is used to filter the stored versions before they are shuffled.
 SMALL_BATCH_SHARE = 0.05
 
+_OTHER_TABLES = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RUN_LOG)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -104,7 +106,8 @@ class OrderStar:
         return conform(sales, SALE_COLUMNS, source_batch=F.col("source_batch").try_cast("int"))
 
     def load_masters(self, customers: DataFrame, products: DataFrame) -> None:
-        """Upsert both dimensions from their raw lists, in one commit."""
+        """Create missing tables, and upsert both dimensions from their raw lists in one commit."""
+        self.warehouse.ensure_tables(FACT_SALES, FACT_CORRECTIONS, *_OTHER_TABLES)
         writes = [
             lambda: CUSTOMERS.stage_export(self.warehouse, customers),
             lambda: PRODUCTS.stage_export(self.warehouse, products),
@@ -195,7 +198,7 @@ class OrderStar:
         updates = [partial(self._stage_summary, *summary, new, newer) for summary in (summaries or {}).items()]
         logged, *totals = run_together(self.spark, [lambda: self._stage_log(run), *updates])
         self.warehouse.publish(append=[dates, new, newer, quarantined, logged], replace=totals, delivery=delivery)
-        log.info("Loaded %s", run)
+        log.info("Run %d loaded %d rows of batch %s: %s", run_id, run.rows_loaded, batch.label, batch.counts)
         return run
 
     def fold_corrections(self, at_share: float = FOLD_AT_SHARE) -> None:
@@ -206,9 +209,10 @@ class OrderStar:
 
     def check(self) -> DataFrame:
         """The violations of every constraint of the stored tables, all of which should be zero."""
-        others = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RUN_LOG)
-        stored = {FACT_SALES: self.facts(), **{table: self.warehouse.read(table) for table in others}}
-        return check_tables({table.name: (rows, table.constraints) for table, rows in stored.items()})
+        stored = {FACT_SALES: self.facts(), **{table: self.warehouse.read(table) for table in _OTHER_TABLES}}
+        by_name = {table.name: rows for table, rows in stored.items()}
+        results = {table.name: check_constraints(rows, table.constraints, by_name) for table, rows in stored.items()}
+        return union_labelled("table_name", results)
 
     def _keys(self, master: Master) -> DataFrame:
         return self.warehouse.read(master.table).select(master.member, master.key)

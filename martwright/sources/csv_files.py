@@ -52,7 +52,12 @@ def read_csv_feed(spark: SparkSession, path: str, columns: Columns, *, multiline
     rows = _scan(spark, path, multiline)
     if missing := [name for name in columns if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return _positioned(rows, LINE).select(LINE, *(_typed(name, kind) for name, kind in columns.items()))
+    return apply_types(_positioned(rows, LINE), columns).select(LINE, *map(quoted, columns))
+
+
+def apply_types(texts: DataFrame, columns: Columns) -> DataFrame:
+    """Give text columns their declared types. A value that is not of its type, such as ``1e3``, becomes null."""
+    return texts.withColumns({name: _typed(quoted(name), kind) for name, kind in columns.items() if kind != "string"})
 
 
 def delivery_label(path: Column, prefix: str, suffix: str) -> Column:
@@ -99,7 +104,7 @@ def read_inferred_csv(spark: SparkSession, path: str, *, multiline: bool = True)
     """Read an unfamiliar CSV feed with the types of ``infer_column_kinds``. Dates stay text."""
     rows = _scan(spark, path, multiline)
     kinds = infer_column_kinds(spark, path, multiline=multiline).collect()
-    return rows.select(*(_typed(each.column_name, _INFERRED_TYPES[each.inferred_kind]) for each in kinds))
+    return apply_types(rows, {each.column_name: _INFERRED_TYPES[each.inferred_kind] for each in kinds})
 
 
 def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
@@ -112,13 +117,10 @@ def _positioned(rows: DataFrame, position: str) -> DataFrame:
     return number_records(rows, position)
 
 
-def _typed(name: str, kind: str) -> Column:
-    text = F.col(quoted(name))
-    if kind == "string":
-        return text
+def _typed(text: str, kind: str) -> Column:
     if kind in ("date", "timestamp_ntz", "boolean"):
-        return strip(text).try_cast(kind).alias(name)
+        return strip(text).try_cast(kind)
     numeral = plain_numeral(text)
     if kind in ("int", "bigint"):
         numeral = F.when(is_whole(numeral), numeral.try_cast("decimal(19,0)"))
-    return numeral.try_cast(kind).alias(name)
+    return numeral.try_cast(kind)

@@ -65,7 +65,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. A table that was never written is empty, so none has to be created."""
+        """The table's rows. A table that does not exist yet reads as empty."""
         return self._scan(table, self._entry(table)["folders"])
 
     def row_count(self, table: Table) -> int:
@@ -92,6 +92,11 @@ class Warehouse:
         written = (f"{name}/{write}" for name in tables for write in Folder(self.spark, f"{self.path}/{name}").names())
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
+    def ensure_tables(self, *tables: Table) -> None:
+        """Create those of the tables that are missing, without rows. The others keep their data."""
+        if missing := [Staged(table) for table in tables if table.name not in self._commit["tables"]]:
+            self.publish(append=missing)
+
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write rows in the table's declared columns, for a later ``publish``."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
@@ -122,12 +127,13 @@ class Warehouse:
 
         Raises ``FileExistsError`` if another writer has committed since this warehouse was opened.
         """
-        number, replaced = self._commit["number"] + 1, {staged.table.name for staged in replace}
-        tables = {name: entry for name, entry in self._commit["tables"].items() if name not in replaced}
+        number = self._commit["number"] + 1
+        emptied = {staged.table.name: {**self._entry(staged.table), "folders": {}} for staged in replace}
+        tables = self._commit["tables"] | emptied
         for staged in [*replace, *append]:
-            kept = tables[staged.table.name]["folders"] if staged.table.name in tables else {}
+            entry = tables.get(staged.table.name, self._entry(staged.table))
             added = {staged.folder: staged.row_count} if staged.row_count else {}
-            tables[staged.table.name] = {"columns": staged.table.columns, "commit": number, "folders": kept | added}
+            tables[staged.table.name] = {**entry, "commit": number, "folders": entry["folders"] | added}
         deliveries = self._commit["deliveries"] + ([delivery] if delivery and not self.has_applied(delivery) else [])
 
         commit = {"number": number, "tables": tables, "deliveries": deliveries}
@@ -147,7 +153,10 @@ class Warehouse:
         return staged.row_count
 
     def _entry(self, table: Table) -> dict:
-        return self._commit["tables"].get(table.name, {"commit": 0, "folders": {}})
+        entry = self._commit["tables"].get(table.name, {"columns": table.columns, "commit": 0, "folders": {}})
+        if entry["columns"] != table.columns:
+            raise ValueError(f"{self.path} holds a table {table.name} with other columns; is it another job's?")
+        return entry
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

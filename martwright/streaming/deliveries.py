@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwright.frames import LINE, Columns, ddl
+from martwright.frames import LINE, Columns, ddl, text_columns
 from martwright.scratch import scratch_path, scratch_scope, write_measured
-from martwright.sources.csv_files import csv_options, delivery_label
+from martwright.sources.csv_files import apply_types, csv_options, delivery_label
 from martwright.sources.feeds import label_order
 from martwright.sources.positions import FILE, number_landed, with_origin, with_record_ids
 from martwright.sources.warehouse import Warehouse
@@ -29,8 +29,8 @@ FileFormat = Literal["csv", "parquet"]
 class Inbox:
     """A folder of deliveries named ``<prefix><label>.<format>``, each a file or a folder of files.
 
-    A delivery should appear in one step, for example by a rename. Its records are ordered by ``line_no`` if that is
-    among the ``columns``, and otherwise by file name and position.
+    A delivery should appear in one step, for example by a rename. CSV files must have the ``columns`` in
+    their declared order. Records are ordered by ``line_no`` if it is declared, else by file name and position.
     """
 
     folder: str
@@ -39,11 +39,14 @@ class Inbox:
     file_format: FileFormat = "csv"
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The records of all deliveries, as they arrive."""
-        options = csv_options() if self.file_format == "csv" else {}
-        reader = spark.readStream.format(self.file_format).schema(ddl(self.columns)).options(**options)
+        """The records of all deliveries, as they arrive. CSV is read as text and typed afterwards."""
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").load(f"{self.folder}/{self.prefix}*.{self.file_format}")
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        files = f"{self.folder}/{self.prefix}*.{self.file_format}"
+        if self.file_format == "parquet":
+            return reader.schema(ddl(self.columns)).parquet(files)
+        texts = reader.schema(ddl(text_columns(*self.columns))).options(**csv_options()).csv(files)
+        return apply_types(texts, self.columns)
 
 
 @dataclass(frozen=True)

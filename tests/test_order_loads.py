@@ -123,6 +123,7 @@ def test_unreadable_batches_are_logged_and_then_skipped_or_raised(spark, tmp_pat
     assert [run.status for run in runs] == ["success", "failed", "failed", "success"]
     assert [run.fact_rows_after for run in runs] == [1, 1, 1, 2]
     assert "lacks the columns" in runs[1].error_message
+    assert main(["orders", source, f"{tmp_path}/lenient", f"{tmp_path}/out", "--resume"]) == 1
 
     with pytest.raises(AnalysisException, match="orders_batch_missing"):
         job.run(spark, source, f"{tmp_path}/strict", f"{tmp_path}/out", ["1", "missing", "3"], "strict")

@@ -160,6 +160,21 @@ def test_only_published_writes_are_visible(spark, tmp_path):
     assert [Path(folder).name for folder in reopened.unused_folders()] == [earlier.inputFiles()[0].split("/")[-2]]
 
 
+def test_missing_tables_are_created_and_another_jobs_table_is_refused(spark):
+    warehouse = Warehouse.temporary(spark)
+    warehouse.append(SIZES, lines(spark, SIZES.columns, [(1,)]))
+    warehouse.ensure_tables(SIZES, SHIRTS)
+    warehouse.create_views()
+    assert rows_of(spark.sql("SELECT size, name FROM sizes LEFT JOIN shirts USING (size)")) == [(1, None)]
+
+    namesake = Table("sizes", {"label": "string"})
+    for write in (warehouse.append, warehouse.replace):
+        with pytest.raises(ValueError, match="other columns"):
+            write(namesake, lines(spark, namesake.columns, [("XL",)]))
+    with pytest.raises(ValueError, match="other columns"):
+        warehouse.read(namesake)
+
+
 def test_one_write_can_feed_two_tables(spark):
     warehouse, rows = Warehouse.temporary(spark), lines(spark, SHIRTS.columns, [(None, 1), ("polo", 2), (None, 3)])
     warehouse.publish(append=warehouse.stage_split(SIZES, SHIRTS, rows, F.col("name").isNotNull()))
