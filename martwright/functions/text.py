@@ -27,6 +27,9 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# Capitalised ASCII words, separated by spaces, digits or punctuation, without padding.
+_ASCII_TITLE_CASE = r"^(?:[A-Z][a-z]*+(?:[ -@]++|\z))++(?<! )\z"
+
 
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends. Blank text becomes empty, not null."""
@@ -77,7 +80,7 @@ def if_matching(text: Column, pattern: str) -> Column:
     """The text if the anchored ``pattern`` matches it, else null.
 
     ``regexp_substr`` would generate the code for ``text`` twice. That takes a stage which parses a whole row past
-    the method size up to which the JVM compiles, and doubles its cost.
+    the method size up to which the JVM compiles.
     """
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
 
@@ -85,8 +88,7 @@ def if_matching(text: Column, pattern: str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Trim, then capitalise every run of letters: ``usb-c lead 3m`` gives ``Usb-C Lead 3M``. Blank gives null."""
     words = F.regexp_extract_all(trim_text(text), F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)
-    tidy = r"^(?:[A-Z][a-z]*+(?:[ -@]++|\z))++(?<! )\z"
-    return unless_tidy(text, tidy, F.array_join(F.transform(words, _capitalize), ""))
+    return unless_tidy(text, _ASCII_TITLE_CASE, F.array_join(F.transform(words, _capitalize), ""))
 
 
 def acronym_title_case(text: Column | str, acronyms: Iterable[str]) -> Column:
@@ -101,8 +103,8 @@ def acronym_title_case(text: Column | str, acronyms: Iterable[str]) -> Column:
         upper = F.upper(piece)
         return F.when(upper.rlike(all_capitals), upper).otherwise(_capitalize(piece))
 
-    tidy_piece = rf"(?!(?i:{acronym})\b)[A-Z][a-z]*+|[A-Z]*+[0-9][A-Z0-9]*+|{acronym}"
-    tidy = rf"^(?:(?:{tidy_piece})(?:[ -](?!\z)|\z))++\z"
+    word, code = rf"(?!(?i:{acronym})\b)[A-Z][a-z]*+", "[A-Z]*+[0-9][A-Z0-9]*+"
+    tidy = rf"^(?:(?:{word}|{code}|{acronym})(?:[ -](?!\z)|\z))++\z"
     return unless_tidy(text, tidy, F.array_join(F.transform(F.split(collapse_spaces(text), "(?<=[ -])"), recase), ""))
 
 

@@ -6,13 +6,10 @@ corrections that name the version each ``replaces``. A reader leaves the replace
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE
-from martwright.operators.lookups import lookup, never_broadcast
+from martwright.operators.lookups import never_broadcast
 
 # The version of a row's key that was stored when the row arrived, or null if there was none.
 REPLACES = "replaces"
@@ -37,19 +34,13 @@ def classify_offers(offers: DataFrame, stored: DataFrame, key: str, version: str
 def classify_offer_history(offers: DataFrame, key: str, version: str, batch: str) -> DataFrame:
     """What ``classify_offers`` would say of each batch's offers if the batches were applied in ascending order.
 
-    The stored version is the highest of all earlier offers. A key has one offer per batch, which bounds the window.
+    The stored version is the highest that earlier batches offered. Each batch may hold only a bounded number of rows
+    of a key, because they all meet in one window.
     """
-    earlier = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy(F.col(batch).cast("bigint")).rangeBetween(Window.unboundedPreceding, -1)
     return offers.withColumn(REPLACES, F.max(version).over(earlier)).withColumn("outcome", change_outcome(version))
 
 
-def mark_duplicates(rows: DataFrame, offers: DataFrame, keys: Sequence[str], row_id: str = LINE) -> DataFrame:
-    """Spread the verdict on each key's offer over all its ``rows``: those that lost to it are ``duplicate``."""
-    verdicts = offers.select(*keys, F.col(row_id).alias("_winner"), "outcome", REPLACES)
-    outcome = F.when(F.col(row_id) == F.col("_winner"), F.col("outcome")).otherwise("duplicate")
-    return lookup(rows, never_broadcast(verdicts), keys).withColumn("outcome", outcome).drop("_winner")
-
-
 def apply_corrections(rows: DataFrame, corrections: DataFrame, key: str, version: str) -> DataFrame:
     """The current version of every row. While the corrections are few, the rows are not even shuffled."""
     replaced = corrections.select(key, F.col(REPLACES).alias(version))

@@ -13,12 +13,14 @@ from martwright.frames import LINE, conform, stack
 from martwright.functions.dates import cut_to_seconds, year_month
 from martwright.functions.numbers import AMOUNT
 from martwright.operators.dedup import keep_first, keep_latest
-from martwright.operators.versions import REPLACES, classify_offer_history, mark_duplicates
+from martwright.operators.lookups import never_broadcast
+from martwright.operators.versions import REPLACES, classify_offer_history
 from martwright.plans.orders.tables import SALE_COLUMNS
 from martwright.plans.orders.validation import as_facts
 from martwright.scratch import materialize
 
 _OFFER = ("order_id", "batch_no")
+_SALTS = 4096
 
 
 def final_sales(valid: DataFrame) -> DataFrame:
@@ -28,11 +30,22 @@ def final_sales(valid: DataFrame) -> DataFrame:
 
 
 def classify_rows(valid: DataFrame) -> DataFrame:
-    """Each valid row's ``outcome`` (new, newer, stale or duplicate), and the version stored before its batch."""
-    rows = materialize(valid.select(LINE, "batch_no", "order_id", "updated_at"))
-    offers = keep_latest(rows, _OFFER, "updated_at").withColumn("updated_at", cut_to_seconds("updated_at"))
-    verdicts = classify_offer_history(offers, "order_id", "updated_at", "batch_no")
-    return mark_duplicates(rows.drop("updated_at"), verdicts, _OFFER).withColumnRenamed(REPLACES, "stored_updated_at")
+    """Each valid row's ``outcome`` (new, newer, stale or duplicate), and the version stored before its batch.
+
+    An order's rows are spread over salts. Only the best row of each salt enters the comparison, and carries the
+    verdict back to the others, so no task sees all copies of an order.
+    """
+    share = [*_OFFER, "_salt"]
+    salt = F.pmod(F.xxhash64(LINE), _SALTS).alias("_salt")
+    rows = materialize(valid.select(LINE, *_OFFER, "updated_at", salt))
+    candidates = keep_latest(rows, share, "updated_at").withColumn("_version", cut_to_seconds("updated_at"))
+    winner = F.max(F.struct("updated_at", LINE)).over(Window.partitionBy(*_OFFER))[LINE]
+    verdicts = classify_offer_history(candidates, "order_id", "_version", "batch_no").select(
+        *share, "outcome", F.col(REPLACES).alias("stored_updated_at"), winner.alias("_winner")
+    )
+    outcome = F.when(F.col(LINE) == F.col("_winner"), F.col("outcome")).otherwise("duplicate")
+    judged = rows.join(never_broadcast(verdicts), share)
+    return judged.select(LINE, "batch_no", "order_id", outcome.alias("outcome"), "stored_updated_at")
 
 
 def restatements(valid: DataFrame) -> DataFrame:

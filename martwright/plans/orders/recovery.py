@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from martwright.frames import LINE, union_all
 from martwright.operators.dedup import keep_first
-from martwright.operators.versions import classify_offers, mark_duplicates
+from martwright.operators.versions import classify_offers
 from martwright.plans.orders.star import OrderStar
 from martwright.plans.orders.tables import QUARANTINE
+from martwright.plans.orders.validation import VALUES
 from martwright.sources.feeds import ORDER_BATCHES
 
 # The reasons that a later export of a master can cure.
@@ -31,8 +32,8 @@ def reprocess_quarantine(star: OrderStar, label: str = "reprocess") -> DataFrame
     verdicts = classify_offers(batch.offers, star.versions(), "order_id", "updated_at")
     star.commit(batch)
 
-    outcomes = [
-        mark_duplicates(batch.valid, verdicts, ["order_id"], row_id="quarantine_id"),
-        batch.rejects.select(LINE, "order_id", "first_reason", "reason_code", F.lit("rejected").alias("outcome")),
-    ]
-    return union_all(outcomes).selectExpr(LINE, "order_id", "first_reason", "reason_code AS new_reason", "outcome")
+    valid = batch.valid.join(verdicts.select("quarantine_id", "outcome"), "quarantine_id", "left")
+    outcomes = [valid.fillna({"outcome": "duplicate"}), batch.rejects.withColumn("outcome", F.lit("rejected"))]
+    return union_all(each.drop(*VALUES) for each in outcomes).selectExpr(
+        LINE, "order_id", "first_reason", "reason_code AS new_reason", "outcome"
+    )

@@ -51,7 +51,7 @@ RULES = {
 }
 
 IDS = ("order_id", "customer_id", "product_id")
-_VALUES = tuple(name for name in ORDER_BATCHES if name not in IDS)
+VALUES = tuple(name for name in ORDER_BATCHES if name not in IDS)
 
 
 def trim_ids(raw: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def judge_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> D
     The masters hold each id once, and their other columns are attached. A rejected row keeps its texts in the
     struct ``unparsed``.
     """
-    numerals = trim_ids(raw).withColumns({"unparsed": F.struct(*_VALUES), "quantity": unitless_numeral("quantity")})
+    numerals = trim_ids(raw).withColumns({"unparsed": F.struct(*VALUES), "quantity": unitless_numeral("quantity")})
     typed = numerals.withColumns(
         {
             **{name: map_labels(name, vocabulary) for name, vocabulary in VOCABULARIES.items()},
@@ -88,7 +88,7 @@ def judge_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
 def restore_texts(rejected: DataFrame) -> DataFrame:
     """Put the texts of rejected rows back in place of their typed values. The ids stay trimmed."""
-    return rejected.withColumns({name: empty_to_null(f"unparsed.{name}") for name in _VALUES}).drop("unparsed")
+    return rejected.withColumns({name: empty_to_null(f"unparsed.{name}") for name in VALUES}).drop("unparsed")
 
 
 def as_facts(valid: DataFrame) -> DataFrame:

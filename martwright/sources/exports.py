@@ -19,10 +19,13 @@ def new_export_folder(output: str) -> str:
     return f"{output}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
 
 
-def export_csv(rows: DataFrame, path: str) -> str:
-    """Write CSV with a header, even without rows. Padding survives, and dates and times are in ISO form."""
+def export_csv(rows: DataFrame, path: str, rows_per_file: int = 2_000_000) -> str:
+    """Write CSV with a header, even without rows. Padding survives, and dates and times are in ISO form.
+
+    Fields may hold line breaks, so a reader cannot split the files, and their size is bounded instead.
+    """
     times = {name: iso_text(quoted(name)) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.csv(
+    rows.withColumns(times).write.option("maxRecordsPerFile", rows_per_file).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return path
