@@ -36,6 +36,16 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def to_lower(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules. Without a collation Spark follows the executor's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
+def to_upper(text: Column | str) -> Column:
+    """Upper case by Unicode's own rules."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Empty text becomes null; white space stays a value."""
     return F.nullif(text, F.lit(""))
@@ -54,7 +64,7 @@ def trim_text(text: Column | str) -> Column:
 
 def lower_text(text: Column | str) -> Column:
     """Trimmed, lower-cased text, or null if it is blank."""
-    return F.lower(trim_text(text))
+    return to_lower(trim_text(text))
 
 
 def collapse_spaces(text: Column | str) -> Column:
@@ -87,8 +97,9 @@ def if_matching(text: Column, pattern: str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Trim, then capitalise every run of letters: ``usb-c lead 3m`` gives ``Usb-C Lead 3M``. Blank gives null."""
-    words = F.regexp_extract_all(trim_text(text), F.lit(r"\p{L}+\P{L}*|\P{L}+"), 0)
-    return unless_tidy(text, _ASCII_TITLE_CASE, F.array_join(F.transform(words, _capitalize), ""))
+    runs = F.regexp_extract_all(trim_text(text), F.lit(r"\p{L}+|\P{L}+"), 0)
+    recased = F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), _capitalize(run)).otherwise(run))
+    return unless_tidy(text, _ASCII_TITLE_CASE, F.array_join(recased, ""))
 
 
 def acronym_title_case(text: Column | str, acronyms: Iterable[str]) -> Column:
@@ -100,7 +111,7 @@ def acronym_title_case(text: Column | str, acronyms: Iterable[str]) -> Column:
     all_capitals = rf"^(?:(?:{acronym})[ -]?\z|\P{{Nd}}*+\p{{Nd}})"
 
     def recase(piece: Column) -> Column:
-        upper = F.upper(piece)
+        upper = to_upper(piece)
         return F.when(upper.rlike(all_capitals), upper).otherwise(_capitalize(piece))
 
     word, code = rf"(?!(?i:{acronym})\b)[A-Z][a-z]*+", "[A-Z]*+[0-9][A-Z0-9]*+"
@@ -114,7 +125,7 @@ def map_labels(text: Column | str, vocabulary: Mapping[str, Iterable[str]]) -> C
     ``vocabulary`` lists the spellings of each label.
     """
     pairs = [part for label, spellings in vocabulary.items() for each in spellings for part in (each.lower(), label)]
-    return F.try_element_at(F.create_map(*map(F.lit, pairs)), F.lower(strip(text)))
+    return F.try_element_at(F.create_map(*map(F.lit, pairs)), to_lower(strip(text)))
 
 
 def placeholder_email(name: Column | str) -> Column:
@@ -122,7 +133,7 @@ def placeholder_email(name: Column | str) -> Column:
 
     A name without ASCII letters or digits is hashed instead, so that such buyers do not all become one customer.
     """
-    slug = F.btrim(F.regexp_replace(F.lower(name), "[^a-z0-9]+", "."), F.lit("."))
+    slug = F.btrim(F.regexp_replace(to_lower(name), "[^a-z0-9]+", "."), F.lit("."))
     return F.concat(F.coalesce(empty_to_null(slug), F.md5(name)), F.lit(PLACEHOLDER_DOMAIN))
 
 
@@ -132,4 +143,4 @@ def text_layout(text: Column | str) -> Column:
 
 
 def _capitalize(word: Column) -> Column:
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
+    return F.concat(to_upper(F.substring(word, 1, 1)), to_lower(F.substr(word, F.lit(2))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.frames import LINE, stack, union_all
 from martwright.functions.places import standard_province
-from martwright.functions.text import collapse_spaces, lower_text, map_labels, title_case, trim_text
+from martwright.functions.text import collapse_spaces, lower_text, map_labels, title_case, to_lower, trim_text
 from martwright.operators.components import connected_components, relabel, star_edges
 from martwright.operators.linkage import Blocking, MatchRule, block_records, learn_rules, link_records
 from martwright.operators.lookups import lookup
@@ -100,7 +100,7 @@ def match_customers(records: DataFrame, rules: DataFrame | None = None) -> DataF
 
 
 def _comparable_name() -> Column:
-    return F.lower(collapse_spaces("customer_name"))
+    return to_lower(collapse_spaces("customer_name"))
 
 
 def _usual_spellings(records: DataFrame) -> DataFrame:

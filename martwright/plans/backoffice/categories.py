@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import UNKNOWN, or_default
+from martwright.functions.text import UNKNOWN, or_default, to_lower
 from martwright.operators.bayes import naive_bayes
 from martwright.scratch import materialize_measured
 
@@ -48,6 +48,6 @@ def fill_categories(products: DataFrame) -> DataFrame:
 
 def _features() -> Column:
     """The distinct words of the whole name, and the price in bands of half a doubling."""
-    words = F.regexp_extract_all(F.lower(or_default("product_name", "")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(to_lower(or_default("product_name", "")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     price_band = F.concat(F.lit("price band "), F.floor(2 * F.log2("price")).cast("string"))
     return F.array_distinct(F.array_compact(F.array_append(words, price_band)))

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A walk-in account can hold a third of a feed. Its join partition is split even if that costs a shuffle.
     "spark.sql.adaptive.enabled": "true",

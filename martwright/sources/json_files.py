@@ -15,6 +15,7 @@ from martwright.sources.positions import number_records
 Layout = Literal["array", "lines"]
 
 _LONGEST_NUMBER = 2**31 - 1
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def read_json_feed(spark: SparkSession, path: str, columns: Columns, layout: Layout = "array") -> DataFrame:
@@ -28,6 +29,9 @@ def read_json_feed(spark: SparkSession, path: str, columns: Columns, layout: Lay
         raise ValueError(f"Unknown JSON layout {layout!r}")
     reader = spark.read.schema(ddl(columns))
     scan = reader.options(multiLine=layout == "array", mode="FAILFAST", maxNumLen=_LONGEST_NUMBER).json(path)
+    if layout == "array" and any(file.lower().endswith(_COMPRESSED) for file in scan.inputFiles()):
+        # Spark cannot seek back to a number's text in a compressed file, and would hand 0.00001 over as 1.0E-5.
+        raise ValueError(f"{path} holds compressed JSON arrays; decompress them or use one object per line")
     return scan if LINE in columns else number_records(scan)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,26 +12,28 @@ from martwright.session import build_session
 from tests.comparison import scale_folder
 from tests.odd_feeds import write_empty_feeds, write_odd_feeds
 
-
-@pytest.fixture(scope="session")
-def event_log(tmp_path_factory) -> Path:
-    """The folder in which Spark records every plan that it runs."""
-    return tmp_path_factory.mktemp("events")
+UNUSED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
 
 
 @pytest.fixture(scope="session")
-def spark(event_log) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A session that logs its plans. No result may depend on its daylight saving time or its Turkish casing."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-Duser.language=tr",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(event_log),
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.excludedPatterns": ",".join(UNUSED_EVENTS),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
         },
@@ -76,3 +78,16 @@ def like_a_cluster(configure) -> None:
             "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
         }
     )
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, feeds) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the module's ``check(spark, name, folder)`` for its selected cases, several at a time.
+
+    A query on so little data leaves most cores idle.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if "outcomes" in item.fixturenames]
+    pool, check = ThreadPoolExecutor(5), request.module.check
+    yield {(case["name"], case["feed"]): pool.submit(check, spark, case["name"], feeds[case["feed"]]) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -29,7 +29,9 @@ def test_trim_removes_all_unicode_white_space():
     ("function", "cases"),
     [
         (text.trim_text, {"\t a b\xa0\n": "a b", text.WHITE_SPACE: None, "": None, None: None, "\x1fa": "\x1fa"}),
-        (text.lower_text, {" ANN@Shop.Example ": "ann@shop.example", "É": "é", " ": None}),
+        (text.lower_text, {" ANN@Shop.Example ": "ann@shop.example", "ÉI": "éi", " ": None}),
+        (text.to_upper, {"éi": "ÉI"}),
+        (text.title_case, {"vIÉ Ⅳ": "Vié Ⅳ"}),
         (text.collapse_spaces, {f" a{text.WHITE_SPACE}b\tc ": "a b c", "\xa0": None}),
         (text.markers_to_null, {"N/A": None, "": None, " N/A": " N/A", "none": "none", "-1.#IND": None}),
         (text.title_case, {"usb-c lead 3m": "Usb-C Lead 3M", " o'neil  JR": "O'Neil  Jr", "ชาHOT": "ชาhot", " ": None}),

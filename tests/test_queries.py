@@ -2,7 +2,7 @@
 
 import json
 import re
-from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -82,31 +82,26 @@ def check(spark, name, folder):
         assert_matches_sql(result, load_sql(name), folder)
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, feeds):
-    """Runs the selected cases a few at a time, because a query on so little data leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test_result]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["feed"]): pool.submit(check, spark, case["name"], feeds[case["feed"]]) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("feed", ["supplied", "odd", "empty"])
 @pytest.mark.parametrize("name", RESULTS)
 def test_result(outcomes, name, feed):
     outcomes[name, feed].result()
 
 
-def test_no_plan_has_a_cross_join_a_global_window_or_a_row_wise_udf(spark, event_log):
+def test_no_plan_has_a_cross_join_a_global_window_or_a_row_wise_udf(spark):
     def operators(node):
         yield node["simpleString"]
         for child in node["children"]:
             yield from operators(child)
 
+    # One deliberately bad plan shows that the search works, and that the log is complete up to here.
+    spark.range(1).selectExpr("rank() OVER (ORDER BY id) AS on_purpose").collect()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+
     window_without_partitions = r"^Window .*windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) NULLS)"
     forbidden = re.compile(rf"^(CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython)|{window_without_partitions}")
-    (log,) = event_log.glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     with log.open(encoding="utf-8", errors="replace") as events:
-        starts = (line for line in events if "SQLExecutionStart" in line and line.endswith("\n"))
-        plans = (json.loads(line)["sparkPlanInfo"] for line in starts)
-        assert [operator for plan in plans for operator in operators(plan) if forbidden.search(operator)] == []
+        plans = (json.loads(line)["sparkPlanInfo"] for line in events if "SQLExecutionStart" in line)
+        found = [operator for plan in plans for operator in operators(plan) if forbidden.search(operator)]
+    assert len(found) == 1 and "on_purpose" in found[0], found

@@ -1,5 +1,6 @@
 """Files, databases, exports and the warehouse. The malformed files and odd texts are made up for the tests."""
 
+import gzip
 import json
 import random
 import uuid
@@ -106,6 +107,13 @@ def test_json_numbers_are_read_digit_for_digit(spark, tmp_path, layout):
     assert rows_of(rows) == [*priced, (5, None, "", "Food", None)]
 
 
+def test_compressed_json_is_read_only_where_numbers_stay_exact(spark, tmp_path):
+    (tmp_path / "prices.json.gz").write_bytes(gzip.compress(b'{"price": 12345678.50}'))
+    assert rows_of(read_json_feed(spark, str(tmp_path), {"price": "string"}, "lines")) == [(1, "12345678.50")]
+    with pytest.raises(ValueError, match="compressed"):
+        read_json_feed(spark, str(tmp_path), {"price": "string"}, "array")
+
+
 def test_broken_json_fails_the_read(spark, tmp_path):
     (tmp_path / "products.json").write_text('[{"product_id": "P1"}, {"product_id": ')
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
