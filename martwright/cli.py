@@ -27,6 +27,7 @@ from martwright.plans.stores import queries as store_queries
 from martwright.plans.webshop import job as webshop_job
 from martwright.plans.webshop import queries as webshop_queries
 from martwright.session import build_session
+from martwright.sources.csv_files import infer_column_kinds
 from martwright.sources.exports import export_csv
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import customers, orders, tills, timeliness
@@ -50,6 +51,12 @@ def check_orders(spark: SparkSession, warehouse_path: str) -> None:
         raise CheckFailed(", ".join(f"{row.table_name}.{row.constraint_name}: {row.violations}" for row in broken))
 
 
+def list_unused_folders(spark: SparkSession, warehouse_path: str) -> None:
+    """Print the folders of a warehouse that no table uses any more, one per line. Nothing is removed."""
+    for folder in Warehouse(spark, warehouse_path).unused_folders():
+        print(folder)
+
+
 def run_query(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Run a named query over a folder of Parquet feeds."""
     return QUERIES[name](spark, folder)
@@ -124,11 +131,13 @@ def _parser() -> argparse.ArgumentParser:
             stream.add_argument("--file-format", choices=["csv", "parquet"], default="csv")
 
     add("check-orders", check_orders, "warehouse_path")
+    add("unused-folders", list_unused_folders, "warehouse_path")
+    infer = add("infer-types", infer_column_kinds, "path")
     reprocess = add("reprocess-orders", reprocess_orders, "warehouse_path")
     sql = add("sql", run_sql, "warehouse_path", "statement")
     query = add("query", run_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("folder")
-    for report in (reprocess, sql, query):
+    for report in (infer, reprocess, sql, query):
         report.add_argument("--export", metavar="PATH", help="write all rows as CSV instead of showing the first")
     return parser

@@ -50,8 +50,11 @@ def first_known(column: str, unknown: str | None = None) -> Column:
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str = "position") -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered from 1. Each task keeps only its best, so nothing is sorted."""
-    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    """The first ``count`` rows in ``order``, numbered from 1.
+
+    Each task keeps only its best rows, so the table is not sorted. A limit leaves one partition, whose ids start at 0.
+    """
+    best = rows.orderBy(*order).limit(count).sortWithinPartitions(*order)
     return best.select((F.monotonically_increasing_id() + 1).cast("int").alias(name), "*")
 
 

@@ -58,6 +58,7 @@ class Batch:
     label: str
     started_at: datetime
     counts: Mapping[str, int]
+    order_id_range: tuple[str | None, str | None]
     valid: DataFrame
     offers: DataFrame
     rejects: DataFrame
@@ -152,15 +153,19 @@ class OrderStar:
         Of an order's valid rows the batch offers the latest version, and of equal ones the last in ``order``.
         """
         started_at, reason = _now(), F.col("reason_code")
+        valid_id = F.when(reason.isNull(), F.col("order_id"))
         judged, counts = materialize_measured(
             judge_orders(rows, self._keys(CUSTOMERS), self._keys(PRODUCTS)).withColumn("source_batch", F.lit(label)),
             rows_read=F.count("*"),
             rows_valid=F.count_if(reason.isNull()),
             rows_rejected=F.count(reason),
+            id_range=F.array(F.min(valid_id), F.max(valid_id)),
         )
+        id_range = tuple(counts.pop("id_range"))
         valid, rejected = split_rejects(judged, "reason_code")
         offers = as_facts(keep_latest(valid, ["order_id"], "updated_at", order))
-        return Batch(label, started_at, counts, valid, offers, number_rows(restore_texts(rejected), order, "reject_no"))
+        rejects = number_rows(restore_texts(rejected), order, "reject_no")
+        return Batch(label, started_at, counts, id_range, valid, offers, rejects)
 
     def commit(
         self, batch: Batch, delivery: str | None = None, summaries: Mapping[Table, Summary] | None = None
@@ -222,13 +227,17 @@ class OrderStar:
         runs, facts, rejects = map(self.warehouse.row_count, (RUN_LOG, FACT_SALES, QUARANTINE))
         return runs + 1, facts, rejects
 
+    def _versions_near(self, batch: Batch) -> DataFrame:
+        """The stored versions that a batch may concern. Where ids rise with time, old files are skipped."""
+        versions = self.versions().where(F.col("order_id").between(*map(F.lit, batch.order_id_range)))
+        if batch.counts["rows_valid"] < SMALL_BATCH_SHARE * self.warehouse.row_count(FACT_SALES):
+            return versions.join(batch.valid.select("order_id").distinct(), "order_id", "left_semi")
+        return versions
+
     def _stage_facts(self, batch: Batch) -> tuple[int, Staged, Staged]:
         """The number of offers, and the written ones: new orders, and newer versions of stored ones."""
-        versions = self.versions()
-        if batch.counts["rows_valid"] < SMALL_BATCH_SHARE * self.warehouse.row_count(FACT_SALES):
-            versions = versions.join(batch.valid.select("order_id").distinct(), "order_id", "left_semi")
         seen = Observation()
-        classified = classify_offers(batch.offers, versions, "order_id", "updated_at")
+        classified = classify_offers(batch.offers, self._versions_near(batch), "order_id", "updated_at")
         accepted = classified.observe(seen, F.count("*").alias("offers")).where("outcome != 'stale'")
         new, newer = self.warehouse.stage_split(FACT_SALES, FACT_CORRECTIONS, accepted, F.col(REPLACES).isNotNull())
         return seen.get["offers"], new, newer

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -73,3 +74,11 @@ def write_order_files(folder: Path, batches: dict[object, list[dict]]) -> str:
     for label, rows in batches.items():
         write_csv(folder / f"orders_batch_{label}.csv", ORDER_BATCHES, rows)
     return str(folder)
+
+
+def in_memory_database(table: str, rows: DataFrame) -> str:
+    """The JDBC URL of a new embedded database with one table. It opens no port and writes no log file."""
+    rows.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:db{uuid.uuid4().hex}"
+    rows.write.jdbc(f"{url};create=true", table)
+    return url

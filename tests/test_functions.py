@@ -35,6 +35,10 @@ def test_trim_removes_all_unicode_white_space():
         (text.collapse_spaces, {f" a{text.WHITE_SPACE}b\tc ": "a b c", "\xa0": None}),
         (text.markers_to_null, {"N/A": None, "": None, " N/A": " N/A", "none": "none", "-1.#IND": None}),
         (text.title_case, {"usb-c lead 3m": "Usb-C Lead 3M", " o'neil  JR": "O'Neil  Jr", "ชาHOT": "ชาhot", " ": None}),
+        (
+            lambda column: text.acronym_title_case(column, ACRONYMS),
+            {"usb-c hub": "USB-C Hub", "portable  ssd 1tb": "Portable SSD 1TB", "o'neil": "O'neil", " ": None},
+        ),
         (text.text_layout, {" 14-May-2026": "99-AAA-9999", "๑é": "๑é", "\t": "", None: ""}),
         (standard_province, {" BKK": "Bangkok", "ชลบุรี": "Chonburi", "chiang mai": "Chiang Mai", "": None}),
         (text.placeholder_email, {"Ann O'Lee Jr.": "ann.o.lee.jr@unknown.local", "Unknown": "unknown@unknown.local"}),

@@ -17,9 +17,9 @@ from martwright.plans.webshop import job as webshop_job
 from martwright.plans.webshop import reports
 from martwright.plans.webshop import star as webshop
 from martwright.sources.feeds import AUDIT_TRANSACTIONS, CRM_CUSTOMERS, ERP_ORDERS, STORE_LOGS, WEB_ORDERS
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Table, Warehouse
 from tests.comparison import rows_of
-from tests.samples import read_export, write_csv
+from tests.samples import in_memory_database, read_export, write_csv
 
 WEB_ROWS = [
     ("W1", " zoe park ", "ZOE@shop.example", "usb-c hub", "", "Apr 03, 2026", "2", "฿1,000.00", ""),
@@ -129,13 +129,13 @@ def test_the_audit_exports_clean_rows_a_scorecard_and_profiles(spark, tmp_path):
 def deliver(spark, tmp_path, feeds):
     """Writes one back-office delivery and loads it into the same warehouse each time."""
 
-    def load(name, orders, customers):
+    def load(name, orders, customers, stores_table=f"{feeds['supplied']}/store_master.parquet"):
         write_csv(tmp_path / name / "orders.csv", ERP_ORDERS, orders)
         write_csv(tmp_path / name / "customers.csv", CRM_CUSTOMERS, customers)
         products = [{"product_id": "P1", "category": None, "pricing": {"price": price}} for price in ("1,299.00", 5)]
         (tmp_path / name / "products.json").write_text(json.dumps(products, indent=2))
         paths = f"{tmp_path}/{name}", f"{tmp_path}/dw", f"{tmp_path}/out"
-        result = backoffice_job.run(spark, *paths, stores=f"{feeds['supplied']}/store_master.parquet")
+        result = backoffice_job.run(spark, *paths, stores=stores_table)
         return result, Warehouse(spark, f"{tmp_path}/dw")
 
     return load
@@ -170,12 +170,14 @@ def test_the_back_office_load_accounts_for_every_row_and_can_be_repeated(deliver
     assert again.exports["rejects"] != first.exports["rejects"] and read_export(first.exports["rejects"])
 
 
-def test_a_later_back_office_delivery_adds_to_the_warehouse(deliver):
+def test_a_later_back_office_delivery_adds_to_the_warehouse(spark, deliver):
     def sale(order_id, customer_id):
         return (order_id, customer_id, "P1", "2026-08-02", "1", "5", "0", "paid")
 
     deliver("monday", [sale("O1", "C1")], [("C1", "Ann", "bkk", ""), ("C2", "Bo", "bkk", "")])
-    second, warehouse = deliver("tuesday", [sale("O2", "C1")], [("C2", "Bo", "rayong", "")])
+    database = in_memory_database("stores", spark.range(3))
+    second, warehouse = deliver("tuesday", [sale("O2", "C1")], [("C2", "Bo", "rayong", "")], database)
+    assert second.source_rows["stores"] == 3
     customers = warehouse.read(backoffice.DIM_CUSTOMER)
     assert rows_of(customers.select("name", "province")) == [("Ann", "Bangkok"), ("Bo", "Rayong")]
     assert second.insertion == backoffice.Insertion(1, 1, 2)
@@ -185,3 +187,18 @@ def test_a_later_back_office_delivery_adds_to_the_warehouse(deliver):
 def test_a_named_query_runs_from_the_command_line(spark, feeds, capsys):
     assert main(["query", "revenue_by_month", feeds["supplied"]]) == 0
     assert "September" in capsys.readouterr().out
+
+
+def test_an_unknown_feed_is_explored_from_the_command_line(spark, tmp_path):
+    feed = write_csv(tmp_path / "feed.csv", ["Units", "Day"], [("2", "2026-01-02")])
+    assert main(["infer-types", feed, "--export", f"{tmp_path}/kinds"]) == 0
+    assert [row["inferred_kind"] for row in read_export(f"{tmp_path}/kinds")] == ["integer", "text"]
+
+
+def test_replaced_folders_are_listed_but_kept(spark, tmp_path, capsys):
+    warehouse, numbers = Warehouse(spark, str(tmp_path)), Table("numbers", {"id": "int"})
+    for size in (1, 2):
+        warehouse.replace(numbers, spark.range(size))
+    assert main(["unused-folders", str(tmp_path)]) == 0
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert spark.read.parquet(unused).count() == 1

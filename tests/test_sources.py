@@ -3,7 +3,6 @@
 import gzip
 import json
 import random
-import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -27,7 +26,7 @@ from martwright.sources.feeds import CATALOG_PRODUCTS, label_order, read_table
 from martwright.sources.json_files import flatten, read_json_feed
 from martwright.sources.warehouse import Table, Warehouse
 from tests.comparison import rows_of
-from tests.samples import lines, read_export, write_csv
+from tests.samples import in_memory_database, lines, read_export, write_csv
 
 SIZES = Table("sizes", {"size": "int"}, Constraints(required=["size"], unique=["size"]))
 SHIRTS = Table("shirts", {"name": "string", "size": "int"}, Constraints(foreign_keys={"size": "sizes"}))
@@ -122,9 +121,8 @@ def test_broken_json_fails_the_read(spark, tmp_path):
 
 @pytest.mark.parametrize(("feed", "split_by"), [("odd", "store_id"), ("odd", None), ("empty", "store_id")])
 def test_a_database_table_is_read_exactly_once(spark, feeds, feed, split_by):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    stores, url = read_table(spark, feeds[feed], "store_master"), f"jdbc:derby:memory:db{uuid.uuid4().hex}"
-    stores.write.jdbc(f"{url};create=true", "stores")
+    stores = read_table(spark, feeds[feed], "store_master")
+    url = in_memory_database("stores", stores)
     assert rows_of(read_database_table(spark, url, "stores", split_by=split_by, connections=5)) == rows_of(stores)
 
 
