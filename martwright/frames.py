@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A row's position in its source. "First" and "last" always mean by this column, never by partition order.
 LINE = "line_no"
 
+# monotonically_increasing_id holds the partition above these bits, and the position within it below.
+ROW_ID_BITS = 33
+
 # Column names with their SQL types, in order.
 Columns = Mapping[str, str]
 
@@ -56,11 +59,15 @@ def union_labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested constant of any type. ``lit`` would make one call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
+
+
 def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A few rows of counters or names as a frame that needs no Python worker to be read."""
-    records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(records), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    records = constant([dict(zip(columns, row, strict=True)) for row in rows], f"array<struct<{ddl(columns)}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(records))
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

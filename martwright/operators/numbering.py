@@ -8,26 +8,23 @@ neither a second read nor a lost executor can then change a number.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.frames import ROW_ID_BITS, constant
 from martwright.operators.dedup import Order
 from martwright.operators.lookups import lookup
 from martwright.scratch import materialize_measured
 
 _SLICE = "_slice"
 
-# monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = 2**33 - 1
-
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add a leading column that counts from ``start`` without gaps. ``order`` must tell all rows apart."""
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    position = F.monotonically_increasing_id().bitwiseAND(2**ROW_ID_BITS - 1)
     ranges = _sorted_ranges(rows, order).withColumn(name, position)
     slices, before_slice, _ = _write_slices(ranges, F.lit(1))
     return slices.select((before_slice + F.col(name) + start).alias(name), *rows.columns)
@@ -58,5 +55,5 @@ def _write_slices(ranges: DataFrame, weight: Column) -> tuple[DataFrame, Column,
     last = measured["last"] or 0
     weights: Mapping[int, int] = dict(slices.groupBy(_SLICE).agg(F.sum(weight)).collect()) if last else {}
     offsets = list(accumulate((weights.get(each, 0) for each in range(last)), initial=0))
-    before_slice = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(_SLICE)]
+    before_slice = constant(offsets, "array<bigint>")[F.col(_SLICE)]
     return slices, before_slice, measured["total"] or 0

@@ -7,12 +7,12 @@ before it. Nothing is sorted or shuffled.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE, literal_rows, quoted
+from martwright.frames import LINE, ROW_ID_BITS, constant, quoted
 from martwright.scratch import materialize
 
 FILE = "_file"
@@ -36,16 +36,15 @@ def number_landed(landed: DataFrame, name: str = LINE) -> DataFrame:
     One row per block is collected, and two numbers per block are sent back. That is less than the list of blocks
     from which Spark planned the scan.
     """
+    task, block_key = F.shiftright(_ID, ROW_ID_BITS).cast("int"), F.xxhash64(FILE, _BLOCK).cast("string")
+    blocks = sorted(landed.groupBy(FILE, _BLOCK, task, block_key).agg(F.min(_ID), F.count("*")).collect())
+    shifts, next_number = defaultdict(dict), 1
+    for *_, task_no, key, first_id, size in blocks:
+        shifts[task_no][key] = next_number - first_id
+        next_number += size
+    by_task = constant([shifts[each] for each in range(max(shifts, default=0) + 1)], "array<map<string,bigint>>")
     columns = [quoted(column) for column in landed.columns if column not in (FILE, _BLOCK, _ID)]
-    landed = landed.withColumn("_block_key", F.xxhash64(FILE, _BLOCK))
-    blocks = sorted(landed.groupBy(FILE, _BLOCK, "_block_key").agg(F.min(_ID), F.count("*")).collect())
-    first_numbers = accumulate((size for *_, size in blocks), initial=1)
-    shifts = literal_rows(
-        landed.sparkSession,
-        {"_block_key": "bigint", "_shift": "bigint"},
-        [(key, first - first_id) for (*_, key, first_id, _), first in zip(blocks, first_numbers)],
-    )
-    return landed.join(shifts, "_block_key", "left").select((F.col(_ID) + F.col("_shift")).alias(name), *columns)
+    return landed.select((F.col(_ID) + F.get(by_task, task)[block_key]).alias(name), *columns)
 
 
 def number_records(scan: DataFrame, name: str = LINE) -> DataFrame:

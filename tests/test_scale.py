@@ -14,9 +14,11 @@ from martwright.plans.backoffice import queries as backoffice
 from martwright.plans.orders import queries as orders
 from martwright.plans.stores import queries as stores
 from martwright.plans.webshop import queries as webshop
+from martwright.sources.csv_files import read_raw_csv
 from martwright.sources.feeds import read_table
 from martwright.sqlfiles import load_sql
 from tests.comparison import assert_matches_sql
+from tests.samples import write_csv
 
 
 @pytest.fixture
@@ -109,6 +111,11 @@ def test_nothing_is_broadcast_beyond_the_size_threshold(spark, feeds, plan_of, l
     assert "Broadcast" not in plan_of(orders.segment_channel_sales(spark, feeds["supplied"]))
 
 
+def test_numbering_csv_records_takes_no_join_and_no_shuffle(spark, tmp_path, plan_of, like_a_cluster):
+    plan = plan_of(read_raw_csv(spark, write_csv(tmp_path / "feed.csv", ["id"], zip("abc"))))
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_a_dimension_reads_only_its_own_columns(spark, feeds, plan_of):
     plan = plan_of(stores.build_date_dimension(spark, feeds["supplied"]))
     assert "ReadSchema: struct<line_no:bigint,sale_id:string,sale_date:string>" in plan
