@@ -49,6 +49,12 @@ def conform(rows: DataFrame, columns: Columns, **sources: Column | str) -> DataF
     return rows.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads, as far as Spark knows it without running anything."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(each).computeStats().sizeInBytes() for each in range(sources.size()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

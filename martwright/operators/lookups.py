@@ -1,8 +1,8 @@
 """Many-to-one joins, and filling gaps from other rows.
 
-No join carries a broadcast hint, because every lookup side here grows with the data. Spark broadcasts it while its
-size is under the session's threshold. Beyond that both sides are shuffled, and adaptive execution splits the
-partition of a hot key over many tasks.
+No lookup side carries a broadcast hint, because each grows with the data. Spark broadcasts it while its size is under
+the session's threshold. Beyond that both sides are shuffled, and frequent keys, null among them, are salted so that
+they spread over many tasks. Finding them takes one pass over the key columns when the join is declared.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import union_all
+from martwright.operators import skew
 from martwright.operators.dedup import first_known
 from martwright.scratch import materialize
 
@@ -81,7 +82,17 @@ def _join(rows: DataFrame, others: DataFrame, on: Keys, how: str) -> DataFrame:
     Spark splits a skewed join only if each side comes straight from a shuffle, which is not so for a side that was
     just grouped by the key. Null-safe keys are hashed differently from plain ones, so both sides get their own.
     """
-    pairs = on if isinstance(on, Mapping) else {key: key for key in on}
+    pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
+    if skew.may_be_skewed(rows, others) and _same_types(rows, others, pairs):
+        if salts := skew.salts_by_key(rows, list(pairs)):
+            rows = skew.with_salt(rows, list(pairs), salts)
+            others = skew.with_every_salt(others, list(pairs.values()), salts)
+            pairs[skew.SALT] = skew.SALT
     renamed = {key: f"_other_{key}" for key in pairs.values()}
     condition = [F.col(own).eqNullSafe(F.col(renamed[other])) for own, other in pairs.items()]
     return rows.join(others.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _same_types(rows: DataFrame, others: DataFrame, pairs: Mapping[str, str]) -> bool:
+    """Equal keys of different types hash differently, so they cannot be salted."""
+    return all(rows.schema[own].dataType == others.schema[other].dataType for own, other in pairs.items())

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the block sizes that it reports, which would hide that partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Parsing costs much per byte, so even a small shuffle is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
     # Every batch runs the same plans, so their compiled code is worth keeping.
