@@ -90,7 +90,7 @@ def _join(rows: DataFrame, others: DataFrame, on: Keys, how: str) -> DataFrame:
             pairs[skew.SALT] = skew.SALT
     renamed = {key: f"_other_{key}" for key in pairs.values()}
     condition = [F.col(own).eqNullSafe(F.col(renamed[other])) for own, other in pairs.items()]
-    return rows.join(others.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return rows.join(others.withColumnsRenamed(renamed), condition, how).drop(*renamed.values(), skew.SALT)
 
 
 def _same_types(rows: DataFrame, others: DataFrame, pairs: Mapping[str, str]) -> bool:
