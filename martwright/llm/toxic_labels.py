@@ -1,15 +1,15 @@
 """Token labels from document labels, for corpora in which nobody has marked the offending words.
 
-A cue is a word or the start of one. It is toxic if the documents that hold it are toxic far more often than chance
-allows, and if a much stronger cue in the same documents does not explain that, as it does for the ordinary words of
-a toxic text that was copied many times. No word list is built in, so any language can be learned.
+A cue is a word or the start of one. It is toxic if it is far more frequent in toxic documents than chance allows, and
+if a much stronger cue in the same documents does not explain that, as it does for the ordinary words of a toxic text
+that was copied many times. No word list is built in, so any language can be learned.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import TEXT, spread
@@ -24,7 +24,7 @@ MIN_DOCUMENTS = 3
 MIN_RATE_RATIO = 15
 
 # It also has this share of the strength of the strongest cue beside it, on average.
-MIN_RELATIVE_STRENGTH = 0.25
+MIN_RELATIVE_STRENGTH = 0.1
 
 
 def label_tokens(labelled: DataFrame, max_cues: int = 5000) -> DataFrame:
@@ -33,7 +33,10 @@ def label_tokens(labelled: DataFrame, max_cues: int = 5000) -> DataFrame:
     A token is tagged if its document is toxic and it holds one of the ``max_cues`` strongest toxic cues.
     """
     tokenized = spread(labelled).select(F.xxhash64(TEXT).alias("doc"), "toxic", terms(TEXT).alias("tokens"))
-    docs, sizes = materialize_measured(tokenized, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
+    vocabulary = F.size(F.array_distinct("tokens"))
+    docs, sizes = materialize_measured(
+        tokenized, toxic=F.sum(F.when(F.col("toxic"), vocabulary)), clean=F.sum(F.when(~F.col("toxic"), vocabulary))
+    )
     lexicon = _toxic_cues(docs, sizes["toxic"], sizes["clean"], max_cues) if all(sizes.values()) else []
 
     starts = offsets(F.size("tokens") - 1, PASSAGE_TOKENS)
@@ -48,26 +51,28 @@ def _cues(token: Column) -> Column:
     return F.array(F.xxhash64(word), *(F.xxhash64(F.left(word, F.lit(length))) for length in STEM_LENGTHS))
 
 
-def _toxic_cues(docs: DataFrame, toxic_docs: int, clean_docs: int, max_cues: int) -> list[int]:
-    own_cues = F.array_distinct(F.flatten(F.transform(F.array_distinct("tokens"), _cues)))
-    held = docs.select("doc", "toxic", F.explode(own_cues).alias("cue"))
+def _toxic_cues(docs: DataFrame, toxic_words: int, clean_words: int, max_cues: int) -> list[int]:
+    """A cue counts once for each different word of a document that holds it, so repeating a word adds nothing."""
+    words = docs.select("doc", "toxic", F.explode(F.array_distinct("tokens")).alias("word"))
+    held = words.select("doc", "toxic", F.explode(F.array_distinct(_cues(F.col("word")))).alias("cue"))
     toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
 
-    def surprise(count: Column, documents: int) -> Column:
-        expected = (toxic + clean) * documents / (toxic_docs + clean_docs)
+    def surprise(count: Column, class_words: int) -> Column:
+        expected = (toxic + clean) * class_words / (toxic_words + clean_words)
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
     tested = held.groupBy("cue").agg(
-        toxic.alias("documents"),
-        (toxic / toxic_docs >= MIN_RATE_RATIO * clean / clean_docs).alias("is_specific"),
-        (surprise(toxic, toxic_docs) + surprise(clean, clean_docs)).alias("strength"),
+        toxic.alias("uses"),
+        (toxic / toxic_words >= MIN_RATE_RATIO * clean / clean_words).alias("is_specific"),
+        (surprise(toxic, toxic_words) + surprise(clean, clean_words)).alias("strength"),
     )
-    tested, measured = materialize_measured(tested.where(F.col("documents") >= MIN_DOCUMENTS), cues=F.count("*"))
+    tested, measured = materialize_measured(tested.where(F.col("uses") >= MIN_DOCUMENTS), cues=F.count("*"))
     # The strength is a log-likelihood ratio, so chance lets about one of all tested cues pass this bar.
-    candidates = tested.where(F.col("is_specific") & (F.col("strength") >= math.log(max(measured["cues"], 2))))
-
-    strongest = F.max("strength").over(Window.partitionBy("doc"))
-    rivals = held.where("toxic").join(candidates, "cue").withColumn("rival", strongest)
-    judged = rivals.groupBy("cue", "strength").agg(F.avg("rival").alias("rival"))
-    unexplained = judged.where(F.col("strength") >= MIN_RELATIVE_STRENGTH * F.col("rival"))
-    return [row.cue for row in unexplained.orderBy(F.desc("strength"), "cue").take(max_cues)]
+    passed = tested.where(F.col("is_specific") & (F.col("strength") >= math.log(max(measured["cues"], 2))))
+    candidates = F.broadcast(passed.orderBy(F.desc("strength"), "cue").limit(max_cues))
+
+    found = held.where("toxic").join(candidates, "cue").groupBy("doc")
+    rivals = found.agg(F.max("strength").alias("rival"), F.collect_set(F.struct("cue", "strength")).alias("cues"))
+    judged = rivals.select("rival", F.inline("cues")).groupBy("cue", "strength")
+    is_toxic = (F.count("*") >= MIN_DOCUMENTS) & (F.col("strength") >= MIN_RELATIVE_STRENGTH * F.avg("rival"))
+    return sorted(row.cue for row in judged.agg(is_toxic.alias("is_toxic")).where("is_toxic").collect())

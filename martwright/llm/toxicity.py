@@ -7,7 +7,6 @@ probability make the document's score, through a logistic regression on the docu
 
 from __future__ import annotations
 
-import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +37,7 @@ class TokenReader:
 
     def __init__(self) -> None:
         characters = map(chr, range(_CODE_POINTS))
-        folded = (ord(each.lower()[0]) if unicodedata.category(each)[0] in "LMN" else 0 for each in characters)
+        folded = (ord(each.lower()[0]) if f"a{each}".isidentifier() else 0 for each in characters)
         self._folded = np.fromiter(folded, np.uint32)
         self._factors = np.random.RandomState(0).randint(2**32, size=256, dtype=np.uint32) | np.uint32(1)
         self._reach = np.array([0, *STEM_LENGTHS, 2**30, 2**30])

@@ -12,8 +12,8 @@ from martwright.functions.text import to_lower
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A run of letters, marks and digits of any script.
-TERM = r"[\p{L}\p{M}\p{N}]+"
+# A run of letters, marks, digits and underscores of any script. One class is much faster to test than their union.
+TERM = r"\p{javaUnicodeIdentifierPart}+"
 
 
 def text_or_empty(text: Column | str) -> Column:
