@@ -37,7 +37,8 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     found = [F.array_compact(F.array(*own).cast("array<string>"))]
 
     fields, declared = _as(value, "object", "map<string,variant>"), schema.get("properties", {})
-    found += [violations(F.try_element_at(fields, F.lit(name)), each, f"{path}.{name}") for name, each in declared.items()]
+    for name, each in declared.items():
+        found.append(violations(F.try_element_at(fields, F.lit(name)), each, f"{path}.{name}"))
     if isinstance(others := schema.get("additionalProperties"), Mapping):
         undeclared = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(list(declared))))
         found.append(_in_each(undeclared, others, f"{path}.*"))
@@ -52,7 +53,8 @@ def _conditions(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
     if "type" in schema:
         yield "type", _is_of(value, *([schema["type"]] if isinstance(schema["type"], str) else schema["type"]))
     if "enum" in schema:
-        yield "enum", F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]])
+        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]]
+        yield "enum", F.to_json(value).isin(allowed)
     if "pattern" in schema:
         yield "pattern", text.rlike(schema["pattern"])
     for name in schema.get("required", ()):

@@ -98,8 +98,8 @@ def fit_language_model(docs: DataFrame, max_windows: int = 40_000, steps: int =
     encoded = labelled.select("lang", F.col(TEXT).cast("binary").alias("bytes"))
     starts = offsets(F.length("bytes") - 1, WINDOW_BYTES)
     cut = F.transform(starts, lambda start: F.substring("bytes", start + 1, WINDOW_BYTES))
-    drawn = balanced_sample(encoded.select("lang", F.explode(cut).alias("window")), "lang", ["window", "lang"], max_windows)
-    sample = drawn.toArrow()
+    all_windows = encoded.select("lang", F.explode(cut).alias("window"))
+    sample = balanced_sample(all_windows, "lang", ["window", "lang"], max_windows).toArrow()
 
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     texts = (window.decode(errors="ignore") for window in sample["window"].to_pylist())

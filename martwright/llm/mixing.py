@@ -26,7 +26,13 @@ MAX_SOURCES = 100_000
 
 Weights = Mapping[str | None, float]
 
-_SOURCE_COLUMNS = {"name": "string", "source_size": "bigint", "before": "bigint", "weight": "double", "target": "double"}
+_SOURCE_COLUMNS = {
+    "name": "string",
+    "source_size": "bigint",
+    "before": "bigint",
+    "weight": "double",
+    "target": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -69,13 +75,14 @@ def plan_mix(
     The null source is a source like any other, and one without a positive weight is left out. A document without
     words, null or empty, is never taken. Repeated rows queue separately. Equal finish times are ordered by source.
     """
-    sized = spread(docs).select(row_key(docs).alias(ROW_KEY), "source", F.size(words(TEXT)).cast("bigint").alias("size"))
-    sizes = materialize(sized)
+    size = F.size(words(TEXT)).cast("bigint").alias("size")
+    sizes = materialize(spread(docs).select(row_key(docs).alias(ROW_KEY), "source", size))
     totals = _source_sizes(sizes)
     chosen = weights(list(totals)) if callable(weights) else weights
     budget = budget_share * sum(totals.values())
-    targets = fair_targets({name: size * max_epochs for name, size in totals.items()}, chosen, budget)
-    facts = zip(totals, totals.values(), accumulate(totals.values(), initial=0), map(chosen.get, totals), targets.values())
+    targets = fair_targets({name: total * max_epochs for name, total in totals.items()}, chosen, budget)
+    before = accumulate(totals.values(), initial=0)
+    facts = zip(totals, totals.values(), before, map(chosen.get, totals), targets.values())
     sources = literal_rows(docs.sparkSession, _SOURCE_COLUMNS, facts)
 
     shuffled = sizes.where("size > 0").withColumn("draw", shuffle_draw(seed))

@@ -9,10 +9,13 @@ from html.parser import HTMLParser
 
 # Elements that flow within a line of text. Every other element ends a block.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s "
+    "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 
+# Elements that hold other blocks. Directly within them, even an inline element can be a piece of furniture.
+BOX_TAGS = frozenset("article body div main section".split())
+
 # Elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 
@@ -38,9 +41,9 @@ FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header label menu
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar "
-    "widget".split()
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
+    "topbar widget".split()
 )
 
 # Those by which they mark the article itself.
@@ -79,7 +82,7 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     Character references are decoded, and each run of white space or line breaks in a block becomes one space.
     """
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
     return parser.blocks, parser.elements
 
@@ -99,7 +102,8 @@ class _BlockParser(HTMLParser):
         attributes = dict(attrs)
         role = _role(tag, attributes)
         is_unread = tag in UNREAD_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        is_inline = tag in INLINE_TAGS or tag in UNREAD_TAGS
+        is_inset = role == "furniture" and not self._texts and self._current.container.tag in BOX_TAGS
+        is_inline = (tag in INLINE_TAGS or tag in UNREAD_TAGS) and not is_inset
         if not is_inline:
             self._end_block()
             while self._current.container.tag in ("p", *IMPLIED_ENDS.get(tag, ())) and not self._in_unread_inline():
@@ -127,7 +131,7 @@ class _BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._current.is_unread:
+        if not self._current.is_unread and (self._texts or not data.isspace()):
             self._texts.append(data)
             self._link_chars += len(data.strip()) * self._current.is_link
 

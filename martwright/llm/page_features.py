@@ -44,13 +44,16 @@ def trace_ancestry(blocks: list[Block], elements: list[Element]) -> dict[Element
     for element in elements:
         above = ancestry[element] = ancestry[element.parent]
         if element.role or element.tag in TELLING_TAGS:
-            is_wrapper = element.role == "furniture" and headlines[element] and 2 * prose[element] > prose[None]
-            if not is_wrapper:
-                ancestry[element] = Ancestry(
-                    above.tags | (TELLING_TAGS & {element.tag}),
-                    above.in_furniture or element.role == "furniture",
-                    above.in_article or element.role == "article" and not above.in_furniture,
-                )
+            role = element.role
+            if role == "furniture" and headlines[element] and 2 * prose[element] > prose[None]:
+                if element.tag not in ARTICLE_TAGS:
+                    continue
+                role = "article"
+            ancestry[element] = Ancestry(
+                above.tags | (TELLING_TAGS & {element.tag}),
+                above.in_furniture or role == "furniture",
+                above.in_article or role == "article" and not above.in_furniture,
+            )
 
     own_prose = Counter()
     for block in blocks:

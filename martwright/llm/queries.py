@@ -59,7 +59,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_path(spark, "warc")
     write_chunks(warc.page_chunks(read_corpus_table(spark, folder, "pages"), CAPTURED_AT), archives)
     records = warc.list_records(read_chunks(spark, archives))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_chunks", "digest_ok")
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_chunks", "digest_ok"
+    )
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +97,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures, and whether it passes the thresholds of its language and source."""
     judged = quality.judge_quality(read_corpus_table(spark, folder, "documents"))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select(ID, *measures, "base_failed", "kept", F.array_join("failed_signals", ",").alias("failed_signals"))
+    failed_signals = F.array_join("failed_signals", ",").alias("failed_signals")
+    return judged.select(ID, *measures, "base_failed", "kept", failed_signals)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from martwright.frames import union_all
 from martwright.llm.json_schema import violations
 from martwright.operators.lookups import lookup, with_match
 from martwright.operators.numbering import number_within
+from martwright.operators.rules import holds
 from martwright.scratch import materialize, materialize_measured
 
 ROLES = ("system", "user", "assistant")
@@ -95,7 +96,7 @@ def _depths(edges: DataFrame) -> DataFrame:
 
 def _spoken(messages: DataFrame) -> DataFrame:
     distinct = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
-    faults = _faults(missing_turn=F.col("turn").isNull(), unknown_role=~F.coalesce(F.col("role").isin(*ROLES), F.lit(False)))
+    faults = _faults(missing_turn=F.col("turn").isNull(), unknown_role=~holds(F.col("role").isin(*ROLES)))
     return _entries(distinct, _canonical(content=F.col("text"), role=F.col("role")), faults, is_message=True)
 
 
