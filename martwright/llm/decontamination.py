@@ -8,7 +8,8 @@
 3. Each match aligns the item with a passage of its own length, which is verified by the exact weighted Jaccard
    similarity of their shingles. A shingle weighs less the more items share it, as the wording of a template does.
 
-The corpus is never shuffled. The index is broadcast in parts of a counted size, with one scan for each part.
+Words are handled as their 64-bit hashes. The corpus is never shuffled: the index is broadcast in parts of a counted
+size, with one scan for each part.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 
 from martwright.frames import constant, union_all
 from martwright.llm.corpus import ID, MAX_BROADCAST_ROWS, ROW_KEY, TEXT, row_key, spread, without_rows
-from martwright.llm.window_hashes import FINGERPRINT_BITS, MAX_WINDOW_WORDS, segments, window_fingerprints
-from martwright.llm.words import shingles, terms
+from martwright.llm.window_hashes import FINGERPRINT_BITS, segments, window_fingerprints, word_hashes
+from martwright.llm.words import offsets
 from martwright.operators.lookups import lookup
 from martwright.operators.numbering import number_rows
 from martwright.scratch import materialize, materialize_measured
 
-_STRIDES = (1, 2, 4, 8, 16, 32)
-_SHAPES = "array<struct<width:int,stride:int>>"
+# The longest stride is 2 ** _MAX_LEVEL words. An item of over 255 words is found by any window of 224 of them.
+_MAX_LEVEL = 5
+_SHAPES = "array<struct<level:int,tiles:int>>"
 
 
 @dataclass(frozen=True)
@@ -72,10 +74,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     to be evidence and is never found. Rows with the same id, null included, are reported together.
     """
     items, shapes, longest = _prepare_items(benchmark, search)
-    widest = max((shape["width"] for shape in shapes), default=0)
-    step = min([2, *(shape["stride"] for shape in shapes)])
-    pieces = segments(spread(docs.select(ID, TEXT)), [ID], terms(TEXT), longest)
-    windows = window_fingerprints(pieces, constant(shapes, _SHAPES), step, widest)
+    bounds = [max((shape[name] for shape in shapes), default=1) for name in ("level", "tiles")]
+    hashed = spread(docs.select(ID, TEXT)).select(ID, word_hashes(TEXT).alias("words"))
+    windows = window_fingerprints(segments(hashed, longest), constant(shapes, _SHAPES), *bounds)
 
     aligned = F.col("start") - F.col("item_offset")
     begin = F.greatest(aligned, F.lit(0))
@@ -83,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     found = [ID, "item", (F.col("first") + begin).alias("first_word"), passage]
     candidates = [
         materialize(match_fingerprints(windows, part, search).select(*found).distinct())
-        for part in _index_parts(items, widest, search)
+        for part in _index_parts(_item_windows(items, *bounds), search)
     ]
     verified = _similarities(union_all(candidates), items, search.shingle_words)
     return (
@@ -113,12 +114,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 def match_fingerprints(windows: DataFrame, indexed: DataFrame, search: LeakSearch) -> DataFrame:
     """Join each window to all ``indexed`` rows of its ``width`` within the radius, once per block that finds them."""
     shifts = F.explode(F.lit(list(range(0, FINGERPRINT_BITS, search.block_bits))))
-    block = F.expr(f"shiftright(fingerprint, shift) & {2**search.block_bits - 1}")
+    block = F.expr(f"shiftrightunsigned(fingerprint, shift) & {2**search.block_bits - 1}")
 
     def key(bits: Column) -> Column:
-        return F.shiftleft(bits, 14).bitwiseOR(F.shiftleft("shift", 8).bitwiseOR(F.col("width")).cast("bigint"))
+        return F.xxhash64(bits.bitwiseOR(F.expr("shiftleft(bigint(shiftleft(width, 6) | shift), 32)")))
 
-    variants = indexed.withColumn("shift", shifts).withColumn("flip", F.explode(constant(search.flips, "array<bigint>")))
+    flips = F.explode(constant(search.flips, "array<bigint>"))
+    variants = indexed.withColumn("shift", shifts).withColumn("flip", flips)
     index = variants.withColumn("key", key(block.bitwiseXOR(F.col("flip")))).drop("shift", "flip", "width")
     probes = windows.withColumn("shift", shifts).withColumn("key", key(block))
     matches = probes.join(F.broadcast(index.withColumnRenamed("fingerprint", "indexed")), "key")
@@ -128,10 +130,11 @@ def match_fingerprints(windows: DataFrame, indexed: DataFrame, search: LeakSearc
 def _prepare_items(benchmark: DataFrame, search: LeakSearch) -> tuple[DataFrame, list[dict], int]:
     """The items with their window shapes, the few distinct shapes, and the length of the longest item."""
     length, spans = F.size("item_words"), search.strides_per_window
-    stride = F.greatest(F.lit(1), *(F.when(length + 1 >= (spans + 1) * each, each) for each in _STRIDES))
-    width = F.least(F.floor((length + 1) / stride) - 1, F.lit(2 * spans - 1)) * stride
-    shape = F.struct(F.least(width, F.lit(MAX_WINDOW_WORDS)).cast("int").alias("width"), stride.alias("stride"))
-    worded = benchmark.select("item_id", terms(TEXT).alias("item_words")).where(length >= search.shingle_words)
+    levels = (F.when(length + 1 >= (spans + 1) * 2**each, each) for each in range(1, _MAX_LEVEL + 1))
+    level = F.greatest(F.lit(0), *levels)
+    tiles = F.least(F.floor((length + 1) / F.pow(2, level)) - 1, F.lit(2 * spans - 1))
+    shape = F.struct(level.alias("level"), tiles.cast("int").alias("tiles"))
+    worded = benchmark.select("item_id", word_hashes(TEXT).alias("item_words")).where(length >= search.shingle_words)
     items, measured = materialize_measured(
         worded.distinct().withColumns({"item": F.xxhash64("item_id", "item_words"), "shape": shape}),
         shapes=F.to_json(F.collect_set("shape")),
@@ -140,15 +143,18 @@ def _prepare_items(benchmark: DataFrame, search: LeakSearch) -> tuple[DataFrame,
     return items, json.loads(measured["shapes"]), measured["longest"] or 0
 
 
-def _index_parts(items: DataFrame, widest: int, search: LeakSearch) -> list[DataFrame]:
-    """The windows of all items, in parts whose index has at most ``max_index_rows`` rows."""
-    sized = items.withColumn("item_length", F.size("item_words"))
-    pieces = segments(sized, ["item", "item_length", "shape"], F.col("item_words"), widest)
-    windows = window_fingerprints(pieces, F.array("shape"), 1, widest)
-    indexed, measured = materialize_measured(
-        windows.selectExpr("item", "item_length", "first + start AS item_offset", "width", "fingerprint"),
-        windows=F.count("*"),
-    )
+def _item_windows(items: DataFrame, levels: int, max_tiles: int) -> DataFrame:
+    """The fingerprints of each item at every offset: its strided windows, once for each word of a stride."""
+    phases = items.withColumn("phase", F.expr("explode(sequence(0, shiftleft(1, shape.level) - 1))"))
+    rest = "slice(item_words, phase + 1, size(item_words)) AS words"
+    phased = phases.selectExpr("item", "shape", "phase", "size(item_words) AS item_length", rest)
+    windows = window_fingerprints(segments(phased, max_tiles * 2**levels), F.array("shape"), levels, max_tiles)
+    return windows.selectExpr("item", "item_length", "phase + first + start AS item_offset", "width", "fingerprint")
+
+
+def _index_parts(item_windows: DataFrame, search: LeakSearch) -> list[DataFrame]:
+    """The windows in parts whose index has at most ``max_index_rows`` rows."""
+    indexed, measured = materialize_measured(item_windows, windows=F.count("*"))
     per_part = max(search.max_index_rows // (search.blocks * len(search.flips)), 1)
     if measured["windows"] <= per_part:
         return [indexed]
@@ -164,7 +170,7 @@ def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -
     verbatim = paired.where("passage = item_words").select(*candidate, F.lit(1.0).alias("similarity"))
 
     def side(words: str) -> DataFrame:
-        each = F.explode(shingles(F.col(words), shingle_words)).alias("shingle")
+        each = F.explode(_shingles(words, shingle_words)).alias("shingle")
         return paired.where("passage != item_words").select(*candidate, each, F.lit(words).alias("side"))
 
     sides = ("passage", "item_words")
@@ -178,6 +184,10 @@ def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -
 
 def _shared_shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """A shingle that ``n`` differently worded items share weighs ``1 / (1 + ln n)``. All others weigh 1."""
-    own = F.array_distinct(shingles(F.col("item_words"), shingle_words))
+    own = F.array_distinct(_shingles("item_words", shingle_words))
     shared = items.select("item_words").distinct().select(F.explode(own).alias("shingle")).groupBy("shingle").count()
     return shared.where("count > 1").selectExpr("shingle", "1 / (1 + ln(count)) AS weight")
+
+
+def _shingles(words: str, length: int) -> Column:
+    return F.transform(offsets(F.size(words) - length), lambda start: F.slice(words, start + 1, length))

@@ -1,86 +1,85 @@
 """SimHash fingerprints of sliding word windows, in Spark expressions alone.
 
-A fingerprint bit is the majority of that bit over the hashes of a window's words. The 63 votes are counted in nine
-integers, the lanes, of seven 9-bit counters each, so one addition counts seven bits and the sign is never touched.
-The lanes are summed once along a segment of text, and a window of any size is the difference of two running sums.
+A fingerprint bit is the majority of that bit over the hashes of a window's words. All 64 votes are counted at once in
+bit planes: plane ``p`` is one integer that holds binary digit ``p`` of every count, so adding two sets of counts takes
+a few bitwise operations. Neighbouring words are added into tiles of 2, those into tiles of 4, and so on. A window is
+then the sum of a few tiles as wide as its stride, however many words it spans.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.words import let, offsets
+from martwright.llm.words import offsets, terms
 
-FINGERPRINT_BITS = 63
+FINGERPRINT_BITS = 64
 
-# Windows start in segments of this many words. A segment and its last window must stay below 512, a counter's limit.
-SEGMENT_WORDS = 256
-MAX_WINDOW_WORDS = 224
+# A multiple of every stride, so that windows carry on evenly from one segment into the next.
+SEGMENT_WORDS = 2048
 
-_LANES = range(9)
-_COUNTER_ONES = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, len(_LANES)))
 
+def word_hashes(text: Column | str) -> Column:
+    """Each word of a text, without case and punctuation, as its 64-bit hash."""
+    return F.transform(terms(text), lambda word: F.xxhash64(word))
 
-def segments(rows: DataFrame, keep: list[str], sequence: Column, margin: int) -> DataFrame:
-    """Cut word sequences into rows of bounded size, however long a text is.
+
+def segments(rows: DataFrame, margin: int) -> DataFrame:
+    """Cut the array ``words`` into rows of bounded size, however long a text is.
 
     Each holds the ``words`` from ``margin`` before a segment to ``margin`` after it, the number of the ``first`` of
     them in the text, and how many of them ``lead`` up to the segment.
     """
-
-    def cut(words: Column) -> Column:
-        def segment(start: Column) -> Column:
-            lead = F.least(start, F.lit(margin))
-            part = F.slice(words, start - lead + 1, lead + SEGMENT_WORDS + margin)
-            return F.struct((start - lead).alias("first"), lead.alias("lead"), part.alias("words"))
-
-        return F.transform(offsets(F.size(words) - 1, SEGMENT_WORDS), segment)
-
-    return rows.select(*keep, F.inline(let(sequence, cut)))
+    cut = rows.withColumn("first", F.explode(offsets(F.size("words") - 1, SEGMENT_WORDS)))
+    lead = F.least("first", F.lit(margin))
+    words = F.slice("words", F.col("first") - lead + 1, lead + SEGMENT_WORDS + margin)
+    return cut.withColumns({"words": words, "first": F.col("first") - lead, "lead": lead})
 
 
-def window_fingerprints(segmented: DataFrame, shapes: Column, step: int, widest: int) -> DataFrame:
+def window_fingerprints(segmented: DataFrame, shapes: Column, levels: int, max_tiles: int) -> DataFrame:
     """One row per window of each segment, adding its ``width``, its ``start`` in ``words`` and its ``fingerprint``.
 
-    ``shapes`` is an array of (``width``, ``stride``), all multiples of ``step``, and none wider than ``widest``.
-    Strides are powers of two, so that they carry on evenly from one segment into the next.
+    ``shapes`` is an array of (``level``, ``tiles``): a window of that many tiles of ``2 ** level`` words starts at
+    every tile. No shape may exceed ``levels`` or ``max_tiles``.
     """
-    own_words = F.slice("words", F.col("lead") + 1, SEGMENT_WORDS + widest)
-    hashes = F.transform(own_words, lambda word: F.xxhash64(word))
-    summed = segmented.withColumn("sums", let(hashes, lambda each: _running_votes(each, step)))
-    last_start = F.least((F.size("sums") - 1) * step - F.col("width"), F.lit(SEGMENT_WORDS - 1))
-    windows = summed.select("*", F.inline(shapes)).withColumn("at", F.explode(offsets(last_start, F.col("stride"))))
-
-    before = F.get("sums", F.shiftright("at", step.bit_length() - 1))
-    after = F.get("sums", F.shiftright(F.col("at") + F.col("width"), step.bit_length() - 1))
-    # Lifts a counter to its top bit exactly when it holds over half of the window's votes.
-    lift = (255 - F.shiftright("width", 1)).cast("bigint") * _COUNTER_ONES
-    majorities = [
-        F.shiftright((after[f"lane{lane}"] - before[f"lane{lane}"] + lift).bitwiseAND(_COUNTER_ONES << 8), 8 - lane)
-        for lane in _LANES
-    ]
-    # A fingerprint that cannot be null is not computed a second time for a join's null check.
-    fingerprint = F.coalesce(reduce(lambda left, right: left.bitwiseOR(right), majorities), F.lit(0))
-    start = F.col("lead") + F.col("at")
-    return windows.select(*segmented.columns, "width", start.alias("start"), fingerprint.alias("fingerprint"))
-
-
-def _running_votes(hashes: Column, step: int) -> Column:
-    """The lanes after 0, ``step``, 2 ``step``, ... words."""
-
-    def extend(sums: Column, at: Column) -> Column:
-        def added(known: Column) -> Column:
-            def votes(lane: int) -> list[Column]:
-                return [F.shiftright(known[f"hash{n}"], lane).bitwiseAND(_COUNTER_ONES) for n in range(step)]
-
-            return F.struct(*(reduce(add, votes(n), known["last"][f"lane{n}"]).alias(f"lane{n}") for n in _LANES))
-
-        fresh = (F.get(hashes, at + n).alias(f"hash{n}") for n in range(step))
-        return F.concat(sums, F.transform(F.array(F.struct(F.element_at(sums, -1).alias("last"), *fresh)), added))
-
-    zero = F.array(F.struct(*(F.lit(0).cast("bigint").alias(f"lane{lane}") for lane in _LANES)))
-    return F.aggregate(offsets(F.size(hashes) - step, step), zero, extend)
+    own = f"slice(words, lead + 1, {SEGMENT_WORDS + max_tiles * 2**levels})"
+    rows = segmented.withColumn("tiles0", F.expr(own))
+    for level in range(levels):
+        halves = (f"filter(tiles{level}, (tile, at) -> at & 1 = {half})" for half in (0, 1))
+        left, right = ([f"get({side}, {plane})" if level else side for plane in range(level + 1)] for side in "ab")
+        pairs = f"zip_with({', '.join(halves)}, (a, b) -> array({', '.join(_add(left, right))}))"
+        rows = rows.withColumn(f"tiles{level + 1}", F.expr(pairs))
+
+    # Single words are wrapped as tiles only if some shape needs them.
+    singles = F.when(F.array_contains(shapes["level"], 0), F.transform("tiles0", lambda word: F.array(word)))
+    pyramid = F.array(singles, *(f"tiles{level + 1}" for level in range(levels)))
+    rows = rows.select(*segmented.columns, F.size("tiles0").alias("size"), pyramid.alias("pyramid"))
+    # If a fingerprint could be null, a join on it would compute it a second time, as one huge filter.
+    rows = rows.select("*", F.inline(shapes)).withColumn("width", F.expr("coalesce(shiftleft(tiles, level), 0)"))
+    last_tile = F.expr(f"shiftright(least(size - width, {SEGMENT_WORDS - 1}), level)")
+    rows = rows.withColumn("tier", F.get("pyramid", "level")).withColumn("at", F.explode(offsets(last_tile)))
+
+    # Every count starts so high that it carries into the top plane exactly when it passes half of the window.
+    top = (max_tiles * 2**levels // 2).bit_length()
+    planes = [f"plane{plane}" for plane in range(top + 1)]
+    head_start = f"{2**top - 1} - shiftright(width, 1)"
+    counts = [f"shiftright(shiftleft(bigint({head_start}), {63 - plane}), 63)" for plane in range(top + 1)]
+    for tile in range(max_tiles):
+        rows = rows.withColumns(dict(zip(planes, map(F.expr, counts))))
+        added = f"get(tier, if({tile} < tiles, at + {tile}, -1))"
+        counts = _add(planes, [f"coalesce(get({added}, {plane}), 0L)" for plane in range(levels + 1)])
+    start = "lead + shiftleft(at, level) AS start"
+    return rows.selectExpr(*segmented.columns, "width", start, f"{counts[top]} AS fingerprint")
+
+
+def _add(left: Sequence[str], right: Sequence[str]) -> list[str]:
+    """The planes of the sum of two sets of counts, lowest first, as SQL: a ripple-carry adder."""
+    planes, carry = [], None
+    for digits in zip_longest(left, right):
+        first, second, *third = filter(None, (*digits, carry))
+        planes.append(f"({' ^ '.join([first, second, *third])})")
+        carry = f"({first} & {second} | {third[0]} & ({first} ^ {second}))" if third else f"({first} & {second})"
+    return [*planes, carry]
