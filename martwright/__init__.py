@@ -1,3 +1,3 @@
 """Martwright turns dirty sales feeds into star schemas that can be trusted, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

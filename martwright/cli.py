@@ -14,6 +14,7 @@ from martwright.operators.checks import CheckFailed
 from martwright.operators.refresh import Refresh
 from martwright.plans.audit import job as audit_job
 from martwright.plans.audit import queries as audit_queries
+from martwright.plans.audit import release
 from martwright.plans.backoffice import job as backoffice_job
 from martwright.plans.backoffice import queries as backoffice_queries
 from martwright.plans.feeds import queries as feed_queries
@@ -21,7 +22,6 @@ from martwright.plans.orders import job as orders_job
 from martwright.plans.orders import queries as order_queries
 from martwright.plans.orders.recovery import reprocess_quarantine
 from martwright.plans.orders.star import OrderStar
-from martwright.plans.orders.tables import FACT_CORRECTIONS, FACT_SALES
 from martwright.plans.stores import job as stores_job
 from martwright.plans.stores import queries as store_queries
 from martwright.plans.webshop import job as webshop_job
@@ -64,10 +64,7 @@ def run_query(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, warehouse_path: str, statement: str) -> DataFrame:
     """Run Spark SQL over the tables of any warehouse."""
-    warehouse = Warehouse(spark, warehouse_path)
-    warehouse.create_views()
-    if warehouse.row_count(FACT_CORRECTIONS):
-        OrderStar(warehouse).facts().createOrReplaceTempView(FACT_SALES.name)
+    Warehouse(spark, warehouse_path).create_views()
     return spark.sql(statement)
 
 
@@ -107,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     webshop = add("webshop", webshop_job.run, "input_path", "warehouse_path")
     stores = add("stores", stores_job.run, "input_path", "warehouse_path")
     audit = add("audit", audit_job.run, "input_path", "output_path")
+    gate = add("release", release.run, "input_path", "output_path")
 
     backoffice = add("backoffice", backoffice_job.run, "source_path", "warehouse_path", "output_path")
     backoffice.add_argument("--stores", help="a JDBC URL or a Parquet path")
@@ -117,11 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     batches.add_argument("--error-mode", choices=["continue", "strict"], default="continue")
     batches.add_argument("--resume", action="store_true", help="skip the batches that are already committed")
 
-    for job in (webshop, stores, audit, backoffice, batches):
-        job.add_argument(
-            "--single-line", dest="multiline", action="store_false", help="split CSV files; no field has a line break"
-        )
-
+    csv_jobs = [webshop, stores, audit, gate, backoffice, batches]
     for name, module in {"orders": orders, "customers": customers, "tills": tills, "timeliness": timeliness}.items():
         stream = add(f"stream-{name}", module.run, "input_path", "warehouse_path", "progress_path")
         stream.add_argument("--poll-interval", help='keep running, and look for files this often, e.g. "1 minute"')
@@ -129,6 +123,12 @@ def _parser() -> argparse.ArgumentParser:
             stream.add_argument("--daily-totals", action="store_true", help="also keep net sales per day and channel")
         else:
             stream.add_argument("--file-format", choices=["csv", "parquet"], default="csv")
+        csv_jobs.append(stream)
+
+    for job in csv_jobs:
+        job.add_argument(
+            "--single-line", dest="multiline", action="store_false", help="split CSV files; no field has a line break"
+        )
 
     add("check-orders", check_orders, "warehouse_path")
     add("unused-folders", list_unused_folders, "warehouse_path")

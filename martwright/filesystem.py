@@ -25,6 +25,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has this entry, without listing the others."""
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

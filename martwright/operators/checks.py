@@ -9,14 +9,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE, aggregate_each, no_rows, stack, union_all, union_labelled
+from martwright.frames import LINE, aggregate_each, literal_rows, union_all, union_labelled
 from martwright.functions.numbers import AMOUNT
 from martwright.functions.text import or_default
-from martwright.operators.lookups import without_match
+from martwright.operators.lookups import lookup, without_match
 from martwright.operators.profile import repeated_keys
 from martwright.operators.rules import holds
 
 _NAME = "constraint_name"
+_VERDICT = {_NAME: "string", "violations": "bigint"}
+_ENTRIES = f"array<struct<{_NAME}:string,kind:string,key:string>>"
 
 
 class CheckFailed(Exception):
@@ -43,34 +45,64 @@ class Constraints:
             **{name: f"NOT ({condition})" for name, condition in self.checks.items()},
         }
 
+    def rule_names(self) -> list[str]:
+        """The name of every rule: those of a single row, then unique columns, then foreign keys."""
+        unique = (f"{column}_unique" for column in self.unique)
+        return [*self.row_conditions(), *unique, *(f"{column}_foreign_key" for column in self.foreign_keys)]
+
 
 def check_constraints(
     rows: DataFrame, constraints: Constraints, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """One row per constraint, with its ``violations`` and whether it ``passed``.
 
-    A violation is an offending row, or for a unique column a value that repeats.
+    A violation is an offending row, or for a unique column a value that repeats. The rows are read once. Keys are
+    counted beside those of their parents instead of being joined to them, so a frequent key costs no more than others.
     """
-    unique = {f"{column}_unique": column for column in constraints.unique}
-    foreign = {f"{column}_foreign_key": (column, parent) for column, parent in constraints.foreign_keys.items()}
-    counts = {name: F.count_if(F.expr(broken)) for name, broken in constraints.row_conditions().items()}
-    counts |= dict.fromkeys([*unique, *foreign], F.lit(0).cast("bigint"))
-    if not counts:
-        return no_rows(rows.sparkSession, {_NAME: "string", "violations": "bigint", "passed": "boolean"})
-
-    found = [aggregate_each(rows, _NAME, {name: {"violations": count} for name, count in counts.items()})]
-    once = F.lit(1).alias("violations")
-    if unique:
-        keys = stack(rows, [], _NAME, {name: {"key": F.col(column).cast("string")} for name, column in unique.items()})
-        found.append(repeated_keys(keys.where("key IS NOT NULL"), [_NAME, "key"]).select(_NAME, once))
-    for name, (column, parent) in foreign.items():
-        if parent not in (parents or {}):
-            raise ValueError(f"Checking {column} needs the table {parent}")
-        found.append(orphans(rows, parents[parent], column).select(F.lit(name).alias(_NAME), once))
-    totals = union_all(found).groupBy(_NAME).agg(F.sum("violations").alias("violations"))
+    if missing := set(constraints.foreign_keys.values()) - set(parents or ()):
+        raise ValueError(f"Checking the foreign keys needs the table {', '.join(sorted(missing))}")
+
+    def entry(name: str, kind: str, key: Column) -> Column:
+        return F.struct(F.lit(name).alias(_NAME), F.lit(kind).alias("kind"), key.cast("string").alias("key"))
+
+    entries = [
+        *(entry(name, "row", F.when(F.expr(broken), "")) for name, broken in constraints.row_conditions().items()),
+        *(entry(f"{column}_unique", "unique", F.col(column)) for column in constraints.unique),
+        *(entry(f"{column}_foreign_key", "foreign", F.col(column)) for column in constraints.foreign_keys),
+    ]
+    sides = [rows.select(F.inline(F.array(*entries).cast(_ENTRIES)), F.lit(True).alias("is_own"))]
+    for column, parent in constraints.foreign_keys.items():
+        known = entry(f"{column}_foreign_key", "foreign", F.col(column))
+        sides.append(parents[parent].select(F.inline(F.array(known)), F.lit(False).alias("is_own")))
+
+    violations = F.expr(
+        "CASE WHEN kind = 'unique' THEN int(count(*) > 1) WHEN every(is_own) THEN count(*) ELSE 0 END AS violations"
+    )
+    found = union_all(sides).where("key IS NOT NULL").groupBy(_NAME, "kind", "key").agg(violations)
+    none = literal_rows(rows.sparkSession, _VERDICT, ((name, 0) for name in constraints.rule_names()))
+    totals = union_all([none, found.select(*_VERDICT)]).groupBy(_NAME).agg(F.sum("violations").alias("violations"))
     return totals.withColumn("passed", F.col("violations") == 0)
 
 
+def with_broken_rules(
+    rows: DataFrame, constraints: Constraints, name: str, parents: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Add the list of the rules that each row breaks, in the order of ``rule_names``.
+
+    Every row of a repeated key breaks its unique rule. ``rows`` is read once more for each, so it should be a table.
+    """
+    marked, broken = rows, [F.expr(condition) for condition in constraints.row_conditions().values()]
+    for column in constraints.unique:
+        repeated = repeated_keys(rows.where(F.col(column).isNotNull()), [column]).select(column)
+        marked = lookup(marked, repeated, [column], matched=f"_{column}_repeats")
+        broken.append(F.col(f"_{column}_repeats"))
+    for column, parent in constraints.foreign_keys.items():
+        marked = lookup(marked, parents[parent].select(column), [column], matched=f"_{column}_known")
+        broken.append(F.col(column).isNotNull() & ~F.col(f"_{column}_known"))
+    names = F.array(*map(F.when, broken, constraints.rule_names()))
+    return marked.select(*rows.columns, F.array_compact(names).alias(name))
+
+
 def count_offending_rows(rows: DataFrame, constraints: Constraints) -> tuple[int, int]:
     """The number of rows, and of those that break any constraint. Of a repeated key, all rows but the first do.
 

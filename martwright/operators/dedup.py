@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE
+from martwright.frames import LINE, quoted
 
 Order = Sequence[Column | str]
 
@@ -27,6 +27,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Order = (LINE,)) ->
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def keep_first_counted(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """The first row of each key, with the ``count`` of its rows, so that nobody need read them again to count them."""
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    winners = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), LINE).alias("_first"), F.count("*").alias(count))
+    return winners.select(*keys, "_first.*", count)
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (LINE,)) -> DataFrame:
     """The last row of each key."""
     return keep_first(rows, keys, [F.desc(column) for column in order])

@@ -19,6 +19,9 @@ from martwright.scratch import materialize
 
 Keys = Sequence[str] | Mapping[str, str]
 
+# A delivery's Bloom filter has at most this many words of 64 bits, however many keys it holds.
+FILTER_WORDS = 2**22
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is as large as a fact. Spark can take a few columns of one for a small table."""
@@ -47,6 +50,19 @@ def with_match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return _join(rows, others, on, "left_semi")
 
 
+def possibly_among(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """All ``stored`` rows whose key is in the ``delivery``, and a few others, without shuffling ``stored``.
+
+    Joining these in place of the whole table makes a load's shuffle follow the delivery instead of the history. The
+    keys are broadcast as a Bloom filter of bounded size, which lets 1% of the others pass at 20 million keys.
+    """
+    word = F.xxhash64(key).bitwiseAND(FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
+    words = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return never_broadcast(stored.join(F.broadcast(words), passes, "left_semi"))
+
+
 def fill_from_group(rows: DataFrame, column: str, by: str) -> DataFrame:
     """A null ``column`` takes the first value known among the rows with the same non-null ``by``.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -11,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_together
+from martwright.frames import union_labelled
 from martwright.operators.checks import check_constraints, count_offending_rows
-from martwright.sources.warehouse import Table, Warehouse
+from martwright.sources.warehouse import Staged, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,26 +35,28 @@ def guarded_refresh(warehouse: Warehouse, offers: Mapping[Table, DataFrame]) ->
     """Check the offered tables, then replace all of them in one commit, or none.
 
     Returns the number of violations of each broken ``table.constraint``; if there are any, nothing was written.
-    Foreign keys are checked against the tables offered alongside. Dimensions are written before the tables that
-    refer to them.
+    Foreign keys are checked against the tables offered alongside. The offers are read twice, so they should be tables.
     """
-    by_name = {table.name: rows for table, rows in offers.items()}
-
-    def check(table: Table) -> dict[str, int]:
-        verdicts = check_constraints(offers[table], table.constraints, by_name).collect()
-        return {f"{table.name}.{row.constraint_name}": row.violations for row in sorted(verdicts) if not row.passed}
+    if not (violations := _violations(warehouse, offers)):
+        _publish(warehouse, stage_star(warehouse, offers))
+    return violations
 
-    if violations := dict(ChainMap(*run_together(warehouse.spark, (partial(check, table) for table in offers)))):
-        log.error("Refresh refused, and the stored tables stay as they were: %s", violations)
-        return violations
 
+def stage_star(warehouse: Warehouse, offers: Mapping[Table, DataFrame]) -> dict[Table, Staged]:
+    """Write the offered tables where readers cannot see them yet: dimensions first, then those that refer to them."""
     staged = []
     for is_fact in (False, True):
         tables = [table for table in offers if bool(table.constraints.foreign_keys) == is_fact]
         staged += run_together(warehouse.spark, (partial(warehouse.stage, table, offers[table]) for table in tables))
-    warehouse.publish(replace=staged)
-    log.info("Refreshed %s", ", ".join(f"{each.table.name} ({each.row_count} rows)" for each in staged))
-    return {}
+    return {each.table: each for each in staged}
+
+
+def publish_if_sound(warehouse: Warehouse, staged: Mapping[Table, Staged]) -> dict[str, int]:
+    """Like ``guarded_refresh``, but checks the written files, so that a fact is computed and written only once."""
+    written = {table: warehouse.read_staged(each) for table, each in staged.items()}
+    if not (violations := _violations(warehouse, written)):
+        _publish(warehouse, staged)
+    return violations
 
 
 def guarded_replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> tuple[int, int]:
@@ -65,3 +67,18 @@ def guarded_replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> tupl
     else:
         warehouse.replace(table, rows)
     return offered, offending
+
+
+def _violations(warehouse: Warehouse, offers: Mapping[Table, DataFrame]) -> dict[str, int]:
+    by_name = {table.name: rows for table, rows in offers.items()}
+    verdicts = {table.name: check_constraints(rows, table.constraints, by_name) for table, rows in offers.items()}
+    broken = sorted(union_labelled("table_name", verdicts).where("NOT passed").collect())
+    violations = {f"{row.table_name}.{row.constraint_name}": row.violations for row in broken}
+    if violations:
+        log.error("Refresh refused, and the tables of %s stay as they were: %s", warehouse.path, violations)
+    return violations
+
+
+def _publish(warehouse: Warehouse, staged: Mapping[Table, Staged]) -> None:
+    warehouse.publish(replace=list(staged.values()))
+    log.info("Refreshed %s", ", ".join(f"{table.name} ({each.row_count} rows)" for table, each in staged.items()))

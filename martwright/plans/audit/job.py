@@ -34,7 +34,7 @@ class AuditRun:
 
 def run(spark: SparkSession, input_path: str, output_path: str, *, multiline: bool = True) -> AuditRun:
     """Audit the CSV transactions at ``input_path``. The exports go to a new subfolder of ``output_path``."""
-    raw = materialize(read_csv_feed(spark, input_path, AUDIT_TRANSACTIONS, multiline=multiline))
+    raw = read_csv_feed(spark, input_path, AUDIT_TRANSACTIONS, multiline=multiline, landed=True)
     return audit_and_export(raw, output_path)
 
 
@@ -55,16 +55,18 @@ def _export_profiles(raw: DataFrame, folder: str) -> dict[str, str]:
         "numeric_profile": lambda: profile.numeric_profile(content, NUMERIC_COLUMNS),
         "categorical_profile": lambda: profile.categorical_profile(content, TEXT_COLUMNS),
         "value_counts": lambda: profile.value_counts(content, LABEL_COLUMNS),
-        "duplicate_counts": lambda: profile.duplicate_counts(content, "transaction_id"),
     }
     return export_csv_set(raw.sparkSession, folder, profiles)
 
 
 def _export_findings(raw: DataFrame, folder: str) -> tuple[Audit, dict[str, str]]:
-    audit = audit_transactions(raw)
+    audit, duplicates = run_together(
+        raw.sparkSession, [lambda: audit_transactions(raw), lambda: materialize(reports.count_duplicates(raw))]
+    )
     findings = {
         "clean_transactions": audit.clean_rows,
-        "scorecard": lambda: reports.scorecard(raw, audit),
+        "duplicate_counts": lambda: duplicates,
+        "scorecard": lambda: reports.scorecard(raw, audit, duplicates),
         "name_conflicts": lambda: reports.name_conflicts(audit.rows),
         "capping_summary": lambda: reports.capping_summary(audit),
     }

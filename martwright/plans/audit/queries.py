@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.frames import LINE, union_labelled
 from martwright.functions.text import empty_to_null
 from martwright.operators import dedup, outliers, profile
-from martwright.plans.audit import cleaning, identity, reports, risk
+from martwright.plans.audit import cleaning, identity, release, reports, risk
 from martwright.plans.audit.job import LABEL_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 from martwright.scratch import materialize, scratch_path
 from martwright.sources.exports import export_csv
@@ -166,6 +166,13 @@ def learned_late_load_risk(spark: SparkSession, folder: str) -> DataFrame:
     return risk.score_late_load_risk(cleaning.flag_transactions(_raw(spark, folder)))
 
 
+def audit_release_gate(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:
+    """Whether each audited transaction is released, held or queued for review. The three sets are also written."""
+    audited = cleaning.audit_transactions(_raw(spark, folder)).clean_rows()
+    routed, _ = release.gate(audited, export_path or scratch_path(spark, "release"))
+    return routed.select(LINE, "transaction_id", "failed_rules", "route")
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "audit_transactions")
 

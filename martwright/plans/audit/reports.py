@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
 from martwright.frames import LINE, aggregate_each, literal_rows, stack, union_all, union_labelled
-from martwright.operators.lookups import lookup
+from martwright.operators.lookups import lookup, with_match
 from martwright.operators.outliers import boxplot
-from martwright.operators.profile import duplicate_counts, spelling_conflicts
+from martwright.operators.profile import duplicate_counts, repeated_keys, spelling_conflicts
 from martwright.operators.quantiles import exact_quantiles
 from martwright.operators.rules import holds
 from martwright.plans.audit.cleaning import (
@@ -32,8 +32,16 @@ _UNIQUENESS_METRICS = {
 }
 
 
-def scorecard(raw: DataFrame, audit: Audit) -> DataFrame:
-    """Eleven quality metrics before and after the audit. ``before_count`` is null where only the audit can tell."""
+def count_duplicates(rows: DataFrame) -> DataFrame:
+    """One row: the number of transactions, and of surplus ones by whole row and by id."""
+    return duplicate_counts(rows.drop(LINE), "transaction_id")
+
+
+def scorecard(raw: DataFrame, audit: Audit, raw_duplicates: DataFrame | None = None) -> DataFrame:
+    """Eleven quality metrics before and after the audit. ``before_count`` is null where only the audit can tell.
+
+    Pass the ``count_duplicates`` of the raw rows if they are known, which spares a shuffle of whole rows.
+    """
     raw = read_empty_as_null(raw)
     on_both = {
         "Missing Customer_Email": F.col("customer_email").isNull(),
@@ -55,11 +63,10 @@ def scorecard(raw: DataFrame, audit: Audit) -> DataFrame:
     }
     figures = union_all(
         [
-            _uniqueness(raw, "before_count"),
-            _defects(raw, found_in_raw, "before_count"),
-            _defects(audit.rows, found_by_audit, "before_count"),
-            _uniqueness(audit.rows, "after_count"),
-            _defects(audit.rows, remaining, "after_count"),
+            _uniqueness(count_duplicates(raw) if raw_duplicates is None else raw_duplicates, "before_count"),
+            _uniqueness(_count_audited_duplicates(audit), "after_count"),
+            _defects(raw, before_count=found_in_raw),
+            _defects(audit.rows, before_count=found_by_audit, after_count=remaining),
         ]
     )
     return figures.groupBy("metric").agg(*(F.max(side).alias(side) for side in ("before_count", "after_count")))
@@ -117,10 +124,23 @@ def name_conflicts(standardized: DataFrame) -> DataFrame:
     return spelling_conflicts(standardized, "customer_email", "customer_name")
 
 
-def _uniqueness(rows: DataFrame, side: str) -> DataFrame:
-    counts = duplicate_counts(rows.drop(LINE), "transaction_id")
+def _count_audited_duplicates(audit: Audit) -> DataFrame:
+    """Rows can be equal only if their ids are, so only those few are compared in full."""
+    repeated = repeated_keys(audit.rows, ["transaction_id"]).select("transaction_id")
+    surplus = count_duplicates(with_match(audit.rows, repeated, ["transaction_id"])).drop("row_count")
+    return union_all([surplus, audit.rows.agg(F.count("*").alias("row_count"))])
+
+
+def _uniqueness(counts: DataFrame, side: str) -> DataFrame:
     return stack(counts, [], "metric", {metric: {side: F.col(name)} for metric, name in _UNIQUENESS_METRICS.items()})
 
 
-def _defects(rows: DataFrame, conditions: dict[str, Column], side: str) -> DataFrame:
-    return aggregate_each(rows, "metric", {metric: {side: F.count_if(each)} for metric, each in conditions.items()})
+def _defects(rows: DataFrame, **sides: dict[str, Column]) -> DataFrame:
+    """Count the conditions of all sides in one pass. A side that lacks a metric has null for it."""
+    unknown = F.lit(None).cast("bigint")
+    counts = {
+        metric: {side: F.count_if(found[metric]) if metric in found else unknown for side, found in sides.items()}
+        for conditions in sides.values()
+        for metric in conditions
+    }
+    return aggregate_each(rows, "metric", counts)

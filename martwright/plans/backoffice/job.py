@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.concurrency import run_together
 from martwright.plans.backoffice import reports, star
 from martwright.plans.backoffice.validation import loadable, rejects
-from martwright.scratch import materialize
+from martwright.scratch import materialize, scratch_scope
 from martwright.sources.csv_files import read_csv_feed
 from martwright.sources.database import read_database_table
 from martwright.sources.exports import export_csv, export_json, new_export_folder
@@ -47,40 +48,44 @@ def run(
     ``stores`` is the JDBC URL of a database with a ``stores`` table, or the path of a Parquet copy of that table. No
     order refers to a store, so the table is only counted. Exports go to a new subfolder of ``output_path``.
     """
+    read_csv = partial(read_csv_feed, spark, multiline=multiline)
     readers = {
-        "orders": lambda: read_csv_feed(spark, f"{source_path}/orders.csv", ERP_ORDERS, multiline=multiline),
-        "customers": lambda: read_csv_feed(spark, f"{source_path}/customers.csv", CRM_CUSTOMERS, multiline=multiline),
+        "orders": lambda: read_csv(f"{source_path}/orders.csv", ERP_ORDERS),
+        "customers": lambda: read_csv(f"{source_path}/customers.csv", CRM_CUSTOMERS, landed=True),
         "products": lambda: read_json_feed(spark, f"{source_path}/products.json", CATALOG_PRODUCTS, json_layout),
     }
     if stores:
         readers["stores"] = lambda: _read_stores(spark, stores)
-    sources = dict(zip(readers, run_together(spark, readers.values())))
-    return load_delivery(sources, Warehouse(spark, warehouse_path), output_path)
+    with scratch_scope(spark):
+        sources = dict(zip(readers, run_together(spark, readers.values())))
+        return load_delivery(sources, Warehouse(spark, warehouse_path), output_path)
 
 
 def load_delivery(sources: dict[str, DataFrame], warehouse: Warehouse, output_path: str) -> Load:
     """Upsert the dimensions, insert the new sales, and export the rejects and the reconciliation."""
     spark, folder = warehouse.spark, new_export_folder(output_path)
+    lists = {name: rows for name, rows in sources.items() if name != "orders"}
     *sizes, _ = run_together(
         spark,
         [
-            *(rows.count for rows in sources.values()),
+            *(rows.count for rows in lists.values()),
             lambda: star.load_masters(warehouse, sources["customers"], sources["products"]),
         ],
     )
-    source_rows = dict(zip(sources, sizes))
-    log.info("Rows per source: %s", source_rows)
 
     judged = materialize(star.judge_delivery(warehouse, sources["orders"]))
     funnel, rejects_path, insertion = run_together(
         spark,
         [
-            lambda: reports.row_funnel(sources["orders"], judged).first().asDict(),
+            lambda: reports.row_funnel(judged).first().asDict(),
             lambda: export_csv(rejects(judged), f"{folder}/rejects.csv"),
             lambda: star.insert_sales(warehouse, loadable(judged)),
         ],
     )
+    source_rows = {"orders": funnel["rows_read"], **dict(zip(lists, sizes))}
+    log.info("Rows per source: %s", source_rows)
     log.info("Rows per stage: %s", funnel)
+    warehouse.compact()
 
     compared = materialize(star.reconcile_sales(warehouse, loadable(judged)))
     exports = {"rejects": rejects_path, "reconciliation": export_json(compared, f"{folder}/reconciliation.json")}

@@ -6,26 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
-from martwright.frames import no_rows, union_labelled
+from martwright.frames import LINE, literal_rows, no_rows, union_labelled
+from martwright.functions.numbers import AMOUNT
 from martwright.functions.text import trim_text
 from martwright.operators import checks
+from martwright.operators.lookups import with_match
 from martwright.plans.backoffice import reports, star
 from martwright.plans.backoffice.categories import fill_categories
 from martwright.plans.backoffice.masters import clean_customers, clean_products
 from martwright.plans.backoffice.validation import (
     IDS,
+    counted_first_copies,
     first_copies,
     judge_orders,
     loadable,
     rejects,
     trim_ids,
     type_values,
+    unchecked_sales,
 )
 from martwright.scratch import materialize, scratch_path
 from martwright.sources.exports import export_csv, export_json
 from martwright.sources.feeds import read_table, split_deliveries
 from martwright.sources.warehouse import Warehouse
 
+_ATTEMPT_COUNTS = ("rows_invalid", "rows_present", "rows_orphaned", "rows_new")
+_ATTEMPT_COLUMNS = {
+    "export_no": "int",
+    "attempt_no": "int",
+    **dict.fromkeys(_ATTEMPT_COUNTS, "bigint"),
+    "published": "boolean",
+    "stored_rows": "bigint",
+    "stored_sales": AMOUNT,
+}
+
 
 def clean_customer_list(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer, with provinces in English, Thai or short form mapped to one spelling."""
@@ -51,8 +65,7 @@ def order_rejects(spark: SparkSession, folder: str, export_path: str | None = No
 
 def row_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of every order row, and the total of those that load."""
-    raw = _orders(spark, folder)
-    return reports.row_funnel(raw, _judge(spark, folder, first_copies(raw)))
+    return reports.row_funnel(_judge(spark, folder, counted_first_copies(_orders(spark, folder))))
 
 
 def enrich_with_indicator(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +116,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, exports = _open_warehouse(spark, folder)
 
     def load(export_no: int) -> star.Insertion:
-        return star.insert_sales(warehouse, loadable(star.judge_delivery(warehouse, exports[export_no])), export_no)
+        return star.insert_sales(warehouse, _sales(warehouse, exports[export_no]), export_no)
 
     for export_no in exports:
         load(export_no)
@@ -112,12 +125,32 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(star.FACT_SALES)
 
 
+def guarded_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What the fact's own constraints do when validation is bypassed.
+
+    Each export's sales are offered unchecked, and then again without those of unknown customers or products. Every
+    attempt reports its counts, whether it was published, and the fact as it is stored afterwards.
+    """
+    warehouse, exports = _open_warehouse(spark, folder)
+    attempts = []
+    for export_no, orders in exports.items():
+        sales = materialize(unchecked_sales(first_copies(orders)).select(LINE, *star.SALE_COLUMNS))
+        known = with_match(sales, warehouse.read(star.DIM_CUSTOMER), ["customer_id"])
+        known = with_match(known, warehouse.read(star.DIM_PRODUCT), ["product_id"])
+        for attempt_no, offered in enumerate([sales, known], start=1):
+            insertion = star.insert_sales(warehouse, offered, export_no)
+            stored = warehouse.read(star.FACT_SALES).selectExpr("count(*)", "coalesce(sum(sales_amount), 0)").first()
+            counts = (getattr(insertion, name) for name in _ATTEMPT_COUNTS)
+            attempts.append((export_no, attempt_no, *counts, insertion.published, *stored))
+    return literal_rows(spark, _ATTEMPT_COLUMNS, attempts)
+
+
 def reconcile(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:
     """Whether source and warehouse agree after each export. The results are also exported as JSON."""
     warehouse, exports = _open_warehouse(spark, folder)
     results = {}
     for export_no, orders in exports.items():
-        sales = materialize(loadable(star.judge_delivery(warehouse, orders)).select(*star.SALE_COLUMNS))
+        sales = _sales(warehouse, orders)
         star.insert_sales(warehouse, sales, export_no)
         results[export_no] = star.reconcile_sales(warehouse, sales)
     results = results or {0: star.reconcile_sales(warehouse, no_rows(spark, star.SALE_COLUMNS)).where("false")}
@@ -139,6 +172,10 @@ def _judge(spark: SparkSession, folder: str, orders: DataFrame) -> DataFrame:
     return judge_orders(orders, clean_customer_list(spark, folder), clean_product_catalog(spark, folder))
 
 
+def _sales(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    return materialize(loadable(star.judge_delivery(warehouse, orders)).select(LINE, *star.SALE_COLUMNS))
+
+
 def _open_warehouse(spark: SparkSession, folder: str) -> tuple[Warehouse, dict[int, DataFrame]]:
     """A new warehouse that holds both masters, and the order exports to load into it."""
     warehouse = Warehouse.temporary(spark)

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import LINE, union_all
+from martwright.frames import LINE
 from martwright.functions.numbers import AMOUNT
 
 _OUTCOMES = ("rejected", "filtered", "orphaned", "loaded")
 
 
-def row_funnel(raw: DataFrame, judged: DataFrame) -> DataFrame:
-    """One row that accounts for every raw row: duplicated, rejected, filtered, orphaned or loaded."""
-    rows_read = raw.agg(F.count("*").alias("_read"))
-    return union_all([judged.select("outcome", "sales_amount"), rows_read]).selectExpr(
-        "sum(_read) AS rows_read",
-        "sum(_read) - count(outcome) AS rows_duplicated",
+def row_funnel(judged: DataFrame) -> DataFrame:
+    """One row that accounts for every raw row, from the judged first copies and their number of ``copies``."""
+    return judged.selectExpr(
+        "coalesce(sum(copies), 0) AS rows_read",
+        "coalesce(sum(copies - 1), 0) AS rows_duplicated",
         *(f"count_if(outcome = '{outcome}') AS rows_{outcome}" for outcome in _OUTCOMES),
         f"CAST(coalesce(sum(sales_amount) FILTER (WHERE outcome = 'loaded'), 0) AS {AMOUNT}) AS total_sales",
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,9 @@ from martwright.frames import text_columns
 from martwright.functions.numbers import AMOUNT, PRICE, RATE
 from martwright.operators.checks import Constraints, reconcile
 from martwright.operators.dimensions import overwrite_members
-from martwright.operators.lookups import never_broadcast
+from martwright.operators.insertion import Insertion, insert_absent
 from martwright.plans.backoffice.masters import clean_customers, clean_products
-from martwright.plans.backoffice.validation import IDS, first_copies, judge_orders
+from martwright.plans.backoffice.validation import IDS, counted_first_copies, judge_orders
 from martwright.sources.warehouse import Staged, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,15 +60,6 @@ FACT_SALES = Table(
 )
 
 
-@dataclass(frozen=True)
-class Insertion:
-    """The size of the fact before a load, the rows that the load added, and the size after it."""
-
-    rows_before: int
-    rows_inserted: int
-    rows_after: int
-
-
 def load_masters(warehouse: Warehouse, raw_customers: DataFrame, raw_products: DataFrame) -> None:
     """Create missing tables, and upsert both dimensions in one commit. Members that the lists lack stay."""
     warehouse.ensure_tables(DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES)
@@ -90,16 +80,14 @@ def judge_delivery(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
     """Judge the first copy of each order against the stored dimensions."""
     customers = warehouse.read(DIM_CUSTOMER).select("customer_id")
     products = warehouse.read(DIM_PRODUCT).select("product_id")
-    return judge_orders(first_copies(raw_orders), customers, products)
+    return judge_orders(counted_first_copies(raw_orders), customers, products)
 
 
 def insert_sales(warehouse: Warehouse, sales: DataFrame, export_no: int | None = None) -> Insertion:
-    """Add the sales whose order id is not stored yet. Stored rows never change, so a replay adds nothing."""
-    before = warehouse.row_count(FACT_SALES)
-    absent = sales.join(never_broadcast(warehouse.read(FACT_SALES).select("order_id")), "order_id", "left_anti")
-    inserted = warehouse.append(FACT_SALES, absent.withColumn("export_no", F.lit(export_no)))
-    insertion = Insertion(before, inserted, warehouse.row_count(FACT_SALES))
-    log.info("Loaded the fact: %s", insertion)
+    """Add the sound sales whose order id is not stored yet, or none if one refers to an unknown customer or product."""
+    offered = sales.withColumn("export_no", F.lit(export_no))
+    insertion = insert_absent(warehouse, FACT_SALES, offered, parents=[DIM_CUSTOMER, DIM_PRODUCT])
+    log.log(logging.INFO if insertion.published else logging.ERROR, "Offered sales to the fact: %s", insertion)
     return insertion
 
 

@@ -23,7 +23,7 @@ from martwright.functions.numbers import (
     percent_of,
 )
 from martwright.functions.text import empty_to_null, lower_text
-from martwright.operators.dedup import keep_first
+from martwright.operators.dedup import keep_first, keep_first_counted
 from martwright.operators.lookups import lookup
 from martwright.operators.rules import first_failing_rule, holds
 from martwright.plans.backoffice.masters import business_id
@@ -61,6 +61,11 @@ def first_copies(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return keep_first(trim_ids(raw), ["order_id", *within])
 
 
+def counted_first_copies(raw: DataFrame) -> DataFrame:
+    """Like ``first_copies``, with the number of ``copies`` of each order."""
+    return keep_first_counted(trim_ids(raw), ["order_id"], "copies")
+
+
 def type_values(orders: DataFrame) -> DataFrame:
     """Parse the date and the numbers, keeping their texts as ``<column>_raw``. ``qty`` keeps any fraction."""
     numerals = orders.withColumns({**{f"{name}_raw": F.col(name) for name in VALUES}, "qty": digits_numeral("qty")})
@@ -90,10 +95,13 @@ def judge_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         .when(F.col("customer_matched") & F.col("product_matched"), "loaded")
         .otherwise("orphaned")
     )
-    gross = gross_amount(F.col("qty").try_cast("int"), "unit_price")
-    return matched.withColumns(
-        {"outcome": outcome, "gross_amount": gross.cast(AMOUNT), "discount_amount": percent_of(gross, "discount_pct")}
-    ).withColumn("sales_amount", F.col("gross_amount") - F.col("discount_amount"))
+    return _priced(matched.withColumn("outcome", outcome))
+
+
+def unchecked_sales(orders: DataFrame) -> DataFrame:
+    """The sold orders, read and priced but not validated. What is unreadable is null, and so is a fractional qty."""
+    sold = type_values(orders).where(F.col("status").isin(*SOLD_STATUSES))
+    return _priced(sold.withColumn("qty", F.when(F.col("qty_is_whole"), F.col("qty").try_cast("int"))))
 
 
 def loadable(judged: DataFrame) -> DataFrame:
@@ -111,3 +119,9 @@ def rejects(judged: DataFrame) -> DataFrame:
         F.when(F.col("outcome") == "rejected", "orders_rule").otherwise("merge_master").alias("reject_stage"),
         F.coalesce("reject_reason", first_failing_rule(MASTER_RULES)).alias("reject_reason"),
     )
+
+
+def _priced(orders: DataFrame) -> DataFrame:
+    gross = gross_amount(F.col("qty").try_cast("int"), "unit_price")
+    amounts = {"gross_amount": gross.cast(AMOUNT), "discount_amount": percent_of(gross, "discount_pct")}
+    return orders.withColumns(amounts).withColumn("sales_amount", F.col("gross_amount") - F.col("discount_amount"))

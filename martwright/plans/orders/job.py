@@ -15,6 +15,7 @@ from martwright.plans.orders.masters import CUSTOMERS, PRODUCTS, Master
 from martwright.plans.orders.reports import kpi_summary
 from martwright.plans.orders.star import ErrorMode, OrderStar, Run
 from martwright.plans.orders.tables import QUARANTINE, RUN_LOG
+from martwright.scratch import scratch_scope
 from martwright.sources.csv_files import read_csv_feed
 from martwright.sources.exports import export_csv_set, new_export_folder
 from martwright.sources.feeds import ORDER_BATCHES, label_order
@@ -61,6 +62,7 @@ def run(
 
     def summarize() -> dict[str, object]:
         star.fold_corrections()
+        star.warehouse.compact()
         return kpi_summary(star).first().asDict()
 
     quarantine, run_log = star.warehouse.read(QUARANTINE), star.warehouse.read(RUN_LOG)
@@ -79,9 +81,9 @@ def load_master_files(star: OrderStar, folder: str, *, multiline: bool = True) -
         columns = text_columns(master.member, *master.attributes)
         return read_csv_feed(star.spark, f"{folder}/{name}.csv", columns, multiline=multiline)
 
-    star.load_masters(
-        *run_together(star.spark, [lambda: read("customers", CUSTOMERS), lambda: read("products", PRODUCTS)])
-    )
+    with scratch_scope(star.spark):
+        lists = run_together(star.spark, [lambda: read("customers", CUSTOMERS), lambda: read("products", PRODUCTS)])
+        star.load_masters(*lists)
 
 
 def read_batch(spark: SparkSession, folder: str, label: object, *, multiline: bool = True) -> DataFrame:

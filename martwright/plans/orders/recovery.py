@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from martwright.frames import LINE, union_all
 from martwright.operators.dedup import keep_first
+from martwright.operators.lookups import without_match
 from martwright.operators.versions import classify_offers
 from martwright.plans.orders.star import OrderStar
-from martwright.plans.orders.tables import QUARANTINE
+from martwright.plans.orders.tables import QUARANTINE, RECOVERED
 from martwright.plans.orders.validation import VALUES
 from martwright.sources.feeds import ORDER_BATCHES
 
@@ -24,12 +25,15 @@ def reprocess_quarantine(star: OrderStar, label: str = "reprocess") -> DataFrame
     """Run the curable rejects as one more batch, and return what became of each.
 
     The quarantine only grows: rows that fail again are added under the new run. A row that it holds several times,
-    after a replay or an earlier attempt, is retried once.
+    after a replay or an earlier attempt, is retried once, and never again after it was found valid. A recovered order
+    keeps the batch that it first came in.
     """
     waiting = star.warehouse.read(QUARANTINE).where(F.col("reason_code").isin(*CURABLE_REASONS))
-    retries = keep_first(waiting, [LINE, *ORDER_BATCHES], ["quarantine_id"])
-    batch = star.prepare(label, retries.selectExpr(*_ORDER, *ORDER_BATCHES, "reason_code AS first_reason"), _ORDER)
-    verdicts = classify_offers(batch.offers, star.versions(), "order_id", "updated_at")
+    distinct = keep_first(waiting, [LINE, *ORDER_BATCHES], ["quarantine_id"])
+    retries = without_match(distinct, star.warehouse.read(RECOVERED).select("quarantine_id"), ["quarantine_id"])
+    rows = retries.selectExpr(*_ORDER, *ORDER_BATCHES, "source_batch", "reason_code AS first_reason")
+    batch = star.prepare(label, rows, _ORDER)
+    verdicts = classify_offers(batch.offers, star.versions_near(batch), "order_id", "updated_at")
     star.commit(batch)
 
     valid = batch.valid.join(verdicts.select("quarantine_id", "outcome"), "quarantine_id", "left")

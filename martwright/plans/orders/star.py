@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -19,18 +19,28 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_ahead, run_together
+from martwright.filesystem import TemporaryFolder
 from martwright.frames import LINE, conform, literal_rows, union_all, union_labelled
 from martwright.operators.checks import CheckFailed, check_constraints
 from martwright.operators.dedup import keep_latest
 from martwright.operators.dimensions import date_dimension
-from martwright.operators.lookups import lookup, with_match, without_match
+from martwright.operators.lookups import lookup, possibly_among, with_match, without_match
 from martwright.operators.numbering import number_rows
 from martwright.operators.rules import split_rejects
-from martwright.operators.versions import REPLACES, apply_corrections, classify_offers
+from martwright.operators.versions import REPLACES, classify_offers
 from martwright.plans.orders.masters import CUSTOMERS, PRODUCTS, Master
-from martwright.plans.orders.tables import DIM_DATE, FACT_CORRECTIONS, FACT_SALES, QUARANTINE, RUN_LOG, SALE_COLUMNS
+from martwright.plans.orders.tables import (
+    BASE_VERSIONS,
+    CORRECTIONS,
+    DIM_DATE,
+    FACT_SALES,
+    QUARANTINE,
+    RECOVERED,
+    RUN_LOG,
+    SALE_COLUMNS,
+)
 from martwright.plans.orders.validation import as_facts, judge_orders, restore_texts
-from martwright.scratch import materialize_measured
+from martwright.scratch import materialize, materialize_measured, scratch_folder, scratch_in
 from martwright.sources.warehouse import Staged, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,10 +55,7 @@ BATCHES_PREPARED_AHEAD = 3
 # Corrections are folded into the fact once they reach this share of it.
 FOLD_AT_SHARE = 0.1
 
-# A batch below this share of the fact is used to filter the stored versions before they are shuffled.
-SMALL_BATCH_SHARE = 0.05
-
-_OTHER_TABLES = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RUN_LOG)
+_OTHER_TABLES = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RECOVERED, RUN_LOG)
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,7 @@ class Batch:
     label: str
     started_at: datetime
     counts: Mapping[str, int]
-    order_id_range: tuple[str | None, str | None]
+    rows_offered: int
     valid: DataFrame
     offers: DataFrame
     rejects: DataFrame
@@ -79,6 +86,7 @@ class Run:
     rows_rejected: int = 0
     rows_duplicated: int = 0
     rows_loaded: int = 0
+    rows_stale: int = 0
     status: str = "success"
     error_message: str | None = None
 
@@ -92,12 +100,15 @@ class OrderStar:
 
     def facts(self) -> DataFrame:
         """The current version of every order."""
-        read = self.warehouse.read
-        return apply_corrections(read(FACT_SALES), read(FACT_CORRECTIONS), "order_id", "updated_at")
+        return self.warehouse.read(FACT_SALES)
 
     def versions(self) -> DataFrame:
         """Every stored version, replaced or not."""
-        return self.warehouse.read(FACT_SALES).unionByName(self.warehouse.read(FACT_CORRECTIONS).drop(REPLACES))
+        return self.warehouse.read(BASE_VERSIONS).unionByName(self.warehouse.read(CORRECTIONS).drop(REPLACES))
+
+    def versions_near(self, batch: Batch) -> DataFrame:
+        """The stored versions of a batch's orders and of a few others, found without shuffling the rest."""
+        return possibly_among(self.versions(), batch.offers, "order_id")
 
     def sales(self) -> DataFrame:
         """The current orders under their customer and product ids. ``source_batch`` is null unless it is a number."""
@@ -108,7 +119,7 @@ class OrderStar:
 
     def load_masters(self, customers: DataFrame, products: DataFrame) -> None:
         """Create missing tables, and upsert both dimensions from their raw lists in one commit."""
-        self.warehouse.ensure_tables(FACT_SALES, FACT_CORRECTIONS, *_OTHER_TABLES)
+        self.warehouse.ensure_tables(FACT_SALES, BASE_VERSIONS, CORRECTIONS, *_OTHER_TABLES)
         writes = [
             lambda: CUSTOMERS.stage_export(self.warehouse, customers),
             lambda: PRODUCTS.stage_export(self.warehouse, products),
@@ -125,19 +136,24 @@ class OrderStar:
         """Read, prepare and commit batches in the given order, which may be any.
 
         A batch that fails changes no data and is logged. ``strict`` then raises its error, and ``continue`` goes on
-        with the next. With ``resume``, batches that an earlier job committed are skipped instead of replayed.
+        with the next. With ``resume``, batches that an earlier job committed are skipped instead of replayed. A
+        batch's working tables are removed as soon as it has ended.
         """
         if error_mode not in ("continue", "strict"):
             raise ValueError(f"Unknown error mode {error_mode!r}")
         due = [label for label in labels if not (resume and self.warehouse.has_applied(f"batch {label}"))]
 
-        def prepare(label: object) -> Batch:
-            return self.prepare(str(label), read(label))
-
-        runs = []
-        batches = run_ahead(self.spark, (partial(prepare, label) for label in due), BATCHES_PREPARED_AHEAD)
-        with closing(batches):
-            for label, batch in zip(due, batches):
+        def prepare(label: object, folder: TemporaryFolder) -> Batch:
+            with scratch_in(folder):
+                return self.prepare(str(label), read(label))
+
+        runs, folders = [], [scratch_folder(self.spark) for _ in due]
+        with ExitStack() as cleanup:
+            for folder in folders:
+                cleanup.callback(folder.remove)
+            steps = (partial(prepare, label, folder) for label, folder in zip(due, folders))
+            batches = cleanup.enter_context(closing(run_ahead(self.spark, steps, BATCHES_PREPARED_AHEAD)))
+            for label, folder, batch in zip(due, folders, batches):
                 started_at = _now()
                 try:
                     runs.append(self.commit(batch.result(), delivery=f"batch {label}"))
@@ -145,45 +161,55 @@ class OrderStar:
                     runs.append(self._log_failure(str(label), started_at, error))
                     if error_mode == "strict":
                         raise
+                folder.remove()
         return runs
 
     def prepare(self, label: str, rows: DataFrame, order: Sequence[str] = (LINE,)) -> Batch:
         """Validate raw rows against the stored dimensions, without changing the warehouse.
 
-        Of an order's valid rows the batch offers the latest version, and of equal ones the last in ``order``.
+        Of an order's valid rows the batch offers the latest version, and of equal ones the last in ``order``. Rows
+        are stored under ``label`` unless they name their own ``source_batch``.
         """
         started_at, reason = _now(), F.col("reason_code")
-        valid_id = F.when(reason.isNull(), F.col("order_id"))
+        if "source_batch" not in rows.columns:
+            rows = rows.withColumn("source_batch", F.lit(label))
         judged, counts = materialize_measured(
-            judge_orders(rows, self._keys(CUSTOMERS), self._keys(PRODUCTS)).withColumn("source_batch", F.lit(label)),
+            judge_orders(rows, self._keys(CUSTOMERS), self._keys(PRODUCTS)),
             rows_read=F.count("*"),
             rows_valid=F.count_if(reason.isNull()),
             rows_rejected=F.count(reason),
-            id_range=F.array(F.min(valid_id), F.max(valid_id)),
         )
-        id_range = tuple(counts.pop("id_range"))
         valid, rejected = split_rejects(judged, "reason_code")
-        offers = as_facts(keep_latest(valid, ["order_id"], "updated_at", order))
-        rejects = number_rows(restore_texts(rejected), order, "reject_no")
-        return Batch(label, started_at, counts, id_range, valid, offers, rejects)
+        latest = as_facts(keep_latest(valid.drop("unparsed"), ["order_id"], "updated_at", order))
+        (offers, offered), rejects = run_together(
+            self.spark,
+            [
+                lambda: materialize_measured(latest, rows=F.count("*")),
+                lambda: number_rows(restore_texts(rejected), order, "reject_no"),
+            ],
+        )
+        return Batch(label, started_at, counts, offered["rows"], valid, offers, rejects)
 
     def commit(
         self, batch: Batch, delivery: str | None = None, summaries: Mapping[Table, Summary] | None = None
     ) -> Run:
         """Store a batch's dates, facts, rejects and log row, and update the ``summaries``, all in one commit.
 
-        An offer is stored if its order is new or its version is newer in whole seconds, so a replay stores none.
+        An offer is stored if its order is new or its version is newer in whole seconds, so a replay stores none. If
+        one breaks a not-null or range rule of the fact, ``CheckFailed`` is raised and nothing is published.
         """
         run_id, facts_before, rejects_before = self._next_run()
         rejects = batch.rejects.withColumns(
             {"quarantine_id": F.col("reject_no") + rejects_before, "run_id": F.lit(run_id)}
         )
-        (offered, new, newer), dates, quarantined = run_together(
+        stored = materialize(self.versions_near(batch)) if summaries else self.versions_near(batch)
+        (stale, new, newer), dates, quarantined, recovered = run_together(
             self.spark,
             [
-                lambda: self._stage_facts(batch),
+                lambda: self._stage_facts(batch, stored),
                 lambda: self._stage_dates(batch),
                 lambda: self.warehouse.stage(QUARANTINE, rejects),
+                lambda: self._stage_recovered(batch, run_id),
             ],
         )
         run = Run(
@@ -193,28 +219,30 @@ class OrderStar:
             ended_at=_now(),
             fact_rows_after=facts_before + new.row_count,
             quarantine_rows_after=rejects_before + quarantined.row_count,
-            rows_duplicated=batch.counts["rows_valid"] - offered,
+            rows_duplicated=batch.counts["rows_valid"] - batch.rows_offered,
             rows_loaded=new.row_count + newer.row_count,
+            rows_stale=stale,
             **batch.counts,
         )
         if run.rows_read != run.rows_valid + quarantined.row_count:
             raise CheckFailed(f"Some rows are neither valid nor in quarantine: {run}")
 
-        updates = [partial(self._stage_summary, *summary, new, newer) for summary in (summaries or {}).items()]
+        updates = [partial(self._stage_summary, *each, stored, new, newer) for each in (summaries or {}).items()]
         logged, *totals = run_together(self.spark, [lambda: self._stage_log(run), *updates])
-        self.warehouse.publish(append=[dates, new, newer, quarantined, logged], replace=totals, delivery=delivery)
-        log.info("Run %d loaded %d rows of batch %s: %s", run_id, run.rows_loaded, batch.label, batch.counts)
+        appended = [dates, new, newer, quarantined, recovered, logged]
+        self.warehouse.publish(append=appended, replace=totals, delivery=delivery)
+        log.info("Loaded batch %s: %s", batch.label, run)
         return run
 
     def fold_corrections(self, at_share: float = FOLD_AT_SHARE) -> None:
         """Rewrite the fact with its corrections applied, if they are that large a share of it. No result changes."""
-        pending = self.warehouse.row_count(FACT_CORRECTIONS)
+        pending = self.warehouse.row_count(CORRECTIONS)
         if pending and pending >= at_share * self.warehouse.row_count(FACT_SALES):
-            self.warehouse.publish(replace=[self.warehouse.stage(FACT_SALES, self.facts()), Staged(FACT_CORRECTIONS)])
+            self.warehouse.publish(rewrite=[self.warehouse.stage(BASE_VERSIONS, self.facts()), Staged(CORRECTIONS)])
 
     def check(self) -> DataFrame:
         """The violations of every constraint of the stored tables, all of which should be zero."""
-        stored = {FACT_SALES: self.facts(), **{table: self.warehouse.read(table) for table in _OTHER_TABLES}}
+        stored = {table: self.warehouse.read(table) for table in (FACT_SALES, *_OTHER_TABLES)}
         by_name = {table.name: rows for table, rows in stored.items()}
         results = {table.name: check_constraints(rows, table.constraints, by_name) for table, rows in stored.items()}
         return union_labelled("table_name", results)
@@ -227,36 +255,38 @@ class OrderStar:
         runs, facts, rejects = map(self.warehouse.row_count, (RUN_LOG, FACT_SALES, QUARANTINE))
         return runs + 1, facts, rejects
 
-    def _versions_near(self, batch: Batch) -> DataFrame:
-        """The stored versions that a batch may concern. Where ids rise with time, old files are skipped."""
-        versions = self.versions().where(F.col("order_id").between(*map(F.lit, batch.order_id_range)))
-        if batch.counts["rows_valid"] < SMALL_BATCH_SHARE * self.warehouse.row_count(FACT_SALES):
-            return versions.join(batch.valid.select("order_id").distinct(), "order_id", "left_semi")
-        return versions
-
-    def _stage_facts(self, batch: Batch) -> tuple[int, Staged, Staged]:
-        """The number of offers, and the written ones: new orders, and newer versions of stored ones."""
-        seen = Observation()
-        classified = classify_offers(batch.offers, self._versions_near(batch), "order_id", "updated_at")
-        accepted = classified.observe(seen, F.count("*").alias("offers")).where("outcome != 'stale'")
-        new, newer = self.warehouse.stage_split(FACT_SALES, FACT_CORRECTIONS, accepted, F.col(REPLACES).isNotNull())
-        return seen.get["offers"], new, newer
+    def _stage_facts(self, batch: Batch, stored: DataFrame) -> tuple[int, Staged, Staged]:
+        """The number of stale offers, and the written ones: new orders, and newer versions of stored ones."""
+        rules, seen = FACT_SALES.constraints.row_conditions(), Observation()
+        conditions = {**rules, "stale": "outcome = 'stale'"}
+        counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
+        classified = classify_offers(batch.offers, stored, "order_id", "updated_at").observe(seen, *counts)
+        accepted = classified.where("outcome != 'stale'")
+        new, newer = self.warehouse.stage_split(BASE_VERSIONS, CORRECTIONS, accepted, F.col(REPLACES).isNotNull())
+        if broken := {name: count for name, count in seen.get.items() if count and name in rules}:
+            raise CheckFailed(f"Batch {batch.label} breaks rules of {FACT_SALES.name}: {broken}")
+        return seen.get["stale"], new, newer
+
+    def _stage_recovered(self, batch: Batch, run_id: int) -> Staged:
+        if "quarantine_id" not in batch.valid.columns:
+            return Staged(RECOVERED)
+        return self.warehouse.stage(RECOVERED, batch.valid.withColumn("run_id", F.lit(run_id)))
 
     def _stage_dates(self, batch: Batch) -> Staged:
         known = self.warehouse.read(DIM_DATE).select("full_date")
         missing = without_match(date_dimension(batch.offers, "order_datetime"), known, ["full_date"])
         return self.warehouse.stage(DIM_DATE, missing)
 
-    def _stage_summary(self, table: Table, update: Summary, new: Staged, newer: Staged) -> Staged:
+    def _stage_summary(self, table: Table, update: Summary, stored: DataFrame, new: Staged, newer: Staged) -> Staged:
         """A summary that is new, or that missed a load, is first rebuilt from the whole fact."""
         totals = self.warehouse.read(table)
-        if self.warehouse.last_written(table) < self.warehouse.last_written(FACT_SALES):
+        if self.warehouse.last_written(table) < self.warehouse.last_written(BASE_VERSIONS):
             facts = self.facts()
             totals = update(totals.where("false"), facts, facts.where("false"))
         corrections = self.warehouse.read_staged(newer)
         added = union_all([self.warehouse.read_staged(new), corrections])
         replaced = corrections.select("order_id", F.col(REPLACES).alias("updated_at"))
-        removed = with_match(self.versions(), replaced, ["order_id", "updated_at"])
+        removed = with_match(stored, replaced, ["order_id", "updated_at"])
         return self.warehouse.stage(table, update(totals, added, removed))
 
     def _stage_log(self, run: Run) -> Staged:

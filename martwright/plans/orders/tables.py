@@ -8,7 +8,7 @@ from martwright.operators.checks import Constraints
 from martwright.operators.dimensions import HISTORY_COLUMNS
 from martwright.operators.versions import REPLACES
 from martwright.sources.feeds import ORDER_BATCHES
-from martwright.sources.warehouse import Table
+from martwright.sources.warehouse import Table, Versioned
 
 DIM_CUSTOMER = Table(
     "dim_customer",
@@ -45,7 +45,9 @@ _FACT_COLUMNS = {
     "source_batch": "string",
 }
 
-# FACT_SALES holds one row per order. Newer versions wait in FACT_CORRECTIONS until they are folded into it.
+# The fact is stored as one row per order, and the newer versions that wait until they are folded into those rows.
+BASE_VERSIONS = Table("order_base_versions", _FACT_COLUMNS, sorted_by=["date_key"])
+CORRECTIONS = Table("order_corrections", {**_FACT_COLUMNS, REPLACES: "timestamp_ntz"})
 FACT_SALES = Table(
     "fact_sales",
     _FACT_COLUMNS,
@@ -55,9 +57,8 @@ FACT_SALES = Table(
         checks={"net_amount_not_negative": "net_amount >= 0"},
         foreign_keys={"date_key": DIM_DATE.name, "customer_key": DIM_CUSTOMER.name, "product_key": DIM_PRODUCT.name},
     ),
-    sorted_by=["date_key"],
+    versioned=Versioned(BASE_VERSIONS.name, CORRECTIONS.name, key="order_id", version="updated_at"),
 )
-FACT_CORRECTIONS = Table("fact_corrections", {**_FACT_COLUMNS, REPLACES: "timestamp_ntz"})
 
 # The fact as it is reported for numbered batches: with business ids in place of the surrogate keys.
 SALE_COLUMNS = {
@@ -85,6 +86,13 @@ QUARANTINE = Table(
     ),
 )
 
+# The quarantine rows that a later run found valid, and that are therefore never retried.
+RECOVERED = Table(
+    "quarantine_recovered",
+    {"quarantine_id": "bigint", "run_id": "bigint"},
+    Constraints(unique=["quarantine_id"], foreign_keys={"quarantine_id": QUARANTINE.name, "run_id": "run_log"}),
+)
+
 COUNTERS = ("rows_read", "rows_valid", "rows_rejected", "rows_duplicated", "rows_loaded")
 RUN_LOG = Table(
     "run_log",
@@ -96,6 +104,7 @@ RUN_LOG = Table(
         "fact_rows_after": "bigint",
         "quarantine_rows_after": "bigint",
         **dict.fromkeys(COUNTERS, "bigint"),
+        "rows_stale": "bigint",
         **text_columns("status", "error_message"),
     },
     Constraints(
@@ -103,7 +112,7 @@ RUN_LOG = Table(
         unique=["run_id"],
         checks={
             "rows_accounted_for": "rows_read = rows_valid + rows_rejected",
-            "loaded_within_valid": "rows_loaded <= rows_valid - rows_duplicated",
+            "valid_accounted_for": "rows_valid = rows_duplicated + rows_loaded + rows_stale",
         },
     ),
 )

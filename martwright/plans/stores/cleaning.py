@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from martwright.functions.dates import parse_date
 from martwright.functions.numbers import RATE, gross_amount, less_percent
 from martwright.functions.text import empty_to_null, or_default, title_case
-from martwright.operators.dedup import keep_first
+from martwright.operators.dedup import keep_first, keep_first_counted
 from martwright.operators.lookups import fill_from_group
 from martwright.scratch import materialize
 
@@ -25,6 +25,11 @@ def first_sales(raw: DataFrame) -> DataFrame:
     return keep_first(raw.withColumn("sale_id", empty_to_null("sale_id")), ["sale_id"])
 
 
+def counted_first_sales(raw: DataFrame) -> DataFrame:
+    """Like ``first_sales``, with the number of ``copies`` of each."""
+    return keep_first_counted(raw.withColumn("sale_id", empty_to_null("sale_id")), ["sale_id"], "copies")
+
+
 def date_sales(sales: DataFrame) -> DataFrame:
     """Parse ``sale_date``."""
     return sales.withColumn("sale_date", parse_date("sale_date", DATE_LAYOUTS))
@@ -44,4 +49,9 @@ def tidy_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def tidy_locations(rows: DataFrame) -> DataFrame:
     """Tidy the location columns, and give a missing region the first one stated for the same province."""
-    return fill_from_group(materialize(tidy_labels(rows, LOCATION)), "region", by="province")
+    return fill_regions(materialize(tidy_labels(rows, LOCATION)))
+
+
+def fill_regions(tidy: DataFrame) -> DataFrame:
+    """The second step of ``tidy_locations``, for a table whose labels are tidy already."""
+    return fill_from_group(tidy, "region", by="province")

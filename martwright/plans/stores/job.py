@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
 from martwright.operators.refresh import Refresh, guarded_refresh
-from martwright.plans.stores import star
-from martwright.plans.stores.cleaning import PRODUCT, first_sales, price_sales, tidy_labels, tidy_locations
-from martwright.scratch import materialize
+from martwright.plans.stores import cleaning, star
+from martwright.scratch import materialize, materialize_measured
 from martwright.sources.csv_files import read_csv_feed
 from martwright.sources.feeds import STORE_LOGS
 from martwright.sources.warehouse import Warehouse
@@ -27,20 +26,26 @@ def run(spark: SparkSession, input_path: str, warehouse_path: str, *, multiline:
 
 def refresh_star(raw: DataFrame, warehouse: Warehouse) -> Refresh:
     """Build the star from the raw log and, if it passes its checks, replace the stored tables."""
-    spark = warehouse.spark
-    sales = tidy_locations(tidy_labels(price_sales(first_sales(raw)), PRODUCT))
-    rows_read, dim_location, dim_product, dim_date = run_together(
-        spark,
+    priced = cleaning.price_sales(cleaning.counted_first_sales(raw))
+    tidy, measured = materialize_measured(
+        cleaning.tidy_labels(priced, cleaning.PRODUCT + cleaning.LOCATION),
+        read=F.coalesce(F.sum("copies"), F.lit(0)),
+        kept=F.count("*"),
+        dated=F.count("sale_date"),
+    )
+    sales = cleaning.fill_regions(tidy.drop("copies"))
+    numbered, dim_location, dim_product, dim_date = run_together(
+        warehouse.spark,
         [
-            raw.count,
+            lambda: star.number_sales(sales),
             lambda: star.build_dim_location(sales),
-            lambda: star.build_dim_product(sales),
-            lambda: materialize(star.build_dim_date(sales)),
+            lambda: star.build_dim_product(tidy),
+            lambda: materialize(star.build_dim_date(tidy)),
         ],
     )
-    fact = star.build_fact(sales, dim_location, dim_product)
+    fact = star.build_fact(numbered, dim_location, dim_product)
 
-    kept, dated = fact.agg(F.count("*"), F.count("date_key")).first()
+    rows_read, kept, dated = (measured[name] for name in ("read", "kept", "dated"))
     counts = {"rows_read": rows_read, "rows_repeated": rows_read - kept, "rows_undated": kept - dated}
     log.info("Till log: %s", counts)
     if kept > dated:

@@ -75,8 +75,12 @@ def build_dim_date(sales: DataFrame) -> DataFrame:
     return conform(date_dimension(sales, "sale_date"), DIM_DATE.columns)
 
 
-def build_fact(sales: DataFrame, dim_location: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """One numbered row per sale. A sale without a readable date has a null date key."""
-    keyed = lookup(lookup(sales, dim_location, LOCATION), dim_product, PRODUCT)
-    narrow = keyed.withColumn("date_key", date_key("sale_date")).drop("sale_date", *LOCATION, *PRODUCT)
-    return conform(number_rows(narrow, [LINE], "sale_key"), FACT_SALES.columns)
+def number_sales(sales: DataFrame) -> DataFrame:
+    """Give each sale its key. This comes before the lookups, which the sampling of sort ranges would repeat."""
+    return number_rows(sales, [LINE], "sale_key")
+
+
+def build_fact(numbered: DataFrame, dim_location: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """One row per numbered sale. A sale without a readable date has a null date key."""
+    keyed = lookup(lookup(numbered, dim_location, LOCATION), dim_product, PRODUCT)
+    return conform(keyed, FACT_SALES.columns, date_key=date_key("sale_date"))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_together
-from martwright.operators.refresh import Refresh, guarded_refresh
+from martwright.operators.refresh import Refresh, publish_if_sound, stage_star
 from martwright.plans.webshop import star
 from martwright.plans.webshop.cleaning import COMPLETE, IN_RANGE, identify_buyers, type_orders, usable_orders
 from martwright.plans.webshop.reports import stored_reports
-from martwright.scratch import materialize, materialize_measured
+from martwright.scratch import materialize_measured, scratch_scope
 from martwright.sources.csv_files import read_csv_feed
 from martwright.sources.feeds import WEB_ORDERS
 from martwright.sources.warehouse import Staged, Table, Warehouse
@@ -23,8 +23,9 @@ log = logging.getLogger(__name__)
 
 def run(spark: SparkSession, input_path: str, warehouse_path: str, *, multiline: bool = True) -> Refresh:
     """Rebuild the warehouse from the CSV order feed at ``input_path``."""
-    raw = read_csv_feed(spark, input_path, WEB_ORDERS, multiline=multiline)
-    return refresh_star(raw, Warehouse(spark, warehouse_path))
+    with scratch_scope(spark):
+        raw = read_csv_feed(spark, input_path, WEB_ORDERS, multiline=multiline, landed=True)
+        return refresh_star(raw, Warehouse(spark, warehouse_path))
 
 
 def refresh_star(raw: DataFrame, warehouse: Warehouse) -> Refresh:
@@ -34,27 +35,22 @@ def refresh_star(raw: DataFrame, warehouse: Warehouse) -> Refresh:
     log.info("Web orders: %s", counts)
 
     usable, sales = usable_orders(orders), usable_orders(identify_buyers(orders))
-    dim_customer, dim_product, dim_date = run_together(
-        spark,
-        [
-            lambda: star.build_dim_customer(sales),
-            lambda: star.build_dim_product(usable),
-            lambda: materialize(star.build_dim_date(usable)),
-        ],
+    dim_customer, dim_product = run_together(
+        spark, [lambda: star.build_dim_customer(sales), lambda: star.build_dim_product(usable)]
     )
-    fact = materialize(star.build_fact(sales, dim_customer, dim_product))
-    violations = guarded_refresh(
+    staged = stage_star(
         warehouse,
         {
             star.DIM_CUSTOMER: dim_customer,
             star.DIM_PRODUCT: dim_product,
-            star.DIM_DATE: dim_date,
-            star.FACT_SALES: fact,
+            star.DIM_DATE: star.build_dim_date(usable),
+            star.FACT_SALES: star.build_fact(sales, dim_customer, dim_product),
         },
     )
+    violations = publish_if_sound(warehouse, staged)
     if not violations:
         refresh_reports(warehouse)
-    return Refresh(fact, counts, violations)
+    return Refresh(warehouse.read_staged(staged[star.FACT_SALES]), counts, violations)
 
 
 def refresh_reports(warehouse: Warehouse) -> None:

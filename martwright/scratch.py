@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -30,13 +31,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that are made within the block when it ends, as a long-running job must."""
-    folder = TemporaryFolder(spark, _shared_folder(spark))
+    folder = scratch_folder(spark)
+    try:
+        with scratch_in(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder for ``scratch_in``, for work that is begun in one thread and finished in another."""
+    return TemporaryFolder(spark, _shared_folder(spark))
+
+
+@contextmanager
+def scratch_in(folder: TemporaryFolder) -> Iterator[None]:
+    """Put the scratch tables that are made within the block into ``folder``. They last until it is removed."""
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,8 +86,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    # A local master runs every task on this machine, so its temporary folder is shared.
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 @cache

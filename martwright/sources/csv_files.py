@@ -1,8 +1,10 @@
 """CSV feeds. Everything is read as text first, so that no value is lost before a rule has judged it.
 
-A path is a file, a folder of files or a glob. Quoted fields may hold line breaks, for which Spark must read each
-file in one task. Pass ``multiline=False`` for large files without them, and Spark splits the files. A record with
-fewer fields than the header is filled up with nulls, and fields beyond the header are ignored.
+A path is a file, a folder of files, a glob, or a list of those. Quoted fields may hold line breaks, for which Spark
+must read each file in one task. Pass ``multiline=False`` for large files without them, and Spark splits the files.
+
+A record with fewer fields than the header is filled up with nulls. One with more fails the read, whichever columns
+are asked for, and so does a quote that is never closed or is closed in the middle of a field.
 """
 
 from __future__ import annotations
@@ -13,19 +15,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import run_together
 from martwright.filesystem import Folder
-from martwright.frames import LINE, Columns, aggregate_each, ddl, no_rows, quoted
+from martwright.frames import LINE, Columns, aggregate_each, ddl, no_rows, quoted, text_columns
 from martwright.functions.numbers import INTEGER_PATTERN, PLAIN_DECIMAL_PATTERN, is_whole, plain_numeral
 from martwright.functions.text import markers_to_null, strip
+from martwright.scratch import materialize
+from martwright.sources.csv_damage import fits_header, require_closed_quotes
 from martwright.sources.positions import number_records
 
-_INFERRED_TYPES = {"integer": "decimal(38,0)", "fractional": "double", "text": "string"}
+Paths = str | list[str]
 
+_MISSHAPEN = "_misshapen"
 
-def csv_options(multiline: bool = True) -> dict[str, object]:
-    """Reader options for CSV with a header and doubled quotes. A file with another header fails the read."""
-    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    return {"header": True, "enforceSchema": False, "multiLine": multiline, **quoting}
+# CSV with a header and doubled quotes. Without column pruning, the parser counts the fields of every record.
+_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": _MISSHAPEN,
+}
+
+_INFERRED_TYPES = {"integer": "decimal(38,0)", "fractional": "double", "text": "string"}
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -47,12 +61,18 @@ def read_raw_csv(
     return rows
 
 
-def read_csv_feed(spark: SparkSession, path: str, columns: Columns, *, multiline: bool = True) -> DataFrame:
-    """Read ``line_no`` and the declared columns, found by header. A value that is not of its type is null."""
+def read_csv_feed(
+    spark: SparkSession, path: Paths, columns: Columns, *, multiline: bool = True, landed: bool = False
+) -> DataFrame:
+    """Read ``line_no`` and the declared columns, found by header. A value that is not of its type is null.
+
+    With ``landed`` the files are parsed now, into a scratch table, for a caller that reads the rows more than once.
+    """
     rows = _scan(spark, path, multiline)
     if missing := [name for name in columns if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return apply_types(_positioned(rows, LINE), columns).select(LINE, *map(quoted, columns))
+    feed = apply_types(_positioned(rows, LINE), columns).select(LINE, *map(quoted, columns))
+    return materialize(feed) if landed and LINE in rows.columns else feed
 
 
 def apply_types(texts: DataFrame, columns: Columns) -> DataFrame:
@@ -60,10 +80,9 @@ def apply_types(texts: DataFrame, columns: Columns) -> DataFrame:
     return texts.withColumns({name: _typed(quoted(name), kind) for name, kind in columns.items() if kind != "string"})
 
 
-def delivery_label(path: Column, prefix: str, suffix: str) -> Column:
-    """The label in ``<prefix><label><suffix>``, which names either a file or the folder that holds it."""
-    label = F.regexp_extract(path, rf"/{re.escape(prefix)}([^/]*){re.escape(suffix)}(?:/[^/]*)?\z", 1)
-    return F.url_decode(F.replace(label, F.lit("+"), F.lit("%2B")))
+def label_pattern(prefix: str, suffix: str) -> str:
+    """Captures the label in a path's ``<prefix><label><suffix>``, which names a file or the folder that holds it."""
+    return rf"/{re.escape(prefix)}([^/]*){re.escape(suffix)}(?:/[^/]*)?$"
 
 
 def read_batch_files(
@@ -72,8 +91,10 @@ def read_batch_files(
     """Read every ``<prefix><label>.csv`` of a folder with a declared schema, adding the label as ``source_batch``."""
     if Folder(spark, folder).last_name(f"{prefix}*.csv") is None:
         return no_rows(spark, {**columns, "source_batch": "string"})
-    scan = spark.read.schema(ddl(columns)).options(**csv_options(multiline)).csv(f"{folder}/{prefix}*.csv")
-    return scan.withColumn("source_batch", delivery_label(F.col("_metadata.file_path"), prefix, ".csv"))
+    label = F.regexp_extract("_metadata.file_path", label_pattern(prefix, ".csv"), 1)
+    decoded = F.url_decode(F.replace(label, F.lit("+"), F.lit("%2B"))).alias("source_batch")
+    texts = _scan(spark, f"{folder}/{prefix}*.csv", multiline).select(*map(quoted, columns), decoded)
+    return apply_types(texts, columns)
 
 
 def infer_column_kinds(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -107,8 +128,18 @@ def read_inferred_csv(spark: SparkSession, path: str, *, multiline: bool = True)
     return apply_types(rows, {each.column_name: _INFERRED_TYPES[each.inferred_kind] for each in kinds})
 
 
-def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    return normalize_headers(spark.read.options(**csv_options(multiline)).csv(path))
+def _scan(spark: SparkSession, path: Paths, multiline: bool) -> DataFrame:
+    """Every column as text. All files must have the same header, on one line."""
+
+    def read_header() -> list[str]:
+        return spark.read.options(**_OPTIONS).csv(path).columns
+
+    header, _ = run_together(spark, [read_header, lambda: require_closed_quotes(spark, path, multiline)])
+    reader = spark.read.options(**_OPTIONS, multiLine=multiline)
+    records = reader.schema(ddl(text_columns(*header, _MISSHAPEN))).csv(path)
+    if header:
+        records = records.where(fits_header(F.col(_MISSHAPEN), len(header), F.col(quoted(header[0]))))
+    return normalize_headers(records.drop(_MISSHAPEN))
 
 
 def _positioned(rows: DataFrame, position: str) -> DataFrame:

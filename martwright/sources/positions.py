@@ -2,51 +2,64 @@
 
 One task reads a block of a file in order and gives its records consecutive ids. The records are landed in a scratch
 table, which fixes those ids and parses the text only once. Then each block's ids are shifted by the number of records
-before it. Nothing is sorted or shuffled.
+before it. The records are never sorted.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE, ROW_ID_BITS, constant, quoted
-from martwright.scratch import materialize
+from martwright.operators.numbering import running_total
+from martwright.scratch import materialize, materialize_measured
 
 FILE = "_file"
-_BLOCK = "_block"
-_ID = "_id"
+BLOCK = "_block"
+RECORD_ID = "_id"
 
+# The shifts of up to this many blocks go into the plan. Those of more stay in a table, which is joined.
+MAX_INLINE_BLOCKS = 2_000
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """Add to a file scan the path of each record's file and the start of the block in which it was read."""
-    return scan.selectExpr("*", f"_metadata.file_path AS {FILE}", f"_metadata.file_block_start AS {_BLOCK}")
+# That table holds two numbers per block. It is broadcast up to this many rows, about 250 TB of text.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
-def with_record_ids(records: DataFrame) -> DataFrame:
-    """Add ids that rise within each block. They may change from one read to the next until they are written."""
-    return records.withColumn(_ID, F.monotonically_increasing_id())
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add to a file scan each record's file, the start of its block, and an id that rises within the block."""
+    origins = scan.selectExpr("*", f"_metadata.file_path AS {FILE}", f"_metadata.file_block_start AS {BLOCK}")
+    return origins.withColumn(RECORD_ID, F.monotonically_increasing_id())
 
 
-def number_landed(landed: DataFrame, name: str = LINE) -> DataFrame:
-    """Turn written origins and ids into numbers 1..N.
+def number_records(scan: DataFrame, name: str = LINE) -> DataFrame:
+    """Number the records of a file scan 1..N: by file name, then by position in the file."""
+    task = F.shiftright(RECORD_ID, ROW_ID_BITS).cast("int")
+    landed = materialize(with_origin(scan)).withColumns({"_task": task, "_key": F.xxhash64(FILE, BLOCK)})
+    blocks = landed.groupBy(FILE, BLOCK, "_task", "_key").agg(
+        F.min(RECORD_ID).alias("_first"), F.count("*").alias("_size")
+    )
+    few = blocks.orderBy(FILE, BLOCK).take(MAX_INLINE_BLOCKS + 1)
+    if len(few) <= MAX_INLINE_BLOCKS:
+        shifted = landed.withColumn("_shift", _inline_shift(few))
+    else:
+        shifted = landed.join(_shift_table(blocks), "_key")
+    return shifted.select((F.col(RECORD_ID) + F.col("_shift")).alias(name), *map(quoted, scan.columns))
 
-    One row per block is collected, and two numbers per block are sent back. That is less than the list of blocks
-    from which Spark planned the scan.
-    """
-    task, block_key = F.shiftright(_ID, ROW_ID_BITS).cast("int"), F.xxhash64(FILE, _BLOCK).cast("string")
-    blocks = sorted(landed.groupBy(FILE, _BLOCK, task, block_key).agg(F.min(_ID), F.count("*")).collect())
+
+def _inline_shift(blocks: list[Row]) -> Column:
     shifts, next_number = defaultdict(dict), 1
-    for *_, task_no, key, first_id, size in blocks:
-        shifts[task_no][key] = next_number - first_id
+    for *_, task, key, first_id, size in blocks:
+        shifts[task][key] = next_number - first_id
         next_number += size
     by_task = constant([shifts[each] for each in range(max(shifts, default=0) + 1)], "array<map<string,bigint>>")
-    columns = [quoted(column) for column in landed.columns if column not in (FILE, _BLOCK, _ID)]
-    return landed.select((F.col(_ID) + F.get(by_task, task)[block_key]).alias(name), *columns)
+    return F.get(by_task, "_task")[F.col("_key").cast("string")]
 
 
-def number_records(scan: DataFrame, name: str = LINE) -> DataFrame:
-    """Number the records of a file scan 1..N: by file name, then by position in the file."""
-    return number_landed(materialize(with_record_ids(with_origin(scan))), name)
+def _shift_table(blocks: DataFrame) -> DataFrame:
+    placed, _ = running_total(blocks, [FILE, BLOCK], "_size", "_before")
+    shifts, measured = materialize_measured(
+        placed.selectExpr("_key", "_before + 1 - _first AS _shift"), blocks=F.count("*")
+    )
+    return F.broadcast(shifts) if measured["blocks"] <= MAX_BROADCAST_BLOCKS else shifts

@@ -4,6 +4,7 @@ This is a folder convention for one writer at a time::
 
     <warehouse>/<table>/<write id>/       plain Spark writes, never changed or removed
     <warehouse>/_commits/<number>.json    which of those folders make up each table
+    <warehouse>/_deliveries/<hash>        one marker for each delivery that an earlier commit applied
 
 A load stages its writes and then adds one commit file. Readers follow the newest commit, so they never see a load
 that failed or was stopped, and a frame that was read earlier keeps its rows.
@@ -11,10 +12,12 @@ that failed or was stopped, and a frame that was read earlier keeps its rows.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,22 +25,38 @@ from pyspark.sql import functions as F
 from martwright.filesystem import Folder
 from martwright.frames import Columns, conform, ddl, no_rows
 from martwright.operators.checks import Constraints
+from martwright.operators.versions import apply_corrections
 from martwright.scratch import scratch_path, write_measured
 
-_NO_COMMIT = {"number": 0, "tables": {}, "deliveries": []}
+# ``compact`` keeps an appended table to about this many folders, which also bounds the size of a commit.
+MAX_FOLDERS = 64
+
+_NO_COMMIT = {"number": 0, "tables": {}, "delivery": None}
+
+
+@dataclass(frozen=True)
+class Versioned:
+    """Names the two tables that hold another one: its ``first`` stored versions, and their ``corrections``."""
+
+    first: str
+    corrections: str
+    key: str
+    version: str
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """The declaration of a stored table.
 
-    Each file is ``sorted_by`` the columns that readers filter on, so that Parquet's statistics serve as an index.
+    Each file is ``sorted_by`` the columns that readers filter on, so that Parquet's statistics serve as an index. A
+    ``versioned`` table is written through its two parts, and every read of it gives each key's current version.
     """
 
     name: str
     columns: Columns
     constraints: Constraints = field(default_factory=Constraints)
     sorted_by: Sequence[str] = ()
+    versioned: Versioned | None = None
 
 
 @dataclass(frozen=True)
@@ -56,8 +75,9 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self._commits = Folder(spark, f"{path}/_commits")
-        newest = self._commits.last_name("*.json")
-        self._commit = json.loads(self._commits.read_text(newest)) if newest else _NO_COMMIT
+        self._deliveries = Folder(spark, f"{path}/_deliveries")
+        newest = self._newest_commit()
+        self._commit = json.loads(self._commits.read_text(_commit_name(newest))) if newest else _NO_COMMIT
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -66,24 +86,30 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table that does not exist yet reads as empty."""
-        return self._scan(table, self._entry(table)["folders"])
+        folders = self._entry(table)["folders"]
+        if (parts := table.versioned) and table.name in self._commit["tables"]:
+            first, corrections = (self.read(self._stored(name)) for name in (parts.first, parts.corrections))
+            return apply_corrections(first, corrections, parts.key, parts.version)
+        return self._scan(table, folders)
 
     def row_count(self, table: Table) -> int:
         """The table's size, as counted while it was written."""
+        if table.versioned and table.name in self._commit["tables"]:
+            table = self._stored(table.versioned.first)
         return sum(self._entry(table)["folders"].values())
 
     def last_written(self, table: Table) -> int:
-        """The number of the last commit that wrote to the table, or 0."""
+        """The number of the last commit that wrote to the table, or 0. A rewrite of the same rows does not count."""
         return self._entry(table)["commit"]
 
     def has_applied(self, delivery: str) -> bool:
         """Whether some commit was made for this delivery."""
-        return delivery in self._commit["deliveries"]
+        return delivery == self._commit["delivery"] or self._deliveries.has(_marker_name(delivery))
 
     def create_views(self) -> None:
         """Make every stored table available to ``spark.sql`` under its name."""
-        for name, entry in self._commit["tables"].items():
-            self.read(Table(name, entry["columns"])).createOrReplaceTempView(name)
+        for name in self._commit["tables"]:
+            self.read(self._stored(name)).createOrReplaceTempView(name)
 
     def unused_folders(self) -> list[str]:
         """The writes that were replaced or never published, for a retention job to remove while nothing loads."""
@@ -121,25 +147,43 @@ class Warehouse:
         return self._scan(staged.table, [staged.folder] if staged.row_count else [])
 
     def publish(
-        self, *, append: Sequence[Staged] = (), replace: Sequence[Staged] = (), delivery: str | None = None
+        self,
+        *,
+        append: Sequence[Staged] = (),
+        replace: Sequence[Staged] = (),
+        rewrite: Sequence[Staged] = (),
+        delivery: str | None = None,
     ) -> None:
         """Make staged writes visible in one step, and record the ``delivery`` they came from.
 
-        Raises ``FileExistsError`` if another writer has committed since this warehouse was opened.
+        ``rewrite`` replaces tables with writes that change no result. Raises ``FileExistsError`` if another writer
+        has committed since this warehouse was opened.
         """
         number = self._commit["number"] + 1
-        emptied = {staged.table.name: {**self._entry(staged.table), "folders": {}} for staged in replace}
+        emptied = {staged.table.name: {**self._entry(staged.table), "folders": {}} for staged in [*replace, *rewrite]}
         tables = self._commit["tables"] | emptied
-        for staged in [*replace, *append]:
+        for staged in [*replace, *rewrite, *append]:
+            if staged.table.versioned and staged.row_count:
+                raise ValueError(f"{staged.table.name} is written through its parts")
             entry = tables.get(staged.table.name, self._entry(staged.table))
             added = {staged.folder: staged.row_count} if staged.row_count else {}
-            tables[staged.table.name] = {**entry, "commit": number, "folders": entry["folders"] | added}
-        deliveries = self._commit["deliveries"] + ([delivery] if delivery and not self.has_applied(delivery) else [])
+            written = entry["commit"] if staged in rewrite else number
+            tables[staged.table.name] = {**entry, "commit": written, "folders": entry["folders"] | added}
 
-        commit = {"number": number, "tables": tables, "deliveries": deliveries}
-        self._commits.add_text(f"{number:010d}.json", json.dumps(commit, indent=1))
+        if (superseded := self._commit["delivery"]) and not self._deliveries.has(_marker_name(superseded)):
+            self._deliveries.add_text(_marker_name(superseded), superseded)
+        commit = {"number": number, "tables": tables, "delivery": delivery}
+        self._commits.add_text(_commit_name(number), json.dumps(commit, indent=1))
         self._commit = commit
 
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Merge the smaller half of the folders of each table that has too many. The large ones are not rewritten."""
+        for name, entry in self._commit["tables"].items():
+            if len(entry["folders"]) > max_folders:
+                table, by_size = self._stored(name), sorted(entry["folders"], key=entry["folders"].get, reverse=True)
+                kept = [Staged(table, folder, entry["folders"][folder]) for folder in by_size[: max_folders // 2]]
+                self.publish(rewrite=[*kept, self.stage(table, self._scan(table, by_size[len(kept) :]))])
+
     def append(self, table: Table, rows: DataFrame, delivery: str | None = None) -> int:
         """Add rows to one table and return how many there were."""
         staged = self.stage(table, rows)
@@ -152,14 +196,36 @@ class Warehouse:
         self.publish(replace=[staged], delivery=delivery)
         return staged.row_count
 
+    def _newest_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one."""
+        beyond = 1
+        while self._commits.has(_commit_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._commits.has(_commit_name(number)))
+
     def _entry(self, table: Table) -> dict:
-        entry = self._commit["tables"].get(table.name, {"columns": table.columns, "commit": 0, "folders": {}})
-        if entry["columns"] != table.columns:
+        declared = {"columns": table.columns, "versioned": table.versioned and asdict(table.versioned)}
+        unwritten = {**declared, "sorted_by": list(table.sorted_by), "commit": 0, "folders": {}}
+        entry = self._commit["tables"].get(table.name, unwritten)
+        if any(entry.get(part) != value for part, value in declared.items()):
             raise ValueError(f"{self.path} holds a table {table.name} with other columns; is it another job's?")
         return entry
 
+    def _stored(self, name: str) -> Table:
+        entry = self._commit["tables"][name]
+        versioned = entry["versioned"] and Versioned(**entry["versioned"])
+        return Table(name, entry["columns"], sorted_by=entry["sorted_by"], versioned=versioned)
+
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self.spark, table.columns)
         return self.spark.read.schema(ddl(table.columns)).parquet(*paths)
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _marker_name(delivery: str) -> str:
+    return hashlib.sha256(delivery.encode()).hexdigest()

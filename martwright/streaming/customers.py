@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.frames import Columns
 from martwright.plans.orders.masters import CUSTOMERS
 from martwright.sources.feeds import CUSTOMER_MASTER, label_number
 from martwright.sources.warehouse import Warehouse
@@ -20,8 +19,8 @@ def run(
     warehouse_path: str,
     progress_path: str,
     *,
-    columns: Columns = CUSTOMER_MASTER,
     file_format: FileFormat = "csv",
+    multiline: bool = True,
     poll_interval: str | None = None,
 ) -> StreamingQuery:
     """Merge each ``customers_<export number>.csv`` that arrives in ``input_path`` into the stored dimension.
@@ -33,5 +32,5 @@ def run(
     def merge(delivery: Delivery) -> None:
         CUSTOMERS.load_export(warehouse, delivery.rows, label_number(delivery.label), delivery.token)
 
-    inbox = Inbox(input_path, EXPORT_PREFIX, columns, file_format)
+    inbox = Inbox(input_path, EXPORT_PREFIX, CUSTOMER_MASTER, file_format, multiline)
     return for_each_delivery(inbox, warehouse, progress_path, merge, poll_interval)

@@ -1,52 +1,64 @@
-"""Reading a folder as a stream of deliveries, each of which changes the warehouse exactly once."""
+"""Reading a folder as a stream of deliveries, each of which changes the warehouse exactly once.
+
+Spark's file stream tells which files are new. Each delivery is then read by the same reader as in the batch jobs, so
+headers, line numbers, damage and splitting follow the same rules.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from martwright.frames import LINE, Columns, ddl, text_columns
-from martwright.scratch import scratch_path, scratch_scope, write_measured
-from martwright.sources.csv_files import apply_types, csv_options, delivery_label
-from martwright.sources.feeds import label_order
-from martwright.sources.positions import FILE, number_landed, with_origin, with_record_ids
+from pyspark.sql.streaming import StreamingQuery
+
+from martwright.frames import LINE, Columns, conform
+from martwright.scratch import scratch_scope
+from martwright.sources.csv_files import label_pattern, read_csv_feed
+from martwright.sources.feeds import POSITION, label_order
+from martwright.sources.positions import number_records
 from martwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 FileFormat = Literal["csv", "parquet"]
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder of deliveries named ``<prefix><label>.<format>``, each a file or a folder of files.
 
-    A delivery should appear in one step, for example by a rename. CSV files must have the ``columns`` in
-    their declared order. Records are ordered by ``line_no`` if it is declared, else by file name and position.
+    A delivery should appear in one step, for example by a rename. Its ``columns`` are found by name. Records are
+    ordered by ``line_no`` if the files have it, else by file name and position. Without ``multiline``, no CSV field
+    may hold a line break, and large files are split.
     """
 
     folder: str
     prefix: str
     columns: Columns
     file_format: FileFormat = "csv"
+    multiline: bool = True
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The records of all deliveries, as they arrive. CSV is read as text and typed afterwards."""
+    def arriving_files(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` of every file, as it arrives. No file is opened."""
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        files = f"{self.folder}/{self.prefix}*.{self.file_format}"
-        if self.file_format == "parquet":
-            return reader.schema(ddl(self.columns)).parquet(files)
-        texts = reader.schema(ddl(text_columns(*self.columns))).options(**csv_options()).csv(files)
-        return apply_types(texts, self.columns)
+        reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).option("maxFileAge", "36500d")
+        return reader.load(f"{self.folder}/{self.prefix}*.{self.file_format}").select("path")
+
+    def read(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        """The ``line_no`` and the declared columns of the records in these files."""
+        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in files]
+        if self.file_format == "csv":
+            return read_csv_feed(spark, paths, self.columns, multiline=self.multiline)
+        scan = spark.read.parquet(*paths)
+        return conform(scan if LINE in scan.columns else number_records(scan), POSITION | self.columns)
 
 
 @dataclass(frozen=True)
@@ -58,12 +70,6 @@ class Delivery:
     rows: DataFrame
 
 
-def start(writer: DataStreamWriter, progress_path: str, poll_interval: str | None) -> StreamingQuery:
-    """Start a query that keeps its progress, and that stops when it has drained unless it is to poll."""
-    trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
-
-
 def for_each_delivery(
     inbox: Inbox,
     warehouse: Warehouse,
@@ -74,35 +80,25 @@ def for_each_delivery(
     """Call ``apply`` for each delivery. Those that arrive together are applied one by one, in label order.
 
     Spark records its progress only after a micro-batch, so a crash in between delivers the same files again. Their
-    token is then found in the warehouse, and they are skipped.
+    token is then found in the warehouse, and they are skipped. Unless it is to poll, the query stops once drained.
     """
     spark = warehouse.spark
+    label_in = re.compile(label_pattern(inbox.prefix, f".{inbox.file_format}"))
+
+    def apply_new_deliveries(arrivals: DataFrame, _micro_batch: int) -> None:
+        files = defaultdict(list)
+        for (path,) in sorted(arrivals.select("path").collect()):
+            files[label_in.search(path)[1]].append(path)
+        for label in sorted(files, key=label_order):
+            names = "/".join(path.rpartition("/")[2] for path in files[label])
+            token = f"{inbox.prefix}{label} {hashlib.sha256(names.encode()).hexdigest()[:16]}"
+            if warehouse.has_applied(token):
+                log.info("Skipping delivery %s, which is already in the warehouse", label)
+                continue
+            with scratch_scope(spark):
+                apply(Delivery(label, token, inbox.read(spark, files[label])))
+        warehouse.compact()
 
-    def apply_new_deliveries(records: DataFrame, _micro_batch: int) -> None:
-        with scratch_scope(spark):
-            for delivery in _deliveries(spark, inbox, records):
-                if warehouse.has_applied(delivery.token):
-                    log.info("Skipping delivery %s, which is already in the warehouse", delivery.label)
-                else:
-                    apply(delivery)
-
-    writer = with_origin(inbox.read_stream(spark)).writeStream.foreachBatch(apply_new_deliveries)
-    return start(writer, progress_path, poll_interval)
-
-
-def _deliveries(spark: SparkSession, inbox: Inbox, records: DataFrame) -> list[Delivery]:
-    """Land a micro-batch, so that its files are parsed once, and divide it by label."""
-    label = delivery_label(F.col(FILE), inbox.prefix, f".{inbox.file_format}")
-    records, path = with_record_ids(records).withColumn("_label", label), scratch_path(spark, "arrivals")
-    files = defaultdict(list)
-    for each, file in write_measured(records, path, {"files": F.collect_set(F.array("_label", FILE))})["files"]:
-        files[each].append(file.rpartition("/")[2])
-
-    landed = spark.read.schema(records.schema).parquet(path)
-    deliveries = []
-    for each in sorted(files, key=label_order):
-        rows = landed.where(F.col("_label") == each)
-        rows = rows.select(*inbox.columns) if LINE in inbox.columns else number_landed(rows.drop("_label"))
-        digest = hashlib.sha256("/".join(sorted(files[each])).encode()).hexdigest()
-        deliveries.append(Delivery(each, f"{inbox.prefix}{each} {digest[:16]}", rows))
-    return deliveries
+    trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
+    writer = inbox.arriving_files(spark).writeStream.foreachBatch(apply_new_deliveries)
+    return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.frames import Columns, union_all
+from martwright.frames import union_all
 from martwright.functions.numbers import AMOUNT
 from martwright.plans.orders.job import BATCH_PREFIX
 from martwright.plans.orders.star import OrderStar
@@ -25,15 +25,16 @@ def run(
     warehouse_path: str,
     progress_path: str,
     *,
-    columns: Columns = ORDER_BATCHES,
+    multiline: bool = True,
     daily_totals: bool = False,
     poll_interval: str | None = None,
 ) -> StreamingQuery:
     """Apply each ``orders_batch_<label>.csv`` that arrives in ``input_path`` to a warehouse that holds the masters.
 
-    ``columns`` are those of the files. With ``daily_totals``, net sales per day and channel are kept as well.
+    With ``daily_totals``, net sales per day and channel are kept as well.
     """
-    inbox, star = Inbox(input_path, BATCH_PREFIX, columns), OrderStar(Warehouse(spark, warehouse_path))
+    inbox = Inbox(input_path, BATCH_PREFIX, ORDER_BATCHES, multiline=multiline)
+    star = OrderStar(Warehouse(spark, warehouse_path))
     return ingest_orders(inbox, star, progress_path, daily_totals=daily_totals, poll_interval=poll_interval)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.frames import Columns
-from martwright.operators.lookups import never_broadcast, without_match
+from martwright.operators.lookups import possibly_among, without_match
 from martwright.plans.stores.cleaning import first_sales
+from martwright.scratch import materialize
 from martwright.sources.feeds import POSITION, STORE_LOGS
 from martwright.sources.warehouse import Table, Warehouse
 from martwright.streaming.deliveries import Delivery, FileFormat, Inbox, for_each_delivery
@@ -23,8 +23,8 @@ def run(
     warehouse_path: str,
     progress_path: str,
     *,
-    columns: Columns = STORE_LOGS,
     file_format: FileFormat = "csv",
+    multiline: bool = True,
     poll_interval: str | None = None,
 ) -> StreamingQuery:
     """Append the sales in each arriving ``till_log_<label>.csv`` that no earlier row has brought.
@@ -35,8 +35,9 @@ def run(
     warehouse = Warehouse(spark, warehouse_path)
 
     def append_unseen(delivery: Delivery) -> None:
-        seen = never_broadcast(warehouse.read(UNIQUE_SALES).select("sale_id"))
-        warehouse.append(UNIQUE_SALES, without_match(first_sales(delivery.rows), seen, ["sale_id"]), delivery.token)
+        sales = materialize(first_sales(delivery.rows))
+        seen = possibly_among(warehouse.read(UNIQUE_SALES).select("sale_id"), sales, "sale_id")
+        warehouse.append(UNIQUE_SALES, without_match(sales, seen, ["sale_id"]), delivery.token)
 
-    inbox = Inbox(input_path, LOG_PREFIX, columns, file_format)
+    inbox = Inbox(input_path, LOG_PREFIX, STORE_LOGS, file_format, multiline)
     return for_each_delivery(inbox, warehouse, progress_path, append_unseen, poll_interval)

@@ -2,33 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.frames import Columns
 from martwright.plans.audit.cleaning import date_orders
 from martwright.sources.feeds import AUDIT_TRANSACTIONS
 from martwright.sources.warehouse import Table, Warehouse
-from martwright.streaming.deliveries import FileFormat, Inbox, start
+from martwright.streaming.deliveries import Delivery, FileFormat, Inbox, for_each_delivery
 
 TRANSACTIONS_PREFIX = "transactions_"
 
-# The state is one row per day. With a cluster's number of shuffle partitions, every micro-batch would commit
-# thousands of empty state stores.
-STATE_PARTITIONS = 4
-
-LOAD_DAYS = Table(
-    "load_days",
-    {
-        "load_date": "date",
-        **dict.fromkeys(("row_count", "late_count", "negative_count", "imputed_count"), "bigint"),
-        "max_delay_hours": "double",
-    },
-)
+_COUNTS = ("row_count", "late_count", "negative_count", "imputed_count")
+LOAD_DAYS = Table("load_days", {"load_date": "date", **dict.fromkeys(_COUNTS, "bigint"), "max_delay_hours": "double"})
 
 
 def run(
@@ -37,23 +23,24 @@ def run(
     warehouse_path: str,
     progress_path: str,
     *,
-    columns: Columns = AUDIT_TRANSACTIONS,
     file_format: FileFormat = "csv",
+    multiline: bool = True,
     poll_interval: str | None = None,
 ) -> StreamingQuery:
     """Update the figures of each load day from every ``transactions_<label>.csv`` that arrives, in any order.
 
-    Spark's state holds one row per day. The stored table is replaced with all of them, so a repeated micro-batch
-    counts nothing twice.
+    The stored table has one row per day. A delivery's figures are merged into it in the commit that records the
+    delivery, so a restart counts nothing twice.
     """
     warehouse = Warehouse(spark, warehouse_path)
 
-    def store(days: DataFrame, _micro_batch: int) -> None:
-        warehouse.replace(LOAD_DAYS, days)
+    def merge(delivery: Delivery) -> None:
+        days = warehouse.read(LOAD_DAYS).unionByName(load_day_figures(delivery.rows)).groupBy("load_date")
+        totals = [*(F.sum(name).alias(name) for name in _COUNTS), F.max("max_delay_hours").alias("max_delay_hours")]
+        warehouse.replace(LOAD_DAYS, days.agg(*totals), delivery.token)
 
-    days = load_day_figures(Inbox(input_path, TRANSACTIONS_PREFIX, columns, file_format).read_stream(spark))
-    with _shuffle_partitions(spark, STATE_PARTITIONS):
-        return start(days.writeStream.outputMode("complete").foreachBatch(store), progress_path, poll_interval)
+    inbox = Inbox(input_path, TRANSACTIONS_PREFIX, AUDIT_TRANSACTIONS, file_format, multiline)
+    return for_each_delivery(inbox, warehouse, progress_path, merge, poll_interval)
 
 
 def load_day_figures(transactions: DataFrame) -> DataFrame:
@@ -66,14 +53,3 @@ def load_day_figures(transactions: DataFrame) -> DataFrame:
         F.count_if("order_date_was_imputed").alias("imputed_count"),
         F.max("load_delay_hours").alias("max_delay_hours"),
     )
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the change need not outlast that."""
-    earlier = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", count)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", earlier)

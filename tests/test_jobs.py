@@ -1,6 +1,7 @@
 """The four single-delivery jobs from their files to their tables. People and corrupted values are made up."""
 
 import json
+from dataclasses import astuple
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +10,8 @@ import pytest
 
 from martwright.cli import main
 from martwright.plans.audit import job as audit_job
+from martwright.plans.audit import release
+from martwright.plans.audit.cleaning import CLEAN_COLUMNS
 from martwright.plans.backoffice import job as backoffice_job
 from martwright.plans.backoffice import star as backoffice
 from martwright.plans.stores import job as stores_job
@@ -19,7 +22,7 @@ from martwright.plans.webshop import star as webshop
 from martwright.sources.feeds import AUDIT_TRANSACTIONS, CRM_CUSTOMERS, ERP_ORDERS, STORE_LOGS, WEB_ORDERS
 from martwright.sources.warehouse import Table, Warehouse
 from tests.comparison import rows_of
-from tests.samples import in_memory_database, read_export, write_csv
+from tests.samples import in_memory_database, lines, read_export, write_csv
 
 WEB_ROWS = [
     ("W1", " zoe park ", "ZOE@shop.example", "usb-c hub", "", "Apr 03, 2026", "2", "฿1,000.00", ""),
@@ -125,6 +128,17 @@ def test_the_audit_exports_clean_rows_a_scorecard_and_profiles(spark, tmp_path):
     assert all(read_export(path) for path in result.exports.values())
 
 
+def test_the_release_gate_writes_three_data_sets(spark, tmp_path):
+    usual = {"customer_id": "C1", "quantity": 1, "unit_price": 5, "discount_rate": 0, "transaction_amount": 5}
+    rows = [usual | {"transaction_id": "T1"}, usual | {"transaction_id": "T2", "discount_rate": 1.0001}]
+    result = release.run(spark, write_csv(tmp_path / "raw.csv", AUDIT_TRANSACTIONS, rows), f"{tmp_path}/out")
+    assert result.rows_per_route == {"release": 1, "review": 0, "hold": 1}
+    assert list(result.violations.values()) == [0, 0, 0, 0, 1, 0]
+    released, to_review, held = map(spark.read.parquet, result.paths.values())
+    assert released.columns == to_review.columns == list(CLEAN_COLUMNS) and to_review.count() == 0
+    assert rows_of(held.select("transaction_id", "failed_rules")) == [("T2", "discount_rate_range")]
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, feeds):
     """Writes one back-office delivery and loads it into the same warehouse each time."""
@@ -141,6 +155,25 @@ def deliver(spark, tmp_path, feeds):
     return load
 
 
+def sizes(insertion):
+    return insertion.rows_before, insertion.rows_inserted, insertion.rows_after
+
+
+def test_the_fact_guards_itself_against_sales_that_nobody_validated(spark, deliver):
+    _, warehouse = deliver("monday", [("O1", "C1", "P1", "2026-08-02", "1", "5", "0", "paid")], [("C1", "Ann", "", "")])
+
+    def offer(*sales):
+        rows = [(order_id, customer_id, "P1", "2026-08-03", qty, 5, 0, 5) for order_id, customer_id, qty in sales]
+        return backoffice.insert_sales(warehouse, lines(spark, backoffice.SALE_COLUMNS, rows))
+
+    sound = [(None, "C1", 1), ("O1", "C9", 1), ("O2", "C9", 0), ("O2", "C1", 2), ("O2", "C1", 3)]
+    refused = offer(*sound, ("O3", "C9", 1))
+    assert astuple(refused) == (1, 2, 2, 1, 1) and not refused.published and sizes(refused) == (1, 0, 1)
+    assert Warehouse(spark, warehouse.path).read(backoffice.FACT_SALES).count() == 1
+    assert offer(*sound).published
+    assert rows_of(warehouse.read(backoffice.FACT_SALES).select("order_id", "qty")) == [("O1", 1), ("O2", 2)]
+
+
 def test_the_back_office_load_accounts_for_every_row_and_can_be_repeated(deliver):
     orders = [
         ("O1", " C1", "P1", "2026/8/2", "1", "1236.35", "10", "PAID"),
@@ -166,7 +199,7 @@ def test_the_back_office_load_accounts_for_every_row_and_can_be_repeated(deliver
     assert rows_of(warehouse.read(backoffice.DIM_PRODUCT)) == [("P1", None, "Unknown", 1299)]
 
     again, _ = deliver("monday", orders, customers)
-    assert (first.insertion, again.insertion) == (backoffice.Insertion(0, 1, 1), backoffice.Insertion(1, 0, 1))
+    assert (sizes(first.insertion), sizes(again.insertion)) == ((0, 1, 1), (1, 0, 1))
     assert again.exports["rejects"] != first.exports["rejects"] and read_export(first.exports["rejects"])
 
 
@@ -180,7 +213,7 @@ def test_a_later_back_office_delivery_adds_to_the_warehouse(spark, deliver):
     assert second.source_rows["stores"] == 3
     customers = warehouse.read(backoffice.DIM_CUSTOMER)
     assert rows_of(customers.select("name", "province")) == [("Ann", "Bangkok"), ("Bo", "Rayong")]
-    assert second.insertion == backoffice.Insertion(1, 1, 2)
+    assert sizes(second.insertion) == (1, 1, 2)
     assert [second.reconciliation[scope]["status"] for scope in ("all", "source_keys")] == ["FAIL", "PASS"]
 
 

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from martwright.cli import main, run_sql
+from martwright.cli import main
 from martwright.frames import LINE
 from martwright.operators.checks import CheckFailed
 from martwright.plans.orders import job, tables
@@ -72,6 +74,7 @@ def test_the_newest_version_of_each_order_is_stored(star):
     ]
     _, run = load(star, {1: first, 2: second})
     assert (run.rows_valid, run.rows_duplicated, run.rows_loaded, run.fact_rows_after) == (5, 2, 1, 4)
+    assert rows_of(star.warehouse.read(tables.RUN_LOG).select("run_id", "rows_stale")) == [(1, 0), (2, 2)]
     expected = [("equal", 20, 1), ("hidden", 20, 1), ("newer", Decimal("1112.72"), 2), ("older", 20, 1)]
     assert rows_of(star.sales().select("order_id", "net_amount", "source_batch")) == expected
     assert star.facts().agg({"updated_at": "max"}).first()[0] == datetime.fromisoformat(LATER)
@@ -85,13 +88,43 @@ def test_a_small_batch_writes_only_its_own_rows_and_folding_changes_no_result(st
     load(star, {2: [order("O7", quantity="3", updated_at=LATER), order("O8")]})
     load(star, {3: [order("O7", quantity="4", updated_at="2026-02-01 00:00:00")]})
     star.fold_corrections()
-    assert files < set(star.versions().inputFiles()) and star.warehouse.row_count(tables.FACT_CORRECTIONS) == 2
+    assert files < set(star.versions().inputFiles()) and star.warehouse.row_count(tables.CORRECTIONS) == 2
 
     facts = rows_of(star.facts())
-    totals = run_sql(star.spark, star.warehouse.path, "SELECT count(*), sum(quantity) FROM fact_sales")
-    assert rows_of(totals) == [(100, 202)]
     star.fold_corrections(at_share=0)
-    assert rows_of(star.warehouse.read(tables.FACT_SALES)) == rows_of(star.facts()) == facts
+    assert rows_of(star.warehouse.read(tables.BASE_VERSIONS)) == rows_of(star.facts()) == facts
+
+
+@pytest.mark.parametrize(("corrected", "pending"), [(3, 3), (30, 0)])
+def test_every_read_of_the_fact_is_current_whether_or_not_corrections_were_folded(spark, star, corrected, pending):
+    corrections = [order(f"O{number}", quantity="3", updated_at=LATER) for number in range(corrected)]
+    load(star, {1: [order(f"O{number}") for number in range(100)], 2: corrections})
+    star.fold_corrections()
+    warehouse = reopened(star).warehouse
+    warehouse.create_views()
+    assert warehouse.row_count(tables.CORRECTIONS) == pending and warehouse.row_count(tables.FACT_SALES) == 100
+    assert rows_of(spark.table("fact_sales")) == rows_of(warehouse.read(tables.FACT_SALES)) == rows_of(star.facts())
+    assert rows_of(spark.sql("SELECT count(*), sum(quantity) FROM fact_sales")) == [(100, 200 + corrected)]
+
+
+def test_a_batch_that_breaks_a_rule_of_the_fact_is_not_published(star, monkeypatch):
+    monkeypatch.setitem(RULES, "INVALID_DISCOUNT_PCT", "true")
+    (run,) = load(star, {1: [order("A"), order("B", discount_pct="150"), order(None)]}, error_mode="continue")
+    assert run.status == "failed" and "'net_amount_not_negative': 1" in run.error_message
+    assert rows_of(warehouse_summary(reopened(star))) == [(0, 0, 0, 0, 0)]
+
+
+def test_the_working_tables_of_a_batch_end_with_its_commit(star, monkeypatch):
+    files, commit = [], star.commit
+
+    def note_files_and_commit(batch, **options):
+        assert not any(file.exists() for file in files)
+        files.extend(Path(urlparse(file).path) for file in batch.valid.inputFiles())
+        return commit(batch, **options)
+
+    monkeypatch.setattr(star, "commit", note_files_and_commit)
+    load(star, {1: [order("A")], 2: [order("B")]})
+    assert len(files) == 2 and not any(file.exists() for file in files)
 
 
 def test_the_job_logs_a_replay_but_changes_no_fact(spark, tmp_path):
@@ -163,15 +196,18 @@ def test_quarantined_orders_load_once_their_customer_arrives(spark, star):
 
     lost = (2, "lost", "CUSTOMER_NOT_FOUND", "CUSTOMER_NOT_FOUND", "rejected")
     assert rows_of(reprocess_quarantine(star)) == [(1, "late", "CUSTOMER_NOT_FOUND", None, "new"), lost]
-    assert rows_of(reprocess_quarantine(star)) == [(1, "late", "CUSTOMER_NOT_FOUND", None, "stale"), lost]
-    assert rows_of(star.sales().select("order_id", "customer_id")) == [("late", "C0003")]
+    assert rows_of(reprocess_quarantine(star)) == [lost]
+    assert rows_of(star.sales().select("order_id", "customer_id", "source_batch")) == [("late", "C0003", 1)]
     assert rows_of(star.warehouse.read(tables.QUARANTINE).select("quarantine_id")) == [(each,) for each in range(1, 9)]
 
 
 def test_the_check_command_finds_a_corrupted_fact(star):
     load(star, {1: [order()]})
     assert main(["check-orders", star.warehouse.path]) == 0
-    star.warehouse.append(tables.FACT_SALES, star.facts().replace(20260105, 20260106))
+    corrupted = star.facts().replace(20260105, 20260106)
+    with pytest.raises(ValueError, match="through its parts"):
+        star.warehouse.append(tables.FACT_SALES, corrupted)
+    star.warehouse.append(tables.BASE_VERSIONS, corrupted)
     with pytest.raises(CheckFailed, match="fact_sales.order_id_unique") as failure:
         main(["check-orders", star.warehouse.path])
     assert "fact_sales.date_key_foreign_key: 1" in str(failure.value)

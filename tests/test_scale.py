@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.frames import LINE
-from martwright.operators import profile
+from martwright.operators import profile, skew
+from martwright.operators.checks import Constraints, check_constraints
 from martwright.operators.dedup import keep_first, keep_latest
-from martwright.operators.lookups import lookup, without_match
+from martwright.operators.lookups import lookup, possibly_among, with_match, without_match
 from martwright.plans.backoffice import queries as backoffice
 from martwright.plans.orders import queries as orders
 from martwright.plans.stores import queries as stores
@@ -17,8 +18,8 @@ from martwright.plans.webshop import queries as webshop
 from martwright.sources.csv_files import read_raw_csv
 from martwright.sources.feeds import read_table
 from martwright.sqlfiles import load_sql
-from tests.comparison import assert_matches_sql
-from tests.samples import write_csv
+from tests.comparison import assert_matches_sql, rows_of
+from tests.samples import lines, write_csv
 
 
 @pytest.fixture
@@ -69,7 +70,8 @@ def test_a_hot_key_is_reduced_before_the_shuffle(skewed, plan_of):
 
 
 @pytest.mark.parametrize("join", [lookup, without_match])
-def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(skewed, plan_of, configure, join):
+def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(skewed, plan_of, configure, monkeypatch, join):
+    monkeypatch.setattr(skew, "salts_by_key", lambda rows, keys: {})
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,12 +85,48 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(skewed, pl
     assert "skew=true" in plan_of(join(skewed, members, ["key"]))
 
 
+@pytest.mark.parametrize(
+    ("join", "hot_key", "total"), [(lookup, "0", 90_000), (with_match, "0", 60_000), (without_match, None, 60_000)]
+)
+def test_salting_bounds_the_largest_task_beyond_2000_partitions(spark, skewed, configure, join, hot_key, total):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+            "spark.sql.shuffle.partitions": "2001",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    members = spark.range(0, 2500, 1, 1).selectExpr("string(id) AS key")
+    joined = join(skewed.replace("hot", hot_key), members, ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == skewed.columns and max(sizes) < 6000 and sum(sizes) == total
+
+
+def test_the_history_that_a_small_delivery_shuffles_does_not_grow_with_the_fact(spark, plan_of, like_a_cluster):
+    delivery = lines(spark, {"order_id": "string"}, [("O0",), ("O99999999",), (None,)])
+    for stored_rows in (20_000, 200_000):
+        stored = spark.range(stored_rows).selectExpr("concat('O', nullif(id, 7)) AS order_id")
+        near = possibly_among(stored, delivery, "order_id")
+        assert rows_of(near) == [(None,), ("O0",)]
+    plan = plan_of(without_match(delivery, near, ["order_id"]))
+    assert re.search(r"Exchange hashpartitioning.*\n(?:.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_all_constraints_of_a_fact_take_one_scan(spark, feeds, plan_of):
+    rules = Constraints(["qty"], ["order_id"], {"dated": "order_date != ''"}, {"customer_id": "customers"})
+    parents = {"customers": spark.range(5).selectExpr("string(id) AS customer_id")}
+    plan = plan_of(check_constraints(read_table(spark, feeds["supplied"], "erp_orders"), rules, parents))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
         webshop.web_orders_clean,
         stores.build_date_dimension,
-        backoffice.row_funnel,
+        backoffice.sales_by_province_category,
         orders.revenue_restatement,
         orders.customer_order_summary,
     ],
@@ -97,6 +135,10 @@ def test_queries_limit_repeated_ids_inside_their_map_tasks(spark, feeds, plan_of
     assert re.search(r"WindowGroupLimit \[(order|sale)_id.*Partial", plan_of(query(spark, feeds["supplied"])))
 
 
+def test_counted_first_copies_are_reduced_inside_their_map_tasks(spark, feeds, plan_of):
+    assert re.search(r"key=\[order_id.*partial_min_by", plan_of(backoffice.row_funnel(spark, feeds["supplied"])))
+
+
 def test_cleaning_web_orders_takes_one_scan_and_one_shuffle(spark, feeds, plan_of):
     plan = plan_of(webshop.web_orders_clean(spark, feeds["supplied"]))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)

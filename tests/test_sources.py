@@ -19,7 +19,7 @@ from martwright.functions.text import MISSING_MARKERS
 from martwright.operators.checks import Constraints
 from martwright.operators.refresh import guarded_refresh, guarded_replace
 from martwright.scratch import materialize, scratch_path, scratch_scope
-from martwright.sources import csv_files
+from martwright.sources import csv_files, positions
 from martwright.sources.database import read_database_table
 from martwright.sources.exports import export_csv, export_json
 from martwright.sources.feeds import CATALOG_PRODUCTS, label_order, read_table
@@ -43,7 +43,10 @@ def test_csv_records_are_numbered_across_files(spark, tmp_path):
     assert rows_of(rows) == first_file + [(number + 4, f"b{number}", "1") for number in range(500)]
 
 
-def test_file_order_survives_splitting_a_large_file(spark, tmp_path, configure):
+@pytest.mark.parametrize("bounds", [(), ("MAX_INLINE_BLOCKS",), ("MAX_INLINE_BLOCKS", "MAX_BROADCAST_BLOCKS")])
+def test_file_order_survives_splitting_into_any_number_of_blocks(spark, tmp_path, configure, monkeypatch, bounds):
+    for exceeded in bounds:
+        monkeypatch.setattr(positions, exceeded, 3)
     configure({"spark.sql.files.maxPartitionBytes": "2048"})
     path = write_csv(tmp_path / "large.csv", ["n"], zip(range(1, 5001)), "utf-8-sig")
     rows = csv_files.read_csv_feed(spark, path, {"n": "int"}, multiline=False)
@@ -188,6 +191,19 @@ def test_one_write_can_feed_two_tables(spark):
     assert warehouse.unused_folders() == []
 
 
+def test_commits_stay_small_however_many_deliveries_there_were(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for size in range(9):
+        warehouse.append(SIZES, lines(spark, SIZES.columns, [(size,)]), delivery=f"box/{size}")
+        warehouse.compact(max_folders=4)
+    newest = json.loads(max(tmp_path.glob("_commits/*.json")).read_text())
+    assert "box/7" not in str(newest) and len(newest["tables"]["sizes"]["folders"]) <= 4
+
+    reopened = Warehouse(spark, str(tmp_path))
+    assert [reopened.has_applied(f"box/{size}") for size in range(10)] == [True] * 9 + [False]
+    assert rows_of(reopened.read(SIZES)) == [(size,) for size in range(9)] and reopened.row_count(SIZES) == 9
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     first.append(SIZES, lines(spark, SIZES.columns, [(1,)]))
@@ -207,9 +223,12 @@ def test_a_refused_refresh_changes_no_table(spark):
     assert rows_of(warehouse.read(SIZES)) == [(4,)]
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    (file,) = materialize(literal_rows(spark, text_columns("a"), [("x",)])).inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in file
+def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (file,) = materialize(literal_rows(session, text_columns("a"), [("x",)])).inputFiles()
+    assert str(tmp_path) in file
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):

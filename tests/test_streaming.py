@@ -78,6 +78,31 @@ def test_a_delivery_is_applied_once_after_a_crash_or_lost_progress(spark, tmp_pa
     assert rows_of(read(QUARANTINE).select("quarantine_id", "source_batch", "line_no")) == [(1, "1", 2), (2, "2", 1)]
 
 
+def test_streams_read_files_by_the_rules_of_the_batch_reader(spark, tmp_path, paths, with_masters):
+    inbox, names = tmp_path / "inbox", list(reversed(ORDER_BATCHES))
+    padded = [f" {name.title()} " for name in names]
+    write_csv(inbox / "orders_batch_1.csv", padded, [[order("A")[name] for name in names]], "utf-8-sig")
+    numbered = [order("B", line_no=9, quantity="9"), order("B", line_no=4)]
+    write_csv(inbox / "orders_batch_a [b].csv", [*names, "line_no"], numbered)
+    write_csv(inbox / "orders_batch_damaged.csv", ORDER_BATCHES, [[*order("C").values(), "surplus"]])
+    with pytest.raises(StreamingQueryException, match="more fields than the header"):
+        orders.run(spark, *paths).awaitTermination()
+
+    write_csv(inbox / "orders_batch_damaged.csv", ORDER_BATCHES, [order("C")])
+    orders.run(spark, *paths).awaitTermination()
+    stored = OrderStar(Warehouse(spark, paths[1])).facts().select("order_id", "quantity", "source_batch")
+    assert rows_of(stored) == [("A", 2, "1"), ("B", 9, "a [b]"), ("C", 2, "damaged")]
+
+
+def test_one_large_single_line_delivery_is_read_by_many_tasks(spark, tmp_path, paths, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    write_csv(tmp_path / "inbox" / "till_log_1.csv", STORE_LOGS, [{"sale_id": number} for number in range(1, 3001)])
+    tasks, first_sales = [], tills.first_sales
+    monkeypatch.setattr(tills, "first_sales", lambda rows: tasks.extend(rows.inputFiles()) or first_sales(rows))
+    assert main(["stream-tills", *paths, "--single-line"]) == 0 and len(tasks) > 5
+    assert Warehouse(spark, paths[1]).read(tills.UNIQUE_SALES).where("sale_id = string(line_no)").count() == 3000
+
+
 def test_a_running_stream_counts_only_real_customer_changes(spark, tmp_path, paths):
     def export(number, *rows):
         members = [{"customer_id": member, "province": province} for member, province in rows]
