@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame
 
 from martwright.sources.feeds import TABLES
 
+TYPE_KINDS = {"varchar": "string", "timestamp_ntz": "timestamp", "bigint": "int", "hugeint": "int", "integer": "int"}
+
 
 def scale_folder(scale: str) -> str:
     """The folder of the test tables at one scale."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the feeds in a folder."""
+def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, each with its type, and the rows of a statement over the feeds in a folder."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        return [(name, str(kind)) for name, kind, *_ in result.description], result.fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -42,12 +44,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """Compare a frame's column names and rows with those of a statement."""
-    names, expected = run_sql(sql, folder)
-    assert frame.columns == names
+    """Compare a frame's column names, kinds of type and rows with those of a statement."""
+    columns, expected = run_sql(sql, folder)
+    assert _kinds(frame.dtypes) == _kinds(columns), f"got {frame.dtypes}, expected {columns}"
     assert_same_rows(frame.collect(), expected)
 
 
+def _kinds(columns: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The two engines widen sums differently, so the widths of numbers are left to the worked examples."""
+    names = ((name, kind.lower().partition("(")[0]) for name, kind in columns)
+    return [(name, TYPE_KINDS.get(kind, kind)) for name, kind in names]
+
+
 def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
