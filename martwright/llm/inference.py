@@ -14,7 +14,7 @@ from martwright.frames import Columns, ddl
 from martwright.llm.corpus import spread, unused_name
 
 # A model is given texts until they reach this size. A longer text is still given whole.
-SLICE_BYTES = 2**23
+SLICE_BYTES = 2**22
 
 Model = Callable[[list[str]], Mapping[str, Sequence]]
 
