@@ -1,8 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-One pass measures every text. Each signal's quartiles then come from Greenwald-Khanna sketches, which every task
-builds for its own rows and Spark merges, so a group of any size costs one sketch per task. A document fails when a
-signal lies far outside the quartiles of its own kind. Unlike cutting a fixed tail, that leaves a clean group whole.
+One pass measures every text. Each signal's quartiles then come from KLL sketches (Karnin, Lang and Liberty, 2016),
+which every task builds for its own rows. They are merged in a tree: over tasks, then per source, language and corpus,
+so no task receives a large group. A document fails when a signal lies far outside the quartiles of its own kind.
+Unlike cutting a fixed tail, that leaves a clean group whole.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOL = "[#*$%&|<>]"
 
-# A sketch's rank error is at most one part in this many.
-SKETCH_ACCURACY = 10_000
+# A sketch is exact up to this many values. Beyond, its ranks are off by up to about 0.15%, differently in each run.
+SKETCH_SIZE = 2000
+
+# The sketches of this many tasks are merged first.
+MERGE_FAN_IN = 256
 
 
 @dataclass(frozen=True)
@@ -68,29 +72,36 @@ def measure_texts(docs: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     return split.select("kept.*", *(count.cast("bigint").alias(name) for name, count in measures.items()))
 
 
+def sketch_signals(measured: DataFrame, groups: Sequence[str], signals: Mapping[str, Signal]) -> DataFrame:
+    """One row per group: its number of ``documents`` and a sketch of each signal.
+
+    The rows can be stored. Stacked with those of other crawls, they give the thresholds of all the crawls together.
+    """
+    sketches = [F.kll_sketch_agg_double(F.expr(each.ratio), SKETCH_SIZE).alias(name) for name, each in signals.items()]
+    shares = measured.withColumn("share", F.floor(F.spark_partition_id() / MERGE_FAN_IN)).groupBy(*groups, "share")
+    return shares.agg(F.count("*").alias("documents"), *sketches).groupBy(*groups).agg(*_merged(signals))
+
+
 def fit_thresholds(
-    measured: DataFrame, groups: Sequence[str], signals: Mapping[str, Signal], spreads: float, min_documents: int
+    sketches: DataFrame, groups: Sequence[str], signals: Mapping[str, Signal], spreads: float, min_documents: int
 ) -> DataFrame:
     """The ``fences`` of every signal, ``spreads`` interquartile ranges beyond its quartiles.
 
     There is one row for each group, for each leading part of the ``groups`` columns and for the whole corpus, with
     the number of columns that count as its ``depth``. Groups of under ``min_documents`` have none.
     """
-    sketches = [
-        F.percentile_approx(F.expr(signal.ratio), [0.25, 0.75], SKETCH_ACCURACY).alias(name)
-        for name, signal in signals.items()
-    ]
-    depth = len(groups) - F.bit_count(F.grouping_id())
-    quartiles = measured.rollup(*groups).agg(depth.alias("depth"), F.count("*").alias("documents"), *sketches)
 
     def fence(name: str, signal: Signal) -> Column:
-        first, third = F.col(name)[0], F.col(name)[1]
+        first, third = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
         reach = spreads * F.greatest(third - first, F.lit(signal.min_spread))
         low = first - reach if signal.two_sided else F.lit(float("-inf"))
-        return F.struct(low.alias("low"), (third + reach).alias("high")).alias(name)
+        bounds = F.struct(low.alias("low"), (third + reach).alias("high"))
+        return F.when(F.kll_sketch_get_n_double(name) > 0, bounds).alias(name)
 
+    depth = len(groups) - F.bit_count(F.grouping_id())
+    levels = sketches.rollup(*groups).agg(depth.alias("depth"), *_merged(signals))
     fences = F.struct(*(fence(name, signal) for name, signal in signals.items())).alias("fences")
-    return quartiles.where(F.col("documents") >= min_documents).select(*groups, "depth", "documents", fences)
+    return levels.where(F.col("documents") >= min_documents).select(*groups, "depth", "documents", fences)
 
 
 def judge_quality(
@@ -110,7 +121,8 @@ def judge_quality(
     """
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     measured = materialize(measure_texts(docs, [key, *groups])).withColumn("base_failed", base_failed)
-    thresholds = materialize(fit_thresholds(measured.where("NOT base_failed"), groups, signals, spreads, min_documents))
+    sketches = sketch_signals(measured.where("NOT base_failed"), groups, signals)
+    thresholds = materialize(fit_thresholds(sketches, groups, signals, spreads, min_documents))
 
     joined, depths = measured, range(len(groups), 0, -1)
     for depth in depths:
@@ -132,6 +144,11 @@ def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     return without_rows(docs, judge_quality(docs, key=row_key(docs).alias(ROW_KEY), **settings).where("NOT kept"))
 
 
+def _merged(signals: Mapping[str, Signal]) -> list[Column]:
+    sketches = (F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in signals)
+    return [F.sum("documents").alias("documents"), *sketches]
+
+
 def _repeated_words(sequence: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Sorting brings equal windows next to each other."""
 
