@@ -62,7 +62,7 @@ def _toxic_cues(docs: DataFrame, toxic_words: int, clean_words: int, max_cues: i
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
     tested = held.groupBy("cue").agg(
-        toxic.alias("uses"),
+        (toxic + clean).alias("uses"),
         (toxic / toxic_words >= MIN_RATE_RATIO * clean / clean_words).alias("is_specific"),
         (surprise(toxic, toxic_words) + surprise(clean, clean_words)).alias("strength"),
     )
