@@ -24,6 +24,9 @@ SPANS = "array<struct<start:int,end:int,probability:double>>"
 
 _WEIGHT_BITS = 21
 
+# No token has a probability of exactly 0. Those below this are left out, or any long enough text would look toxic.
+_BACKGROUND = 0.05
+
 # Characters from here on, rare ideographs for the most part, are all read as the last one below.
 _CODE_POINTS = 0x20001
 
@@ -89,7 +92,7 @@ class SpanTagger:
         lengths = list(map(len, bounds))
         marginals = np.split(self.crf.marginals(np.concatenate(evidence), lengths), np.cumsum(lengths)[:-1])
 
-        expected = np.array([each.sum() for each in marginals])
+        expected = np.array([each.sum(where=each > _BACKGROUND) for each in marginals])
         highest = np.array([each.max(initial=0) for each in marginals])
         percent = 100 * expected / np.maximum(lengths, 1)
         summaries = np.column_stack([np.ones(len(texts)), np.log1p(expected), np.log1p(percent), highest])

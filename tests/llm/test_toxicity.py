@@ -40,6 +40,10 @@ def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     assert model(texts)["score"] == pytest.approx([model([text])["score"][0] for text in texts])
 
 
+def test_length_alone_does_not_make_a_text_toxic(model):
+    assert model([f"{prose(600, 1000)} " * 300])["score"][0] < 0.1
+
+
 def test_odd_rows_and_no_rows(spark, model):
     ends_badly = f"{prose(1, 50_000)} {' '.join(insulting(seed, 5) for seed in range(40))}"
     rows = [(1, None), (2, ""), (3, "?!"), (None, prose(700, 80)), (4, ends_badly), *[(5, insulting(9))] * 2]
