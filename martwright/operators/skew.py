@@ -20,6 +20,7 @@ SALT = "_salt"
 # Frequent keys are looked for in a sample of about this much input. It shapes the plan, never the result.
 SAMPLE_BYTES = 2**30
 
+_UNKNOWN_SIZE = 2**63 - 1
 _KEY_HASH = "_key_hash"
 _SALTS = "_salts"
 
@@ -29,7 +30,7 @@ def may_be_skewed(rows: DataFrame, others: DataFrame) -> bool:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     task_size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     task_bytes = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(task_size)
-    if input_bytes(rows) <= task_bytes:
+    if rows.isStreaming or input_bytes(rows) <= task_bytes:
         return False
     return others._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > settings.autoBroadcastJoinThreshold()
 
@@ -37,7 +38,9 @@ def may_be_skewed(rows: DataFrame, others: DataFrame) -> bool:
 def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """How many salts each frequent key needs, by its hash. At most one key per shuffle partition is collected."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(_key_hash(keys).alias(_KEY_HASH)).sample(min(1.0, SAMPLE_BYTES / input_bytes(rows)), seed=0)
+    size = input_bytes(rows)
+    share = SAMPLE_BYTES / size if SAMPLE_BYTES < size < _UNKNOWN_SIZE else 1.0
+    sample = rows.select(_key_hash(keys).alias(_KEY_HASH)).sample(share, seed=0)
     largest = dict(sample.rollup(_KEY_HASH).count().orderBy(F.desc("count")).limit(partitions + 1).collect())
     per_partition = largest.pop(None, 0) / partitions
     return {key: math.ceil(count / per_partition) for key, count in largest.items() if count > max(per_partition, 100)}
