@@ -6,10 +6,11 @@
 2. A fingerprint is cut into blocks. Two fingerprints within the radius are within ``radius // blocks`` bits in some
    block, and the index lists every such variant, so an equi-join on blocks finds them all.
 3. Each match aligns the item with a passage of its own length, which is verified by the exact weighted Jaccard
-   similarity of their shingles. A shingle weighs less the more items share it, as the wording of a template does.
+   similarity of their sets of shingles. A shingle weighs 1, but one of the item's that ``n`` items have weighs
+   ``1 / (1 + ln n)``, so that the wording of a template counts for less.
 
-Words are handled as their 64-bit hashes. The corpus is never shuffled: the index is broadcast in parts of a counted
-size, with one scan for each part.
+Words are handled as their 64-bit hashes. The index is broadcast in parts of a counted size, with one scan of the corpus
+for each part. All three steps happen within that scan, so only verified leaks are shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from martwright.frames import constant, union_all
 from martwright.llm.corpus import ID, MAX_BROADCAST_ROWS, ROW_KEY, TEXT, row_key, spread, without_rows
 from martwright.llm.window_hashes import FINGERPRINT_BITS, segments, window_fingerprints, word_hashes
-from martwright.llm.words import offsets
+from martwright.llm.words import let, offsets
 from martwright.operators.lookups import lookup
 from martwright.operators.numbering import number_rows
 from martwright.scratch import materialize, materialize_measured
@@ -74,6 +75,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     to be evidence and is never found. Rows with the same id, null included, are reported together.
     """
     items, shapes, longest = _prepare_items(benchmark, search)
+    weighted = materialize(_weighted_shingles(items, search.shingle_words))
     bounds = [max((shape[name] for shape in shapes), default=1) for name in ("level", "tiles")]
     hashed = spread(docs.select(ID, TEXT)).select(ID, word_hashes(TEXT).alias("words"))
     windows = window_fingerprints(segments(hashed, longest), constant(shapes, _SHAPES), *bounds)
@@ -81,20 +83,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     aligned = F.col("start") - F.col("item_offset")
     begin = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", begin + 1, F.col("item_length") + aligned - begin).alias("passage")
-    found = [ID, "item", (F.col("first") + begin).alias("first_word"), passage]
-    candidates = [
-        materialize(match_fingerprints(windows, part, search).select(*found).distinct())
-        for part in _index_parts(_item_windows(items, *bounds), search)
-    ]
-    verified = _similarities(union_all(candidates), items, search.shingle_words)
-    return (
-        verified.where(F.col("similarity") >= search.min_similarity)
-        .groupBy(ID, "item_id")
-        .agg(
-            F.max("similarity").alias("similarity"),
-            F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word"),
-        )
-    )
+    leaks = []
+    for part in _index_parts(_item_windows(items, *bounds), search):
+        candidates = match_fingerprints(windows, part, search)
+        passages = candidates.select(ID, "item", (F.col("first") + begin).alias("first_word"), passage)
+        paired = passages.join(F.broadcast(weighted.join(part, "item", "left_semi")), "item")
+        # As a plain filter, the similarity would be computed a second time inside the join.
+        verified = F.filter(F.array(_similarity(search.shingle_words)), lambda each: each >= search.min_similarity)
+        leaks.append(materialize(paired.select(ID, "item_id", "first_word", F.explode(verified).alias("similarity"))))
+
+    first_best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word")).alias("first_word")
+    return union_all(leaks).groupBy(ID, "item_id").agg(F.max("similarity").alias("similarity"), first_best)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -163,31 +162,30 @@ def _index_parts(item_windows: DataFrame, search: LeakSearch) -> list[DataFrame]
     return [numbered.where(F.col("number").between(start, start + per_part - 1)).drop("number") for start in starts]
 
 
-def _similarities(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The weighted Jaccard similarity of each passage with its item. Equal words need no shingles to score 1."""
-    candidate = [ID, "item", "item_id", "first_word"]
-    paired = lookup(candidates, items.select("item", "item_id", "item_words"), ["item"])
-    verbatim = paired.where("passage = item_words").select(*candidate, F.lit(1.0).alias("similarity"))
+def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's ``shingles``, their total ``weight``, and the ``discounts`` of those that weigh less than 1."""
+    held = items.select("item", "item_id", F.explode(_shingles("item_words", shingle_words)).alias("shingle"))
+    shared = held.groupBy("shingle").count().where("count > 1")
+    discounted = lookup(held, shared.selectExpr("shingle", "1 - 1 / (1 + ln(count)) AS discount"), ["shingle"])
+    return discounted.groupBy("item", "item_id").agg(
+        F.collect_list("shingle").alias("shingles"),
+        F.expr("count(*) - coalesce(sum(discount), 0) AS weight"),
+        F.expr("collect_list(struct(shingle, discount)) FILTER (WHERE discount > 0) AS discounts"),
+    )
 
-    def side(words: str) -> DataFrame:
-        each = F.explode(_shingles(words, shingle_words)).alias("shingle")
-        return paired.where("passage != item_words").select(*candidate, each, F.lit(words).alias("side"))
 
-    sides = ("passage", "item_words")
-    counts = [F.count_if(F.col("side") == words).alias(words) for words in sides]
-    compared = union_all(map(side, sides)).groupBy(*candidate, "shingle").agg(*counts)
-    weight = F.coalesce("weight", F.lit(1.0))
-    similarity = F.round(F.sum(weight * F.least(*sides)) / F.sum(weight * F.greatest(*sides)), 9)
-    weighted = lookup(compared, _shared_shingle_weights(items, shingle_words), ["shingle"])
-    return verbatim.unionByName(weighted.groupBy(*candidate).agg(similarity.alias("similarity")))
+def _similarity(shingle_words: int) -> Column:
+    """The weight of the shingles that a ``passage`` shares with its item, over that of the shingles of either."""
 
+    def jaccard(own: Column) -> Column:
+        foreign = F.size(F.array_except(own, "shingles"))
+        applicable = F.filter("discounts", lambda each: F.array_contains(own, each["shingle"]))["discount"]
+        shared = F.aggregate(applicable, (F.size(own) - foreign).cast("double"), lambda rest, less: rest - less)
+        return F.round(shared / (F.col("weight") + foreign), 9)
 
-def _shared_shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
-    """A shingle that ``n`` differently worded items share weighs ``1 / (1 + ln n)``. All others weigh 1."""
-    own = F.array_distinct(_shingles("item_words", shingle_words))
-    shared = items.select("item_words").distinct().select(F.explode(own).alias("shingle")).groupBy("shingle").count()
-    return shared.where("count > 1").selectExpr("shingle", "1 / (1 + ln(count)) AS weight")
+    return let(_shingles("passage", shingle_words), jaccard)
 
 
 def _shingles(words: str, length: int) -> Column:
-    return F.transform(offsets(F.size(words) - length), lambda start: F.slice(words, start + 1, length))
+    starts = offsets(F.size(words) - length)
+    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, length))))
