@@ -45,22 +45,19 @@ def window_fingerprints(segmented: DataFrame, shapes: Column, levels: int, max_t
     ``shapes`` is an array of (``level``, ``tiles``): a window of that many tiles of ``2 ** level`` words starts at
     every tile. No shape may exceed ``levels`` or ``max_tiles``.
     """
-    own = f"slice(words, lead + 1, {SEGMENT_WORDS + max_tiles * 2**levels})"
-    rows = segmented.withColumn("tiles0", F.expr(own))
+    own = F.slice("words", F.col("lead") + 1, SEGMENT_WORDS + max_tiles * 2**levels)
+    rows = segmented.withColumn("tiles0_0", own)
     for level in range(levels):
-        halves = (f"filter(tiles{level}, (tile, at) -> at & 1 = {half})" for half in (0, 1))
-        left, right = ([f"get({side}, {plane})" if level else side for plane in range(level + 1)] for side in "ab")
-        pairs = f"zip_with({', '.join(halves)}, (a, b) -> array({', '.join(_add(left, right))}))"
-        rows = rows.withColumn(f"tiles{level + 1}", F.expr(pairs))
-
-    # Single words are wrapped as tiles only if some shape needs them.
-    singles = F.when(F.array_contains(shapes["level"], 0), F.transform("tiles0", lambda word: F.array(word)))
-    pyramid = F.array(singles, *(f"tiles{level + 1}" for level in range(levels)))
-    rows = rows.select(*segmented.columns, F.size("tiles0").alias("size"), pyramid.alias("pyramid"))
+        rows = _with_pair_sums(rows, level)
+    pyramid = ", ".join(f"array({', '.join(_tile_planes(level))})" for level in range(levels + 1))
+    rows = rows.selectExpr(*segmented.columns, "size(tiles0_0) AS size", f"array({pyramid}) AS pyramid")
+
     # If a fingerprint could be null, a join on it would compute it a second time, as one huge filter.
-    rows = rows.select("*", F.inline(shapes)).withColumn("width", F.expr("coalesce(shiftleft(tiles, level), 0)"))
+    width = "coalesce(shiftleft(tiles, level), 0) AS width"
+    tier = [f"get(get(pyramid, level), {plane}) AS tier{plane}" for plane in range(levels + 1)]
     last_tile = F.expr(f"shiftright(least(size - width, {SEGMENT_WORDS - 1}), level)")
-    rows = rows.withColumn("tier", F.get("pyramid", "level")).withColumn("at", F.explode(offsets(last_tile)))
+    rows = rows.select("*", F.inline(shapes)).selectExpr("*", width, *tier)
+    rows = rows.withColumn("at", F.explode(offsets(last_tile)))
 
     # Every count starts so high that it carries into the top plane exactly when it passes half of the window.
     top = (max_tiles * 2**levels // 2).bit_length()
@@ -69,12 +66,37 @@ def window_fingerprints(segmented: DataFrame, shapes: Column, levels: int, max_t
     counts = [f"shiftright(shiftleft(bigint({head_start}), {63 - plane}), 63)" for plane in range(top + 1)]
     for tile in range(max_tiles):
         rows = rows.withColumns(dict(zip(planes, map(F.expr, counts))))
-        added = f"get(tier, if({tile} < tiles, at + {tile}, -1))"
-        counts = _add(planes, [f"coalesce(get({added}, {plane}), 0L)" for plane in range(levels + 1)])
+        place = f"if({tile} < tiles, at + {tile}, -1)"
+        counts = _add(planes, [f"coalesce(get(tier{plane}, {place}), 0L)" for plane in range(levels + 1)])
     start = "lead + shiftleft(at, level) AS start"
     return rows.selectExpr(*segmented.columns, "width", start, f"{counts[top]} AS fingerprint")
 
 
+def _tile_planes(level: int) -> list[str]:
+    return [f"tiles{level}_{plane}" for plane in range(level + 1)]
+
+
+def _with_pair_sums(rows: DataFrame, level: int) -> DataFrame:
+    """Add the arrays of the next level's planes. Spark interprets lambdas, and is fastest with one operation each."""
+
+    def each(left: str, operator: str, right: str) -> str:
+        return f"zip_with({left}, {right}, (a, b) -> a {operator} b)"
+
+    def step(frame: DataFrame, **arrays: str) -> DataFrame:
+        return frame.withColumns({name: F.expr(array) for name, array in arrays.items()})
+
+    *totals, carry = _tile_planes(level + 1)
+    for plane, total in zip(_tile_planes(level), totals):
+        even, odd = (f"transform(sequence({half}, size({plane}) + 1, 2), at -> get({plane}, at))" for half in (0, 1))
+        rows = step(step(rows, even=even, odd=odd), either=each("even", "^", "odd"), two=each("even", "&", "odd"))
+        if total == totals[0]:
+            rows = step(rows, **{total: "either", carry: "two"})
+        else:
+            carried = each("two", "|", each("either", "&", carry))
+            rows = step(rows, **{total: each("either", "^", carry), carry: carried})
+    return rows
+
+
 def _add(left: Sequence[str], right: Sequence[str]) -> list[str]:
     """The planes of the sum of two sets of counts, lowest first, as SQL: a ripple-carry adder."""
     planes, carry = [], None
