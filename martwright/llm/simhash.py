@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import literal_rows, union_all
+from martwright.frames import constant, union_all
 from martwright.llm.corpus import ID, ROW_KEY, TEXT, restore_rows, row_key, without_rows
 from martwright.llm.inference import with_model_columns
 from martwright.operators.components import connected_components, relabel
@@ -77,13 +77,12 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 2, max_bucket: int
     pending = fingerprints.select("fingerprint").distinct().withColumn("parent", F.lit(0).cast("bigint"))
     parents, links = [0], []
     while parents:
-        children = [(parent, mask) for parent in parents for mask in covering_masks(radius, parent)]
-        masks = literal_rows(pending.sparkSession, {"parent": "bigint", "mask": "bigint"}, children)
-        hashed = pending.join(F.broadcast(masks), "parent").selectExpr("fingerprint", "mask", "fingerprint & mask AS bits")
+        children = {str(parent): covering_masks(radius, parent) for parent in parents}
+        masks = constant(children, "map<string,array<bigint>>")[F.col("parent").cast("string")]
+        hashed = pending.withColumn("mask", F.explode(masks)).withColumn("bits", F.expr("fingerprint & mask"))
         sizes = hashed.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
-        members, measured = materialize_measured(
-            lookup(hashed, sizes, bucket).where("size IS NOT NULL"), crowded=F.collect_set(F.when(is_crowded, F.col("mask")))
-        )
+        shared = lookup(hashed.drop("parent"), sizes, bucket).where("size IS NOT NULL")
+        members, measured = materialize_measured(shared, crowded=F.collect_set(F.when(is_crowded, F.col("mask"))))
         links.append(_links_within(members.where(~is_crowded), bucket, radius))
         pending = members.where(is_crowded).selectExpr("fingerprint", "mask AS parent")
         parents = measured["crowded"]
@@ -119,7 +118,8 @@ def _classes(texts: DataFrame, key: str, shingle_words: int, radius: int, max_bu
     components = connected_components(link_fingerprints(prints, radius, max_bucket))
     classed = materialize(relabel(prints.withColumn("class", F.col("fingerprint")), "class", components))
     lowest = classed.groupBy("class").agg(F.min(key).alias("lowest"), F.count("*").alias("size")).where("size > 1")
-    return lookup(classed, lowest, ["class"]).select(key, "fingerprint", F.coalesce("lowest", key).alias("component_id"))
+    component_id = F.coalesce("lowest", key).alias("component_id")
+    return lookup(classed, lowest, ["class"]).select(key, "fingerprint", component_id)
 
 
 def _links_within(members: DataFrame, bucket: list[str], radius: int) -> DataFrame:
