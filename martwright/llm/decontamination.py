@@ -52,8 +52,8 @@ class LeakSearch:
     max_index_rows: int = MAX_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if not 2 <= self.blocks <= 9:
-            raise ValueError("A fingerprint is cut into 2 to 9 blocks")
+        if not 2 <= self.blocks <= 8:
+            raise ValueError("A fingerprint is cut into 2 to 8 blocks")
 
     @property
     def block_bits(self) -> int:
