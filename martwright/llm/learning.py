@@ -20,13 +20,19 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, drawn by their content. Each task passes on only its share, not its best ``limit``."""
+    draw = _draw(rows.columns)
+    return rows.where(draw * rows.count() < limit).orderBy(draw).limit(limit)
+
+
 def balanced_sample(rows: DataFrame, label: str, identity: Sequence[str], limit: int) -> DataFrame:
     """At most ``limit`` rows, of which each ``label`` gets an equal part, or all of its rows if they are fewer.
 
     The draw depends only on the ``identity`` columns. It filters the rows where they are, so none is shuffled.
     """
     sizes, measured = materialize_measured(rows.groupBy(label).agg(F.count("*").alias("_size")), labels=F.count("*"))
-    expected_rank = (F.xxhash64(*identity) / 2.0**64 + 0.5) * F.col("_size")
+    expected_rank = _draw(identity) * F.col("_size")
     drawn = lookup(rows, sizes, [label]).where(expected_rank < limit / max(measured["labels"], 1))
     return drawn.orderBy(expected_rank, *identity).limit(limit).drop("_size")
 
@@ -81,6 +87,10 @@ class Adam:
             parameter -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _draw(identity: Sequence[str]) -> Column:
+    return F.xxhash64(*identity) / 2.0**64 + 0.5
+
+
 def _curved(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The gradient times the inverse curvature that the recent moves have shown."""
     direction, shares = gradient.copy(), []

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from martwright.llm.crf import ChainCrf, Features, fit_crf
 from martwright.llm.inference import with_model_columns
+from martwright.llm.learning import bounded_sample
 from martwright.llm.page_blocks import parse_blocks
 from martwright.llm.page_features import block_features, trace_ancestry
 from martwright.llm.page_layouts import layout_pages
+from martwright.scratch import materialize
 
 _WEIGHT_BITS = 18
 
@@ -48,7 +50,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 300, max_page_bytes: int
     def label(htmls: list[str]) -> dict:
         return {"main_text": ["\n".join(_marked_blocks(html)) for html in htmls]}
 
-    return with_model_columns(sample, "html", {"main_text": "string"}, label).where("main_text != ''")
+    return materialize(with_model_columns(sample, "html", {"main_text": "string"}, label).where("main_text != ''"))
 
 
 def fit_extractor(
@@ -78,7 +80,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
 
 def _sample(pages: DataFrame, count: int, max_bytes: int) -> DataFrame:
-    return pages.where(F.octet_length("html") <= max_bytes).orderBy(F.xxhash64(*pages.columns)).limit(count)
+    return bounded_sample(pages.where(F.octet_length("html") <= max_bytes), count)
 
 
 def _marked_blocks(html: str) -> Iterable[str]:
