@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from typing import NamedTuple
 
-from martwright.llm.page_blocks import ARTICLE_TAGS, FURNITURE_TAGS, Block, Element
+from martwright.llm.page_blocks import ARTICLE_TAGS, BOX_TAGS, FURNITURE_TAGS, Block, Element
 
 # The ancestors whose tags are features.
 TELLING_TAGS = ARTICLE_TAGS | FURNITURE_TAGS | {"blockquote", "dl", "figure", "ol", "pre", "section", "table", "ul"}
@@ -13,6 +13,7 @@ TELLING_TAGS = ARTICLE_TAGS | FURNITURE_TAGS | {"blockquote", "dl", "figure", "o
 # Phrases of legal lines, notices and prompts.
 NOTICE_PHRASES = ("©", "all rights reserved", "cookie", "log in", "newsletter", "privacy", "sign up", "sponsored")
 
+_FRAME_TAGS = ("document", "html", "body", "tr")
 _SENTENCE_ENDS = (".", "!", "?", "…", "。", '"', "”")
 _SHORT_BLOCK_CHARS = 200
 
@@ -29,8 +30,8 @@ class Ancestry(NamedTuple):
 def trace_ancestry(blocks: list[Block], elements: list[Element]) -> dict[Element, Ancestry]:
     """The ancestry of every element.
 
-    The core is the element whose own paragraphs hold the most prose outside furniture. An element that holds the
-    headline and most of the page's prose is a wrapper, not furniture, even if it is a form or named for its sidebar.
+    An element that holds the headline and most of the page's prose is a wrapper, not furniture, even if it is a form
+    or named for its sidebar.
     """
     prose, headlines = Counter(), Counter()
     for block in blocks:
@@ -55,11 +56,7 @@ def trace_ancestry(blocks: list[Block], elements: list[Element]) -> dict[Element
                 above.in_article or role == "article" and not above.in_furniture,
             )
 
-    own_prose = Counter()
-    for block in blocks:
-        if not ancestry[block.element].in_furniture:
-            own_prose[block.element.parent or block.element] += len(block.text) - block.link_chars
-    core = max(own_prose, key=own_prose.get, default=None)
+    core = _core([block for block in blocks if not ancestry[block.element].in_furniture], headlines)
     for element in elements:
         if element is core or ancestry[element.parent].in_core:
             ancestry[element] = Ancestry(*ancestry[element][:3], in_core=True)
@@ -96,3 +93,15 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[list[st
             ]
         )
     return features
+
+
+def _core(blocks: list[Block], headlines: Counter) -> Element | None:
+    """The box whose own paragraphs hold the most prose, or the box around it if only that has the headline."""
+    own_prose = Counter()
+    for block in blocks:
+        element, parent = block.element, block.element.parent
+        is_own_box = not parent or parent.tag in _FRAME_TAGS and (element.tag in BOX_TAGS or element.tag == "td")
+        own_prose[element if is_own_box else parent] += len(block.text) - block.link_chars
+    core = max(own_prose, key=own_prose.get, default=None)
+    around = core and core.parent
+    return around if around and around.tag not in _FRAME_TAGS and headlines[around] and not headlines[core] else core

@@ -38,10 +38,12 @@ class _Page:
     def compose(self) -> tuple[str, str]:
         is_bare = self._style == "bare"
         above, below = self._some("masthead", "menu", "notice", "advert"), self._some("notice", "footer")
-        middle = self._article() + self._some("sidebar", "advert", "signup", "comments")
+        beside = self._unnamed() if self._style == "semantic" else ""
+        middle = self._article() + beside + self._some("sidebar", "advert", "signup", "comments")
         if self._random.random() < 0.4:
             middle = self._box("main", "content", self._links() * (not is_bare) + middle)
-        return f"<html><body>{above}{middle}{below}</body></html>", "\n".join(self._main)
+        body = above + self._unnamed() + middle + self._unnamed() + below
+        return f"<html><body>{body}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
         body = self._kept("h1", self._words(2, 10))
@@ -72,6 +74,11 @@ class _Page:
         chosen = [piece for piece in pieces if self._random.random() < 0.6]
         return "".join(self._box(*_FURNITURE[piece], self._furniture(piece)) for piece in chosen)
 
+    def _unnamed(self) -> str:
+        """Even a site that marks its article leaves some of its furniture unmarked."""
+        piece = self._random.choice(["menu", "advert", "sidebar", "footer"])
+        return f"<div>{self._furniture(piece)}</div>" if self._random.random() < 0.3 else ""
+
     def _furniture(self, piece: str) -> str:
         longest = 25 if self._style == "bare" else 90
         if piece == "masthead":

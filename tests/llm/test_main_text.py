@@ -29,6 +29,8 @@ LAYOUTS = {
     "named for its comments": f"<article class='has-comments'>{BODY} <span class='ad'>{CHATTER}</span></article>",
     "wrapped": f"<form><div class='has-sidebar'><nav>{MENU}</nav><article>{BODY}</article></div></form>",
     "bare": f"<div>{MENU}</div><div>{BODY}</div><div><p>© 2026 Example. All rights reserved.</p></div>",
+    "unmarked notice": f"<div>{MENU}</div><main>{BODY}</main><div class='x'>{CHATTER}</div>",
+    "sections": f"<div>{MENU}</div><div>{BODY.replace('</h1>', '</h1><div>').replace('<h2>', '</div><div><h2>')}",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>© 2026 Example</table>",
 }
 
@@ -59,6 +61,10 @@ def test_only_the_article_is_kept(extractor, layout):
     assert extractor([f"<html><body>{LAYOUTS[layout]}</body></html>"])["text"] == [WANTED]
 
 
+def test_prose_that_lies_directly_in_a_cell_leaves_the_menu_beside_it_out(extractor):
+    assert extractor([f"<table><tr><td>{MENU}<td>{FIRST}<br><br>{SECOND}</table>"])["text"] == [f"{FIRST} {SECOND}"]
+
+
 def test_held_out_pages_are_tagged_well(extractor):
     pages, wanted = zip(*layout_pages(150, seed=99))
     pairs = [(set(got.split("\n")), set(text.split("\n"))) for got, text in zip(extractor(list(pages))["text"], wanted)]
