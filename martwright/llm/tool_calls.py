@@ -8,45 +8,63 @@ Agents log three things apart:
 
 A turn's calls come before its message, each after the calls it depends on. Canonical JSON has sorted keys at every
 depth, no white space, and no field for a null column, so equal conversations are equal bytes. Nothing is dropped for
-being faulty: its ``problems`` are listed beside it. No conversation is gathered in one task, however long it is.
+being faulty: its ``problems`` are listed beside it.
+
+Calls are linked and ordered on their ids alone. One shuffle by conversation then serves to drop repeats, number the
+messages and pack them. The few conversations that are too long for one task are sorted in ranges instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.frames import union_all
+from martwright.llm.corpus import MAX_BROADCAST_ROWS
 from martwright.llm.json_schema import violations
-from martwright.operators.lookups import lookup, with_match
+from martwright.operators.lookups import lookup, with_match, without_match
 from martwright.operators.numbering import number_within
 from martwright.operators.rules import holds
 from martwright.scratch import materialize, materialize_measured
 
 ROLES = ("system", "user", "assistant")
 
+# The most rows of one conversation that a task is given. It shapes the work, never the result.
+MAX_GATHERED = 10_000
+
 _CALL = ["conv_id", "call_id"]
+_FORMATTED = ["conv_id", "position", "turn", "call_id", "message", "problems"]
+
+Tools = Mapping[str, Mapping]
 
 
 def format_messages(
-    messages: DataFrame, calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]
+    messages: DataFrame, calls: DataFrame, results: DataFrame, tools: Tools, max_gathered: int = MAX_GATHERED
 ) -> DataFrame:
     """One row per message, call and result: ``conv_id``, ``position`` from 1, ``turn``, ``message`` and ``problems``.
 
-    ``tools`` maps each tool's name to the JSON Schema of its arguments. Repeated rows count once, and other columns
-    are ignored. Null ids are equal to each other. Rows without a turn, and results of no call, come last. Calls that
-    are ready together are ordered by id, and those in or behind a cycle follow the others of their turn. Any other
-    tie is ordered by the JSON. Null text is empty text, and null arguments are no arguments.
+    ``tools`` maps each tool's name to the JSON Schema of its arguments. Rows that give the same JSON in the same place
+    count once, and other columns are ignored. Null ids are equal to each other. Rows without a turn, and results of no
+    call, come last. Calls that are ready together are ordered by id, and those in or behind a cycle follow the others
+    of their turn. Any other tie is ordered by the JSON. Null text is empty text, and null arguments are no arguments.
+    Long texts stay whole, and empty logs give no rows.
     """
-    calls = materialize(calls.select(*_CALL, "turn", "tool", "arguments", "depends_on").distinct())
-    results = materialize(results.select(*_CALL, "content").distinct())
-    links = materialize(_link(calls, results))
-    entries = union_all([_spoken(messages), _called(calls, links, tools), _answered(results, links)])
-    order = [F.asc_nulls_last("turn"), "is_message", F.asc_nulls_last("depth"), "call_id", "is_result"]
-    numbered = number_within(materialize(entries), ["conv_id"], [*order, "message", "problems"], "position", "size")
-    return numbered.select("conv_id", "position", "turn", "call_id", "message", "problems")
+    return union_all(_format_by_length(messages, calls, results, tools, max_gathered))
+
+
+def format_transcripts(
+    messages: DataFrame,
+    calls: DataFrame,
+    results: DataFrame,
+    tools: Tools,
+    max_messages: int = 256,
+    max_gathered: int = MAX_GATHERED,
+) -> DataFrame:
+    """The rows of ``format_messages`` as ``pack_transcripts`` joins them, without a shuffle in between."""
+    formatted = _format_by_length(messages, calls, results, tools, max_gathered)
+    return union_all(pack_transcripts(each, max_messages) for each in formatted)
 
 
 def pack_transcripts(formatted: DataFrame, max_messages: int = 256) -> DataFrame:
@@ -60,23 +78,68 @@ def pack_transcripts(formatted: DataFrame, max_messages: int = 256) -> DataFrame
     )
 
 
+def _format_by_length(
+    messages: DataFrame, calls: DataFrame, results: DataFrame, tools: Tools, max_gathered: int
+) -> list[DataFrame]:
+    """The formatted rows of the conversations that fit a task and, if there are any, those of the longer ones."""
+    calls = calls.select(*_CALL, "turn", "tool", "arguments", "depends_on")
+    results = results.select(*_CALL, F.coalesce("content", F.lit("")).alias("content"))
+    links = materialize(_link(calls, results))
+    entries = union_all([_spoken(messages), _called(calls, links, tools), _answered(results, links)])
+
+    sizes = union_all(log.select("conv_id") for log in (messages, calls, results)).groupBy("conv_id").count()
+    long, measured = materialize_measured(sizes.where(F.col("count") > max_gathered).drop("count"), ids=F.count("*"))
+    if not measured["ids"]:
+        return [_number_in_tasks(entries)]
+    if measured["ids"] <= MAX_BROADCAST_ROWS:
+        long = F.broadcast(long)
+    return [
+        _number_in_tasks(without_match(entries, long, ["conv_id"])),
+        _number_in_ranges(with_match(entries, long, ["conv_id"])),
+    ]
+
+
+def _number_in_tasks(entries: DataFrame) -> DataFrame:
+    """Equal entries sort next to each other, so the sort that numbers them also finds the repeats."""
+    in_order, entry = Window.partitionBy("conv_id").orderBy(*_entry_order()), F.struct(*entries.columns)
+    distinct = entries.withColumn("is_repeat", F.lag(entry).over(in_order).eqNullSafe(entry)).where("NOT is_repeat")
+    return distinct.withColumn("position", F.row_number().over(in_order).cast("bigint")).select(*_FORMATTED)
+
+
+def _number_in_ranges(entries: DataFrame) -> DataFrame:
+    distinct = materialize(entries.distinct())
+    return number_within(distinct, ["conv_id"], _entry_order(), "position", "size").select(*_FORMATTED)
+
+
+def _entry_order() -> list[Column | str]:
+    place = F.asc_nulls_last("turn"), "is_message", F.asc_nulls_last("depth"), "call_id", "is_result"
+    return [*place, "message", "problems"]
+
+
 def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per call id: its turn, how many calls and results bear it, and its place among its dependencies.
+    """One row per call id: its turn, whether its calls and its results differ, and its place among its dependencies.
 
     Both sides of the hash join hold each id once, so no id can crowd a task.
     """
-    made = materialize(calls.groupBy(*_CALL).agg(F.min("turn").alias("call_turn"), F.count("*").alias("n_calls")))
-    answered = results.groupBy(*_CALL).agg(F.count("*").alias("n_results")).hint("shuffle_hash")
+    calls_differ = _differ("turn", "tool", "arguments", "depends_on").alias("calls_differ")
+    made = materialize(calls.groupBy(*_CALL).agg(F.min("turn").alias("call_turn"), calls_differ))
+    answered = results.groupBy(*_CALL).agg(_differ("content").alias("results_differ")).hint("shuffle_hash")
 
     needs = calls.select(*_CALL, "turn", F.explode(F.array_compact("depends_on")).alias("needed"))
-    edges = lookup(needs, made, {"conv_id": "conv_id", "needed": "call_id"})
-    unmet = edges.where("n_calls IS NULL OR call_turn > turn").select(*_CALL).distinct()
-    depths = _depths(edges.where("n_calls IS NOT NULL AND call_turn <=> turn").select(*_CALL, "needed"))
+    edges = materialize(lookup(needs, made, {"conv_id": "conv_id", "needed": "call_id"}, "is_made"))
+    unmet = edges.where("NOT is_made OR call_turn > turn").select(*_CALL).distinct()
+    depths = _depths(edges.where("is_made AND call_turn <=> turn").select(*_CALL, "needed"))
 
     linked = lookup(lookup(lookup(made, answered, _CALL), unmet, _CALL, "is_unmet"), depths, _CALL, "has_waited")
     return linked.withColumn("depth", F.when(F.col("has_waited"), F.col("depth")).otherwise(0))
 
 
+def _differ(*columns: str) -> Column:
+    """Whether the rows of a group are not all alike, told by their 64-bit hashes so that no text is shuffled."""
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.min(digest) != F.max(digest)
+
+
 def _depths(edges: DataFrame) -> DataFrame:
     """The longest chain of dependencies below each call that has any, or null if that chain never ends.
 
@@ -95,9 +158,9 @@ def _depths(edges: DataFrame) -> DataFrame:
 
 
 def _spoken(messages: DataFrame) -> DataFrame:
-    distinct = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    spoken = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     faults = _faults(missing_turn=F.col("turn").isNull(), unknown_role=~holds(F.col("role").isin(*ROLES)))
-    return _entries(distinct, _canonical(content=F.col("text"), role=F.col("role")), faults, is_message=True)
+    return _entries(spoken, _canonical(content=F.col("text"), role=F.col("role")), faults, is_message=True)
 
 
 def _called(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -107,8 +170,8 @@ def _called(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) ->
     faults = _faults(
         missing_turn=F.col("turn").isNull(),
         missing_call_id=F.col("call_id").isNull(),
-        repeated_call_id=F.col("n_calls") > 1,
-        missing_result=F.col("n_results").isNull(),
+        repeated_call_id=F.col("calls_differ"),
+        missing_result=F.col("results_differ").isNull(),
         unmet_dependency=F.col("is_unmet"),
         dependency_cycle=F.col("depth").isNull(),
         unknown_tool=tool.isNull() | ~tool.isin(list(tools)),
@@ -123,8 +186,8 @@ def _called(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) ->
 
 def _answered(results: DataFrame, links: DataFrame) -> DataFrame:
     placed = lookup(results, links, _CALL).withColumnRenamed("call_turn", "turn")
-    faults = _faults(orphan_result=F.col("n_calls").isNull(), conflicting_results=F.col("n_results") > 1)
-    message = _canonical(role=F.lit("tool"), tool_call_id=F.col("call_id"), content=F.coalesce("content", F.lit("")))
+    faults = _faults(orphan_result=F.col("calls_differ").isNull(), conflicting_results=F.col("results_differ"))
+    message = _canonical(role=F.lit("tool"), tool_call_id=F.col("call_id"), content=F.col("content"))
     return _entries(placed, message, faults, "depth", "call_id", is_result=True)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.frames import text_columns
 from martwright.llm.corpus import TABLES
 from martwright.llm.json_schema import violations
-from martwright.llm.tool_calls import format_messages, pack_transcripts
+from martwright.llm.tool_calls import MAX_GATHERED, format_messages, format_transcripts, pack_transcripts
 from tests.comparison import rows_of
 from tests.llm.samples import prose, table, with_clashing_columns
 
@@ -30,9 +30,9 @@ SCHEMA = {
 }
 
 
-def formatted(spark, messages=(), calls=(), results=()):
+def formatted(spark, messages=(), calls=(), results=(), operator=format_messages, **settings):
     logs = zip((TABLES["conversations"], CALLS | {"depends_on": "array<string>"}, RESULTS), (messages, calls, results))
-    return format_messages(*(with_clashing_columns(table(spark, *log)) for log in logs), TOOLS)
+    return operator(*(with_clashing_columns(table(spark, *log)) for log in logs), TOOLS, **settings)
 
 
 def test_schema_violations(spark):
@@ -77,7 +77,18 @@ def test_calls_follow_what_they_depend_on_and_long_conversations_continue_in_par
     assert all(order.index(needed) < order.index(each) for each in ids for needed in needs[each])
 
 
-def test_faulty_and_odd_rows_are_kept_and_named(spark):
+def test_a_conversation_too_long_for_a_task_gets_the_same_transcript_as_a_short_one(spark, like_a_cluster):
+    said = [(turn // 2, "user", prose(turn, 3)) for turn in range(30)]
+    messages = [(1, *each) for each in said] + [(None, *each) for each in said * 5]
+    parts = formatted(spark, messages, operator=format_transcripts, max_messages=20, max_gathered=30).collect()
+    expected = [text for _, _, text in sorted(said)]
+    texts = {row[:2]: [each["content"] for each in json.loads(row.transcript)["messages"]] for row in parts}
+    assert len(parts) == 4
+    assert texts == {(conv_id, part): expected[20 * part :][:20] for conv_id in (1, None) for part in (0, 1)}
+
+
+@pytest.mark.parametrize("max_gathered", [MAX_GATHERED, 1])
+def test_faulty_and_odd_rows_are_kept_and_named(spark, max_gathered):
     long_text = prose(1, 100_000)
     messages = [(1, None, "user", long_text), (1, 0, None, None), (None, 0, "user", "")]
     calls = [
@@ -90,7 +101,7 @@ def test_faulty_and_odd_rows_are_kept_and_named(spark):
         (1, 3, None, "noop"),
     ]
     results = [(1, "a", None), (1, "c", "x"), (1, "c", "y"), (1, "later", "z"), (1, "later", "z"), (2, "a", "stray")]
-    rows = formatted(spark, messages, calls, results)
+    rows = formatted(spark, messages, calls, results, max_gathered=max_gathered)
     assert rows_of(rows.select("conv_id", "position", "call_id", "problems")) == [
         (None, 1, None, []),
         (1, 1, None, ["unknown_role"]),
