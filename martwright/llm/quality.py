@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import ID, ROW_KEY, TEXT, row_key, spread, without_rows
-from martwright.llm.words import WORD, let, shingles, text_or_empty, words
+from martwright.llm.words import WORD, let, text_or_empty, words
 from martwright.operators.lookups import lookup
 from martwright.scratch import materialize
 
@@ -60,16 +60,17 @@ def measure_texts(docs: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     split = spread(docs).select(
         F.struct(*keep).alias("kept"), text.alias(TEXT), words(text).alias("words"), lines.alias("lines")
     )
+    hashed = split.withColumn("windows", _hashed_windows(F.col("words")))
     measures = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count(TEXT, F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("windows")),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count(TEXT, F.lit(r"\p{Lu}")),
     }
-    return split.select("kept.*", *(count.cast("bigint").alias(name) for name, count in measures.items()))
+    return hashed.select("kept.*", *(count.cast("bigint").alias(name) for name, count in measures.items()))
 
 
 def sketch_signals(measured: DataFrame, groups: Sequence[str], signals: Mapping[str, Signal]) -> DataFrame:
@@ -149,8 +150,32 @@ def _merged(signals: Mapping[str, Signal]) -> list[Column]:
     return [F.sum("documents").alias("documents"), *sketches]
 
 
-def _repeated_words(sequence: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows next to each other."""
+def _hashed_windows(sequence: Column) -> Column:
+    """One number per window, sorted: a hash of its words in the upper 32 bits, and its start in the lower."""
+
+    def packed(word: Column, start: Column) -> Column:
+        later = (F.get(sequence, start + step) for step in range(1, REPEAT_WINDOW))
+        return F.shiftleft(F.xxhash64(word, *later), 32).bitwiseOR(start)
+
+    first_words = F.slice(sequence, 1, F.greatest(F.size(sequence) - REPEAT_WINDOW + 1, F.lit(0)))
+    return F.sort_array(F.transform(first_words, packed))
+
+
+def _repeated_words(sequence: Column, windows: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
+
+    Only the few ``windows`` that share their hash with a neighbour are spelt out. Sorting those by their words brings
+    equal ones next to each other, so the count is exact even where hashes collide.
+    """
+
+    def shares_hash(each: Column, at: Column) -> Column:
+        before, after = (F.shiftright(F.get(windows, at + step).bitwiseXOR(each), 32) == 0 for step in (-1, 1))
+        return before | after
+
+    def spelt(each: Column) -> Column:
+        start = each.bitwiseAND(2**31 - 1).cast("int")
+        run = F.concat_ws(" ", F.slice(sequence, start + 1, REPEAT_WINDOW))
+        return F.struct(run.alias("run"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(each: Column, at: Column) -> Column:
@@ -162,6 +187,5 @@ def _repeated_words(sequence: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    runs = shingles(sequence, REPEAT_WINDOW)
-    placed = F.transform(runs, lambda run, start: F.struct(run.alias("run"), start.alias("start")))
-    return let(let(F.sort_array(placed), repeated_starts), covered)
+    suspects = F.transform(F.filter(windows, shares_hash), spelt)
+    return let(let(F.sort_array(suspects), repeated_starts), covered)

@@ -1,4 +1,4 @@
-"""Words and shingles as Spark expressions."""
+"""Words, and helpers for arrays of them, as Spark expressions."""
 
 from __future__ import annotations
 
@@ -39,12 +39,3 @@ def offsets(last: Column, step: Column | int = 1) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for ``body``. Inside an array function's lambda it would be computed per element."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
-def shingles(sequence: Column, length: int) -> Column:
-    """Every run of ``length`` words, joined by spaces, in order and with repeats."""
-
-    def runs(each: Column) -> Column:
-        return F.transform(offsets(F.size(each) - length), lambda at: F.concat_ws(" ", F.slice(each, at + 1, length)))
-
-    return let(sequence, runs)

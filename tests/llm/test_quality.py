@@ -32,6 +32,12 @@ def test_measures(spark):
     assert [row[1:] for row in rows_of(measured.select("doc_id", *MEASURES))] == list(expected.values())
 
 
+def test_windows_whose_hashes_collide_are_no_repeats(spark):
+    # Among so many different windows, about 30 pairs have the same 32-bit hash.
+    text = " ".join(map(str, [*range(500_000), 7, 8, 9]))
+    assert quality.measure_texts(documents(spark, [(1, text)]), ["doc_id"]).first().n_repeat_words == 6
+
+
 def test_the_measures_of_the_supplied_documents_match_sql_and_the_verdicts_their_labels(spark):
     folder = scale_folder("sf0.01")
     verdicts = queries.quality_verdicts(spark, folder)
