@@ -110,5 +110,6 @@ def _join(rows: DataFrame, others: DataFrame, on: Keys, how: str) -> DataFrame:
 
 
 def _same_types(rows: DataFrame, others: DataFrame, pairs: Mapping[str, str]) -> bool:
-    """Equal keys of different types hash differently, so they cannot be salted."""
-    return all(rows.schema[own].dataType == others.schema[other].dataType for own, other in pairs.items())
+    """Equal keys of different types hash differently, so they cannot be salted. Nullability makes no difference."""
+    own_types, other_types = dict(rows.dtypes), dict(others.dtypes)
+    return all(own_types[own] == other_types[other] for own, other in pairs.items())
