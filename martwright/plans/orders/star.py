@@ -55,6 +55,9 @@ BATCHES_PREPARED_AHEAD = 3
 # Corrections are folded into the fact once they reach this share of it.
 FOLD_AT_SHARE = 0.1
 
+# The stored versions are filtered by a batch's ids while it is under this share of them. A larger one gains too little.
+SMALL_BATCH_SHARE = 0.1
+
 _OTHER_TABLES = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RECOVERED, RUN_LOG)
 
 
@@ -202,7 +205,11 @@ class OrderStar:
         rejects = batch.rejects.withColumns(
             {"quarantine_id": F.col("reject_no") + rejects_before, "run_id": F.lit(run_id)}
         )
-        stored = materialize(self.versions_near(batch)) if summaries else self.versions_near(batch)
+        is_small = batch.rows_offered < SMALL_BATCH_SHARE * facts_before
+        if summaries:
+            stored = materialize(self.versions_near(batch))
+        else:
+            stored = self.versions_near(batch) if is_small else self.versions()
         (stale, new, newer), dates, quarantined, recovered = run_together(
             self.spark,
             [
