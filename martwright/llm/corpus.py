@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import ddl, input_bytes, quoted, text_columns
+from martwright.operators import skew
+from martwright.operators.lookups import lookup
 from martwright.scratch import materialize_measured
 
 ID = "doc_id"
@@ -69,13 +71,18 @@ def shuffle_draw(seed: int, *more: Column | str) -> Column:
 def restore_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One whole document for each decision that names its ``row_key``, with the decision's other columns added.
 
-    The texts are shuffled once. Equal rows are interchangeable, so they are reduced to one before that shuffle.
+    The texts are shuffled once. Equal rows are interchangeable, so they are reduced to one before that shuffle. Only
+    if one row is repeated so often that its decisions would crowd a task are they salted, at the cost of another.
     """
     key, rank = unused_name(docs, ROW_KEY), unused_name(docs, "rank")
     added = [name for name in decisions.columns if name != ROW_KEY]
     keyed = docs.withColumn(key, row_key(docs)).drop(*added)
     ranked = keyed.withColumn(rank, F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY {key})"))
     distinct = ranked.where(F.col(rank) == 1).drop(rank)
+    if skew.may_be_skewed(decisions, distinct) and skew.salts_by_key(decisions, [ROW_KEY]):
+        whole, row = unused_name(decisions, "row"), F.struct(*map(quoted, distinct.drop(key).columns))
+        packed = distinct.select(F.col(key).alias(ROW_KEY), row.alias(whole))
+        return lookup(decisions, packed, [ROW_KEY]).where(F.col(whole).isNotNull()).select(f"{whole}.*", *added)
     return distinct.join(decisions.withColumnRenamed(ROW_KEY, key), key).drop(key)
 
 
