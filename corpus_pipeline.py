@@ -7,11 +7,15 @@ the last return the columns that they were given, extra ones included, and an em
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from martwright.llm.corpus import read_corpus_table
 from martwright.scratch import scratch_path, scratch_scope
+from martwright.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of corpus tables into training shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_path", help="a new folder, which gets one subfolder per shard")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    sharding.write_shards(run(spark, arguments.folder), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()

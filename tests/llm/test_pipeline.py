@@ -40,6 +40,13 @@ def test_each_stage_takes_effect_on_all_that_the_one_before_kept(spark, tmp_path
     assert_clashing_columns_survive(docs.collect(), "shard", "slot")
 
 
+def test_the_command_writes_a_folder_per_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([write_tables(spark, tmp_path, CLEAN), str(tmp_path / "shards")])
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 24
+    assert sorted(row[:2] for row in spark.read.parquet(str(tmp_path / "shards")).collect()) == [r[:2] for r in CLEAN]
+
+
 def test_a_run_without_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert result.collect() == [] and result.columns[-2:] == ["shard", "slot"]
