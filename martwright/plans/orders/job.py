@@ -87,8 +87,9 @@ def load_master_files(star: OrderStar, folder: str, *, multiline: bool = True) -
 
 
 def read_batch(spark: SparkSession, folder: str, label: object, *, multiline: bool = True) -> DataFrame:
-    """The rows of one batch file, as text."""
-    return read_csv_feed(spark, f"{folder}/{BATCH_PREFIX}{label}.csv", ORDER_BATCHES, multiline=multiline)
+    """The rows of one batch file, as text. Its lines are checked for damage before any row is validated."""
+    path = f"{folder}/{BATCH_PREFIX}{label}.csv"
+    return read_csv_feed(spark, path, ORDER_BATCHES, multiline=multiline, fail_early=True)
 
 
 def batch_labels(spark: SparkSession, folder: str) -> list[str]:

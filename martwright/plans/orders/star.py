@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_ahead, run_together
 from martwright.filesystem import TemporaryFolder
 from martwright.frames import LINE, conform, literal_rows, union_all, union_labelled
+from martwright.functions.dates import date_of_key
 from martwright.operators.checks import CheckFailed, check_constraints
 from martwright.operators.dedup import keep_latest
 from martwright.operators.dimensions import date_dimension
@@ -63,12 +64,14 @@ _OTHER_TABLES = (CUSTOMERS.table, PRODUCTS.table, DIM_DATE, QUARANTINE, RECOVERE
 
 @dataclass(frozen=True)
 class Batch:
-    """A validated batch: its valid rows, the one version of each order that it offers, and its numbered rejects."""
+    """A validated batch: its valid rows, the one version of each order that it offers, and its numbered rejects.
+
+    The offers are only a plan over the valid rows, so that one shuffle both picks them and compares them with the fact.
+    """
 
     label: str
     started_at: datetime
     counts: Mapping[str, int]
-    rows_offered: int
     valid: DataFrame
     offers: DataFrame
     rejects: DataFrame
@@ -111,7 +114,7 @@ class OrderStar:
 
     def versions_near(self, batch: Batch) -> DataFrame:
         """The stored versions of a batch's orders and of a few others, found without shuffling the rest."""
-        return possibly_among(self.versions(), batch.offers, "order_id")
+        return possibly_among(self.versions(), batch.valid, "order_id")
 
     def sales(self) -> DataFrame:
         """The current orders under their customer and product ids. ``source_batch`` is null unless it is a number."""
@@ -135,12 +138,14 @@ class OrderStar:
         read: Callable[[object], DataFrame],
         error_mode: ErrorMode = "strict",
         resume: bool = False,
+        on_run: Callable[[object, Run], None] | None = None,
     ) -> list[Run]:
         """Read, prepare and commit batches in the given order, which may be any.
 
         A batch that fails changes no data and is logged. ``strict`` then raises its error, and ``continue`` goes on
         with the next. With ``resume``, batches that an earlier job committed are skipped instead of replayed. A
-        batch's working tables are removed as soon as it has ended.
+        batch's working tables are removed as soon as it has ended. ``on_run`` then gets its label and its run, before
+        the next batch is committed.
         """
         if error_mode not in ("continue", "strict"):
             raise ValueError(f"Unknown error mode {error_mode!r}")
@@ -165,6 +170,8 @@ class OrderStar:
                     if error_mode == "strict":
                         raise
                 folder.remove()
+                if on_run:
+                    on_run(label, runs[-1])
         return runs
 
     def prepare(self, label: str, rows: DataFrame, order: Sequence[str] = (LINE,)) -> Batch:
@@ -183,15 +190,8 @@ class OrderStar:
             rows_rejected=F.count(reason),
         )
         valid, rejected = split_rejects(judged, "reason_code")
-        latest = as_facts(keep_latest(valid.drop("unparsed"), ["order_id"], "updated_at", order))
-        (offers, offered), rejects = run_together(
-            self.spark,
-            [
-                lambda: materialize_measured(latest, rows=F.count("*")),
-                lambda: number_rows(restore_texts(rejected), order, "reject_no"),
-            ],
-        )
-        return Batch(label, started_at, counts, offered["rows"], valid, offers, rejects)
+        offers = as_facts(keep_latest(valid.drop("unparsed"), ["order_id"], "updated_at", order))
+        return Batch(label, started_at, counts, valid, offers, number_rows(restore_texts(rejected), order, "reject_no"))
 
     def commit(
         self, batch: Batch, delivery: str | None = None, summaries: Mapping[Table, Summary] | None = None
@@ -205,16 +205,15 @@ class OrderStar:
         rejects = batch.rejects.withColumns(
             {"quarantine_id": F.col("reject_no") + rejects_before, "run_id": F.lit(run_id)}
         )
-        is_small = batch.rows_offered < SMALL_BATCH_SHARE * facts_before
+        is_small = batch.counts["rows_valid"] < SMALL_BATCH_SHARE * facts_before
         if summaries:
             stored = materialize(self.versions_near(batch))
         else:
             stored = self.versions_near(batch) if is_small else self.versions()
-        (stale, new, newer), dates, quarantined, recovered = run_together(
+        (offered, stale, new, newer, dates), quarantined, recovered = run_together(
             self.spark,
             [
-                lambda: self._stage_facts(batch, stored),
-                lambda: self._stage_dates(batch),
+                lambda: self._stage_offers(batch, stored),
                 lambda: self.warehouse.stage(QUARANTINE, rejects),
                 lambda: self._stage_recovered(batch, run_id),
             ],
@@ -226,7 +225,7 @@ class OrderStar:
             ended_at=_now(),
             fact_rows_after=facts_before + new.row_count,
             quarantine_rows_after=rejects_before + quarantined.row_count,
-            rows_duplicated=batch.counts["rows_valid"] - batch.rows_offered,
+            rows_duplicated=batch.counts["rows_valid"] - offered,
             rows_loaded=new.row_count + newer.row_count,
             rows_stale=stale,
             **batch.counts,
@@ -262,26 +261,32 @@ class OrderStar:
         runs, facts, rejects = map(self.warehouse.row_count, (RUN_LOG, FACT_SALES, QUARANTINE))
         return runs + 1, facts, rejects
 
-    def _stage_facts(self, batch: Batch, stored: DataFrame) -> tuple[int, Staged, Staged]:
-        """The number of stale offers, and the written ones: new orders, and newer versions of stored ones."""
+    def _stage_offers(self, batch: Batch, stored: DataFrame) -> tuple[int, int, Staged, Staged, Staged]:
+        """The numbers of all and of stale offers, and three writes: new orders, newer versions, and new dates.
+
+        The offers are computed once. Their distinct days are noted on the way; the calendar bounds that list.
+        """
         rules, seen = FACT_SALES.constraints.row_conditions(), Observation()
-        conditions = {**rules, "stale": "outcome = 'stale'"}
+        conditions = {**rules, "offered": "true", "stale": "outcome = 'stale'"}
         counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
-        classified = classify_offers(batch.offers, stored, "order_id", "updated_at").observe(seen, *counts)
-        accepted = classified.where("outcome != 'stale'")
+        classified = classify_offers(batch.offers.select(*FACT_SALES.columns), stored, "order_id", "updated_at")
+        observed = classified.observe(seen, *counts, F.collect_set("date_key").alias("days"))
+        accepted = observed.where("outcome != 'stale'")
         new, newer = self.warehouse.stage_split(BASE_VERSIONS, CORRECTIONS, accepted, F.col(REPLACES).isNotNull())
-        if broken := {name: count for name, count in seen.get.items() if count and name in rules}:
+        measured = seen.get
+        if broken := {name: measured[name] for name in rules if measured[name]}:
             raise CheckFailed(f"Batch {batch.label} breaks rules of {FACT_SALES.name}: {broken}")
-        return seen.get["stale"], new, newer
+        return measured["offered"], measured["stale"], new, newer, self._stage_dates(measured["days"])
 
     def _stage_recovered(self, batch: Batch, run_id: int) -> Staged:
         if "quarantine_id" not in batch.valid.columns:
             return Staged(RECOVERED)
         return self.warehouse.stage(RECOVERED, batch.valid.withColumn("run_id", F.lit(run_id)))
 
-    def _stage_dates(self, batch: Batch) -> Staged:
+    def _stage_dates(self, date_keys: Iterable[int]) -> Staged:
         known = self.warehouse.read(DIM_DATE).select("full_date")
-        missing = without_match(date_dimension(batch.offers, "order_datetime"), known, ["full_date"])
+        days = literal_rows(self.spark, {"date_key": "int"}, zip(date_keys))
+        missing = without_match(date_dimension(days, date_of_key("date_key")), known, ["full_date"])
         return self.warehouse.stage(DIM_DATE, missing)
 
     def _stage_summary(self, table: Table, update: Summary, stored: DataFrame, new: Staged, newer: Staged) -> Staged:

@@ -6,7 +6,7 @@ as one value. Both lose data without a trace, so both must fail the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.sources.positions import BLOCK, FILE, RECORD_ID, with_origin
@@ -27,24 +27,32 @@ class DamagedFile(ValueError):
     """A file cannot be read without losing records."""
 
 
-def require_closed_quotes(spark: SparkSession, paths: str | list[str], multiline: bool) -> None:
+def require_sound_lines(spark: SparkSession, paths: str | list[str], multiline: bool, fields: int = 0) -> None:
     """Raise ``DamagedFile`` if a file ends inside quotes or, unless ``multiline``, if any line does.
 
-    The files are scanned as plain lines, in splits, and only the few lines that cross a quote are shuffled. A line
-    that can only open or only close settles the state, and each later line that can do both flips it.
+    Given the header's number of ``fields``, also raise it if the first line of a record has more. A surplus field
+    after a quoted line break is left to ``fits_header``.
+
+    The files are scanned as plain lines, in splits, and only the few lines that cross a quote or look too long are
+    shuffled.
     """
-    lines = with_origin(spark.read.text(paths).where(F.col("value").contains('"')))
-    crossing = lines.select(FILE, BLOCK, RECORD_ID, F.col("value").rlike(_OPENS).alias("opens"), "value")
+    line = F.col("value")
+    surplus = F.lit(False)
+    if fields:
+        has_commas = F.octet_length(F.substring_index(line, ",", fields)) < F.octet_length(line)
+        surplus = has_commas & _has_surplus(line, fields)
+    lines = with_origin(spark.read.text(paths).where(line.contains('"') | surplus))
+    marked = lines.withColumns({"opens": line.rlike(_OPENS), "surplus": surplus})
     if multiline:
-        crossing = crossing.withColumn("closes", F.col("value").rlike(_CLOSES)).where("opens OR closes")
-        place = F.struct(BLOCK, RECORD_ID)
-        settled = F.max(F.when(F.col("opens") != F.col("closes"), place)).over(Window.partitionBy(FILE))
-        since = crossing.withColumn("counts", F.coalesce(place >= settled, F.lit(True))).where("counts AND opens")
-        damaged = since.groupBy(FILE).count().where("count % 2 = 1")
+        files = _follow_quotes(marked.withColumn("closes", line.rlike(_CLOSES)).where("opens OR closes OR surplus"))
     else:
-        damaged = crossing.where("opens").select(FILE).distinct()
-    if files := [row[FILE] for row in damaged.orderBy(FILE).take(_FILES_NAMED)]:
-        raise DamagedFile(f"A quote is not closed in {', '.join(files)}")
+        suspect = marked.where("opens OR surplus")
+        files = suspect.groupBy(FILE).agg(F.bool_or("opens").alias("unclosed"), F.bool_or("surplus").alias("surplus"))
+    damaged = files.where("unclosed OR surplus").orderBy(F.desc("unclosed"), FILE).take(_FILES_NAMED)
+    if unclosed := [row[FILE] for row in damaged if row.unclosed]:
+        raise DamagedFile(f"A quote is not closed in {', '.join(unclosed)}")
+    if damaged:
+        raise DamagedFile(f"A record has more fields than the header in {', '.join(row[FILE] for row in damaged)}")
 
 
 def fits_header(misshapen: Column, fields: int, first_value: Column) -> Column:
@@ -53,4 +61,25 @@ def fits_header(misshapen: Column, fields: int, first_value: Column) -> Column:
     ``misshapen`` is the text of a record whose number of fields is not the header's, and null for any other.
     """
     message = F.format_string("A record has more fields than the header, the first being %.50s", first_value)
-    return F.when(misshapen.rlike(rf"^[\r\n]*+(?:{_FIELD},){{{fields}}}"), F.raise_error(message)).otherwise(True)
+    return F.when(_has_surplus(misshapen, fields), F.raise_error(message)).otherwise(True)
+
+
+def _has_surplus(record: Column, fields: int) -> Column:
+    return record.rlike(rf"^[\r\n]*+(?:{_FIELD},){{{fields}}}")
+
+
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Per file, whether it ends in an ``unclosed`` quote, and whether a line outside quotes has a ``surplus``.
+
+    A line that can only open or only close settles the state, and each later line that can do both flips it.
+    """
+    in_order = Window.partitionBy(FILE).orderBy(BLOCK, RECORD_ID)
+    opens, opened = F.col("opens").cast("int"), F.col("opened")
+    counted = lines.withColumn("opened", F.sum(opens).over(in_order))
+    before_settled = F.max(F.when(F.col("opens") != F.col("closes"), opened - opens).otherwise(0)).over(in_order)
+    ends = counted.withColumn("ends_inside", (opened - before_settled) % 2 == 1)
+    starts = ends.withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_order))
+    return starts.groupBy(FILE).agg(
+        F.max_by("ends_inside", F.struct(BLOCK, RECORD_ID)).alias("unclosed"),
+        F.bool_or(F.col("surplus") & ~F.col("starts_inside")).alias("surplus"),
+    )

@@ -21,7 +21,7 @@ from martwright.frames import LINE, Columns, aggregate_each, ddl, no_rows, quote
 from martwright.functions.numbers import INTEGER_PATTERN, PLAIN_DECIMAL_PATTERN, is_whole, plain_numeral
 from martwright.functions.text import markers_to_null, strip
 from martwright.scratch import materialize
-from martwright.sources.csv_damage import fits_header, require_closed_quotes
+from martwright.sources.csv_damage import fits_header, require_sound_lines
 from martwright.sources.positions import number_records
 
 Paths = str | list[str]
@@ -62,13 +62,21 @@ def read_raw_csv(
 
 
 def read_csv_feed(
-    spark: SparkSession, path: Paths, columns: Columns, *, multiline: bool = True, landed: bool = False
+    spark: SparkSession,
+    path: Paths,
+    columns: Columns,
+    *,
+    multiline: bool = True,
+    landed: bool = False,
+    fail_early: bool = False,
 ) -> DataFrame:
     """Read ``line_no`` and the declared columns, found by header. A value that is not of its type is null.
 
     With ``landed`` the files are parsed now, into a scratch table, for a caller that reads the rows more than once.
+    With ``fail_early`` the scan for unclosed quotes looks for surplus fields too, for a caller that would otherwise
+    do much work on the rows before the parser reaches a damaged one.
     """
-    rows = _scan(spark, path, multiline)
+    rows = _scan(spark, path, multiline, fail_early)
     if missing := [name for name in columns if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     feed = apply_types(_positioned(rows, LINE), columns).select(LINE, *map(quoted, columns))
@@ -128,13 +136,17 @@ def read_inferred_csv(spark: SparkSession, path: str, *, multiline: bool = True)
     return apply_types(rows, {each.column_name: _INFERRED_TYPES[each.inferred_kind] for each in kinds})
 
 
-def _scan(spark: SparkSession, path: Paths, multiline: bool) -> DataFrame:
+def _scan(spark: SparkSession, path: Paths, multiline: bool, fail_early: bool = False) -> DataFrame:
     """Every column as text. All files must have the same header, on one line."""
 
     def read_header() -> list[str]:
         return spark.read.options(**_OPTIONS).csv(path).columns
 
-    header, _ = run_together(spark, [read_header, lambda: require_closed_quotes(spark, path, multiline)])
+    if fail_early:
+        header = read_header()
+        require_sound_lines(spark, path, multiline, len(header))
+    else:
+        header, _ = run_together(spark, [read_header, lambda: require_sound_lines(spark, path, multiline)])
     reader = spark.read.options(**_OPTIONS, multiLine=multiline)
     records = reader.schema(ddl(text_columns(*header, _MISSHAPEN))).csv(path)
     if header:

@@ -60,6 +60,37 @@ def test_awkward_but_sound_records_are_read_exactly(spark, csv_file, configure):
     ]
 
 
+@pytest.mark.parametrize(("multiline", "first"), [(True, '1,"x\n",y'), (True, '1,",\n",y'), (False, "1,x,y")])
+def test_a_surplus_field_can_be_found_before_any_row_is_parsed(spark, csv_file, multiline, first):
+    path = csv_file(f'{first}\n2,"x,",y,z\n3,x,y\n')
+    with pytest.raises(DamagedFile, match="more fields than the header in .*feed.csv"):
+        read_csv_feed(spark, path, {"a": "string"}, multiline=multiline, fail_early=True)
+
+
+def test_commas_inside_quotes_are_not_taken_for_surplus_fields(spark, csv_file, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20"})
+    path = csv_file('1,"a,b,c,d",y\n2,"\na,b,c,d\n,,,,",y\n3,12" plate,"x\n"",,,,\n"\n')
+    assert rows_of(read_csv_feed(spark, path, {"a": "string", "b": "string"}, fail_early=True)) == [
+        (1, "a,b,c,d", "y"),
+        (2, "\na,b,c,d\n,,,,", "y"),
+        (3, '12" plate', 'x\n",,,,\n'),
+    ]
+
+
+def test_a_surplus_field_after_a_quoted_line_break_is_left_to_the_parser(spark, csv_file):
+    rows = read_csv_feed(spark, csv_file('1,"x\nx",y,z\n'), {"a": "string"}, fail_early=True)
+    with pytest.raises(Exception, match="more fields than the header, the first being 1"):
+        rows.count()
+
+
+def test_a_batch_with_a_surplus_field_is_refused_before_it_is_validated(spark, tmp_path):
+    source = write_order_files(tmp_path, {1: [order("O1"), order("O2")]})
+    path = tmp_path / "orders_batch_1.csv"
+    path.write_text(path.read_text().rstrip() + ",x\n")
+    with pytest.raises(DamagedFile, match="more fields than the header"):
+        job.read_batch(spark, source, 1)
+
+
 def test_a_damaged_batch_changes_no_data_and_its_redelivery_is_loaded_on_resume(spark, tmp_path):
     batches = {label: [order(f"{label}-{number}") for number in range(100)] for label in ("quote", "surplus")}
     source, paths = write_order_files(tmp_path / "in", batches), (f"{tmp_path}/dw", f"{tmp_path}/out")

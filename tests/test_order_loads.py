@@ -39,6 +39,26 @@ def reopened(star):
     return OrderStar(Warehouse(star.spark, star.warehouse.path))
 
 
+def test_each_run_is_reported_before_the_next_batch_is_committed(spark, star):
+    batches, seen = {1: [order("O1")], 3: [order("O2"), order("O3")]}, []
+    star.load_batches(
+        [1, 2, 3],
+        lambda label: lines(spark, ORDER_BATCHES, batches[label]),
+        "continue",
+        on_run=lambda label, run: seen.append((label, run.status, reopened(star).facts())),
+    )
+    sizes = [(label, status, facts.count()) for label, status, facts in seen]
+    assert sizes == [(1, "success", 1), (2, "failed", 1), (3, "success", 3)]
+
+
+def test_stale_offers_add_their_dates_and_superseded_rows_do_not(star):
+    superseded = order("O2", order_datetime="2026-02-01 10:00:00", updated_at=EARLIER)
+    stale = order("O1", order_datetime="9999-12-31 10:00:00", updated_at=EARLIER)
+    _, run = load(star, {1: [order("O1")], 2: [superseded, order("O2"), stale]})
+    assert (run.rows_duplicated, run.rows_loaded, run.rows_stale) == (1, 1, 1)
+    assert rows_of(star.warehouse.read(tables.DIM_DATE).select("date_key")) == [(20260105,), (99991231,)]
+
+
 def test_each_reason_outranks_all_later_ones(spark, star):
     defects = [
         {"order_id": " "},
