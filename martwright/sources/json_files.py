@@ -17,20 +17,27 @@ Layout = Literal["array", "lines"]
 _LONGEST_NUMBER = 2**31 - 1
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
+# JSON in UTF-8 never holds this, so as a line separator it makes each file one record, which Spark parses from memory.
+# Its multi-line mode goes back to the file, for several kilobytes, at each number that is kept as text.
+# A file that does hold it is cut within an object, and so fails the read.
+_WHOLE_FILE = ":\0"
+
 
 def read_json_feed(spark: SparkSession, path: str, columns: Columns, layout: Layout = "array") -> DataFrame:
     """Read objects with a declared schema. Records are numbered in file order unless ``columns`` has ``line_no``.
 
-    In the ``array`` layout each file is one array and is read by one task; ``lines`` has one object per line and
-    can be split. A field declared as a string also takes numbers, digit for digit. Broken JSON fails the read,
-    since it would otherwise turn the rest of an array into one row of nulls.
+    In the ``array`` layout each file is one array, of under 2 GB, which one task holds in memory; ``lines`` has one
+    object per line and can be split. A field declared as a string also takes numbers, digit for digit. Broken JSON
+    fails the read, since it would otherwise turn the rest of an array into one row of nulls.
     """
     if layout not in ("array", "lines"):
         raise ValueError(f"Unknown JSON layout {layout!r}")
-    reader = spark.read.schema(ddl(columns))
-    scan = reader.options(multiLine=layout == "array", mode="FAILFAST", maxNumLen=_LONGEST_NUMBER).json(path)
+    reader = spark.read.schema(ddl(columns)).options(mode="FAILFAST", maxNumLen=_LONGEST_NUMBER)
+    if layout == "array":
+        reader = reader.option("multiLine", True) if _is_wide(spark, path) else reader.option("lineSep", _WHOLE_FILE)
+    scan = reader.json(path)
     if layout == "array" and any(file.lower().endswith(_COMPRESSED) for file in scan.inputFiles()):
-        # Spark cannot seek back to a number's text in a compressed file, and would hand 0.00001 over as 1.0E-5.
+        # The size of a compressed file does not tell whether its array fits into one record.
         raise ValueError(f"{path} holds compressed JSON arrays; decompress them or use one object per line")
     return scan if LINE in columns else number_records(scan)
 
@@ -42,6 +49,12 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     )
 
 
+def _is_wide(spark: SparkSession, path: str) -> bool:
+    """Whether a feed starts in UTF-16 or UTF-32, which only the multi-line mode reads."""
+    first = spark.read.text(path, lineSep=",").select(F.col("value").contains("\0")).first()
+    return bool(first and first[0])
+
+
 def _leaf_paths(schema: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.feeds import TABLES
 
@@ -68,3 +68,9 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How much a local session has read from files so far."""
+    file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    return sum(each.getBytesRead() for each in file_system.getAllStatistics())

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import csv
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from martwright.filesystem import Folder
 from martwright.frames import LINE, Columns, literal_rows
 from martwright.sources.feeds import CUSTOMER_MASTER, ORDER_BATCHES, POSITION, PRODUCT_MASTER
 
@@ -58,6 +60,12 @@ def write_csv(path: Path, header: Iterable[str], rows: Iterable[Sequence | dict]
     return str(path)
 
 
+def write_json_array(spark: SparkSession, path: Path, objects: list[dict]) -> int:
+    """Write one JSON array over many lines, with checksums as Spark's own files have, and return its size."""
+    Folder(spark, str(path.parent)).add_text(path.name, json.dumps(objects, indent=2))
+    return path.stat().st_size
+
+
 def read_export(folder: str) -> list[dict[str, str]]:
     """The rows of a CSV export, read without Spark."""
     rows = []

@@ -25,8 +25,8 @@ from martwright.sources.exports import export_csv, export_json
 from martwright.sources.feeds import CATALOG_PRODUCTS, label_order, read_table
 from martwright.sources.json_files import flatten, read_json_feed
 from martwright.sources.warehouse import Table, Warehouse
-from tests.comparison import rows_of
-from tests.samples import in_memory_database, lines, read_export, write_csv
+from tests.comparison import bytes_read, rows_of
+from tests.samples import in_memory_database, lines, read_export, write_csv, write_json_array
 
 SIZES = Table("sizes", {"size": "int"}, Constraints(required=["size"], unique=["size"]))
 SHIRTS = Table("shirts", {"name": "string", "size": "int"}, Constraints(foreign_keys={"size": "sizes"}))
@@ -109,6 +109,35 @@ def test_json_numbers_are_read_digit_for_digit(spark, tmp_path, layout):
     assert rows_of(rows) == [*priced, (5, None, "", "Food", None)]
 
 
+def test_json_arrays_are_read_once_however_many_numbers_they_hold(spark, tmp_path):
+    products = [{"product_id": f"P{number}", "pricing": {"price": number + 0.5}} for number in range(2000)]
+    size = write_json_array(spark, tmp_path / "products.json", products)
+    before = bytes_read(spark)
+    rows = read_json_feed(spark, str(tmp_path), {"line_no": "bigint", **CATALOG_PRODUCTS}).collect()
+    assert size <= bytes_read(spark) - before < 2 * size
+    assert [row.pricing.price for row in rows] == [f"{number}.5" for number in range(2000)]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_json_arrays_larger_than_a_split_give_each_object_once_in_order(spark, tmp_path, configure, encoding):
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    for name, numbers in {"a": range(1, 400), "b": (), "c": range(400, 900)}.items():
+        content = json.dumps([{"name": "พ\n", "price": number} for number in numbers], indent=1, ensure_ascii=False)
+        (tmp_path / f"{name}.json").write_text(content, encoding=encoding, newline="\r\n")
+    rows = read_json_feed(spark, str(tmp_path), text_columns("name", "price"))
+    assert rows_of(rows) == [(number, "พ\n", str(number)) for number in range(1, 900)]
+
+
+def test_json_in_utf_16_is_read_but_never_loses_a_number(spark, tmp_path):
+    (tmp_path / "texts.json").write_text('[{"price": "1.50"}]', encoding="utf-16")
+    (tmp_path / "numbers.json").write_text('[{"price": 1.50}]', encoding="utf-16-le")
+    (tmp_path / "large.json").write_text(json.dumps([{"price": 2}] * 100))
+    assert rows_of(read_json_feed(spark, f"{tmp_path}/texts.json", {"price": "string"})) == [(1, "1.50")]
+    for path in (tmp_path / "numbers.json", tmp_path):
+        with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+            read_json_feed(spark, str(path), {"price": "string"})
+
+
 def test_compressed_json_is_read_only_where_numbers_stay_exact(spark, tmp_path):
     (tmp_path / "prices.json.gz").write_bytes(gzip.compress(b'{"price": 12345678.50}'))
     assert rows_of(read_json_feed(spark, str(tmp_path), {"price": "string"}, "lines")) == [(1, "12345678.50")]
