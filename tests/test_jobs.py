@@ -21,8 +21,8 @@ from martwright.plans.webshop import reports
 from martwright.plans.webshop import star as webshop
 from martwright.sources.feeds import AUDIT_TRANSACTIONS, CRM_CUSTOMERS, ERP_ORDERS, STORE_LOGS, WEB_ORDERS
 from martwright.sources.warehouse import Table, Warehouse
-from tests.comparison import rows_of
-from tests.samples import in_memory_database, lines, read_export, write_csv
+from tests.comparison import bytes_read, rows_of
+from tests.samples import in_memory_database, lines, read_export, write_csv, write_json_array
 
 WEB_ROWS = [
     ("W1", " zoe park ", "ZOE@shop.example", "usb-c hub", "", "Apr 03, 2026", "2", "฿1,000.00", ""),
@@ -217,6 +217,17 @@ def test_a_later_back_office_delivery_adds_to_the_warehouse(spark, deliver):
     assert [second.reconciliation[scope]["status"] for scope in ("all", "source_keys")] == ["FAIL", "PASS"]
 
 
+def test_the_back_office_load_does_not_go_back_to_the_catalogue_for_each_price(spark, tmp_path):
+    write_csv(tmp_path / "in" / "orders.csv", ERP_ORDERS, [("O1", "C1", "P1", "2026-08-02", "1", "5", "0", "paid")])
+    write_csv(tmp_path / "in" / "customers.csv", CRM_CUSTOMERS, [("C1", "Ann", "", "")])
+    products = [{"product_id": f"P{number}", "pricing": {"price": 1.5}} for number in range(20_000)]
+    size = write_json_array(spark, tmp_path / "in" / "products.json", products)
+    before = bytes_read(spark)
+    load = backoffice_job.run(spark, f"{tmp_path}/in", f"{tmp_path}/dw", f"{tmp_path}/out")
+    assert bytes_read(spark) - before < 5 * size
+    assert load.source_rows["products"] == 20_000 and sizes(load.insertion) == (0, 1, 1)
+
+
 def test_a_named_query_runs_from_the_command_line(spark, feeds, capsys):
     assert main(["query", "revenue_by_month", feeds["supplied"]]) == 0
     assert "September" in capsys.readouterr().out
